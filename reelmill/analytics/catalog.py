@@ -1,5 +1,7 @@
 """Reports on the warehouse's movies. A movie is a distinct non-null id, however many rows it has."""
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,11 @@ def is_rated(min_votes: int) -> Column:
     return (F.col("vote_count") >= min_votes) & F.col("vote_average").between(0, 10)
 
 
+def created_before(cutoff: datetime.date | None) -> Column:
+    """Never null, and true for every row if there is no `cutoff`."""
+    return F.lit(True) if cutoff is None else F.coalesce(F.col("created_at").cast("date") < cutoff, F.lit(False))
+
+
 def growth_by_day(movies: DataFrame) -> DataFrame:
     """Per calendar day, those without a harvest included: movies added, added in the last 7 days, and in all."""
     day = F.col("created_day")
@@ -51,7 +58,7 @@ def genre_statistics(movies: DataFrame) -> DataFrame:
     genres = movies.select("id", F.explode("genre_ids").alias("genre_id")).dropna().distinct()
     votes, rating = F.col("figures.vote_count"), F.col("figures.vote_average")
     return (
-        lookup(genres, dated, ["id"])
+        lookup(genres, dated, ["id"], skew_from=movies)
         .groupingSets([("genre_id", "release_year"), ("genre_id",)], "genre_id", "release_year")
         .agg(
             F.count("*").alias("movies"),

@@ -40,3 +40,23 @@ def streaks(pages: DataFrame) -> DataFrame:
         )
         .drop("stretch")
     )
+
+
+def popularity_trends(pages: DataFrame) -> DataFrame:
+    """Per movie listed on several days: its first and last popularity, and the trend per day by least squares.
+
+    A day's popularity is the greatest finite one that any feed listed.
+    """
+    finite = listings(pages, ["popularity"]).where(F.abs("popularity") < float("inf"))
+    return (
+        finite.groupBy("id", "run_date")
+        .agg(F.max("popularity").alias("popularity"))
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("days_listed"),
+            F.min_by("popularity", "run_date").alias("first_popularity"),
+            F.max_by("popularity", "run_date").alias("last_popularity"),
+            F.regr_slope("popularity", F.unix_date("run_date")).alias("daily_trend"),
+        )
+        .where(F.col("days_listed") > 1)
+    )

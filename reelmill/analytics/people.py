@@ -24,7 +24,7 @@ def careers(movies: DataFrame) -> DataFrame:
     )
     # An actor's distinct years are bounded by the calendar, however many movies there are.
     actors = (
-        lookup(roles, years, ["id"])
+        lookup(roles, years, ["id"], skew_from=cast_names(movies, "id"))
         .groupBy("actor")
         .agg(
             F.count("*").alias("movies"),
@@ -58,7 +58,7 @@ def regular_collaborators(movies: DataFrame) -> DataFrame:
         .where(F.col("all_movies") > 1)
     )
     others = materialize(lookup(directed, directors, ["director"]).where(F.col("id") != F.col("largest")))
-    candidates = (
+    candidates = materialize(
         tiled_join(others, acted, ["id"])
         .where(F.col("director") != F.col("actor"))
         .groupBy("director", "all_movies", "largest", "actor")

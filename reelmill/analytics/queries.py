@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.analytics.catalog import genre_statistics, growth_by_day, top_rated
-from reelmill.analytics.charts import rank_moves, streaks
+from reelmill.analytics.charts import popularity_trends, rank_moves, streaks
 from reelmill.analytics.history import AttributeHistory, cast_change_feed
 from reelmill.analytics.people import careers, regular_collaborators
 from reelmill.analytics.sketches import ActorCounts, popularity_quantiles
@@ -46,6 +46,11 @@ def trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaks(read_table(spark, data_dir, "feed_pages"))
 
 
+def movie_popularity_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which trending movies are rising and which are fading."""
+    return popularity_trends(read_table(spark, data_dir, "feed_pages"))
+
+
 def movie_attribute_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the version history of each movie's title and release date."""
     history = AttributeHistory(spark, scratch_path(spark, "history"))

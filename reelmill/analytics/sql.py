@@ -98,6 +98,14 @@ FROM (
 GROUP BY feed_id, id, stretch
 """
 
+MOVIE_POPULARITY_TRENDS = f"""
+WITH {LISTINGS}
+SELECT id, count(*) AS days_listed, arg_min(score, run_date) AS first_popularity,
+       arg_max(score, run_date) AS last_popularity, regr_slope(score, run_date - DATE '1970-01-01') AS daily_trend
+FROM (SELECT id, run_date, max(popularity) AS score FROM listings WHERE isfinite(popularity) GROUP BY ALL)
+GROUP BY id HAVING days_listed > 1
+"""
+
 MOVIE_ATTRIBUTE_HISTORY = f"""
 WITH {LISTINGS},
 days AS (

@@ -17,7 +17,7 @@ LAST_MILLISECOND = 253_402_300_799_999
 
 def _parse_shape(text: Column, shape: str) -> Column:
     # The cast alone would accept padding, short fields, trailing text and the year 0.
-    return F.when(text.rlike(shape) & ~text.startswith("0000"), text).try_cast("timestamp_ntz")
+    return F.when(text.rlike(rf"\A(?!0000){shape}"), text).try_cast("timestamp_ntz")
 
 
 def parse_day(text: Column) -> Column:
@@ -38,7 +38,9 @@ def parse_instant(text: Column) -> Column:
 
 
 def epoch_micros(time: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _epoch(), time)
+    """Microseconds since 1970. `timestamp_diff` would pass through the session's zone and its gaps."""
+    minutes = (F.unix_date(time.cast("date")).cast("long") * 24 + F.hour(time)) * 60 + F.minute(time)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
 def utc_now() -> Column:

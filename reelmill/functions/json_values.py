@@ -6,7 +6,7 @@ an id. These accessors give null unless the value really has the wanted type.
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, StructType, TimestampNTZType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType, TimestampNTZType, VariantType
 
 from reelmill.functions.dates import UTC_TIME_FORMAT, parse_day, parse_epoch_millis, parse_instant
 
@@ -17,6 +17,9 @@ LONG_WRAPPER = "$numberLong"
 # JSON has no literals for these numbers, so writers quote them.
 _NON_FINITE = ["NaN", "Infinity", "-Infinity"]
 
+# JSON's names for the kinds of variant. All others are numbers.
+_JSON_TYPES = {"VOID": "null", "BOOLEAN": "boolean", "STRING": "string", "ARRAY": "array", "OBJECT": "object"}
+
 
 def member(value: Column, key: str) -> Column:
     """The value under `key`; null if it is absent or `value` is no object."""
@@ -25,25 +28,30 @@ def member(value: Column, key: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """One of null, boolean, number, string, array and object."""
-    first = F.substring(F.to_json(value), 1, 1)
-    scalar = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), "null")
-        .when(first == "[", "array")
-        .when(first == "{", "object")
-        .when(scalar == "STRING", "string")
-        .when(scalar == "BOOLEAN", "boolean")
-        .otherwise("number")
-    )
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    kind = F.coalesce(F.substring_index(F.schema_of_variant(value), "<", 1), F.lit("VOID"))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+
+
+def outline_of(data_type: DataType) -> DataType:
+    """The lists and structs of `data_type` with a variant at every leaf.
+
+    One cast to it takes a whole document apart, and gives null wherever a list or object is not one.
+    """
+    if isinstance(data_type, ArrayType):
+        return ArrayType(outline_of(data_type.elementType))
+    if isinstance(data_type, StructType):
+        return StructType([StructField(field.name, outline_of(field.dataType)) for field in data_type])
+    return VariantType()
 
 
 def typed(value: Column, data_type: DataType) -> Column:
-    """`value` as `data_type`. A wrongly typed value, element or field gives null and spoils nothing else."""
+    """A value of `outline_of(data_type)` as `data_type`. A wrongly typed leaf gives null and spoils nothing else."""
     if isinstance(data_type, ArrayType):
-        return F.transform(value.try_cast("array<variant>"), lambda item: typed(item, data_type.elementType))
+        return F.transform(value, lambda item: typed(item, data_type.elementType))
     if isinstance(data_type, StructType):
-        fields = [typed(member(value, field.name), field.dataType).alias(field.name) for field in data_type]
-        return F.when(value.try_cast("map<string,variant>").isNotNull(), F.struct(*fields))
+        fields = [typed(value[field.name], field.dataType).alias(field.name) for field in data_type]
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(data_type, TimestampNTZType):
         return unwrap_date(value)
     kind = F.schema_of_variant(value)
@@ -51,7 +59,7 @@ def typed(value: Column, data_type: DataType) -> Column:
         fits = ~kind.isin("STRING", "BOOLEAN") | value.try_cast("string").isin(_NON_FINITE)
     else:
         fits = kind == data_type.simpleString().upper()
-    return F.when(fits, value.try_cast(data_type))
+    return F.when(fits, value.try_cast(data_type.simpleString()))
 
 
 def wrap_date(time: Column) -> Column:

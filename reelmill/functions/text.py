@@ -4,17 +4,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def compose_unicode(text: Column) -> Column:
-    """Unicode NFC. Spark has no function for it, but ships ICU; ASCII text skips the call."""
-    composed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)
+def normal_form(text: Column) -> Column:
+    """NFC, lower case, single spaces between words and none outside. Accents are kept."""
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    folded = F.when(beyond_ascii, _lower_case(_compose_unicode(text))).otherwise(F.lower(text))
+    return F.trim(F.regexp_replace(folded, r"[ \t\r\n]+", " "))
 
 
-def lower_case(text: Column) -> Column:
-    """Lower case by the rules of the root locale, whatever the JVM's locale is."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+def _compose_unicode(text: Column) -> Column:
+    """Unicode NFC. Spark has no function for it, but ships ICU."""
+    return F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
 
 
-def normal_form(text: Column) -> Column:
-    """NFC, lower case, single spaces between words and none outside. Accents are kept."""
-    return F.trim(F.regexp_replace(lower_case(compose_unicode(text)), r"[ \t\r\n]+", " "))
+def _lower_case(text: Column) -> Column:
+    """Lower case by the rules of the root locale, whatever the JVM's locale is."""
+    return F.lower(F.collate(text, "UNICODE")).cast("string")

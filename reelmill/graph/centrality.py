@@ -28,24 +28,35 @@ def core_numbers(graph: CastGraph) -> DataFrame:
     """Each node's degree and core number.
 
     Starting from the degrees, every node takes the h-index of its neighbours' values. The values only fall, and
-    come to rest at the core numbers (Lü et al., "The H-index of a network node", 2016).
+    come to rest at the core numbers (Lü et al., "The H-index of a network node", 2016). Once no value falls below
+    k any more, the k-core is final. Nodes at k or less then stop sending, and only the dense part works on.
     """
+    actors = graph.actors.select("node", "degree", F.col("degree").alias("core"))
+    settled, saved = 1, None
     with Messenger(graph) as messenger:
-
-        def advance(actors: DataFrame) -> DataFrame:
-            return _h_index(messenger.to_actors(_h_index(messenger.to_titles(actors))))
-
-        actors = Step(advance(graph.actors.select("node", "degree", F.col("degree").alias("core"))), sum=F.sum("core"))
-        settled = False
-        while not settled:
-            before, actors = actors, Step(advance(advance(actors.rows)), sum=F.sum("core"))
-            settled = actors.measures == before.measures
-            before.discard()
-        titles = materialize(_h_index(messenger.to_titles(actors.rows)))
-    cores = actors.rows.union(titles).select("node", F.col("core").cast("int"))
+        while settled is not None:
+            lowest_fall = F.min(F.when(F.col("fell"), F.col("core")))
+            outdated, saved = saved, Step(_lower_cores(messenger, actors, settled), lowest_fall=lowest_fall)
+            actors, settled = saved.rows.drop("fell"), saved.measures["lowest_fall"]
+            if outdated:
+                outdated.discard()
+        titles = materialize(_h_index(messenger.to_titles(actors)))
+    cores = actors.union(titles).select("node", F.col("core").cast("int"))
     return graph.nodes.join(cores, "node").select("kind", "name", "degree", "core")
 
 
+def _lower_cores(messenger: Messenger, actors: DataFrame, settled: int, iterations: int = 4) -> DataFrame:
+    """The actors' values after some iterations among the nodes above `settled`, and whether they `fell`."""
+    unsettled = F.col("core") > settled
+    live = actors
+    for _ in range(iterations):
+        titles = _h_index(messenger.to_titles(live.where(unsettled)))
+        live = _h_index(messenger.to_actors(titles.where(unsettled)))
+    core = F.least("core", F.greatest("lowered", F.lit(settled)))
+    compared = live.selectExpr("node", "core AS lowered").join(actors, "node", "right")
+    return compared.select("node", "degree", core.alias("core"), (core < F.col("core")).alias("fell"))
+
+
 def _h_index(received: DataFrame) -> DataFrame:
     """Per node, the greatest h such that it received at least h values of h or more."""
     # No value exceeds its sender's degree, so a node gets fewer distinct values than the root of twice the edges.

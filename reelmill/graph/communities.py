@@ -9,11 +9,28 @@ from reelmill.operators.joins import lookup
 from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL
 from reelmill.sources.scratch import Step, materialize
 
+SMALL_WORLD_STEPS = 6
+
 
 def components(graph: CastGraph) -> DataFrame:
-    """Each node's connected component, named by its least actor, with the component's actors and movies."""
-    roots = component_roots(graph.edges.select("actor", "title").toDF("node", "other"))
-    nodes = materialize(graph.nodes.join(roots, "node"))
+    """Each node's connected component, named by its least actor, with the component's actors and movies.
+
+    A few co-star steps of passing on the least label cover nearly all of a small-world graph. The patches that
+    are left, along long chains, are then joined by `component_roots`.
+    """
+    with Messenger(graph) as messenger:
+
+        def advance(actors: DataFrame) -> DataFrame:
+            return _least_label(messenger.to_actors(_least_label(messenger.to_titles(actors))))
+
+        actors = repeat(_own_labels(graph), advance, SMALL_WORLD_STEPS, cut_every=SMALL_WORLD_STEPS)
+        titles = materialize(_least_label(messenger.to_titles(actors)))
+        heard = messenger.to_actors(titles).selectExpr("node", "label AS other").distinct()
+        borders = lookup(heard, actors, ["node"], skew_from=graph.edges.selectExpr("actor AS node"))
+        roots = component_roots(borders.where("label != other").selectExpr("label AS node", "other"))
+    labels = actors.union(titles).drop("degree")
+    rooted = lookup(labels, roots.toDF("label", "root"), ["label"], "left")
+    nodes = materialize(graph.nodes.join(rooted.withColumn("root", F.coalesce("root", "label")), "node"))
     is_actor = F.col("kind") == ACTOR_LABEL
     summaries = nodes.groupBy("root").agg(
         F.min(F.when(is_actor, F.col("name"))).alias("component"),
@@ -30,33 +47,46 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     next, smaller graph. That takes a logarithmic number of passes however long the paths are (Bögeholz et al.,
     "In-database connected component analysis", 2020).
     """
+    remaining = Step(pairs.distinct())
+    if not remaining.count:
+        return remaining.rows.toDF("node", "root")
     levels: list[DataFrame] = []
-    remaining = None
-    while remaining is None or remaining.count:
-        own, least = (F.struct(F.xxhash64(end, F.lit(len(levels))), F.col(end).alias("root")) for end in pairs.columns)
-        joined = materialize(both_ways(pairs).groupBy("node").agg(F.least(own, F.min(least))["root"].alias("root")))
-        levels.append(joined)
-        between = lookup(lookup(pairs, joined, ["node"]), joined.toDF("other", "other_root"), ["other"])
+    while remaining.count:
+        groups = _join_least_neighbour(remaining.rows, seed=len(levels))
+        levels.append(groups)
+        between = lookup(remaining.rows, groups, ["node"])
+        between = lookup(between, groups.toDF("other", "other_root"), ["other"], skew_from=remaining.rows)
         ends = F.least("root", "other_root").alias("node"), F.greatest("root", "other_root").alias("other")
         outdated, remaining = remaining, Step(between.where("root != other_root").select(*ends).distinct())
-        pairs = remaining.rows
-        if outdated:
-            outdated.discard()
+        outdated.discard()
 
     roots = levels.pop()
     for level in reversed(levels):
         followed = lookup(level, roots.toDF("root", "final"), ["root"], "left")
         roots = followed.select("node", F.coalesce("final", "root").alias("root"))
-    return roots
+    return materialize(roots)
+
+
+def _join_least_neighbour(pairs: DataFrame, seed: int) -> DataFrame:
+    own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("root")) for end in ("node", "other"))
+    return materialize(both_ways(pairs).groupBy("node").agg(F.least(own, F.min(other))["root"].alias("root")))
+
+
+def _own_labels(graph: CastGraph) -> DataFrame:
+    return graph.actors.select("node", "degree", F.col("node").alias("label"))
+
+
+def _least_label(received: DataFrame) -> DataFrame:
+    return received.groupBy("node", "degree").agg(F.min("label").alias("label"))
 
 
 def communities(graph: CastGraph, iterations: int = 10) -> DataFrame:
     """Each actor's circle, found by label propagation from the actors' own names, with its size."""
     with Messenger(graph) as messenger:
-        labels = propagate_labels(messenger, graph.actors.select("node", "degree", F.col("node").alias("label")), iterations)
-    sizes = graph.named(labels.groupBy("label").count().withColumn("community", F.col("label")), "community")
-    sized = lookup(labels, sizes, ["label"]).select("node", "community", "count")
-    return graph.named(sized.toDF("actor", "community", "community_size"), "actor")
+        labels = propagate_labels(messenger, _own_labels(graph), iterations)
+    founders = graph.actors.selectExpr("node AS label", "name AS community")
+    circles = founders.join(labels.groupBy("label").agg(F.count("*").alias("community_size")), "label")
+    return graph.by_actor_name(lookup(labels, circles, ["label"]).select("node", "community", "community_size"))
 
 
 def propagate_labels(messenger: Messenger, actors: DataFrame, iterations: int) -> DataFrame:
@@ -65,7 +95,7 @@ def propagate_labels(messenger: Messenger, actors: DataFrame, iterations: int) -
     def advance(labels: DataFrame) -> DataFrame:
         return commonest_label(messenger.to_actors(commonest_label(messenger.to_titles(labels))))
 
-    return repeat(actors, advance, iterations, cut_every=2)
+    return repeat(actors, advance, iterations, cut_every=5)
 
 
 def commonest_label(received: DataFrame) -> DataFrame:

@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.operators.sizing import shuffle_width
+from reelmill.session import loop_session
 from reelmill.settings import ROWS_PER_KEY
 from reelmill.sources.scratch import Step
 
+# A smaller task would spend its time on being started.
+MIN_MESSAGES_PER_TASK = 15_000
+
 _FROM_ACTORS = ("actor", "actor_degree", "title", "title_degree")
 _FROM_TITLES = ("title", "title_degree", "actor", "actor_degree")
 
@@ -25,12 +29,12 @@ class Messenger:
 
     def __init__(self, graph: CastGraph, weight: int = 1):
         """`weight` is the work per edge and step, in units of one small row."""
-        self._edges = graph.edges
+        wanted = math.ceil(graph.edge_count * weight / MIN_MESSAGES_PER_TASK)
+        self.spark = loop_session(graph.spark, max(1, min(wanted, shuffle_width(graph.spark))))
+        self._edges = graph.edge_table.rows_in(self.spark)
         self._shard_edges = ROWS_PER_KEY.of(graph.spark)
         self._has_hubs = graph.max_degree > self._shard_edges
         self._keys = ["node", "_shard"] if self._has_hubs else ["node"]
-        wanted = math.ceil(graph.edge_count * weight / self._shard_edges)
-        self._partitions = max(1, min(wanted, shuffle_width(graph.spark)))
         self._cached: dict[tuple, DataFrame] = {}
 
     def __enter__(self) -> "Messenger":
@@ -50,13 +54,14 @@ class Messenger:
         return self._send(nodes, _FROM_ACTORS, _FROM_TITLES)
 
     def _send(self, senders: DataFrame, *directions: tuple) -> DataFrame:
+        values = [name for name in senders.columns if name not in ("node", "degree")]
         if self._has_hubs:
             senders = senders.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards() - 1)))
-        senders = senders.drop("degree").repartition(self._partitions, *self._keys)
-        delivered = self._arcs(directions).join(senders.hint("merge"), self._keys).drop(*self._keys)
-        delivered = delivered.withColumnsRenamed({"_to": "node", "_to_degree": "degree"})
+            senders = senders.repartition(*self._keys)
+        joined = self._arcs(directions).join(senders, self._keys)
+        delivered = joined.selectExpr("_to AS node", "_to_degree AS degree", *values)
         # Without hubs, one shuffle by receiver serves all that the caller groups by node, and the next step.
-        return delivered if self._has_hubs else delivered.repartition(self._partitions, "node")
+        return delivered if self._has_hubs else delivered.repartition("node")
 
     def _arcs(self, directions: tuple) -> DataFrame:
         if directions not in self._cached:
@@ -65,7 +70,7 @@ class Messenger:
                 self._edges.select(ends.alias("node", "degree", "_to", "_to_degree"))
                 .withColumn("_shard", F.pmod(F.xxhash64("_to"), self._shards()))
                 .select(*self._keys, "_to", "_to_degree")
-                .repartition(self._partitions, *self._keys)
+                .repartition(*self._keys)
                 .sortWithinPartitions(*self._keys)
                 .persist()
             )
@@ -75,14 +80,14 @@ class Messenger:
         return F.ceil(F.col("degree") / self._shard_edges)
 
 
-def repeat(state: DataFrame, advance: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:
+def repeat(start: DataFrame, advance: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:
     """Apply `advance` so many times, writing the state down at intervals and at the end."""
-    saved = None
+    state, saved = start, None
     for done in range(1, times + 1):
         state = advance(state)
         if done % cut_every == 0 or done == times:
             outdated, saved = saved, Step(state)
-            state = saved.rows
+            state = saved.rows_in(start.sparkSession)
             if outdated:
                 outdated.discard()
     return state

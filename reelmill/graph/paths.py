@@ -15,15 +15,19 @@ log = logging.getLogger(__name__)
 # Betweenness is sampled until this many standard errors fit within the allowed error.
 STANDARD_ERRORS = 3
 # The least number of sources, and the edge visits up to which further sources cost next to nothing.
-MIN_SOURCES = 128
+MIN_SOURCES = 64
 FREE_EDGE_VISITS = 1_000_000
 
 
-def separation(graph: CastGraph) -> DataFrame:
-    """Each actor's co-star steps from the busiest actor, and the least actor and title that lead a step closer."""
+def separation(graph: CastGraph, source: str | None = None) -> DataFrame:
+    """Each actor's co-star steps from `source`, and the least actor and title that lead a step closer.
+
+    The source is an actor's name, by default that of the busiest.
+    """
     nowhere = F.lit(None).cast("long")
-    source = graph.busiest_actors(1).select("node", "degree", nowhere.alias("via_actor"), nowhere.alias("via_title"))
-    rings = [Step(source.withColumn("distance", F.lit(0)))]
+    start = graph.busiest_actors(1) if source is None else graph.actors.where(F.col("name") == source)
+    start = start.select("node", "degree", nowhere.alias("via_actor"), nowhere.alias("via_title"))
+    rings = [Step(start.withColumn("distance", F.lit(0)))]
     with Messenger(graph) as messenger:
         while rings[-1].count:
             frontier = rings[-1].rows.select("node", "degree", F.col("node").alias("via_actor"))
@@ -35,9 +39,9 @@ def separation(graph: CastGraph) -> DataFrame:
                 .select("node", "degree", "via.*", F.lit(len(rings)).alias("distance"))
             )
             # A co-star of the frontier is new unless it lies in the frontier or the ring before it.
-            rings.append(Step(reached.join(read_steps(rings[-2:]), "node", "left_anti")))
-    placed = graph.actors.join(read_steps(rings), "node", "left")
-    return graph.named(placed.select(F.col("name").alias("actor"), "distance", "via_actor", "via_title"), "via_actor", "via_title")
+            rings.append(Step(reached.join(read_steps(messenger.spark, rings[-2:]), "node", "left_anti")))
+    placed = read_steps(graph.spark, rings).select("node", "distance", "via_actor", "via_title")
+    return graph.by_actor_name(graph.named(placed, "via_actor", "via_title"))
 
 
 def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float = 0.01) -> DataFrame:
@@ -46,33 +50,37 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     Paths are counted from a sample of sources, chosen by hash. The sample grows until its standard errors put
     every actor within `max_error` and 95% of them within `usual_error`. With all nodes as sources it is exact.
     """
-    nodes = graph.node_count
     shuffled = graph.nodes.orderBy(F.xxhash64("kind", "name"), "node").select("node", "degree")
-    wanted = min(nodes, max(MIN_SOURCES, FREE_EDGE_VISITS // max(graph.edge_count, 1)))
+    wanted = min(graph.node_count, max(MIN_SOURCES, FREE_EDGE_VISITS // max(graph.edge_count, 1)))
     used, shares = 0, []
-    estimates = graph.actors.withColumn("betweenness", F.lit(0.0))
+    estimates = graph.actors.select(F.col("name").alias("actor"), F.lit(0.0).alias("betweenness"))
     with Messenger(graph, weight=wanted) as messenger:
         while used < wanted:
             shares += _path_shares(messenger, shuffled.limit(wanted).offset(used))
             used = wanted
-            moments = read_steps(shares).groupBy("node").agg(
-                (F.sum("through") / ((nodes - 1) * used)).alias("betweenness"),
-                (F.sum((F.col("through") / (nodes - 1)) ** 2) / used).alias("mean_square"),
+            moments = Step(
+                _moments(graph, read_steps(graph.spark, shares), used),
+                worst=F.max("variance") / max_error**2,
+                usual=F.percentile_approx("variance", 0.95) / usual_error**2,
             )
-            variance = F.col("mean_square") - F.col("betweenness") ** 2
-            spread = Step(
-                graph.actors.join(moments, "node", "left").fillna(0.0),
-                worst=F.max(variance) / max_error**2,
-                usual=F.percentile_approx(variance, 0.95) / usual_error**2,
-            )
-            estimates = spread.rows
-            needed = STANDARD_ERRORS**2 * max(spread.measures["worst"], spread.measures["usual"])
+            estimates = moments.rows
+            needed = STANDARD_ERRORS**2 * max(moments.measures["worst"], moments.measures["usual"])
             # Drawing without replacement needs fewer sources, and never more than there are nodes.
-            needed = math.ceil(needed / (1 + needed / nodes))
+            needed = math.ceil(needed / (1 + needed / graph.node_count))
             log.info("betweenness from %d sources, %d needed", used, needed)
             if needed > used:
-                wanted = min(nodes, needed + needed // 4)
-    return estimates.select(F.col("name").alias("actor"), F.least("betweenness", F.lit(1.0)).alias("betweenness"))
+                wanted = min(graph.node_count, needed + needed // 4)
+    for step in shares:
+        step.discard()
+    return estimates.select("actor", F.least("betweenness", F.lit(1.0)).alias("betweenness"))
+
+
+def _moments(graph: CastGraph, shares: DataFrame, sources: int) -> DataFrame:
+    """Per actor, the mean and variance over the sources of the share of their paths that pass the actor."""
+    share = F.col("through") / (graph.node_count - 1)
+    mean, mean_square = F.sum(share) / sources, F.sum(share**2) / sources
+    moments = shares.groupBy("node").agg(mean.alias("betweenness"), (mean_square - mean**2).alias("variance"))
+    return graph.by_actor_name(moments).fillna(0.0)
 
 
 def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
@@ -82,26 +90,30 @@ def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
     it the node lies, which keeps the sources' neighbours from being overrated (Geisberger et al., "Better
     approximation of betweenness centrality", 2008).
     """
-    rings = [Step(sources.withColumns({"source": F.col("node"), "paths": F.lit(1.0)}))]
-    while rings[-1].count:
-        arrived = messenger.to_neighbours(rings[-1].rows).groupBy("node", "degree", "source")
-        reached = arrived.agg(F.sum("paths").alias("paths"))
-        if len(rings) > 1:
-            # Edges join actors with titles, so a neighbour lies either in the next ring or in the previous one.
-            reached = reached.join(rings[-2].rows.hint("merge"), ["node", "source"], "left_anti")
-        rings.append(Step(reached))
-
+    rings = _count_paths(messenger, sources)
     shares: list[Step] = []
-    for distance in range(len(rings) - 2, 0, -1):
-        ring = rings[distance].rows
+    for ring in reversed(rings[1:]):
         if shares:
-            weight = 1 / (F.col("paths") * (distance + 1)) + F.col("onward")
-            outer = shares[-1].rows.select("node", "degree", "source", weight.alias("weight"))
-            onward = messenger.to_neighbours(outer).groupBy("node", "source").agg(F.sum("weight").alias("onward"))
-            ring = ring.join(onward.hint("merge"), ["node", "source"], "left").fillna({"onward": 0.0})
+            outer = shares[-1].rows.selectExpr("node", "degree", "source", "1 / (paths * distance) + onward AS onward")
+            onward = messenger.to_neighbours(outer).groupBy("node", "source").agg(F.sum("onward").alias("onward"))
+            weighed = onward.join(ring.rows, ["node", "source"], "right").fillna({"onward": 0.0})
         else:
-            ring = ring.withColumn("onward", F.lit(0.0))
-        shares.append(Step(ring.withColumn("through", 2 * distance * F.col("paths") * F.col("onward"))))
+            weighed = ring.rows.withColumn("onward", F.lit(0.0))
+        shares.append(Step(weighed.selectExpr("*", "2 * distance * paths * onward AS through")))
     for ring in rings:
         ring.discard()
     return shares
+
+
+def _count_paths(messenger: Messenger, sources: DataFrame) -> list[Step]:
+    """For each `distance` from 0, the nodes that far from each source and their number of shortest `paths`."""
+    rings = [Step(sources.selectExpr("*", "node AS source", "0 AS distance", "1d AS paths"))]
+    while rings[-1].count:
+        arrived = messenger.to_neighbours(rings[-1].rows.drop("distance")).groupBy("node", "degree", "source")
+        reached = arrived.agg(F.sum("paths").alias("paths"))
+        if len(rings) > 1:
+            # Edges join actors with titles, so a neighbour lies either in the next ring or in the previous one.
+            reached = reached.join(rings[-2].rows, ["node", "source"], "left_anti")
+        rings.append(Step(reached.withColumn("distance", F.lit(len(rings)))))
+    rings.pop().discard()
+    return rings

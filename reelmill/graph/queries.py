@@ -6,6 +6,7 @@ from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.centrality import core_numbers, pagerank, reach
 from reelmill.graph.communities import communities, components
 from reelmill.graph.costars import Costars, clustering, degrees, suggestions, weighted_pairs
+from reelmill.graph.neighbourhood import neighbourhood
 from reelmill.graph.paths import betweenness, separation
 from reelmill.graph.similarity import similar_titles
 from reelmill.sources.tables import read_table
@@ -52,6 +53,11 @@ def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     return separation(_graph(spark, data_dir))
 
 
+def actor_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut out the busiest actor's titles with their whole casts, for drawing."""
+    return neighbourhood(read_table(spark, data_dir, "acted_in"))
+
+
 def graph_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every actor and title by PageRank."""
     return pagerank(_graph(spark, data_dir))

@@ -52,12 +52,13 @@ GROUP BY one.title, two.title, one.size, two.size HAVING shared_actors >= 2 AND
 
 GRAPH_COMPONENTS = f"""
 WITH RECURSIVE {COSTARS},
-spread(actor, origin) AS (
-    SELECT DISTINCT actor, actor FROM edges WHERE actor NOT IN (SELECT actor FROM costars WHERE other < actor)
-    UNION
-    SELECT other, origin FROM spread JOIN costars USING (actor) WHERE other > origin
+actors(actor, component) USING KEY (actor) AS (
+    SELECT DISTINCT actor, actor FROM edges
+    UNION ALL
+    SELECT other, min(sender.component)
+    FROM actors AS sender JOIN costars USING (actor) JOIN recurring.actors AS held ON held.actor = other
+    WHERE sender.component < held.component GROUP BY other
 ),
-actors AS (SELECT actor, min(origin) AS component FROM spread GROUP BY actor),
 nodes AS (
     SELECT 'Actor' AS kind, actor AS name, component FROM actors
     UNION SELECT 'Movie', title, component FROM edges JOIN actors USING (actor)
@@ -85,6 +86,12 @@ SELECT actor, distance, via_actor, via_title
 FROM (SELECT DISTINCT actor FROM edges) LEFT JOIN reached USING (actor) LEFT JOIN ways USING (actor)
 """
 
+ACTOR_NEIGHBOURHOOD = """
+WITH centre AS (SELECT actor FROM acted_in GROUP BY actor ORDER BY count(DISTINCT title) DESC, actor LIMIT 1)
+SELECT DISTINCT actor, title, CASE WHEN actor IN (FROM centre) THEN 1 ELSE 2 END AS hop
+FROM acted_in WHERE title IN (SELECT title FROM acted_in JOIN centre USING (actor))
+"""
+
 _SCORES = "".join(
     f""",
 scores_{step + 1} AS (

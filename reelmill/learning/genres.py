@@ -8,17 +8,17 @@ from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.analytics.catalog import identified
+from reelmill.analytics.catalog import created_before, identified
 from reelmill.functions.nested import has_items
 
 # Words are hashed, so the model's size is fixed by this and the number of genres, whatever the catalogue's.
 WORD_SLOTS = 2**16
 
 
-def described_movies(movies: DataFrame, cutoff: datetime.date) -> DataFrame:
+def described_movies(movies: DataFrame, cutoff: datetime.date | None = None) -> DataFrame:
     """One row per movie with an overview: its least `overview`, all its `genres`, and whether it is `training`.
 
-    Training movies have a genre and were created before `cutoff`.
+    Training movies have a genre and were created before `cutoff`, if one is given.
     """
     rows = identified(movies).select("id", "overview", "created_at", F.explode_outer("genre_ids").alias("genre"))
     return (
@@ -26,7 +26,7 @@ def described_movies(movies: DataFrame, cutoff: datetime.date) -> DataFrame:
         .agg(
             F.min(F.nullif("overview", F.lit(""))).alias("overview"),
             F.collect_set("genre").alias("genres"),
-            (F.count_if(F.col("created_at").cast("date") < cutoff) > 0).alias("training"),
+            F.bool_or(created_before(cutoff)).alias("training"),
         )
         .where(F.isnotnull("overview"))
         .withColumn("training", F.col("training") & has_items("genres"))
@@ -41,6 +41,8 @@ def genres_by_frequency(training: DataFrame) -> list[int]:
 
 def train_genre_model(training: DataFrame, genres: list[int]) -> PipelineModel:
     """A model that `save` stores and `PipelineModel.load` restores. A movie's weight is split among its genres."""
+    if not genres:
+        raise ValueError("there are no training movies")
     examples = training.select("overview", (1 / F.size("genres")).alias("weight"), F.explode("genres").alias("genre"))
     label = F.array_position(F.lit(genres).cast("array<bigint>"), F.col("genre")) - 1
     stages = [

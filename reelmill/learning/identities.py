@@ -10,7 +10,7 @@ of these methods that applies decides:
 - `unknown`: nobody known has the name. All its spellings become one person.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.nested import zip_fields
@@ -29,18 +29,20 @@ def resolve_casts(movies: DataFrame, responses: DataFrame) -> DataFrame:
     credits, mentions = together(
         movies.sparkSession, lambda: materialize(_credited(responses)), lambda: materialize(_mentioned(movies))
     )
-    bearers = credits.groupBy("form", "person_id").agg(F.count_distinct("id").alias("movies"))
+    identified = credits.where(F.isnotnull("person_id"))
+    bearers = identified.groupBy("form", "person_id").agg(F.count_distinct("id").alias("movies"))
     names = materialize(
         bearers.groupBy("form").agg(
             F.count("*").alias("bearers"),
             F.min_by("person_id", F.struct(-F.col("movies"), "person_id")).alias("busiest"),
         )
     )
-    in_movie = credits.groupBy("id", "form").agg(F.min("person_id").alias("credited"))
+    in_movie = identified.groupBy("id", "form").agg(F.min("person_id").alias("credited"))
+    familiar = _by_colleagues(mentions, credits, names.where(F.col("bearers") > 1).select("form"))
 
-    known = lookup(mentions.select(*_MENTION, "movie.*", "actor").distinct(), names, ["form"], "left")
-    known = lookup(known, in_movie, ["id", "form"], "left")
-    known = lookup(known, _by_colleagues(mentions, credits, names.where(F.col("bearers") > 1)), _MENTION, "left")
+    known = mentions.drop("cast").distinct()
+    for table, keys in ((names, ["form"]), (in_movie, ["id", "form"]), (familiar, _MENTION)):
+        known = lookup(known, table, keys, "left", skew_from=mentions)
     person_id = F.coalesce("credited", "familiar", "busiest")
     method = (
         F.when(F.isnotnull("credited"), "same_movie")
@@ -50,7 +52,8 @@ def resolve_casts(movies: DataFrame, responses: DataFrame) -> DataFrame:
         .otherwise("unknown")
     )
     person = F.coalesce(F.concat(F.lit("id:"), person_id.cast("string")), F.concat(F.lit("name:"), "form"))
-    return known.select("id", "title", "actor", person.alias("person"), person_id.alias("person_id"), method.alias("method"))
+    verdict = person.alias("person"), person_id.alias("person_id"), method.alias("method")
+    return known.select("id", "movie.title", "actor", *verdict)
 
 
 def person_nodes(resolved: DataFrame) -> DataFrame:
@@ -60,27 +63,25 @@ def person_nodes(resolved: DataFrame) -> DataFrame:
 
 
 def _credited(responses: DataFrame) -> DataFrame:
-    """(id, person_id, form, cast): each spelling of each credited person, with the forms of that response's cast."""
+    """(id, cast, person_id, form): each spelling of each credited person. `cast` stands for one list of credits."""
     members = zip_fields("cast_list", ["person_id", "original_name", "name"])
     # Most responses for a movie repeat one cast, so the hit movie shrinks to a few rows before any text is read.
     casts = answered(responses).select(F.col("movie_id").alias("id"), members.alias("members")).distinct()
-    people = casts.withColumn("cast", _forms("members.original_name")).select("id", "cast", F.inline("members"))
+    people = casts.select("id", F.xxhash64("id", "members").alias("cast"), F.inline("members"))
     spelt = people.withColumn("spelling", F.explode(F.array_distinct(F.array("original_name", "name"))))
-    formed = spelt.select("id", "person_id", normal_form(F.col("spelling")).alias("form"), "cast")
-    return formed.where(F.isnotnull("person_id") & (F.col("form") != ""))
+    return _with_form(spelt, "spelling").select("id", "cast", "person_id", "form")
 
 
 def _mentioned(movies: DataFrame) -> DataFrame:
-    """(movie, actor, form, cast). `movie` is a struct, within which a null id or title joins like any value."""
-    casts = movies.select(F.struct("id", "title").alias("movie"), F.col("cast_list.original_name").alias("names"))
-    named = casts.distinct().withColumn("cast", _forms("names")).select("movie", "cast", F.explode("names").alias("actor"))
-    return named.withColumn("form", normal_form(F.col("actor"))).where(F.col("form") != "")
+    """(id, movie, cast, actor, form). `movie` is a struct, within which a null id or title joins like any value."""
+    casts = movies.select("id", "title", F.col("cast_list.original_name").alias("names")).distinct()
+    movie = F.struct("id", "title")
+    named = casts.select("id", movie.alias("movie"), F.xxhash64(movie, "names").alias("cast"), F.explode("names"))
+    return _with_form(named.withColumnRenamed("col", "actor"), "actor")
 
 
-def _forms(names: str) -> Column:
-    """Hashes of the distinct normal forms of one list of names."""
-    forms = F.array_remove(F.transform(F.array_compact(names), normal_form), "")
-    return F.array_distinct(F.transform(forms, lambda form: F.xxhash64(form)))
+def _with_form(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumn("form", normal_form(F.col(name))).where(F.col("form") != "")
 
 
 def _by_colleagues(mentions: DataFrame, credits: DataFrame, shared_names: DataFrame) -> DataFrame:
@@ -90,10 +91,16 @@ def _by_colleagues(mentions: DataFrame, credits: DataFrame, shared_names: DataFr
     """
 
     def with_colleagues(rows: DataFrame, owner: str) -> DataFrame:
-        ambiguous = lookup(rows, shared_names, ["form"], "left_semi")
-        others = F.array_remove("cast", F.xxhash64("form"))
-        return ambiguous.select(owner, "form", F.explode(others).alias("colleague")).distinct()
-
-    met = tiled_join(with_colleagues(mentions, "movie"), with_colleagues(credits, "person_id"), ["form", "colleague"])
+        ambiguous = lookup(rows.where(F.isnotnull(owner)), shared_names, ["form"], "left_semi")
+        # A cast is the list of a single input row, which bounds what each ambiguous name is joined with.
+        beside = ambiguous.join(rows.select("cast", F.col("form").alias("colleague")), "cast")
+        return materialize(beside.where("colleague != form").select(owner, "form", "colleague").distinct())
+
+    mentioned, credited = together(
+        mentions.sparkSession,
+        lambda: with_colleagues(mentions, "movie"),
+        lambda: with_colleagues(credits, "person_id"),
+    )
+    met = tiled_join(mentioned, credited, ["form", "colleague"])
     votes = met.groupBy(*_MENTION, F.col("person_id").alias("familiar")).count()
-    return first_per_key(votes, _MENTION, [-F.col("count"), "familiar"]).drop("count")
+    return materialize(first_per_key(votes, _MENTION, [-F.col("count"), "familiar"]).drop("count"))

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.analytics.catalog import identified, is_rated
+from reelmill.analytics.catalog import created_before, identified, is_rated
 from reelmill.analytics.people import DIRECTOR_JOB
 from reelmill.operators.joins import lookup
 from reelmill.schemas import DOUBLE, TEXT, record
@@ -24,18 +24,19 @@ _TRAIT = ["family", "value"]
 _EFFECT = record(family=TEXT, value=TEXT, effect=DOUBLE)
 
 
-def rated_movies(movies: DataFrame, cutoff: datetime.date, min_votes: int = 10) -> DataFrame:
+def rated_movies(movies: DataFrame, cutoff: datetime.date | None = None, min_votes: int = 10) -> DataFrame:
     """One row per movie: its `actual_rating`, if any, and whether it is `training`: rated and older than `cutoff`."""
     rating = F.max(F.when(is_rated(min_votes), F.col("vote_average")))
-    is_old = F.count_if(F.col("created_at").cast("date") < cutoff) > 0
-    return identified(movies).groupBy("id").agg(rating.alias("actual_rating"), (is_old & rating.isNotNull()).alias("training"))
+    training = F.bool_or(created_before(cutoff)) & rating.isNotNull()
+    return identified(movies).groupBy("id").agg(rating.alias("actual_rating"), training.alias("training"))
 
 
 def movie_traits(movies: DataFrame) -> DataFrame:
     """The distinct (id, family, value) facts that a prediction may use. Votes and popularity are not among them."""
 
     def crew(directing: bool) -> Column:
-        return F.filter("crew_list", lambda member: member["job"].eqNullSafe(DIRECTOR_JOB) == directing)["original_name"]
+        members = F.filter("crew_list", lambda member: member["job"].eqNullSafe(DIRECTOR_JOB) == directing)
+        return members["original_name"]
 
     values = {
         "genre": F.col("genre_ids").cast("array<string>"),
@@ -46,8 +47,8 @@ def movie_traits(movies: DataFrame) -> DataFrame:
         "actor": F.col("cast_list.original_name"),
     }
     lists = identified(movies).select("id", *(values[family].alias(family) for family in FAMILIES))
-    traits = lists.unpivot("id", FAMILIES, "family", "values").select("id", "family", F.explode("values").alias("value"))
-    return traits.dropna().distinct()
+    families = lists.unpivot("id", FAMILIES, "family", "values")
+    return families.select("id", "family", F.explode("values").alias("value")).dropna().distinct()
 
 
 @dataclass(frozen=True)
@@ -72,10 +73,12 @@ class RatingModel:
             raise ValueError("there are no training movies")
         offsets = training.select("id", (F.col("actual_rating") - mean).alias("offset"))
         examples = lookup(traits, offsets, ["id"])
-        totals = materialize(examples.groupBy(*_TRAIT).agg(F.sum("offset").alias("total"), F.count("*").alias("movies")))
+        sums = F.sum("offset").alias("total"), F.count("*").alias("movies")
+        totals = materialize(examples.groupBy(*_TRAIT).agg(*sums))
 
         without_own = (F.col("total") - F.col("offset")) / (F.col("movies") - 1 + SHRINKAGE)
-        features = lookup(examples, totals, _TRAIT).groupBy("id", "offset").agg(*_family_means(without_own))
+        compared = lookup(examples, totals, _TRAIT, skew_from=traits)
+        features = compared.groupBy("id", "offset").agg(*_family_means(without_own))
         weights = F.map_from_arrays(F.lit(list(FAMILIES)), F.lit(_ridge_weights(features)))
         effect = weights[F.col("family")] * F.col("total") / (F.col("movies") + SHRINKAGE)
         return cls(mean, totals.select(*_TRAIT, effect.alias("effect")))
@@ -92,7 +95,8 @@ class RatingModel:
     def predict(self, traits: DataFrame, movies: DataFrame) -> DataFrame:
         """`movies`, one row per id, with a `predicted_rating`. A movie with no known trait gets the mean."""
         wanted = lookup(traits, movies.select("id"), ["id"], "left_semi")
-        shifts = lookup(wanted, self.effects, _TRAIT).groupBy("id").agg(*_family_means(F.col("effect")))
+        effects = lookup(wanted, self.effects, _TRAIT, skew_from=traits)
+        shifts = effects.groupBy("id").agg(*_family_means(F.col("effect")))
         rating = sum((F.coalesce(family, F.lit(0.0)) for family in FAMILIES), F.lit(self.mean))
         # Rounding removes the last digits, which depend on the order in which Spark happened to add.
         bounded = F.round(F.least(F.greatest(rating, F.lit(0.0)), F.lit(10.0)), 6)

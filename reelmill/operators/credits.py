@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.nested import empty_to_null, keep_fields
 from reelmill.operators.dedup import last_per_key
-from reelmill.operators.joins import lookup
+from reelmill.operators.joins import lookup, prefilter
 from reelmill.schemas import CAST_MEMBER, CREW_MEMBER
 
 CREDIT_LISTS = {"cast_list": CAST_MEMBER, "crew_list": CREW_MEMBER}
@@ -38,9 +38,14 @@ def newest_credits(responses: DataFrame) -> DataFrame:
     return newest.select(F.col("movie_id").alias("id"), *CREDIT_LISTS)
 
 
-def attach_credits(movies: DataFrame, responses: DataFrame) -> DataFrame:
-    """Add each movie's newest trimmed credits; null lists where none has landed."""
-    return lookup(movies, newest_credits(responses), ["id"], "left")
+def attach_credits(movies: DataFrame, responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """Add each movie's newest trimmed credits; null lists where none has landed.
+
+    `ids` may name a table with the same `id` values as `movies` that is cheaper to read.
+    """
+    ids = (movies if ids is None else ids).select("id")
+    credits = newest_credits(prefilter(responses, ids.toDF("movie_id")))
+    return lookup(movies, credits, ["id"], "left", skew_from=ids)
 
 
 def flat_credits(responses: DataFrame) -> DataFrame:

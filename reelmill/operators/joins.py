@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import is_small, shuffle_width
+from reelmill.operators.sizing import is_small, shuffle_width, will_be_broadcast
 from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
 from reelmill.sources.scratch import Step
 
@@ -21,14 +21,18 @@ MAX_HOT_KEYS = 100_000
 SIGHTINGS_PER_HOT_KEY = 50
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", skew_from: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` to a `table` that has one row, or a few, per key. `how` is inner or any left join.
 
     The rows of a hot key, null included, are dealt out to several shards, and its table row is repeated for
-    each of them. All other keys join as usual.
+    each of them. All other keys join as usual. The hot keys are sought in `rows`, or, if those are costly to
+    compute, in `skew_from`: a table they come from, in which every key that is hot here is hot too.
     """
     keys = list(keys)
-    hot_keys = None if is_small(rows) else _find_hot_keys(rows, keys)
+    harmless = is_small(rows) or will_be_broadcast(table)
+    hot_keys = None if harmless else _find_hot_keys(rows if skew_from is None else skew_from, keys)
     if hot_keys is None:
         return rows.join(table, keys, how)
 
@@ -79,6 +83,14 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right, [*keys, *tile]).drop(*tile)
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose key is not among `wanted`, if that takes no shuffle. Otherwise keep them all.
+
+    It belongs before an aggregation whose result is joined with `wanted` anyway.
+    """
+    return rows.join(wanted, wanted.columns, "left_semi") if will_be_broadcast(wanted) else rows
+
+
 def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The `rows`, one per key, whose key is not in `known`. Null equals null.
 

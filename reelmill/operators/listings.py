@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.nested import zip_fields
+from reelmill.functions.nested import keep_fields, zip_fields
 from reelmill.operators.dedup import last_per_key
+from reelmill.operators.joins import lookup
 
 # Paging stops at this page, which is fetched but not used.
 PAGE_LIMIT = 25
@@ -33,6 +34,11 @@ def with_entry_fields(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
     return pages.withColumn("results", zip_fields("results", fields))
 
 
+def with_entry_ids(pages: DataFrame) -> DataFrame:
+    """Narrow each page's entries to their id, keeping null entries apart from entries without an id."""
+    return pages.withColumn("results", keep_fields("results", ["id"]))
+
+
 def kept_pages(pages: DataFrame) -> DataFrame:
     """The answer to the last request for each page of each run."""
     return last_per_key(pages, PAGE, ["fetch_id"])
@@ -61,6 +67,18 @@ def entries(pages: DataFrame) -> DataFrame:
     )
 
 
+def entries_at(pages: DataFrame, places: DataFrame) -> DataFrame:
+    """Each of the distinct `places` (fetch_id, slot, ...) with all fields of the entry that stands there.
+
+    Jobs choose entries by their ids and fetch the winners with this, so the long texts of all the other entries
+    are never sorted, and not even shuffled while the winners are few.
+    """
+    wanted = places.groupBy("fetch_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
+    picked = F.transform("places", lambda place: place.withField("entry", F.element_at("results", place["slot"])))
+    found = lookup(pages.select("fetch_id", "results"), wanted, ["fetch_id"]).select(F.inline(picked))
+    return found.dropDuplicates(["fetch_id", "slot"]).select(*places.columns, "entry.*")
+
+
 def listings(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The entries with an id on every page that did not fail, with just the id and `fields`."""
     narrow = with_entry_fields(pages.where(~page_failed()), ["id", *(name for name in fields if name != "id")])

@@ -15,6 +15,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's own size estimate lets it broadcast `rows` in a join. Runs no job."""
+    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for work that multiplies rows, which adaptive execution would merge by input size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

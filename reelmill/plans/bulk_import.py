@@ -7,7 +7,7 @@ from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import number_rows
 from reelmill.parallel import together
 from reelmill.sources.csv_files import write_csv
-from reelmill.sources.graph_store import ACTED_IN_TYPE, ACTOR_LABEL, MOVIE_LABEL, edge_ends
+from reelmill.sources.graph_store import ACTED_IN_TYPE, ACTOR_LABEL, MOVIE_LABEL, all_nodes, edge_ends
 from reelmill.sources.scratch import materialize
 
 # Column headers in the notation of property-graph bulk importers.
@@ -21,13 +21,13 @@ def write_import_files(movies: DataFrame, actors: DataFrame, edges: DataFrame, p
     Nodes are numbered from 0 without gaps, actors before movies and each in code point order. An end of an
     edge that the node tables lack becomes a node too.
     """
-    listed = actors.select(F.lit(ACTOR_LABEL), "name").union(movies.select(F.lit(MOVIE_LABEL), "title"))
-    nodes = number_rows(edge_ends(edges).union(listed).distinct(), ["kind", "name"], "number")
+    nodes = number_rows(edge_ends(edges).union(all_nodes(movies, actors)).distinct(), ["kind", "name"], "number")
     starts = nodes.where(F.col("kind") == ACTOR_LABEL).select("name", "number").toDF("actor", "start_id")
     ends = nodes.where(F.col("kind") == MOVIE_LABEL).select("name", "number").toDF("title", "end_id")
 
     def write_edges() -> DataFrame:
-        joined = lookup(lookup(edges.distinct(), starts, ["actor"]), ends, ["title"])
+        started = lookup(edges.distinct(), starts, ["actor"], skew_from=edges)
+        joined = lookup(started, ends, ["title"], skew_from=edges)
         numbered = materialize(joined.select("start_id", "end_id", "actor", "title"))
         write_csv(numbered.select("start_id", "end_id", F.lit(ACTED_IN_TYPE)).toDF(*EDGE_HEADER), f"{path}/edges")
         return numbered

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmill.functions.nested import keep_fields, size_or_zero
-from reelmill.operators.listings import entries, used_pages
+from reelmill.operators.listings import used_pages, with_entry_ids
 from reelmill.plans.date_typing import creation_day
 from reelmill.plans.harvest import harvest
 from reelmill.schemas import DATE, LONG, record
@@ -26,8 +25,8 @@ def catch_up(
     opening = _opening_balance(store, ledger)
     harvest(store, pages, responses)
 
-    read_now = reading_by_date(pages)
-    read_before = ledger.read().select("run_date", *_READ_COUNTS).join(read_now, "run_date", "left_anti")
+    dates_now = pages.select("run_date").distinct()
+    read_before = ledger.read().select("run_date", *_READ_COUNTS).join(dates_now, "run_date", "left_anti")
     added = (
         store.read()
         .where(F.col("doc_id") > opening["last_doc_id"])
@@ -36,19 +35,21 @@ def catch_up(
     )
     # One row per run date, so the running total is bounded by the calendar.
     inserted_so_far = F.sum("inserted").over(Window.orderBy("run_date"))
-    dates = read_now.union(read_before).join(added, "run_date", "left").fillna(0)
+    dates = reading_by_date(pages).union(read_before).join(added, "run_date", "left").fillna(0)
     ledger.replace(dates.withColumn("store_rows", inserted_so_far + opening["rows"]))
 
 
 def reading_by_date(pages: DataFrame) -> DataFrame:
     """Per run date: its runs, their used pages, the entries on those and the distinct ids among them."""
-    used = used_pages(pages.withColumn("results", keep_fields(F.array_compact("results"), ["id"])))
     runs = pages.groupBy("run_date").agg(F.count_distinct("feed_id").alias("runs"))
-    volume = used.groupBy("run_date").agg(
-        F.count("*").alias("pages_used"), F.sum(size_or_zero("results")).alias("entries")
+    # A page without entries keeps one row, whose index is null.
+    listed = used_pages(with_entry_ids(pages)).select("run_date", F.posexplode_outer("results").alias("index", "entry"))
+    volume = listed.groupBy("run_date").agg(
+        F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("pages_used"),
+        F.count("entry").alias("entries"),
+        F.count_distinct("entry").alias("distinct_ids"),
     )
-    ids = entries(used).groupBy("run_date").agg(F.count_distinct(F.struct("id")).alias("distinct_ids"))
-    return runs.join(volume, "run_date", "left").join(ids, "run_date", "left").fillna(0)
+    return runs.join(volume, "run_date", "left").fillna(0)
 
 
 def _opening_balance(store: VersionedTable, ledger: VersionedTable) -> dict:

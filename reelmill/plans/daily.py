@@ -8,25 +8,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.parallel import together
 from reelmill.plans.actor_export import export_actor_csv
 from reelmill.plans.date_typing import type_dates_of_runs
 from reelmill.plans.harvest import harvest
 from reelmill.plans.republish import require_count
-from reelmill.schemas import DOCUMENT
 from reelmill.sources import files
-from reelmill.sources.export import LOADED, read_export, write_export
-from reelmill.sources.lake import Lake
-from reelmill.sources.readiness import MissingInputError, dataset_ready, require_dataset
+from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.export import LOADED, write_export
+from reelmill.sources.readiness import dataset_ready, require_dataset
 from reelmill.sources.tables import locate_table, read_table, read_tables
-from reelmill.sources.versioned import VersionedTable
-from reelmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _LANDED_TABLES = ("feed_pages", "credit_responses")
 
 
-class DailyJob:
+class DailyJob(Catalogue):
     """Reads feed_pages and credit_responses from `landing` and keeps everything it makes below `root`.
 
     Each stage is a method that checks its input, can be repeated safely and may be a scheduler's task of its
@@ -35,12 +33,8 @@ class DailyJob:
     """
 
     def __init__(self, spark: SparkSession, landing: str, root: str, database: str = "warehouse"):
-        self.spark, self.landing, self.root = spark, landing, root
-        self.store = VersionedTable(spark, f"{root}/store", DOCUMENT)
-        self.export_path = f"{root}/export"
-        self.lake = Lake(spark, f"{root}/lake")
-        self.warehouse = Warehouse(spark, f"{root}/warehouse", database)
-        self.csv_path = f"{root}/actors"
+        super().__init__(spark, root, database)
+        self.landing = landing
 
     def run(self, run_dates: Sequence[datetime.date] | None = None, actor_csv: bool = True) -> dict[str, dict]:
         """Process `run_dates`, by default all that have landed. Returns the reports of the stages that ran."""
@@ -81,17 +75,18 @@ class DailyJob:
         return harvest(self.store, pages.where(F.col("run_date").isin(list(run_dates))), responses)
 
     def type_dates(self, run_dates: Sequence[datetime.date]) -> dict:
-        self._require_store()
+        self.require_store()
         return type_dates_of_runs(self.store, run_dates)
 
     def export(self) -> dict:
-        self._require_store()
+        self.require_store()
         return {"rows": write_export(self.store.read(), self.export_path)}
 
     def fill_lake(self) -> dict:
-        report = self.lake.overwrite(read_export(self.spark, self.export_path))
-        # The job wrote these lines itself, so a rejected one means damage that must not reach the warehouse.
-        require_count("lake", report[LOADED], report["rows"])
+        report, stored = together(
+            self.spark, lambda: self.lake.load_own_export(self.export_path), self.store.read().count
+        )
+        require_count("lake", report[LOADED], stored)
         return report
 
     def publish(self) -> dict:
@@ -104,7 +99,3 @@ class DailyJob:
         path, _ = locate_table(self.spark, self.landing, name)
         require_dataset(self.spark, path, f"the landed {name}")
         return files.total_bytes(self.spark, path)
-
-    def _require_store(self) -> None:
-        if not self.store.exists:
-            raise MissingInputError(f"the document store is missing: {self.store.path}")

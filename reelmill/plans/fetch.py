@@ -47,7 +47,7 @@ class Fetcher:
         self.service, self.landing, self.connections = service, landing, connections
 
     def fetch(self, runs: DataFrame, stored: DataFrame | None = None) -> None:
-        """Land the pages of `runs` (feed_id, run_date, language), then the credits of the movies not yet `stored`."""
+        """Land the pages of `runs` (feed_id, run_date, language), then the credits of movies not yet `stored`."""
         self.land_credits(credit_requests(self.land_pages(runs), runs, stored))
 
     def land_pages(self, runs: DataFrame) -> DataFrame:
@@ -63,7 +63,8 @@ class Fetcher:
                     return
 
         answers = self._ask(runs, page_through, record(feed_id=LONG, run_date=DATE, page=INT))
-        return self._land(answers.withColumn("body", F.from_json("body", PAGE_BODY)).select("*", "body.*"), "feed_pages")
+        parsed = answers.withColumn("body", F.from_json("body", PAGE_BODY))
+        return self._land(parsed.select("*", "body.*"), "feed_pages")
 
     def land_credits(self, requests: DataFrame) -> DataFrame:
         """Ask for the credits of each (feed_id, movie_id, language). Returns the landed responses."""

@@ -19,15 +19,11 @@ log = logging.getLogger(__name__)
 
 def crew_edges(movies: DataFrame) -> DataFrame:
     """One row per person, job and title, with the least movie id and whether the person also acted in it."""
-    crew = (
-        movies.select("id", "title", F.inline("crew_list"))
-        .withColumnRenamed("original_name", "person")
-        .dropna(subset=["person", "job", "title"])
-        .groupBy("person", "job", "title")
-        .agg(F.min("id").alias("movie_id"))
-    )
+    members = movies.select("id", "title", F.inline("crew_list")).withColumnRenamed("original_name", "person")
+    members = members.dropna(subset=["person", "job", "title"])
+    crew = members.groupBy("person", "job", "title").agg(F.min("id").alias("movie_id"))
     acted = cast_names(movies, "title").select(F.col("actor").alias("person"), "title").distinct()
-    marked = lookup(crew, acted.withColumn("also_acted", F.lit(True)), ["person", "title"], "left")
+    marked = lookup(crew, acted.withColumn("also_acted", F.lit(True)), ["person", "title"], "left", skew_from=members)
     return marked.fillna({"also_acted": False})
 
 

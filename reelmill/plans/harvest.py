@@ -9,55 +9,62 @@ from reelmill.operators.columns import with_missing_as_null
 from reelmill.operators.credits import attach_credits
 from reelmill.operators.dedup import first_per_key
 from reelmill.operators.joins import lookup, unseen
-from reelmill.operators.listings import HARVEST_ORDER, entries, used_pages
+from reelmill.operators.listings import HARVEST_ORDER, entries, entries_at, used_pages, with_entry_ids
 from reelmill.operators.ranking import assign_rising_ids
 from reelmill.schemas import DOCUMENT
+from reelmill.sources.scratch import Step
 from reelmill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 
-def new_entries(pages: DataFrame, stored: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """The entries that a harvest of `pages` inserts: the first of each id that `stored` lacks.
+def harvest(
+    store: VersionedTable, pages: DataFrame, responses: DataFrame | None = None, keep_repeats: bool = False
+) -> dict:
+    """Add the unseen movies of `pages` to the store. Finding none is a success that changes nothing."""
+    chosen = Step(choose_entries(store, pages, keep_repeats))
+    report = append_entries(store, pages, chosen.rows, responses)
+    chosen.discard()
+    return report
+
+
+def choose_entries(store: VersionedTable, pages: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Where the entries to insert stand, and the `doc_id` that each gets: the first of each id the store lacks.
 
     With `keep_repeats`, ids are checked only against the store as it was when each run date began. Every entry
     of an id's first date is then inserted. Either way, many dates at once give what date after date would.
     """
-    listed = entries(used_pages(pages))
-    if not keep_repeats:
-        return unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"])
-    first_dates = unseen(listed.groupBy("id").agg(F.min("run_date").alias("run_date")), stored, ["id"])
-    # Inside a struct a null id equals a null id.
-    key = F.struct("id", "run_date").alias("_key")
-    return lookup(listed.select("*", key), first_dates.select(key), ["_key"], "left_semi").drop("_key")
-
+    stored = store.read()
+    listed = entries(used_pages(with_entry_ids(pages))).select("id", "fetch_id", *HARVEST_ORDER)
+    if keep_repeats:
+        first_dates = unseen(listed.groupBy("id").agg(F.min("run_date").alias("run_date")), stored, ["id"])
+        # Inside a struct a null id equals a null id.
+        key = F.struct("id", "run_date").alias("_key")
+        all_keys = pages.select("run_date", F.explode("results.id").alias("id")).select(key)
+        chosen = lookup(listed.select("*", key), first_dates.select(key), ["_key"], "left_semi", all_keys).drop("_key")
+    else:
+        chosen = unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"])
+    return assign_rising_ids(chosen, HARVEST_ORDER, "doc_id", after=last_doc_id(store))
 
-def last_doc_id(store: VersionedTable) -> int:
-    return store.read().agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
 
-
-def append_entries(store: VersionedTable, inserted: DataFrame, responses: DataFrame | None = None) -> dict:
-    """Append `inserted` entries as documents stamped with their run date. Their dates stay text until typed.
+def append_entries(
+    store: VersionedTable, pages: DataFrame, chosen: DataFrame, responses: DataFrame | None = None
+) -> dict:
+    """Append the `chosen` entries as documents stamped with their run date. Their dates stay text until typed.
 
     Without `responses` the credits stay null, for `backfill_credits` to fill in.
     """
+    movies = entries_at(pages, chosen.select("doc_id", "fetch_id", "slot", "run_date"))
     if responses is not None:
-        inserted = attach_credits(inserted, responses)
-    documents = (
-        assign_rising_ids(inserted, HARVEST_ORDER, "doc_id", after=last_doc_id(store))
-        .withColumnRenamed("release_date", "release_date_text")
-        .withColumn("created_at_text", F.col("run_date").cast("string"))
-    )
+        movies = attach_credits(movies, responses, ids=chosen)
+    stamped = movies.withColumn("created_at_text", F.col("run_date").cast("string"))
     report = store.append(
-        with_missing_as_null(documents, DOCUMENT),
+        with_missing_as_null(stamped.withColumnRenamed("release_date", "release_date_text"), DOCUMENT),
         without_credits=F.count_if(F.isnull("cast_list") & F.isnull("crew_list")),
     )
     log.info("added %(rows)d movies, %(without_credits)d of them without credits", report)
     return report
 
 
-def harvest(
-    store: VersionedTable, pages: DataFrame, responses: DataFrame | None = None, keep_repeats: bool = False
-) -> dict:
-    """Add the unseen movies of `pages` to the store. Finding none is a success that changes nothing."""
-    return append_entries(store, new_entries(pages, store.read(), keep_repeats), responses)
+def last_doc_id(store: VersionedTable) -> int:
+    return store.read().agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelmill.functions.dates import parse_day
 from reelmill.operators.columns import with_missing_as_null
 from reelmill.operators.joins import lookup
-from reelmill.operators.listings import listings, newest_listings
-from reelmill.schemas import LISTED_MOVIE, MOVIE
+from reelmill.operators.listings import entries_at, listings, newest_listings
+from reelmill.schemas import MOVIE
 from reelmill.sources.scratch import materialize
 from reelmill.sources.warehouse import Warehouse
 
@@ -20,7 +20,7 @@ def refresh_metrics(movies: DataFrame, pages: DataFrame, warehouse: Warehouse) -
     Known ids take the listing's non-null figures; unknown ones are inserted without credits. Returns every listed
     id with its `action`, updated or inserted.
     """
-    listed = listings(pages, LISTED_MOVIE.names).select("fetch_id", "slot", "run_date", *LISTED_MOVIE.names)
+    listed = listings(pages, METRICS).select("id", "fetch_id", "slot", "run_date", *METRICS)
     known = movies.select("id", F.lit("updated").alias("action")).distinct()
     sources = materialize(newest_listings(listed, ["id"]).join(known, "id", "left").fillna({"action": "inserted"}))
 
@@ -28,7 +28,8 @@ def refresh_metrics(movies: DataFrame, pages: DataFrame, warehouse: Warehouse) -
     updated = lookup(movies, figures, ["id"], "left").withColumns(
         {name: F.coalesce(f"_new.{name}", name) for name in METRICS}
     )
-    inserted = sources.where(F.col("action") == "inserted").withColumns(
+    unknown = sources.where(F.col("action") == "inserted").select("fetch_id", "slot", "run_date")
+    inserted = entries_at(pages, unknown).withColumns(
         {"created_at": F.col("run_date").cast("timestamp_ntz"), "release_date": parse_day(F.col("release_date"))}
     )
     warehouse.publish(updated.select(*MOVIE.names).union(with_missing_as_null(inserted, MOVIE)))

@@ -8,7 +8,7 @@ import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.functions.json_values import DATE_WRAPPER, member, typed
+from reelmill.functions.json_values import DATE_WRAPPER, member, outline_of, typed
 from reelmill.operators.credits import flat_credits
 from reelmill.operators.joins import lookup
 from reelmill.operators.listings import listings
@@ -19,17 +19,20 @@ from reelmill.plans.daily import DailyJob
 from reelmill.plans.date_typing import is_due, type_dates_of_runs
 from reelmill.plans.declared_types import with_declared_types, write_declared
 from reelmill.plans.graph_load import load_edges_only, load_rows, rebuild_graph, sync_graph
+from reelmill.plans.graph_upkeep import merge_spellings, repair_graph
 from reelmill.plans.graph_variants import CrewGraph, IdGraph
-from reelmill.plans.harvest import append_entries, harvest, new_entries
+from reelmill.plans.harvest import append_entries, choose_entries, harvest
 from reelmill.plans.id_screen import IdSummary
+from reelmill.plans.incremental import run_increment
 from reelmill.plans.layout import read_layout, summarize_layout, write_layout
 from reelmill.plans.metrics_refresh import METRICS, refresh_metrics
 from reelmill.plans.recovery_drill import run_with_stops
 from reelmill.plans.republish import republish
 from reelmill.plans.store_upkeep import REMOVED_DOCUMENT, backfill_credits, compact_store
-from reelmill.schemas import DATE_COLUMNS, LONG, TEXT
+from reelmill.schemas import DATE_COLUMNS, JSON_MOVIE, LONG, TEXT, record
+from reelmill.sources.catalogue import Catalogue
 from reelmill.sources.export import read_export, with_documents, write_export
-from reelmill.sources.graph_store import ACTED_IN_TYPE, ACTOR_LABEL, MOVIE_LABEL, GraphStore, edge_ends
+from reelmill.sources.graph_store import ACTED_IN_TYPE, ACTOR_LABEL, MOVIE_LABEL, GraphStore, all_nodes, edge_ends
 from reelmill.sources.lake import Lake, type_snapshot_dates
 from reelmill.sources.scratch import materialize, scratch_path
 from reelmill.sources.tables import read_table, read_tables, table_path
@@ -62,6 +65,18 @@ def daily_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_catalog_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take only the landed dates' movies to warehouse and graph, and return the rows that each `target` gained."""
+    job = _daily_job(spark, data_dir)
+    graph = job.graph.start_from(data_dir)
+    published, before = read_table(spark, data_dir, "warehouse_movies"), graph.edges.version
+    job.warehouse.publish(published)
+    run_increment(job)
+    movies = job.warehouse.read().select("id", "title").exceptAll(published.select("id", "title"))
+    edges = graph.edges.read_since(before).withColumn("target", F.lit("graph"))
+    return movies.select(F.lit("warehouse").alias("target"), "*").unionByName(edges, allowMissingColumns=True)
+
+
 def harvest_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen listed movies to the store and return them with a digest of their credits."""
     store = trial_store(spark, data_dir)
@@ -81,9 +96,11 @@ def harvest_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_keep_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest with ids checked only against the store, and return where each inserted entry was listed."""
-    store = trial_store(spark, data_dir)
-    inserted = materialize(new_entries(read_table(spark, data_dir, "feed_pages"), store.read(), keep_repeats=True))
-    append_entries(store, inserted)
+    store, pages = trial_store(spark, data_dir), read_table(spark, data_dir, "feed_pages")
+    before = store.version
+    chosen = materialize(choose_entries(store, pages, keep_repeats=True))
+    append_entries(store, pages, chosen)
+    inserted = store.read_since(before).join(chosen.drop("id"), "doc_id")
     return inserted.select("feed_id", "run_date", "page", "slot", "id", "title")
 
 
@@ -118,13 +135,14 @@ def export_store_json(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "export")
     write_export(read_table(spark, data_dir, "stored_movies"), path)
     document = F.col("document")
-    created, released = (member(document, name) for name in DATE_COLUMNS)
+    created, released = (document[name] for name in DATE_COLUMNS)
     created_time, release_time = (typed(member(date, DATE_WRAPPER), TEXT) for date in (created, released))
-    return with_documents(read_export(spark, path)).select(
-        typed(member(document, "id"), LONG).alias("id"),
-        typed(member(document, "title"), TEXT).alias("title"),
-        typed(member(document, "overview"), TEXT).alias("overview"),
-        F.array_size(member(document, "cast").try_cast("array<variant>")).alias("cast_size"),
+    shown = record(**{key: JSON_MOVIE[key].dataType for key in ("id", "title", "overview", "cast", *DATE_COLUMNS)})
+    return with_documents(read_export(spark, path), outline_of(shown)).select(
+        typed(document["id"], LONG).alias("id"),
+        typed(document["title"], TEXT).alias("title"),
+        typed(document["overview"], TEXT).alias("overview"),
+        F.array_size(document["cast"]).alias("cast_size"),
         F.coalesce(created_time, typed(created, TEXT)).alias("created_value"),
         F.coalesce(release_time, typed(released, TEXT)).alias("release_value"),
         (created_time.isNotNull().cast("int") + release_time.isNotNull().cast("int")).alias("wrapped_dates"),
@@ -134,7 +152,7 @@ def export_store_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load export lines into the lake and return every line as it was loaded or rejected."""
     lake = Lake(spark, scratch_path(spark, "lake"))
-    lake.overwrite(read_table(spark, data_dir, "export_lines"))
+    lake.load_lines(read_table(spark, data_dir, "export_lines"))
     return lake.lines().select("line_id", "status", "id", "title", "vote_count", _size("cast"), *DATE_COLUMNS)
 
 
@@ -161,9 +179,10 @@ def warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Republish the whole store, repairing leftover dates, and return the warehouse table."""
-    warehouse = trial_warehouse(spark)
-    republish(trial_store(spark, data_dir), scratch_path(spark, "republish"), warehouse)
-    return warehouse.read().select(
+    catalogue = Catalogue(spark, scratch_path(spark, "republish"), trial_database())
+    catalogue.store.start_from(table_path(data_dir, "stored_movies"))
+    republish(catalogue)
+    return catalogue.warehouse.read().select(
         "id", "title", "original_title", "vote_count", *DATE_COLUMNS, _size("cast"), _size("crew")
     )
 
@@ -256,6 +275,22 @@ def graph_sync_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync_graph(trial_graph(spark, data_dir), read_table(spark, data_dir, "warehouse_movies"))
 
 
+def graph_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove the graph's repeats and restore its missing nodes, and return every node with its degree."""
+    graph = trial_graph(spark, data_dir)
+    repair_graph(graph)
+    degrees = edge_ends(graph.edges.read()).groupBy("kind", "name").agg(F.count("*").alias("degree"))
+    return all_nodes(graph.movies.read(), graph.actors.read()).join(degrees, ["kind", "name"], "left").fillna(0)
+
+
+def graph_merge_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join each actor's spellings into one node, and return the joined actors with their spellings and titles."""
+    graph = trial_graph(spark, data_dir)
+    retired = merge_spellings(graph)
+    joined = retired.groupBy(F.col("preferred").alias("actor")).agg((F.count("*") + 1).alias("spellings"))
+    return joined.join(graph.edges.read().groupBy("actor").agg(F.count("*").alias("titles")), "actor")
+
+
 def crew_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the crew graph from the warehouse and return its edges."""
     graph = CrewGraph(spark, scratch_path(spark, "crew-graph"))

@@ -2,38 +2,32 @@
 
 from reelmill.parallel import together
 from reelmill.plans.date_typing import bad_date_texts, type_leftover_dates
-from reelmill.sources.export import LOADED, read_export, write_export
-from reelmill.sources.lake import Lake
-from reelmill.sources.readiness import MissingInputError
-from reelmill.sources.versioned import VersionedTable
-from reelmill.sources.warehouse import Warehouse
+from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.export import LOADED, write_export
 
 
 class RowCountError(RuntimeError):
     """A stage lost or multiplied rows."""
 
 
-def republish(store: VersionedTable, root: str, warehouse: Warehouse) -> int:
-    """Repair leftover dates, then take the store through `root`/export and `root`/lake into the warehouse.
+def republish(catalogue: Catalogue) -> int:
+    """Repair leftover dates, then take the store through export and lake into the warehouse.
 
-    Texts that cannot be typed are listed in `root`/bad_dates. A count that disagrees stops the job before the
-    next stage. Returns the number of movies published.
+    Texts that cannot be typed are listed in the catalogue's folder bad_dates. A count that disagrees stops the
+    job before the next stage. Returns the number of movies published.
     """
-    if not store.exists:
-        raise MissingInputError(f"the document store is missing: {store.path}")
-    spark, export_path = store.spark, f"{root}/export"
-    type_leftover_dates(store)
-    documents = store.read()
+    catalogue.require_store()
+    type_leftover_dates(catalogue.store)
+    documents = catalogue.store.read()
     stored, exported, _ = together(
-        spark,
+        catalogue.spark,
         documents.count,
-        lambda: write_export(documents, export_path),
-        lambda: bad_date_texts(documents).write.parquet(f"{root}/bad_dates", mode="overwrite"),
+        lambda: write_export(documents, catalogue.export_path),
+        lambda: bad_date_texts(documents).write.parquet(f"{catalogue.root}/bad_dates", mode="overwrite"),
     )
     require_count("export", exported, stored)
-    lake = Lake(spark, f"{root}/lake")
-    require_count("lake", lake.overwrite(read_export(spark, export_path))[LOADED], stored)
-    require_count("warehouse", warehouse.publish(lake.movies()), stored)
+    require_count("lake", catalogue.lake.load_own_export(catalogue.export_path)[LOADED], stored)
+    require_count("warehouse", catalogue.warehouse.publish(catalogue.lake.movies()), stored)
     return stored
 
 

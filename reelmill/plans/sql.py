@@ -11,6 +11,7 @@ from reelmill.sql_fragments import (
     json_length,
     json_text,
     midnight_of,
+    normal_form_of,
     time_of,
 )
 
@@ -34,6 +35,25 @@ UNION ALL
 SELECT id, 1, run_date FROM new_movies
 """
 
+INCREMENTAL_CATALOG_RUN = f"""
+WITH {NEW_MOVIES}, {NEWEST_CREDITS},
+increment AS (
+    SELECT id, title, cast_list FROM stored_movies
+    WHERE created_at_text IN (SELECT run_date::VARCHAR FROM feed_pages)
+       OR created_at::DATE IN (SELECT run_date FROM feed_pages)
+    UNION ALL
+    SELECT id, title, cast_list FROM new_movies LEFT JOIN newest_credits ON id = movie_id
+),
+links AS (
+    SELECT credit.original_name AS actor, title FROM (SELECT title, unnest(cast_list) AS credit FROM increment)
+    EXCEPT FROM acted_in
+)
+SELECT 'warehouse' AS target, id, title, NULL AS actor FROM increment
+WHERE NOT EXISTS (FROM warehouse_movies WHERE id IS NOT DISTINCT FROM increment.id)
+UNION ALL
+SELECT 'graph', NULL, title, actor FROM links WHERE actor IS NOT NULL AND title IS NOT NULL
+"""
+
 HARVEST_NEW_MOVIES = f"""
 WITH {NEW_MOVIES}, {NEWEST_CREDITS}
 SELECT id, title, release_date AS release_date_text, run_date::VARCHAR AS created_at_text,
@@ -214,6 +234,27 @@ UNION ALL
 SELECT *, 'delete' FROM (FROM acted_in EXCEPT FROM links)
 """
 
+GRAPH_REPAIR = """
+SELECT kind, name, count(DISTINCT neighbour) AS degree
+FROM (
+    SELECT 'Actor' AS kind, actor AS name, title AS neighbour FROM acted_in
+    UNION ALL SELECT 'Movie', title, actor FROM acted_in
+    UNION ALL SELECT 'Actor', name, NULL FROM actor_nodes
+    UNION ALL SELECT 'Movie', title, NULL FROM movie_nodes
+)
+GROUP BY ALL
+"""
+
+GRAPH_MERGE_SPELLINGS = f"""
+SELECT first(actor ORDER BY own_titles DESC, actor) AS actor, count(DISTINCT actor) AS spellings,
+       count(DISTINCT title) AS titles
+FROM (
+    SELECT *, {normal_form_of("actor")} AS form, count(DISTINCT title) OVER (PARTITION BY actor) AS own_titles
+    FROM acted_in
+)
+WHERE form <> '' GROUP BY form HAVING spellings > 1
+"""
+
 CREW_GRAPH_EDGES = f"""
 WITH {_WAREHOUSE_LINKS},
 crew AS (

@@ -4,19 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
-from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL, edge_ends
+from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL, all_nodes, edge_ends
 from reelmill.sources.scratch import materialize
 
 
 def graph_problems(movies: DataFrame, actors: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per problem of a node or edge: repeated, a node without edges, or an edge without its node."""
     copies, kind = F.col("copies"), F.col("kind")
-    listed = actors.select(F.lit(ACTOR_LABEL), "name").union(movies.select(F.lit(MOVIE_LABEL), "title"))
     # Sound nodes are dropped here, so the edges are joined only with the few missing ones.
     suspects = materialize(
         edge_ends(edges)
         .withColumn("listed", F.lit(False))
-        .union(listed.withColumn("listed", F.lit(True)))
+        .union(all_nodes(movies, actors).withColumn("listed", F.lit(True)))
         .groupBy("kind", "name")
         .agg(F.count_if("listed").alias("copies"), F.bool_and("listed").alias("orphan"))
         .where((copies != 1) | F.col("orphan"))
@@ -34,7 +33,7 @@ def graph_problems(movies: DataFrame, actors: DataFrame, edges: DataFrame) -> Da
     checked = edges.groupBy("actor", "title").agg(F.count("*").alias("copies"))
     for label, end in ((ACTOR_LABEL, "actor"), (MOVIE_LABEL, "title")):
         missing = suspects.where((kind == label) & (copies == 0)).select("name", F.lit(True))
-        checked = lookup(checked, missing.toDF(end, f"no_{end}"), [end], "left")
+        checked = lookup(checked, missing.toDF(end, f"no_{end}"), [end], "left", skew_from=edges)
     edge_problem = _each_problem(
         F.when(copies > 1, "repeated_edge"),
         F.when(F.col("no_title"), "edge_without_movie"),

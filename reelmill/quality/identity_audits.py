@@ -5,36 +5,32 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.nested import zip_fields
 from reelmill.functions.text import normal_form
-from reelmill.operators.credits import answered
-from reelmill.operators.joins import lookup
+from reelmill.operators.credits import answered, cast_names
+from reelmill.operators.joins import lookup, prefilter
 from reelmill.sources.scratch import materialize
 
 
 def shared_titles(movies: DataFrame) -> DataFrame:
     """Titles that several ids share, with the credits that are lost when their casts fall together."""
-    actor = F.col("actor")
-    credits = movies.dropna(subset=["id", "title"]).select(
-        "title", "id", F.explode_outer("cast_list.original_name").alias("actor")
-    )
-    titles = (
-        movies.select("title", "id")
-        .dropna()
-        .groupBy("title")
+    movies = movies.dropna(subset=["id", "title"])
+    titles = materialize(
+        movies.groupBy("title")
         .agg(F.count_distinct("id").alias("movies"), F.min("id").alias("least_id"))
         .where(F.col("movies") > 1)
     )
-    # Movies without a cast leave one row with a null actor and no ids, so that their title still gets zeros.
     casts = (
-        credits.groupBy("title", "actor")
-        .agg(F.count_distinct(F.when(actor.isNotNull(), F.col("id"))).alias("ids"))
+        cast_names(prefilter(movies, titles.select("title")), "title", "id")
+        .dropna()
+        .groupBy("title", "actor")
+        .agg(F.count_distinct("id").alias("ids"))
         .groupBy("title")
         .agg(
-            F.count(actor).alias("actors"),
+            F.count("*").alias("actors"),
             F.count_if(F.col("ids") > 1).alias("shared_actors"),
-            (F.sum("ids") - F.count(actor)).alias("lost_credits"),
+            F.sum(F.col("ids") - 1).alias("lost_credits"),
         )
     )
-    return titles.join(casts, "title")
+    return titles.join(casts, "title", "left").fillna(0)
 
 
 def namesakes(responses: DataFrame) -> DataFrame:

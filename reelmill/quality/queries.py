@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.plans.date_typing import bad_date_texts
+from reelmill.quality.film_keys import film_keys
 from reelmill.quality.graph_audits import graph_problems, hot_keys
 from reelmill.quality.harvest_audits import credits_coverage, page_cutoffs, store_readiness
 from reelmill.quality.identity_audits import double_entries, name_variants, namesakes, shared_titles
@@ -82,6 +83,11 @@ def duplicate_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     return double_entries(read_table(spark, data_dir, "warehouse_movies"))
 
 
+def canonical_movie_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map every id to one id per film, following double entries through chains."""
+    return film_keys(read_table(spark, data_dir, "warehouse_movies"))
+
+
 def graph_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find repeated, orphaned and dangling parts of the stored graph."""
     return graph_problems(*read_tables(spark, data_dir, "movie_nodes", "actor_nodes", "acted_in"))

@@ -72,7 +72,7 @@ WHERE date_text IS NOT NULL AND {midnight_of("date_text")} IS NULL
 EXPORT_SCHEMA_PROFILE = f"""
 WITH {EXPORT_DOCUMENTS},
 members AS (
-    SELECT line_id, item.key AS field, lower(item.type) AS kind FROM export_documents, json_each(doc) AS item
+    SELECT line_id, item.key AS field, lower(item.type) AS kind FROM export_objects, json_each(text) AS item
     QUALIFY row_number() OVER (PARTITION BY line_id, item.key ORDER BY item.id DESC) = 1
 )
 SELECT field,
@@ -187,6 +187,16 @@ FROM (
 WHERE normal_title <> '' WINDOW film AS (PARTITION BY normal_title, release_day) QUALIFY group_size > 1
 """
 
+CANONICAL_MOVIE_IDS = f"""
+WITH RECURSIVE doubles AS ({DUPLICATE_MOVIES}),
+links AS (SELECT id, canonical_id AS other FROM doubles UNION SELECT canonical_id, id FROM doubles),
+same_film(id, reached) AS (
+    SELECT id, id FROM warehouse_movies WHERE id IS NOT NULL
+    UNION SELECT same_film.id, other FROM same_film JOIN links ON links.id = reached
+)
+SELECT id, min(reached) AS film_id, count(*) AS ids FROM same_film GROUP BY id
+"""
+
 GRAPH_INTEGRITY_AUDIT = """
 WITH movies AS (SELECT NULL::VARCHAR AS actor, title, count(*) AS copies FROM movie_nodes GROUP BY title),
 actors AS (SELECT name AS actor, NULL::VARCHAR AS title, count(*) AS copies FROM actor_nodes GROUP BY name),

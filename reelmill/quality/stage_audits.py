@@ -4,11 +4,11 @@ import functools
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, MapType, VariantType
 
-from reelmill.functions.json_values import json_type, member, typed
+from reelmill.functions.json_values import json_type, outline_of, typed
 from reelmill.functions.nested import empty_to_null
-from reelmill.schemas import JSON_KEYS, LONG, MOVIE
+from reelmill.schemas import JSON_KEYS, LONG, MOVIE, TEXT, record
 from reelmill.sources.export import with_documents
 
 COMPARED_COLUMNS = ("cast_list", "crew_list", "genre_ids", "popularity", "title", "vote_average", "vote_count")
@@ -16,10 +16,12 @@ COMPARED_COLUMNS = ("cast_list", "crew_list", "genre_ids", "popularity", "title"
 
 def export_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key and JSON type in the export: how many lines have it, the first, and if it is declared."""
-    members = F.explode(F.col("document").cast("map<string,variant>")).alias("field", "value")
+    # From an inner explode Spark would derive a filter on the document, and parse every line again for it.
+    members = F.explode_outer("document").alias("field", "value")
     return (
-        with_documents(lines)
+        with_documents(lines, MapType(TEXT, VariantType()))
         .select("line_id", members)
+        .where(F.isnotnull("field"))
         .groupBy("field", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("line_count"), F.min("line_id").alias("first_line_id"))
         .withColumn("declared", F.col("field").isin(*JSON_KEYS.values()))
@@ -30,8 +32,8 @@ def reconcile_stages(store: DataFrame, lines: DataFrame, lake: DataFrame, wareho
     """Per id: its rows in each stage, and the first stage whose count differs from the one before."""
     document = F.col("document")
     # A filter on the document would be pushed below the parse and repeat it. Exploding zero or one id is not.
-    exported_id = F.when(document.isNotNull(), F.array(typed(member(document, "id"), LONG)))
-    exported = with_documents(lines).select(F.explode(exported_id).alias("id"))
+    exported_id = F.when(document.isNotNull(), F.array(typed(document["id"], LONG)))
+    exported = with_documents(lines, outline_of(record(id=LONG))).select(F.explode(exported_id).alias("id"))
     stages = {"store": store, "export": exported, "lake": lake, "warehouse": warehouse}
     tagged = (rows.select("id", F.lit(stage).alias("stage")) for stage, rows in stages.items())
     first_gap = (

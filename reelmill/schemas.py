@@ -80,6 +80,7 @@ DOCUMENT = record(
 
 # The key of each movie column in JSON documents. CAST is an SQL keyword, so the tables avoid that name.
 JSON_KEYS = {name: name for name in MOVIE.names} | {"cast_list": "cast", "crew_list": "crew"}
+JSON_MOVIE = record(**{JSON_KEYS[field.name]: field.dataType for field in MOVIE})
 
 # The warehouse table as older consumers declare it: JSON names in alphabetical order, every number a double.
 _ALL_DOUBLES = record(MOVIE, id=DOUBLE, genre_ids=ArrayType(DOUBLE), vote_count=DOUBLE)

@@ -1,4 +1,4 @@
-"""The Spark session that the command line uses. Library functions accept any session."""
+"""Spark sessions: the command line's, and the one in which loops run. Library functions accept any session."""
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +11,28 @@ DEFAULTS = {
     ),
 }
 
+_LOOP_SETTINGS = {
+    # A loop fixes its partitioning itself. Planning again after every stage would cost more than many stages do.
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Equal stages then share one generated class, and no method grows too long for the JVM to compile.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+
+def build_session(app_name: str = "reelmill") -> SparkSession:
+    """The active session, or a new one. Master, catalog and storage credentials come from spark-submit."""
+    return SparkSession.getActiveSession() or SparkSession.builder.appName(app_name).config(map=DEFAULTS).getOrCreate()
+
 
-def build_session(app_name: str = "reelmill", settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Master, catalog and storage credentials come from spark-submit."""
-    return SparkSession.builder.appName(app_name).config(map=DEFAULTS | (settings or {})).getOrCreate()
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling of `spark`, on the same executors, tuned to run one plan many times. `spark` stays as it is."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for key, value in (spark.conf.getAll | _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
+        if inherited.get(key) != value and (key not in inherited or session.conf.isModifiable(key)):
+            session.conf.set(key, value)
+    return session

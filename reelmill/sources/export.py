@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, VariantType
 
-from reelmill.functions.json_values import member, typed, wrap_date
-from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, MOVIE
+from reelmill.functions.json_values import outline_of, typed, unwrap_date, wrap_date
+from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, MOVIE, record
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
 
@@ -24,8 +25,19 @@ def write_export(documents: DataFrame, path: str) -> int:
     return observation.get["rows"]
 
 
+def read_own_export(spark: SparkSession, path: str) -> DataFrame:
+    """The movies that `write_export` wrote. Here a broken line means damage, so it fails the job.
+
+    Not having to judge every value makes this several times faster than `parse_lines`.
+    """
+    require_dataset(spark, path, "the JSON-lines export")
+    schema = record(JSON_MOVIE, **dict.fromkeys(DATE_COLUMNS, VariantType()))
+    movies = spark.read.json(path, schema, mode="FAILFAST").toDF(*MOVIE.names)
+    return movies.withColumns({name: unwrap_date(F.col(name)) for name in DATE_COLUMNS})
+
+
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the JSON-lines file or folder at `path`, as (source_file, body)."""
+    """The lines of anyone's JSON-lines file or folder at `path`, as (source_file, body)."""
     require_dataset(spark, path, "the JSON-lines export")
     return _as_lines(spark.read.text(path, lineSep="\n"))
 
@@ -40,8 +52,8 @@ def _as_lines(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("body"))
 
 
-def with_documents(lines: DataFrame) -> DataFrame:
-    """Add the variant column `document`: the parsed body if that is one complete JSON object, else null.
+def with_documents(lines: DataFrame, outline: DataType) -> DataFrame:
+    """Add `document`: the body taken apart as `outline` if it is one complete JSON object, else null.
 
     A key given twice counts by its last value. Spark offers that only as a session setting, which is set here.
     """
@@ -51,16 +63,16 @@ def with_documents(lines: DataFrame) -> DataFrame:
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
     whole_object = F.col("body").rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
-    document = F.when(whole_object, F.try_variant_get("_sealed", "$[0]", "variant"))
+    document = F.when(whole_object, F.try_variant_get("_sealed", "$[0]", outline.simpleString()))
     return lines.withColumn("_sealed", sealed).withColumn("document", document).drop("_sealed")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Replace `body` by the 18 movie columns, a `status` and, for a rejected line, its `rejected_text`."""
     document = F.col("document")
-    return with_documents(lines).select(
+    return with_documents(lines, outline_of(JSON_MOVIE)).select(
         *(name for name in lines.columns if name != "body"),
-        *(typed(member(document, JSON_KEYS[field.name]), field.dataType).alias(field.name) for field in MOVIE),
+        *(typed(document[JSON_KEYS[field.name]], field.dataType).alias(field.name) for field in MOVIE),
         F.when(document.isNull(), F.col("body")).alias("rejected_text"),
         F.when(document.isNull(), REJECTED).otherwise(LOADED).alias("status"),
     )

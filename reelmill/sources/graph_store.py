@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import unseen
+from reelmill.parallel import together
 from reelmill.schemas import ACTED_IN, ACTOR_NODE, DELIVERED_ROW, MOVIE_NODE
 from reelmill.sources.tables import table_path
 from reelmill.sources.versioned import VersionedTable
@@ -28,16 +29,24 @@ class GraphStore:
         self.edges.start_from(table_path(folder, "acted_in"))
         return self
 
-    def merge_nodes(self, links: DataFrame) -> dict:
-        """Add the ends of (actor, title) `links` that are not yet nodes; returns how many of each kind."""
-        return {
-            "movies": add_missing(self.movies, movie_nodes_of(links)),
-            "actors": add_missing(self.actors, actor_nodes_of(links)),
-        }
+    def merge(self, links: DataFrame) -> dict:
+        """Ensure both nodes, then the edge, of each (actor, title) link; returns how many of each were new.
 
-    def merge_edges(self, links: DataFrame) -> int:
-        """Add those of the distinct `links` that are not yet edges; returns how many."""
-        return add_missing(self.edges, links.select("actor", "title"))
+        Each step adds only what is missing, so a stopped merge is simply run again, and no new edge is ever
+        visible before its nodes.
+        """
+        movies, actors = together(
+            self.spark,
+            lambda: add_missing(self.movies, movie_nodes_of(links)),
+            lambda: add_missing(self.actors, actor_nodes_of(links)),
+        )
+        edges = add_missing(self.edges, links.select("actor", "title").distinct())
+        return {"movies": movies, "actors": actors, "edges": edges}
+
+
+def all_nodes(movies: DataFrame, actors: DataFrame) -> DataFrame:
+    """The rows of both node tables as (kind, name)."""
+    return actors.select(F.lit(ACTOR_LABEL).alias("kind"), "name").union(movies.select(F.lit(MOVIE_LABEL), "title"))
 
 
 def edge_ends(links: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType
 
 from reelmill.functions.dates import parse_instant
 from reelmill.schemas import CAST_MEMBER, DATE_COLUMNS, LONG, MOVIE, TEXT, record
-from reelmill.sources.export import LOADED, REJECTED, parse_lines
+from reelmill.sources.export import LOADED, REJECTED, parse_lines, read_own_export
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
 
@@ -26,13 +26,13 @@ class Lake:
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
 
-    def overwrite(self, lines: DataFrame) -> dict:
+    def load_lines(self, lines: DataFrame) -> dict:
         """Replace the lake with the content of export `lines`; returns how many were loaded and rejected."""
-        counts = {status: F.count_if(F.col("status") == status) for status in (LOADED, REJECTED)}
-        watched, observation = observed(parse_lines(lines), **counts)
-        writer = watched.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="status", compression="snappy")
-        return observation.get
+        return self._overwrite(parse_lines(lines))
+
+    def load_own_export(self, export_path: str) -> dict:
+        """Replace the lake with an export that this library wrote, in which no line may be broken."""
+        return self._overwrite(read_own_export(self.spark, export_path).withColumn("status", F.lit(LOADED)))
 
     def lines(self) -> DataFrame:
         require_dataset(self.spark, self.path, "the lake")
@@ -44,6 +44,13 @@ class Lake:
     def quarantine(self) -> DataFrame:
         return self.lines().where(F.col("status") == REJECTED).select("line_id", "source_file", "rejected_text")
 
+    def _overwrite(self, parsed: DataFrame) -> dict:
+        counts = {status: F.count_if(F.col("status") == status) for status in (LOADED, REJECTED)}
+        watched, observation = observed(parsed, **counts)
+        writer = watched.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path, mode="overwrite", partitionBy="status", compression="snappy")
+        return observation.get
+
 
 def type_snapshot_dates(snapshot: DataFrame) -> DataFrame:
     """Type the dates of a lake snapshot whose writer only unwrapped them. Unreadable ones become null."""

@@ -66,15 +66,18 @@ class Step:
     def path(self) -> str:
         return self._folder.path
 
+    def rows_in(self, spark: SparkSession) -> DataFrame:
+        """The same rows, read by another session."""
+        return spark.read.schema(self.rows.schema).parquet(self.path)
+
     def discard(self) -> None:
         """Free the space once everything derived from these rows is materialized."""
         self._folder.discard()
 
 
-def read_steps(steps: list[Step]) -> DataFrame:
+def read_steps(spark: SparkSession, steps: list[Step]) -> DataFrame:
     """The rows of many like steps as one scan, however many there are."""
-    first = steps[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(step.path for step in steps))
+    return spark.read.schema(steps[0].rows.schema).parquet(*(step.path for step in steps))
 
 
 def _write_and_read(rows: DataFrame, path: str) -> DataFrame:

@@ -31,9 +31,10 @@ class Service:
     def get(self, path: str, request: dict) -> dict:
         """The JSON object that the service answers, whether it reports success or failure.
 
-        A broken connection, or a body that is cut short or not JSON, is tried again.
+        A broken connection, an overloaded service, or a body that is cut short or not JSON is tried again.
         """
-        values = {name: urllib.parse.quote(str(value), safe="") for name, value in request.items() if f"{{{name}}}" in path}
+        names = (name for name in request if f"{{{name}}}" in path)
+        values = {name: urllib.parse.quote(str(request[name]), safe="") for name in names}
         url = self.base_url.rstrip("/") + path.format(**values)
         waits = iter(RETRY_WAITS)
         while True:
@@ -53,6 +54,8 @@ class Service:
             with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
                 return response.read()
         except urllib.error.HTTPError as refusal:
+            if refusal.code == http.HTTPStatus.TOO_MANY_REQUESTS or refusal.code >= 500:
+                raise
             return refusal.read()
 
     def wait(self, seconds: float) -> None:

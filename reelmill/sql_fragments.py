@@ -52,13 +52,17 @@ warehouse_cast AS (
     FROM (SELECT *, unnest(cast_list) AS credit, generate_subscripts(cast_list, 1) AS slot FROM warehouse_movies)
 )"""
 
+# A key given twice counts by its last value. DuckDB finds the first, so each object's members are reversed.
 EXPORT_DOCUMENTS = """
+export_objects AS (
+    SELECT line_id, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{]') THEN body END AS text
+    FROM export_lines
+),
 export_documents AS (
-    SELECT *, CASE WHEN doc IS NULL THEN 'rejected' ELSE 'loaded' END AS status
-    FROM (
-        SELECT line_id, CASE WHEN json_valid(body) AND regexp_matches(body, '^\\s*[{]') THEN body END AS doc
-        FROM export_lines
-    )
+    SELECT line_id, CASE WHEN text IS NULL THEN 'rejected' ELSE 'loaded' END AS status,
+           (SELECT '{' || string_agg(to_json(key) || ':' || coalesce(value, 'null'), ',' ORDER BY id DESC) || '}'
+            FROM json_each(text)) AS doc
+    FROM export_objects
 )"""
 
 COSTARS = """

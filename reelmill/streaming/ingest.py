@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.parallel import together
-from reelmill.plans.graph_load import is_link, merge_links, rejects_of
+from reelmill.plans.graph_load import is_link, rejects_of
 from reelmill.schemas import ACTED_IN, TIMESTAMP, record
 from reelmill.sources.export import parse_lines
 from reelmill.sources.graph_store import GraphStore
@@ -42,7 +42,7 @@ class GraphMerge(StreamJob):
         )
         together(
             self.spark,
-            lambda: merge_links(self.graph, links.rows),
+            lambda: self.graph.merge(links.rows),
             lambda: self.deliveries.upsert(links.rows, batch_id),
         )
         links.discard()

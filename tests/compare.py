@@ -36,8 +36,9 @@ def in_order(rows) -> list[tuple]:
     """Sorted so that rounding noise in a float does not move a row."""
 
     def key(row: tuple) -> tuple:
-        exact = [(value is not None, _sortable(value)) for value in row if not isinstance(value, float | None)]
-        return repr([value is None for value in row]), exact, [f"{value:.6e}" for value in row if isinstance(value, float)]
+        exact = [_sortable(value) for value in row if not isinstance(value, float | None)]
+        rounded = [f"{value:.6e}" for value in row if isinstance(value, float)]
+        return [value is None for value in row], exact, rounded
 
     return sorted(map(tuple, rows), key=key)
 
@@ -49,6 +50,10 @@ def assert_same_rows(frame: DataFrame, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def values_of(frame: DataFrame, column: str) -> list:
+    return [value for (value,) in rows_of(frame.select(column))]
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     columns, expected = run_sql(sql, data_dir)
     assert frame.columns == columns, f"got {frame.columns}, expected {columns}"
