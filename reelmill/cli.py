@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from reelmill import commands
 from reelmill.registry import QUERIES
 from reelmill.session import build_session
+from reelmill.sources.scratch import discard_scratch
 
 COMMANDS = (
     commands.fetch,
@@ -87,7 +88,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("reelmill").setLevel(logging.INFO)
-    report = command(build_session(f"reelmill {_dashed(command.__name__)}"), **options)
+    try:
+        report = command(build_session(f"reelmill {_dashed(command.__name__)}"), **options)
+    finally:
+        discard_scratch()
     if report is not None:
         print(json.dumps(report))
 

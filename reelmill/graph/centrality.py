@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.messages import Messenger, repeat
+from reelmill.graph.messages import Messenger, per_node, repeat
 from reelmill.sources.scratch import Step, materialize
 
 # HyperLogLog with 2^11 registers has a standard error of 2.3%.
@@ -13,14 +13,13 @@ REACH_LG_REGISTERS = 11
 
 def pagerank(graph: CastGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's score after so many iterations over the undirected edges. The scores average 1."""
-    score = (1 - damping + damping * F.sum("share")).alias("score")
-    share = (F.col("score") / F.col("degree")).alias("share")
     with Messenger(graph, weight=2) as messenger:
 
         def advance(scores: DataFrame) -> DataFrame:
-            return messenger.to_neighbours(scores.select("node", "degree", share)).groupBy("node", "degree").agg(score)
+            shares = messenger.to_neighbours(scores.selectExpr("node", "degree", "score / degree AS share"))
+            return per_node(shares, f"1 - {damping} + {damping} * sum(share) AS score")
 
-        scores = repeat(graph.nodes.select("node", "degree", F.lit(1.0).alias("score")), advance, iterations, 5)
+        scores = repeat(graph.nodes.selectExpr("node", "degree", "1d AS score"), advance, iterations, cut_every=5)
     return graph.nodes.join(scores, "node").select("kind", "name", "score")
 
 
@@ -60,9 +59,9 @@ def _lower_cores(messenger: Messenger, actors: DataFrame, settled: int, iteratio
 def _h_index(received: DataFrame) -> DataFrame:
     """Per node, the greatest h such that it received at least h values of h or more."""
     # No value exceeds its sender's degree, so a node gets fewer distinct values than the root of twice the edges.
-    at_least = F.sum("count").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    tally = received.groupBy("node", "degree", "core").count().withColumn("at_least", at_least)
-    return tally.groupBy("node", "degree").agg(F.max(F.least("core", "at_least")).alias("core"))
+    at_least = "sum(count) OVER (PARTITION BY node ORDER BY core DESC) AS at_least"
+    tally = received.groupBy("node", "degree", "core").count().selectExpr("*", at_least)
+    return per_node(tally, "max(least(core, at_least)) AS core")
 
 
 def reach(graph: CastGraph, steps: int = 3) -> DataFrame:
@@ -71,7 +70,7 @@ def reach(graph: CastGraph, steps: int = 3) -> DataFrame:
     Each node holds a HyperLogLog sketch of the actors it reaches, and a step merges the neighbours' sketches
     (Boldi et al., "HyperANF", 2011). The work per step grows with the edges, not with the pairs of actors.
     """
-    merged = F.hll_union_agg("sketch").alias("sketch")
+    merged = "hll_union_agg(sketch) AS sketch"
     estimates = graph.actors.select("node", F.col("name").alias("actor"))
     at_least: Column = F.lit(1)
     with Messenger(graph, weight=20) as messenger:
@@ -80,11 +79,11 @@ def reach(graph: CastGraph, steps: int = 3) -> DataFrame:
         )
         for step in range(1, steps + 1):
             name = f"reach_{step}"
-            actors = messenger.to_actors(titles).groupBy("node", "degree").agg(merged)
+            actors = per_node(messenger.to_actors(titles), merged)
             actors = actors.withColumn(name, F.hll_sketch_estimate("sketch"))
             actors = materialize(actors if step < steps else actors.drop("sketch"))
             estimates = estimates.join(actors.select("node", name), "node").withColumn(name, F.greatest(name, at_least))
             at_least = F.col(name)
             if step < steps:
-                titles = messenger.to_titles(actors.drop(name)).groupBy("node", "degree").agg(merged)
+                titles = per_node(messenger.to_titles(actors.drop(name)), merged)
     return estimates.drop("node")

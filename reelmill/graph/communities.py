@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.messages import Messenger, both_ways, repeat
+from reelmill.graph.messages import Messenger, both_ways, per_node, repeat
 from reelmill.operators.joins import lookup
 from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL
 from reelmill.sources.scratch import Step, materialize
@@ -56,8 +56,8 @@ def component_roots(pairs: DataFrame) -> DataFrame:
         levels.append(groups)
         between = lookup(remaining.rows, groups, ["node"])
         between = lookup(between, groups.toDF("other", "other_root"), ["other"], skew_from=remaining.rows)
-        ends = F.least("root", "other_root").alias("node"), F.greatest("root", "other_root").alias("other")
-        outdated, remaining = remaining, Step(between.where("root != other_root").select(*ends).distinct())
+        ends = "least(root, other_root) AS node", "greatest(root, other_root) AS other"
+        outdated, remaining = remaining, Step(between.where("root != other_root").selectExpr(*ends).distinct())
         outdated.discard()
 
     roots = levels.pop()
@@ -68,8 +68,8 @@ def component_roots(pairs: DataFrame) -> DataFrame:
 
 
 def _join_least_neighbour(pairs: DataFrame, seed: int) -> DataFrame:
-    own, other = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("root")) for end in ("node", "other"))
-    return materialize(both_ways(pairs).groupBy("node").agg(F.least(own, F.min(other))["root"].alias("root")))
+    own, other = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS root)" for end in ("node", "other"))
+    return materialize(both_ways(pairs).groupBy("node").agg(F.expr(f"least({own}, min({other})).root AS root")))
 
 
 def _own_labels(graph: CastGraph) -> DataFrame:
@@ -77,7 +77,7 @@ def _own_labels(graph: CastGraph) -> DataFrame:
 
 
 def _least_label(received: DataFrame) -> DataFrame:
-    return received.groupBy("node", "degree").agg(F.min("label").alias("label"))
+    return per_node(received, "min(label) AS label")
 
 
 def communities(graph: CastGraph, iterations: int = 10) -> DataFrame:
@@ -101,4 +101,4 @@ def propagate_labels(messenger: Messenger, actors: DataFrame, iterations: int) -
 def commonest_label(received: DataFrame) -> DataFrame:
     """Per node, the label that it received most often; ties go to the least."""
     votes = received.groupBy("node", "degree", "label").count()
-    return votes.groupBy("node", "degree").agg(F.min_by("label", F.struct(-F.col("count"), "label")).alias("label"))
+    return per_node(votes, "min_by(label, struct(-count, label)) AS label")

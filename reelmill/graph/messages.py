@@ -3,7 +3,7 @@
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
@@ -32,8 +32,9 @@ class Messenger:
         wanted = math.ceil(graph.edge_count * weight / MIN_MESSAGES_PER_TASK)
         self.spark = loop_session(graph.spark, max(1, min(wanted, shuffle_width(graph.spark))))
         self._edges = graph.edge_table.rows_in(self.spark)
-        self._shard_edges = ROWS_PER_KEY.of(graph.spark)
-        self._has_hubs = graph.max_degree > self._shard_edges
+        shard_edges = ROWS_PER_KEY.of(graph.spark)
+        self._shards = f"ceil(degree / {shard_edges})"
+        self._has_hubs = graph.max_degree > shard_edges
         self._keys = ["node", "_shard"] if self._has_hubs else ["node"]
         self._cached: dict[tuple, DataFrame] = {}
 
@@ -56,7 +57,7 @@ class Messenger:
     def _send(self, senders: DataFrame, *directions: tuple) -> DataFrame:
         values = [name for name in senders.columns if name not in ("node", "degree")]
         if self._has_hubs:
-            senders = senders.withColumn("_shard", F.explode(F.sequence(F.lit(0), self._shards() - 1)))
+            senders = senders.selectExpr("*", f"explode(sequence(0, {self._shards} - 1)) AS _shard")
             senders = senders.repartition(*self._keys)
         joined = self._arcs(directions).join(senders, self._keys)
         delivered = joined.selectExpr("_to AS node", "_to_degree AS degree", *values)
@@ -68,7 +69,7 @@ class Messenger:
             ends = F.stack(F.lit(len(directions)), *(name for direction in directions for name in direction))
             self._cached[directions] = (
                 self._edges.select(ends.alias("node", "degree", "_to", "_to_degree"))
-                .withColumn("_shard", F.pmod(F.xxhash64("_to"), self._shards()))
+                .withColumn("_shard", F.expr(f"pmod(xxhash64(_to), {self._shards})"))
                 .select(*self._keys, "_to", "_to_degree")
                 .repartition(*self._keys)
                 .sortWithinPartitions(*self._keys)
@@ -76,8 +77,10 @@ class Messenger:
             )
         return self._cached[directions]
 
-    def _shards(self) -> Column:
-        return F.ceil(F.col("degree") / self._shard_edges)
+
+def per_node(received: DataFrame, aggregate: str) -> DataFrame:
+    """Combine what each node received with an SQL `aggregate`. Loops build text faster than column objects."""
+    return received.groupBy("node", "degree").agg(F.expr(aggregate))
 
 
 def repeat(start: DataFrame, advance: Callable[[DataFrame], DataFrame], times: int, cut_every: int) -> DataFrame:

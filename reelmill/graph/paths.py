@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.messages import Messenger
+from reelmill.graph.messages import Messenger, per_node
 from reelmill.sources.scratch import Step, read_steps
 
 log = logging.getLogger(__name__)
@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 # Betweenness is sampled until this many standard errors fit within the allowed error.
 STANDARD_ERRORS = 3
 # The least number of sources, and the edge visits up to which further sources cost next to nothing.
-MIN_SOURCES = 64
+MIN_SOURCES = 128
 FREE_EDGE_VISITS = 1_000_000
 
 
@@ -30,13 +30,10 @@ def separation(graph: CastGraph, source: str | None = None) -> DataFrame:
     rings = [Step(start.withColumn("distance", F.lit(0)))]
     with Messenger(graph) as messenger:
         while rings[-1].count:
-            frontier = rings[-1].rows.select("node", "degree", F.col("node").alias("via_actor"))
-            titles = messenger.to_titles(frontier).groupBy("node", "degree").agg(F.min("via_actor").alias("via_actor"))
-            reached = (
-                messenger.to_actors(titles.withColumn("via_title", F.col("node")))
-                .groupBy("node", "degree")
-                .agg(F.min(F.struct("via_actor", "via_title")).alias("via"))
-                .select("node", "degree", "via.*", F.lit(len(rings)).alias("distance"))
+            frontier = rings[-1].rows.selectExpr("node", "degree", "node AS via_actor")
+            titles = per_node(messenger.to_titles(frontier), "struct(min(via_actor) AS actor, node AS title) AS via")
+            reached = per_node(messenger.to_actors(titles), "min(via) AS via").selectExpr(
+                "node", "degree", "via.actor AS via_actor", "via.title AS via_title", f"{len(rings)} AS distance"
             )
             # A co-star of the frontier is new unless it lies in the frontier or the ring before it.
             rings.append(Step(reached.join(read_steps(messenger.spark, rings[-2:]), "node", "left_anti")))
@@ -95,7 +92,7 @@ def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
     for ring in reversed(rings[1:]):
         if shares:
             outer = shares[-1].rows.selectExpr("node", "degree", "source", "1 / (paths * distance) + onward AS onward")
-            onward = messenger.to_neighbours(outer).groupBy("node", "source").agg(F.sum("onward").alias("onward"))
+            onward = messenger.to_neighbours(outer).groupBy("node", "source").agg(F.expr("sum(onward) AS onward"))
             weighed = onward.join(ring.rows, ["node", "source"], "right").fillna({"onward": 0.0})
         else:
             weighed = ring.rows.withColumn("onward", F.lit(0.0))
@@ -110,7 +107,7 @@ def _count_paths(messenger: Messenger, sources: DataFrame) -> list[Step]:
     rings = [Step(sources.selectExpr("*", "node AS source", "0 AS distance", "1d AS paths"))]
     while rings[-1].count:
         arrived = messenger.to_neighbours(rings[-1].rows.drop("distance")).groupBy("node", "degree", "source")
-        reached = arrived.agg(F.sum("paths").alias("paths"))
+        reached = arrived.agg(F.expr("sum(paths) AS paths"))
         if len(rings) > 1:
             # Edges join actors with titles, so a neighbour lies either in the next ring or in the previous one.
             reached = reached.join(rings[-2].rows, ["node", "source"], "left_anti")

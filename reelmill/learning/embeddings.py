@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.messages import Messenger, repeat
+from reelmill.graph.messages import Messenger, per_node, repeat
 from reelmill.sources.scratch import materialize
 
 
@@ -16,10 +16,10 @@ def node_embeddings(graph: CastGraph, dimensions: int = 32, iterations: int = 2)
     each vector. There is no shared parameter table, so nothing grows on any one machine.
     """
     start = F.expr(f"transform(sequence(1, {dimensions}), axis -> xxhash64(name, axis) / pow(2, 63))")
-    total = F.expr(f"array({', '.join(f'sum(embedding[{axis}])' for axis in range(dimensions))})")
+    sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(dimensions))
 
     def mean_direction(received: DataFrame) -> DataFrame:
-        return _unit_length(received.groupBy("node", "degree").agg(total.alias("embedding")))
+        return _unit_length(per_node(received, f"array({sums}) AS embedding"))
 
     with Messenger(graph, weight=dimensions // 4) as messenger:
 
@@ -33,6 +33,6 @@ def node_embeddings(graph: CastGraph, dimensions: int = 32, iterations: int = 2)
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda squares, value: squares + value * value))
-    scaled = F.transform("embedding", lambda value: (value / F.col("length")).cast("float"))
-    return vectors.withColumn("length", length).select("node", "degree", scaled.alias("embedding"))
+    length = "sqrt(aggregate(embedding, 0d, (squares, value) -> squares + value * value)) AS length"
+    scaled = "transform(embedding, value -> float(value / length)) AS embedding"
+    return vectors.selectExpr("*", length).selectExpr("node", "degree", scaled)

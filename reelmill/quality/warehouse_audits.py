@@ -72,12 +72,12 @@ def validate_movies(movies: DataFrame, clean: VersionedTable, quarantine: Versio
         "unnamed_cast": F.exists("cast_list.original_name", F.isnull),
     }
     found = F.concat_ws(",", *(F.when(present, name) for name, present in faults.items()))
-    judged = lookup(movies, repeated.rows, ["id"], "left").withColumn("faults", found)
+    checked = lookup(movies, repeated.rows, ["id"], "left").withColumn("faults", found)
     tallies = {name: F.count_if(F.col("faults").contains(name)) for name in faults}
     _, report = together(
         movies.sparkSession,
-        lambda: clean.replace(judged.where(F.col("faults") == "")),
-        lambda: quarantine.replace(judged.where(F.col("faults") != ""), **tallies),
+        lambda: clean.replace(checked.where(F.col("faults") == "")),
+        lambda: quarantine.replace(checked.where(F.col("faults") != ""), **tallies),
     )
     repeated.discard()
     log.info("quarantined movies: %s", report)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line behind every column expression takes a dozen calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streaming state outgrows the heap, so it is kept on the executors' disks.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

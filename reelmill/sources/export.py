@@ -28,7 +28,7 @@ def write_export(documents: DataFrame, path: str) -> int:
 def read_own_export(spark: SparkSession, path: str) -> DataFrame:
     """The movies that `write_export` wrote. Here a broken line means damage, so it fails the job.
 
-    Not having to judge every value makes this several times faster than `parse_lines`.
+    Not having to check every value makes this several times faster than `parse_lines`.
     """
     require_dataset(spark, path, "the JSON-lines export")
     schema = record(JSON_MOVIE, **dict.fromkeys(DATE_COLUMNS, VariantType()))

@@ -43,6 +43,11 @@ class GraphStore:
         edges = add_missing(self.edges, links.select("actor", "title").distinct())
         return {"movies": movies, "actors": actors, "edges": edges}
 
+    def fold(self) -> None:
+        """Keep frequent merges from piling up small folders."""
+        for table in (self.movies, self.actors, self.edges, self.quarantine):
+            table.fold()
+
 
 def all_nodes(movies: DataFrame, actors: DataFrame) -> DataFrame:
     """The rows of both node tables as (kind, name)."""

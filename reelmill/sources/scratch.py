@@ -14,8 +14,11 @@ from reelmill.sources.files import NewFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# This process's own folder within each checkpoint folder that it has used.
+_run_folders: dict[str, NewFolder] = {}
 
-def scratch_root(spark: SparkSession) -> str:
+
+def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -23,16 +26,23 @@ def scratch_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master
     if master != "local" and not master.startswith("local["):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    return _local_root()
+    return _local_folder()
 
 
 @functools.cache
-def _local_root() -> str:
+def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="reelmill-")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
-    return NewFolder(spark, scratch_root(spark), label)
+    root = checkpoint_folder(spark)
+    return NewFolder(spark, _run_folders.setdefault(root, NewFolder(spark, root, "reelmill")).path, label)
+
+
+def discard_scratch() -> None:
+    """Remove all intermediate results of this process. DataFrames that read them become unusable."""
+    while _run_folders:
+        _run_folders.popitem()[1].discard()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

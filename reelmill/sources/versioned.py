@@ -61,7 +61,7 @@ class VersionedTable:
         return self.read_folders(self.folders if version is None else self._load(version)["folders"])
 
     def read_since(self, version: int) -> DataFrame:
-        """The rows written after `version`."""
+        """The rows written after `version`, those that an update or a fold wrote again included."""
         earlier = self._load(version)["folders"]
         return self.read_folders([folder for folder in self.folders if folder not in earlier])
 
@@ -112,6 +112,19 @@ class VersionedTable:
             self.commit(folders, batch_id)
         return report
 
+    def fold(self, max_folders: int = 32, merge: Transform | None = None) -> None:
+        """Once appends have left more than `max_folders`, rewrite the newer, smaller ones as one, through `merge`.
+
+        A folder is taken only when at least as much has arrived after it, so large old ones are rarely rewritten.
+        """
+        if len(self.folders) <= max_folders:
+            return
+        sizes = [files.total_bytes(self.spark, self.location_of(folder)) for folder in self.folders]
+        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
+        folded = self.folders[next(outweighed, -2) :]
+        rows = self.read_folders(folded)
+        self.replace_folders(folded, merge(rows) if merge else rows.hint("rebalance"))
+
     def commit(self, folders: list[str], batch_id: int | None = None) -> None:
         """Make `folders` the table's content."""
         state = {"folders": folders, "batch_id": self._state["batch_id"] if batch_id is None else batch_id}

@@ -55,6 +55,7 @@ class LatestCredits(StreamJob):
             lambda: self.credits.upsert(answered(batch), batch_id),
             lambda: self.errors.append(batch.where(is_error()), batch_id),
         )
+        self.errors.fold()
 
     def read(self) -> DataFrame:
         return self.credits.read()

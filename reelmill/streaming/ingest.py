@@ -46,6 +46,7 @@ class GraphMerge(StreamJob):
             lambda: self.deliveries.upsert(links.rows, batch_id),
         )
         links.discard()
+        self.graph.fold()
 
     def read(self) -> DataFrame:
         """Every distinct edge with its delivery times, which are null if it was never delivered."""

@@ -1,14 +1,12 @@
 """What the streaming jobs share: a home folder, a checkpoint, and tables that are upserted batch by batch."""
 
 import abc
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from reelmill.sources import files
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.versioned import Transform, VersionedTable
 
 
 def trigger(interval: str | None) -> dict:
@@ -47,14 +45,7 @@ class UpsertTable:
     folders, the newer, smaller ones are folded into one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
-        max_folders: int = 16,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, merge: Transform, max_folders: int = 16):
         self.table = VersionedTable(spark, path, schema)
         self._merge, self._max_folders = merge, max_folders
 
@@ -62,16 +53,5 @@ class UpsertTable:
         return self._merge(self.table.read())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        folded = self._folders_to_fold()
-        merged = self._merge(self.table.read_folders(folded).union(rows.select(*self.table.schema.names)))
-        self.table.replace_folders(folded, merged, batch_id)
-
-    def _folders_to_fold(self) -> list[str]:
-        folders = self.table.folders
-        if len(folders) < self._max_folders:
-            return []
-        sizes = [files.total_bytes(self.table.spark, self.table.location_of(folder)) for folder in folders]
-        # A folder is rewritten only when at least as much has arrived after it, so its rows' share of the work
-        # halves each time.
-        outweighed = (index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :]))
-        return folders[next(outweighed, -1) :]
+        self.table.append(self._merge(rows.select(*self.table.schema.names)), batch_id)
+        self.table.fold(self._max_folders, self._merge)

@@ -57,6 +57,7 @@ class CreditMatches(StreamJob):
             # An older listing may miss some of its responses here, but the table keeps its best match so far.
             self.matches.upsert(match_events(earlier.unionByName(new.rows)), batch_id)
             self.events.append(new.rows, batch_id)
+            self.events.fold()
         new.discard()
 
     def read(self) -> DataFrame:

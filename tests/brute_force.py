@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import numpy as np
+
 Node = tuple[str, str]
 Neighbours = dict[Node, set[Node]]
 
@@ -23,17 +25,6 @@ def costars_of(edges) -> dict[str, set[str]]:
     }
 
 
-def distances_from(source: Node, neighbours: Neighbours) -> dict[Node, int]:
-    """In order of distance."""
-    distances, queue = {source: 0}, [source]
-    for node in queue:
-        for other in neighbours[node]:
-            if other not in distances:
-                distances[other] = distances[node] + 1
-                queue.append(other)
-    return distances
-
-
 def core_numbers(neighbours: Neighbours) -> dict[Node, int]:
     degrees = {node: len(others) for node, others in neighbours.items()}
     cores, level = {}, 0
@@ -46,15 +37,17 @@ def core_numbers(neighbours: Neighbours) -> dict[Node, int]:
 
 
 def betweenness(neighbours: Neighbours) -> dict[Node, float]:
-    totals = dict.fromkeys(neighbours, 0.0)
-    for source in neighbours:
-        distances = distances_from(source, neighbours)
-        nearer = {node: [n for n in neighbours[node] if distances[n] < far] for node, far in distances.items()}
-        paths, through = {}, defaultdict(float)
-        for node in distances:
-            paths[node] = sum(paths[other] for other in nearer[node]) or 1
-        for node in reversed(distances):
-            for other in nearer[node]:
-                through[other] += paths[other] / paths[node] * (1 + through[node])
-            totals[node] += through[node] * (node != source)
-    return {node: total / (len(totals) * (len(totals) - 1)) for node, total in totals.items()}
+    """Brandes' algorithm from every node, as the mean over all ordered pairs."""
+    size, number = len(neighbours), {node: index for index, node in enumerate(neighbours)}
+    tails, heads = np.array([(number[node], number[other]) for node in neighbours for other in neighbours[node]]).T
+    totals = np.zeros(size)
+    for source in range(size):
+        paths, through, levels = np.zeros(size), np.zeros(size), []
+        paths[source] = 1
+        while (arcs := np.flatnonzero((paths > 0)[tails] & (paths == 0)[heads])).size:
+            levels.append((tails[arcs], heads[arcs]))
+            paths += np.bincount(heads[arcs], paths[tails[arcs]], size)
+        for near, far in reversed(levels[1:]):
+            through += np.bincount(near, paths[near] / paths[far] * (1 + through[far]), size)
+        totals += through
+    return dict(zip(neighbours, totals / (size * (size - 1))))

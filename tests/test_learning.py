@@ -54,7 +54,7 @@ def test_genres_beat_the_commonest_genre(spark, larger_dir):
     others = f"SELECT id, genres FROM ({MOVIES}) WHERE described AND NOT (old AND len(genres) > 0)"
     genres = dict(sql_rows(others, larger_dir))
     proposals = rows_of(queries.predict_movie_genres(spark, larger_dir))
-    assert [movie for movie, *_ in proposals] == sorted(genres)
+    assert sorted(movie for movie, *_ in proposals) == sorted(genres)
     assert all(correct == (genre in genres[movie] if genres[movie] else None) for movie, genre, correct in proposals)
     share = statistics.mean(correct for *_, correct in proposals if correct is not None)
     assert share >= statistics.mean(baseline in known for known in genres.values() if known) + 0.2
