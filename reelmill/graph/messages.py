@@ -1,20 +1,16 @@
 """Sending values along the graph's edges, step after step."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.operators.sizing import shuffle_width
+from reelmill.operators.sizing import tasks_for
 from reelmill.session import loop_session
 from reelmill.settings import ROWS_PER_KEY
 from reelmill.sources.scratch import Step
 
-# A smaller task would spend its time on being started.
-MIN_MESSAGES_PER_TASK = 15_000
-
 _FROM_ACTORS = ("actor", "actor_degree", "title", "title_degree")
 _FROM_TITLES = ("title", "title_degree", "actor", "actor_degree")
 
@@ -29,8 +25,7 @@ class Messenger:
 
     def __init__(self, graph: CastGraph, weight: int = 1):
         """`weight` is the work per edge and step, in units of one small row."""
-        wanted = math.ceil(graph.edge_count * weight / MIN_MESSAGES_PER_TASK)
-        self.spark = loop_session(graph.spark, max(1, min(wanted, shuffle_width(graph.spark))))
+        self.spark = loop_session(graph.spark, tasks_for(graph.spark, graph.edge_count * weight))
         self._edges = graph.edge_table.rows_in(self.spark)
         shard_edges = ROWS_PER_KEY.of(graph.spark)
         self._shards = f"ceil(degree / {shard_edges})"

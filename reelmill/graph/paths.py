@@ -1,7 +1,4 @@
-"""Shortest paths: degrees of separation and betweenness."""
-
-import logging
-import math
+"""Degrees of separation: the shortest chain of co-stars from one actor to every other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,14 +7,6 @@ from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.messages import Messenger, per_node
 from reelmill.sources.scratch import Step, read_steps
 
-log = logging.getLogger(__name__)
-
-# Betweenness is sampled until this many standard errors fit within the allowed error.
-STANDARD_ERRORS = 3
-# The least number of sources, and the edge visits up to which further sources cost next to nothing.
-MIN_SOURCES = 128
-FREE_EDGE_VISITS = 1_000_000
-
 
 def separation(graph: CastGraph, source: str | None = None) -> DataFrame:
     """Each actor's co-star steps from `source`, and the least actor and title that lead a step closer.
@@ -39,78 +28,3 @@ def separation(graph: CastGraph, source: str | None = None) -> DataFrame:
             rings.append(Step(reached.join(read_steps(messenger.spark, rings[-2:]), "node", "left_anti")))
     placed = read_steps(graph.spark, rings).select("node", "distance", "via_actor", "via_title")
     return graph.by_actor_name(graph.named(placed, "via_actor", "via_title"))
-
-
-def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float = 0.01) -> DataFrame:
-    """Estimates of the mean share of shortest paths between two nodes that run through each actor.
-
-    Paths are counted from a sample of sources, chosen by hash. The sample grows until its standard errors put
-    every actor within `max_error` and 95% of them within `usual_error`. With all nodes as sources it is exact.
-    """
-    shuffled = graph.nodes.orderBy(F.xxhash64("kind", "name"), "node").select("node", "degree")
-    wanted = min(graph.node_count, max(MIN_SOURCES, FREE_EDGE_VISITS // max(graph.edge_count, 1)))
-    used, shares = 0, []
-    estimates = graph.actors.select(F.col("name").alias("actor"), F.lit(0.0).alias("betweenness"))
-    with Messenger(graph, weight=wanted) as messenger:
-        while used < wanted:
-            shares += _path_shares(messenger, shuffled.limit(wanted).offset(used))
-            used = wanted
-            moments = Step(
-                _moments(graph, read_steps(graph.spark, shares), used),
-                worst=F.max("variance") / max_error**2,
-                usual=F.percentile_approx("variance", 0.95) / usual_error**2,
-            )
-            estimates = moments.rows
-            needed = STANDARD_ERRORS**2 * max(moments.measures["worst"], moments.measures["usual"])
-            # Drawing without replacement needs fewer sources, and never more than there are nodes.
-            needed = math.ceil(needed / (1 + needed / graph.node_count))
-            log.info("betweenness from %d sources, %d needed", used, needed)
-            if needed > used:
-                wanted = min(graph.node_count, needed + needed // 4)
-    for step in shares:
-        step.discard()
-    return estimates.select("actor", F.least("betweenness", F.lit(1.0)).alias("betweenness"))
-
-
-def _moments(graph: CastGraph, shares: DataFrame, sources: int) -> DataFrame:
-    """Per actor, the mean and variance over the sources of the share of their paths that pass the actor."""
-    share = F.col("through") / (graph.node_count - 1)
-    mean, mean_square = F.sum(share) / sources, F.sum(share**2) / sources
-    moments = shares.groupBy("node").agg(mean.alias("betweenness"), (mean_square - mean**2).alias("variance"))
-    return graph.by_actor_name(moments).fillna(0.0)
-
-
-def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
-    """Per source and node, the shortest paths from the source that run `through` the node.
-
-    This is Brandes' two passes, for all sources at once. A path counts for a node in proportion to how far along
-    it the node lies, which keeps the sources' neighbours from being overrated (Geisberger et al., "Better
-    approximation of betweenness centrality", 2008).
-    """
-    rings = _count_paths(messenger, sources)
-    shares: list[Step] = []
-    for ring in reversed(rings[1:]):
-        if shares:
-            outer = shares[-1].rows.selectExpr("node", "degree", "source", "1 / (paths * distance) + onward AS onward")
-            onward = messenger.to_neighbours(outer).groupBy("node", "source").agg(F.expr("sum(onward) AS onward"))
-            weighed = onward.join(ring.rows, ["node", "source"], "right").fillna({"onward": 0.0})
-        else:
-            weighed = ring.rows.withColumn("onward", F.lit(0.0))
-        shares.append(Step(weighed.selectExpr("*", "2 * distance * paths * onward AS through")))
-    for ring in rings:
-        ring.discard()
-    return shares
-
-
-def _count_paths(messenger: Messenger, sources: DataFrame) -> list[Step]:
-    """For each `distance` from 0, the nodes that far from each source and their number of shortest `paths`."""
-    rings = [Step(sources.selectExpr("*", "node AS source", "0 AS distance", "1d AS paths"))]
-    while rings[-1].count:
-        arrived = messenger.to_neighbours(rings[-1].rows.drop("distance")).groupBy("node", "degree", "source")
-        reached = arrived.agg(F.expr("sum(paths) AS paths"))
-        if len(rings) > 1:
-            # Edges join actors with titles, so a neighbour lies either in the next ring or in the previous one.
-            reached = reached.join(rings[-2].rows, ["node", "source"], "left_anti")
-        rings.append(Step(reached.withColumn("distance", F.lit(len(rings)))))
-    rings.pop().discard()
-    return rings

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.graph.betweenness import betweenness
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.centrality import core_numbers, pagerank, reach
 from reelmill.graph.communities import communities, components
 from reelmill.graph.costars import Costars, clustering, degrees, suggestions, weighted_pairs
 from reelmill.graph.neighbourhood import neighbourhood
-from reelmill.graph.paths import betweenness, separation
+from reelmill.graph.paths import separation
 from reelmill.graph.similarity import similar_titles
 from reelmill.sources.tables import read_table
 from reelmill.sources.trial import written

@@ -1,8 +1,8 @@
 """A unit vector for every actor and title, such that linked nodes lie close."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from reelmill.functions.vectors import each_place, sum_of_places
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.messages import Messenger, per_node, repeat
 from reelmill.sources.scratch import materialize
@@ -15,24 +15,25 @@ def node_embeddings(graph: CastGraph, dimensions: int = 32, iterations: int = 2)
     direction of their neighbours (Rychalska et al., "Cleora", 2021). More iterations blur more of the graph into
     each vector. There is no shared parameter table, so nothing grows on any one machine.
     """
-    start = F.expr(f"transform(sequence(1, {dimensions}), axis -> xxhash64(name, axis) / pow(2, 63))")
-    sums = ", ".join(f"sum(embedding[{axis}])" for axis in range(dimensions))
+    start = each_place("xxhash64(name, {i}) / pow(2, 63)", dimensions)
+    total = each_place("sum(embedding[{i}])", dimensions)
 
     def mean_direction(received: DataFrame) -> DataFrame:
-        return _unit_length(per_node(received, f"array({sums}) AS embedding"))
+        return _unit_length(per_node(received, f"{total} AS embedding"), dimensions)
 
     with Messenger(graph, weight=dimensions // 4) as messenger:
 
         def advance(titles: DataFrame) -> DataFrame:
             return mean_direction(messenger.to_titles(mean_direction(messenger.to_actors(titles))))
 
-        titles = _unit_length(graph.titles.select("node", "degree", start.alias("embedding")))
+        titles = _unit_length(graph.titles.selectExpr("node", "degree", f"{start} AS embedding"), dimensions)
         titles = repeat(titles, advance, iterations, cut_every=2)
         actors = materialize(mean_direction(messenger.to_actors(titles)))
     return graph.nodes.join(actors.union(titles), "node").select("kind", "name", "embedding")
 
 
-def _unit_length(vectors: DataFrame) -> DataFrame:
-    length = "sqrt(aggregate(embedding, 0d, (squares, value) -> squares + value * value)) AS length"
-    scaled = "transform(embedding, value -> float(value / length)) AS embedding"
-    return vectors.selectExpr("*", length).selectExpr("node", "degree", scaled)
+def _unit_length(vectors: DataFrame, dimensions: int) -> DataFrame:
+    squares = sum_of_places("pow(embedding[{i}], 2)", dimensions)
+    scaled = each_place("float(embedding[{i}] * scale)", dimensions)
+    measured = vectors.selectExpr("*", f"1 / sqrt({squares}) AS scale")
+    return measured.selectExpr("node", "degree", f"{scaled} AS embedding")

@@ -11,9 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import is_small, shuffle_width, will_be_broadcast
+from reelmill.operators.sizing import is_small, tasks_for, will_be_broadcast
 from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
-from reelmill.sources.scratch import Step
+from reelmill.sources.scratch import Step, observed
 
 # Bounds the broadcast list of hot keys. A key beyond it holds less than this fraction of the rows.
 MAX_HOT_KEYS = 100_000
@@ -53,20 +53,10 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     A large key's product is cut into a grid of tiles, each of which can be a task's work. A left row goes to
     one line of the grid and a right row to one column, so every match is made exactly once.
     """
-    keys, spark = list(keys), left.sparkSession
-    tile_rows = TILE_ROWS.of(spark)
-    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
-    grids = Step(
-        sides.groupBy(*keys)
-        .agg(
-            F.ceil(F.count_if("_left") / tile_rows).alias("_lines"),
-            F.ceil(F.count_if(~F.col("_left")) / tile_rows).alias("_columns"),
-        )
-        .where(F.col("_lines") + F.col("_columns") > 2)
-    )
-    tile = []
-    if grids.count:
-        tile = ["_line", "_column"]
+    keys = list(keys)
+    grids, tasks = _plan_tiles(left, right, keys)
+    tile = ["_line", "_column"] if grids.count else []
+    if tile:
         left = (
             lookup(left, grids.rows, keys, "left")
             .withColumn("_line", _one_shard(left, "_lines"))
@@ -77,10 +67,8 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
             .withColumn("_column", _one_shard(right, "_columns"))
             .withColumn("_line", _every_shard("_lines"))
         )
-    left, right = (
-        side.drop("_lines", "_columns").repartition(shuffle_width(spark), *keys, *tile) for side in (left, right)
-    )
-    return left.join(right, [*keys, *tile]).drop(*tile)
+    left, right = (side.drop("_lines", "_columns").repartition(tasks, *keys, *tile) for side in (left, right))
+    return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -104,6 +92,19 @@ def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(known.distinct(), same, "left_anti")
 
 
+def _plan_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[Step, int]:
+    """The grid of each key that needs several tiles, and how many tasks all the matches are worth."""
+    spark, tile_rows = left.sparkSession, TILE_ROWS.of(left.sparkSession)
+    sides = left.selectExpr(*keys, "true AS _is_left").union(right.selectExpr(*keys, "false"))
+    sizes, work = observed(
+        sides.groupBy(*keys).agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right")),
+        total=F.expr("sum(double(_left) * _right + _left + _right)"),
+    )
+    grid = f"ceil(_left / {tile_rows}) AS _lines", f"ceil(_right / {tile_rows}) AS _columns"
+    grids = Step(sizes.selectExpr(*keys, *grid).where("_lines + _columns > 2"))
+    return grids, tasks_for(spark, work.get["total"] or 0)
+
+
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hashes of the keys that need several shards, written down so that both join sides agree."""
     rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)

@@ -1,8 +1,14 @@
 """Size checks that let an operator take the plain route when its input cannot hurt."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
-from reelmill.settings import SMALL_INPUT_BYTES
+from reelmill.settings import ROWS_PER_KEY, SMALL_INPUT_BYTES
+
+# Spark cuts files no finer than the first size. Parsing the second already keeps a task busy.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
+_COSTLY_TASK_BYTES = 256 * 1024
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -24,3 +30,17 @@ def will_be_broadcast(rows: DataFrame) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The partition count for work that multiplies rows, which adaptive execution would merge by input size."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def tasks_for(spark: SparkSession, rows: float) -> int:
+    """How many tasks so many rows are worth, up to `shuffle_width`. Tiny tasks spend their time on being started."""
+    return max(1, min(math.ceil(3 * rows / ROWS_PER_KEY.of(spark)), shuffle_width(spark)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal out a batch input with too few splits to occupy the cores, before work that is costly per row."""
+    if rows.isStreaming:
+        return rows
+    size = input_bytes(rows)
+    tasks = min(size // _COSTLY_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / _LEAST_SPLIT_BYTES) > 0 else rows

@@ -18,6 +18,7 @@ _LOOP_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Equal stages then share one generated class, and no method grows too long for the JVM to compile.
     "spark.sql.codegen.useIdInClassName": "false",

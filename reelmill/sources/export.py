@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
 from reelmill.functions.json_values import outline_of, typed, unwrap_date, wrap_date
+from reelmill.operators.sizing import spread
 from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, MOVIE, record
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
@@ -64,7 +65,7 @@ def with_documents(lines: DataFrame, outline: DataType) -> DataFrame:
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
     whole_object = F.col("body").rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
     document = F.when(whole_object, F.try_variant_get("_sealed", "$[0]", outline.simpleString()))
-    return lines.withColumn("_sealed", sealed).withColumn("document", document).drop("_sealed")
+    return spread(lines).withColumn("_sealed", sealed).withColumn("document", document).drop("_sealed")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

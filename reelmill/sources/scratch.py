@@ -23,8 +23,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
     return _local_folder()
 
@@ -54,7 +53,7 @@ def observed(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observatio
     """Have the next write of `rows` count them (as "rows") and compute `measures` on the way."""
     observation = Observation()
     columns = [column.alias(name) for name, column in measures.items()]
-    return rows.observe(observation, F.count("*").alias("rows"), *columns), observation
+    return rows.observe(observation, F.expr("count(*) AS rows"), *columns), observation
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -33,22 +33,20 @@ class Service:
 
         A broken connection, an overloaded service, or a body that is cut short or not JSON is tried again.
         """
-        names = (name for name in request if f"{{{name}}}" in path)
-        values = {name: urllib.parse.quote(str(request[name]), safe="") for name in names}
-        url = self.base_url.rstrip("/") + path.format(**values)
         waits = iter(RETRY_WAITS)
         while True:
             try:
-                return json.loads(self.send(url, request))
+                return json.loads(self.send(path, request))
             except (OSError, http.client.HTTPException, ValueError) as error:
                 seconds = next(waits, None)
                 if seconds is None:
+                    url = self.url_of(path, request)
                     raise ServiceError(f"no answer from {url} after {len(RETRY_WAITS)} retries") from error
                 self.wait(seconds)
 
-    def send(self, url: str, request: dict) -> bytes:
+    def send(self, path: str, request: dict) -> bytes:
         """One attempt. The service explains a refusal in the body, so that is returned like any other."""
-        call = urllib.request.Request(url, headers={"Accept": "application/json"})
+        call = urllib.request.Request(self.url_of(path, request), headers={"Accept": "application/json"})
         call.add_unredirected_header("Authorization", f"Bearer {self.token}")
         try:
             with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
@@ -58,5 +56,10 @@ class Service:
                 raise
             return refusal.read()
 
+    def url_of(self, path: str, request: dict) -> str:
+        names = (name for name in request if f"{{{name}}}" in path)
+        values = {name: urllib.parse.quote(str(request[name]), safe="") for name in names}
+        return self.base_url.rstrip("/") + path.format(**values)
+
     def wait(self, seconds: float) -> None:
         time.sleep(seconds)

@@ -22,7 +22,7 @@ RUN = record(feed_id=LONG, run_date=DATE, language=TEXT)
 class TwoFeeds(Service):
     """The English list ends after two pages and the French one never does. Both alternate movies 1 and 0."""
 
-    def send(self, url: str, request: dict) -> bytes:
+    def send(self, path: str, request: dict) -> bytes:
         if "movie_id" in request:
             member = {"id": 5, "original_name": "Ann", "character": "Cook", "order": 0, "unknown": True}
             answer = {"id": request["movie_id"], "cast": [member], "crew": []}
