@@ -10,6 +10,15 @@ from reelmill.settings import ROWS_PER_KEY, SMALL_INPUT_BYTES, TILE_ROWS
 from tests.builders import write_table
 from tests.odd_tables import odd_tables
 
+# These make a few dozen rows take the routes meant for huge tables: salted, tiled and without broadcasts.
+AT_SCALE = {
+    SMALL_INPUT_BYTES.key: "-1",
+    ROWS_PER_KEY.key: "8",
+    TILE_ROWS.key: "4",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -18,6 +27,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
+        "spark.default.parallelism": "3",
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -27,28 +37,28 @@ def spark(tmp_path_factory):
         # No result may depend on the session's zone, so the tests run in one that has daylight saving time.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = SparkSession.builder.master("local[3]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture
 def at_scale(spark):
-    """Makes a few dozen rows take the routes meant for huge tables: salted, tiled and without broadcasts."""
-    limits = {
-        SMALL_INPUT_BYTES.key: -1,
-        ROWS_PER_KEY.key: 8,
-        TILE_ROWS.key: 4,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in limits.items():
-        spark.conf.set(key, str(value))
+    for key, value in AT_SCALE.items():
+        spark.conf.set(key, value)
     yield
-    for key in limits:
+    for key in AT_SCALE:
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    session = spark.newSession()
+    for key, value in AT_SCALE.items():
+        session.conf.set(key, value)
+    return session
+
+
 @pytest.fixture
 def database() -> str:
     return f"test_{uuid.uuid4().hex}"

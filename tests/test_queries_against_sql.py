@@ -1,8 +1,13 @@
-"""Every query that has a statement in SQL returns exactly what DuckDB computes from that."""
+"""Every query that has a statement in SQL returns exactly what DuckDB computes from that.
+
+Each is checked on the sample, on odd rows with hot keys split, and on empty tables, where the others give no rows.
+"""
 
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from reelmill.registry import QUERIES
 from tests.compare import assert_matches_sql
@@ -14,22 +19,27 @@ def statement_of(name: str) -> str | None:
 
 
 STATED = [name for name in QUERIES if statement_of(name)]
+CASES = [(name, tables) for tables in ("sample", "odd") for name in STATED] + [(name, "empty") for name in QUERIES]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), statement_of(name), sample_dir)
+def check(name: str, spark: SparkSession, data_dir: str) -> None:
+    result = QUERIES[name](spark, data_dir)
+    if name in STATED:
+        assert_matches_sql(result, statement_of(name), data_dir)
+    else:
+        assert result.isEmpty()
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_with_hot_keys_split(spark, odd_dir, at_scale, name):
-    assert_matches_sql(QUERIES[name](spark, odd_dir), statement_of(name), odd_dir)
+@pytest.fixture(scope="module")
+def checks(request, spark, spark_at_scale, sample_dir, odd_dir, empty_dir):
+    """One small query leaves most cores idle, so all selected checks are started together."""
+    inputs = {"sample": (spark, sample_dir), "odd": (spark_at_scale, odd_dir), "empty": (spark, empty_dir)}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {(name, tables): pool.submit(check, name, *inputs[tables]) for name, tables in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(result, statement_of(name), empty_dir)
-    else:
-        assert result.isEmpty()
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query(checks, case):
+    checks[case].result()

@@ -1,5 +1,6 @@
 import csv
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.export import parse_lines, read_export, read_own_export, write_export
 from reelmill.sources.lake import Lake, read_all_generations
 from reelmill.sources.readiness import MissingInputError, dataset_ready, rows_ready
-from reelmill.sources.scratch import Step
+from reelmill.sources.scratch import Step, discard_scratch
 from reelmill.sources.tables import read_table
 from reelmill.sources.versioned import VersionedTable
 from reelmill.sources.warehouse import Warehouse
@@ -176,3 +177,10 @@ def test_steps_are_written_to_the_sessions_checkpoint_folder(spark):
     step = Step(spark.range(4), total=F.sum("id"))
     assert step.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert (step.count, step.measures["total"]) == (4, 6)
+
+
+def test_discarding_scratch_spares_what_others_keep_in_the_checkpoint_folder(spark):
+    step, foreign = Step(spark.range(1)), Path(spark.conf.get("spark.checkpoint.dir"), "foreign")
+    foreign.touch()
+    discard_scratch()
+    assert foreign.exists() and not Path(step.path).exists()
