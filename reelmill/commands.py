@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.functions.nested import has_items
 from reelmill.learning.genres import described_movies, genres_by_frequency, propose_genres, train_genre_model
 from reelmill.learning.ratings import RatingModel, movie_traits, rated_movies
 from reelmill.plans import graph_load, graph_upkeep, metrics_refresh, store_upkeep
@@ -42,12 +43,13 @@ Dates = Sequence[datetime.date]
 def fetch(
     spark: SparkSession, root: str, landing: str, url: str, run_date: datetime.date, languages: Sequence[str]
 ) -> None:
-    """Land one day's trending pages, a feed per language, and the credits of the movies not yet stored."""
+    """Land one day's trending pages, a feed per language, and those of their credits that the store lacks."""
     if TOKEN_VARIABLE not in os.environ:
         raise RuntimeError(f"set {TOKEN_VARIABLE} to the service's bearer token")
     feeds = [(feed_id, run_date, language) for feed_id, language in enumerate(languages, 1)]
     runs = spark.createDataFrame(feeds, "feed_id bigint, run_date date, language string")
-    Fetcher(Service(url, os.environ[TOKEN_VARIABLE]), landing).fetch(runs, Catalogue(spark, root).store.read())
+    credited = Catalogue(spark, root).store.read().where(has_items("cast_list") & has_items("crew_list"))
+    Fetcher(Service(url, os.environ[TOKEN_VARIABLE]), landing).fetch(runs, stored=credited)
 
 
 def daily(spark: SparkSession, root: str, landing: str, run_dates: Dates | None, database: str) -> dict:

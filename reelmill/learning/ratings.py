@@ -14,7 +14,7 @@ from reelmill.schemas import DOUBLE, TEXT, record
 from reelmill.sources import files
 from reelmill.sources.scratch import materialize
 
-FAMILIES = ("genre", "language", "decade", "director", "crew", "actor")
+FAMILIES = ("main_genre", "genre", "language", "decade", "director", "crew", "actor")
 
 # A trait's mean is shrunk as if this many average movies had it too.
 SHRINKAGE = 3.0
@@ -39,6 +39,7 @@ def movie_traits(movies: DataFrame) -> DataFrame:
         return members["original_name"]
 
     values = {
+        "main_genre": F.array(F.get(F.array_compact("genre_ids"), 0).cast("string")),
         "genre": F.col("genre_ids").cast("array<string>"),
         "language": F.array("original_language"),
         "decade": F.array(F.floor(F.year("release_date") / 10).cast("string")),

@@ -4,14 +4,12 @@ Adaptive execution splits a skewed join only when both sides come straight from
 nearly always an aggregate, so the hot keys are found and split explicitly.
 """
 
-import functools
-import operator
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import is_small, tasks_for, will_be_broadcast
+from reelmill.operators.sizing import fits_broadcast, is_small, tasks_for, will_be_broadcast
 from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
 from reelmill.sources.scratch import Step, observed
 
@@ -80,16 +78,27 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows`, one per key, whose key is not in `known`. Null equals null.
+    """The `rows`, one per key, whose key is not in `known`. Null equals null."""
+    return rows.join(_known_keys(rows, known, keys).distinct(), _is_known(keys), "left_anti")
 
-    A small batch is checked against a large table by broadcasting the batch's keys, so that the table is only
-    scanned. Otherwise the table's distinct keys are shuffled.
-    """
-    known = known.select(*(F.col(key).alias(f"_known_{key}") for key in keys))
-    same = functools.reduce(operator.and_, (F.col(key).eqNullSafe(F.col(f"_known_{key}")) for key in keys))
-    if is_small(rows) and not is_small(known):
-        known = known.join(F.broadcast(rows.select(*keys)), same, "left_semi")
-    return rows.join(known.distinct(), same, "left_anti")
+
+def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows of `keys` that `known` lacks. With no other columns to carry, one aggregation finds them."""
+    names = keys.columns
+    both = keys.selectExpr("*", "true AS _new").union(_known_keys(keys, known, names).selectExpr("*", "false"))
+    return both.groupBy(*names).agg(F.expr("bool_and(_new) AS _new")).where("_new").drop("_new")
+
+
+def _known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `known` that matter. A small batch's keys are broadcast, so a large table is only scanned."""
+    known = known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
+    if fits_broadcast(rows) and not fits_broadcast(known):
+        return known.join(F.broadcast(rows.select(*keys).distinct()), _is_known(keys), "left_semi")
+    return known
+
+
+def _is_known(keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{key} <=> _known_{key}" for key in keys))
 
 
 def _plan_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[Step, int]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
 from reelmill.operators.sizing import is_small, shuffle_width
-from reelmill.settings import ROWS_PER_KEY
+from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
 from reelmill.sources.scratch import Step, materialize
 
 Order = Sequence[Column | str]
@@ -60,7 +60,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, column: st
     """
     if is_small(rows):
         return rows.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
-    block_rows = ROWS_PER_KEY.of(rows.sparkSession)
+    block_rows = TILE_ROWS.of(rows.sparkSession)
     own_block, next_rows_block = F.expr(f"_number div {block_rows}"), F.expr(f"(_number + 1) div {block_rows}")
     window = Window.partitionBy("_block").orderBy("_number")
     key = F.struct(*keys)

@@ -21,10 +21,15 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether even the whole files behind `rows` are within the session's limit for broadcasts."""
+    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def will_be_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's own size estimate lets it broadcast `rows` in a join. Runs no job."""
     estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimate <= _broadcast_limit(rows.sparkSession)
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -44,3 +49,7 @@ def spread(rows: DataFrame) -> DataFrame:
     size = input_bytes(rows)
     tasks = min(size // _COSTLY_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks >= 2 * math.ceil(size / _LEAST_SPLIT_BYTES) > 0 else rows
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()

@@ -30,7 +30,7 @@ def merge_spellings(graph: GraphStore) -> DataFrame:
     edges = graph.edges.read()
     retired = Step(name_variants(edges).where("actor != preferred").select("actor", "preferred"))
     if retired.count:
-        add_missing(graph.actors, retired.rows.select(F.col("preferred").alias("name")).distinct())
+        add_missing(graph.actors, retired.rows.select(F.col("preferred").alias("name")))
         moved = lookup(edges, retired.rows, ["actor"], "left")
         graph.edges.replace(moved.select(F.coalesce("preferred", "actor").alias("actor"), "title").distinct())
         graph.actors.replace(lookup(graph.actors.read(), actor_nodes_of(retired.rows), ["name"], "left_anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.credits import cast_names
-from reelmill.operators.joins import lookup, unseen
+from reelmill.operators.joins import lookup, unseen_keys
 from reelmill.parallel import together
 from reelmill.plans.daily import DailyJob
 from reelmill.plans.graph_load import load_rows
@@ -43,7 +43,7 @@ def run_increment(job: DailyJob, run_dates: Sequence[datetime.date] | None = Non
 def append_missing(warehouse: Warehouse, movies: DataFrame) -> int:
     """Append the `movies` whose id the warehouse lacks, as one batch; returns how many. Null equals null."""
     key = F.struct("id").alias("_key")
-    missing = Step(unseen(movies.select("id").distinct(), warehouse.read(), ["id"]).select(key))
+    missing = Step(unseen_keys(movies.select("id"), warehouse.read()).select(key))
     appended = 0
     if missing.count:
         batch = lookup(movies.select("*", key), missing.rows, ["_key"], "left_semi")

@@ -16,11 +16,11 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Plans that read no more than this many bytes skip the search for hot keys, and their keys may be broadcast.
-SMALL_INPUT_BYTES = Setting("spark.reelmill.smallInputBytes", 10 * 1024 * 1024)
+# Inputs up to this size are not searched for hot keys. By default that is what one task reads anyway.
+SMALL_INPUT_BYTES = Setting("spark.reelmill.smallInputBytes", 4 * 1024 * 1024)
 
 # A join key or graph node with more rows than this is split over several tasks.
 ROWS_PER_KEY = Setting("spark.reelmill.rowsPerKey", 50_000)
 
-# A many-to-many join is cut into tiles of about this many rows on each side.
+# A many-to-many join is cut into tiles of about this many rows on each side, and a long sequence into such blocks.
 TILE_ROWS = Setting("spark.reelmill.tileRows", 1_000)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.joins import unseen
+from reelmill.operators.joins import unseen_keys
 from reelmill.parallel import together
 from reelmill.schemas import ACTED_IN, ACTOR_NODE, DELIVERED_ROW, MOVIE_NODE
 from reelmill.sources.tables import table_path
@@ -37,10 +37,10 @@ class GraphStore:
         """
         movies, actors = together(
             self.spark,
-            lambda: add_missing(self.movies, movie_nodes_of(links)),
-            lambda: add_missing(self.actors, actor_nodes_of(links)),
+            lambda: add_missing(self.movies, links),
+            lambda: add_missing(self.actors, links.withColumnRenamed("actor", "name")),
         )
-        edges = add_missing(self.edges, links.select("actor", "title").distinct())
+        edges = add_missing(self.edges, links)
         return {"movies": movies, "actors": actors, "edges": edges}
 
     def fold(self) -> None:
@@ -69,5 +69,5 @@ def actor_nodes_of(links: DataFrame) -> DataFrame:
 
 
 def add_missing(table: VersionedTable, rows: DataFrame) -> int:
-    """Append those of the distinct `rows` that the table lacks, so that a repeated load adds nothing."""
-    return table.append(unseen(rows, table.read(), table.schema.names))["rows"]
+    """Append once each of the `rows` that the table lacks, so that a repeated load adds nothing."""
+    return table.append(unseen_keys(rows.select(*table.schema.names), table.read()))["rows"]

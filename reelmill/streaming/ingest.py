@@ -1,6 +1,6 @@
 """Loading export files and actor deliveries as they appear."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -48,12 +48,21 @@ class GraphMerge(StreamJob):
         links.discard()
         self.graph.fold()
 
-    def read(self) -> DataFrame:
-        """Every distinct edge with its delivery times, which are null if it was never delivered."""
-        return self.graph.edges.read().distinct().join(self.deliveries.read(), ACTED_IN.names, "left")
+    def read(self, since: int = 1) -> DataFrame:
+        """Every distinct edge with its delivery times, which are null if it was never delivered.
+
+        An edge `is_new` if version `since` of the edge table, by default its first, lacked it.
+        """
+        sightings = (
+            self.deliveries.table.read()
+            .unionByName(self.graph.edges.read_since(since), allowMissingColumns=True)
+            .withColumn("is_new", F.lit(True))
+            .unionByName(self.graph.edges.read(since).withColumn("is_new", F.lit(False)), allowMissingColumns=True)
+        )
+        return _delivery_span(sightings, F.bool_and("is_new").alias("is_new"))
 
 
-def _delivery_span(rows: DataFrame) -> DataFrame:
+def _delivery_span(rows: DataFrame, *others: Column) -> DataFrame:
     return rows.groupBy(*ACTED_IN.names).agg(
-        F.min("first_delivered").alias("first_delivered"), F.max("last_delivered").alias("last_delivered")
+        *others, F.min("first_delivered").alias("first_delivered"), F.max("last_delivered").alias("last_delivered")
     )

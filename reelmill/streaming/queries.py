@@ -46,9 +46,7 @@ def stream_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     job = GraphMerge(trial_graph(spark, data_dir))
     before = job.graph.edges.version
     job.start(stream_table(spark, data_dir, "cast_rows")).awaitTermination()
-    added = job.graph.edges.read_since(before).withColumn("is_new", F.lit(True))
-    edges = job.read().join(added, ["actor", "title"], "left").fillna({"is_new": False})
-    return edges.select("actor", "title", "is_new", "first_delivered", "last_delivered")
+    return job.read(since=before)
 
 
 def stream_listing_credit_match(spark: SparkSession, data_dir: str) -> DataFrame:

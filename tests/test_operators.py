@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 
 from reelmill.operators.columns import conform, update_where
 from reelmill.operators.dedup import first_per_key, last_per_key, nulls_last
-from reelmill.operators.joins import lookup, tiled_join, unseen
+from reelmill.operators.joins import lookup, tiled_join, unseen, unseen_keys
 from reelmill.operators.ranking import count_up, number_rows, rank_within, with_previous
 from reelmill.schemas import DOUBLE, LONG, record
-from reelmill.settings import SMALL_INPUT_BYTES
 from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of, values_of
 
@@ -51,12 +50,13 @@ def test_tiled_join_makes_each_match_once_and_spreads_them(skewed, at_scale):
     assert largest_partition_share(tiled) < 0.5
 
 
-@pytest.mark.parametrize("small_input_bytes", [-1, 200, 10**9])
-def test_unseen_takes_null_for_a_key(spark, skewed, at_scale, small_input_bytes):
-    spark.conf.set(SMALL_INPUT_BYTES.key, small_input_bytes)
+@pytest.mark.parametrize("broadcast_limit", [-1, 200, 10**9])
+def test_unseen_takes_null_for_a_key(spark, skewed, at_scale, broadcast_limit):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
     batch = pairs(spark, (0, 1), (None, 2), (50, 3))
     assert values_of(unseen(batch, skewed, ["key"]), "key") == [50]
     assert values_of(unseen(batch, skewed.dropna(), ["key"]), "key") == [50, None]
+    assert values_of(unseen_keys(batch.union(batch).select("key"), skewed), "key") == [50]
 
 
 def test_one_row_per_key_is_chosen_by_order(spark):

@@ -66,7 +66,7 @@ def test_graph_merge(spark, odd_dir, tmp_path):
         return GraphMerge(GraphStore(spark, f"{tmp_path}/graph").start_from(odd_dir))
 
     job = run_in_parts(spark, tmp_path, make_job, "cast_rows")
-    assert_matches_sql(job.read(), f"SELECT * EXCLUDE (is_new) FROM ({sql.STREAM_GRAPH_MERGE})", odd_dir)
+    assert_matches_sql(job.read(), sql.STREAM_GRAPH_MERGE, odd_dir)
     assert job.graph.quarantine.read().count() == count_in(odd_dir, "cast_rows WHERE actor IS NULL OR title IS NULL")
     assert values_of(job.graph.actors.read(), "name").count("New Face") == 1
 
