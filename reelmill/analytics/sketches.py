@@ -29,6 +29,7 @@ class ActorCounts:
         self.table = VersionedTable(spark, path, schema)
 
     def add(self, movies: DataFrame) -> None:
+        """Merge the casts of one more load into the saved sketches."""
         names = cast_names(movies, "original_language", F.year("release_date").alias("release_year")).dropna()
         # The sketch would skip an empty name, but not its hash.
         sketch = F.theta_sketch_agg(F.xxhash64("actor"), SKETCH_LG_ENTRIES)

@@ -9,6 +9,7 @@ from reelmill.operators.joins import lookup
 from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL
 from reelmill.sources.scratch import Step, materialize
 
+# Nearly all connected actors lie within this many co-star steps of each other. It affects only the speed.
 SMALL_WORLD_STEPS = 6
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import fits_broadcast, is_small, tasks_for, will_be_broadcast
+from reelmill.operators.sizing import fits_broadcast, is_small, is_tiny, tasks_for, will_be_broadcast
 from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
 from reelmill.sources.scratch import Step, observed
 
@@ -29,7 +29,7 @@ def lookup(
     compute, in `skew_from`: a table they come from, in which every key that is hot here is hot too.
     """
     keys = list(keys)
-    harmless = is_small(rows) or will_be_broadcast(table)
+    harmless = is_tiny(rows) or (is_small(rows) and fits_broadcast(table)) or will_be_broadcast(table)
     hot_keys = None if harmless else _find_hot_keys(rows if skew_from is None else skew_from, keys)
     if hot_keys is None:
         return rows.join(table, keys, how)

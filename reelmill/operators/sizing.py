@@ -10,6 +10,9 @@ from reelmill.settings import ROWS_PER_KEY, SMALL_INPUT_BYTES
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 _COSTLY_TASK_BYTES = 256 * 1024
 
+# What a row of a few integers takes in Parquet.
+_NARROW_ROW_BYTES = 5
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files behind `rows`. An input of unknown size counts as huge. Runs no job."""
@@ -18,9 +21,15 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take all of `rows` without holding the job up."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the files behind `rows` have no room for a hot key, even if the rows compress well."""
+    return input_bytes(rows) <= _NARROW_ROW_BYTES * ROWS_PER_KEY.of(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether even the whole files behind `rows` are within the session's limit for broadcasts."""
     return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)

@@ -22,7 +22,7 @@ def catch_up(
     What a date added is counted in the store, among the documents that came after the ledger was opened. So a
     rerun, or a stop between harvest and ledger, ends with the same ledger.
     """
-    opening = _opening_balance(store, ledger)
+    opening = files.remembered(ledger.spark, f"{ledger.path}/_opening_balance", lambda: _balance_of(store))
     harvest(store, pages, responses)
 
     dates_now = pages.select("run_date").distinct()
@@ -52,9 +52,6 @@ def reading_by_date(pages: DataFrame) -> DataFrame:
     return runs.join(volume, "run_date", "left").fillna(0)
 
 
-def _opening_balance(store: VersionedTable, ledger: VersionedTable) -> dict:
-    path = f"{ledger.path}/_opening_balance"
-    if not files.exists(ledger.spark, path):
-        last = F.coalesce(F.max("doc_id"), F.lit(0)).alias("last_doc_id")
-        files.create_json(ledger.spark, path, store.read().agg(last, F.count("*").alias("rows")).first().asDict())
-    return files.read_json(ledger.spark, path)
+def _balance_of(store: VersionedTable) -> dict:
+    last = F.coalesce(F.max("doc_id"), F.lit(0)).alias("last_doc_id")
+    return store.read().agg(last, F.count("*").alias("rows")).first().asDict()

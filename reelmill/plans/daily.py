@@ -71,18 +71,22 @@ class DailyJob(Catalogue):
         return [row.run_date for row in dates.collect()]
 
     def harvest(self, run_dates: Sequence[datetime.date]) -> dict:
+        """Append the unseen movies of those dates' pages to the store, with their credits."""
         pages, responses = read_tables(self.spark, self.landing, *_LANDED_TABLES)
         return harvest(self.store, pages.where(F.col("run_date").isin(list(run_dates))), responses)
 
     def type_dates(self, run_dates: Sequence[datetime.date]) -> dict:
+        """Turn the date texts of those dates' documents into timestamps."""
         self.require_store()
         return type_dates_of_runs(self.store, run_dates)
 
     def export(self) -> dict:
+        """Replace the JSON-lines export with the whole store."""
         self.require_store()
         return {"rows": write_export(self.store.read(), self.export_path)}
 
     def fill_lake(self) -> dict:
+        """Replace the lake from the export, and fail unless it holds as many movies as the store."""
         report, stored = together(
             self.spark, lambda: self.lake.load_own_export(self.export_path), self.store.read().count
         )
@@ -90,9 +94,11 @@ class DailyJob(Catalogue):
         return report
 
     def publish(self) -> dict:
+        """Make the warehouse table show the lake, creating database and table if they are missing."""
         return {"rows": self.warehouse.publish(self.lake.movies())}
 
     def export_actors(self, single_file: bool = False) -> dict:
+        """Replace the actor CSV from the warehouse table."""
         return {"rows": export_actor_csv(self.warehouse, self.csv_path, single_file)}
 
     def _landed_bytes(self, name: str) -> int:

@@ -30,6 +30,7 @@ def write_declared(converted: DataFrame, path: str) -> None:
 
 
 def fits_double(integer: Column) -> Column:
+    """Whether the nearest double equals the integer exactly."""
     nearest = integer.cast("double")
     # The greatest bigint rounds up to 2^63, and the cast back would hide that by saturating.
     return (nearest < float(2**63)) & (nearest.try_cast("bigint") == integer)

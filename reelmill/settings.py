@@ -16,7 +16,7 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Inputs up to this size are not searched for hot keys. By default that is what one task reads anyway.
+# Inputs up to this size may take the plain routes. By default that is what one task reads anyway.
 SMALL_INPUT_BYTES = Setting("spark.reelmill.smallInputBytes", 4 * 1024 * 1024)
 
 # A join key or graph node with more rows than this is split over several tasks.

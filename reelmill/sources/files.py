@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -61,6 +62,13 @@ def create_json(spark: SparkSession, path: str, content: dict) -> None:
     _rename(spark, draft, path)
 
 
+def remembered(spark: SparkSession, path: str, compute: Callable[[], dict]) -> dict:
+    """What `compute` gave in the first run that asked, kept in a small file at `path`."""
+    if not exists(spark, path):
+        create_json(spark, path, compute())
+    return read_json(spark, path)
+
+
 def _rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, source = _resolve(spark, path)
     _, target = _resolve(spark, new_path)

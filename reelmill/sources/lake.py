@@ -35,6 +35,7 @@ class Lake:
         return self._overwrite(read_own_export(self.spark, export_path).withColumn("status", F.lit(LOADED)))
 
     def lines(self) -> DataFrame:
+        """Every line, loaded or rejected, with its `status`."""
         require_dataset(self.spark, self.path, "the lake")
         return self.spark.read.schema(LAKE_LINE).parquet(self.path)
 
@@ -42,6 +43,7 @@ class Lake:
         return self.lines().where(F.col("status") == LOADED).select(*MOVIE.names)
 
     def quarantine(self) -> DataFrame:
+        """The rejected lines with their text and where they came from."""
         return self.lines().where(F.col("status") == REJECTED).select("line_id", "source_file", "rejected_text")
 
     def _overwrite(self, parsed: DataFrame) -> dict:

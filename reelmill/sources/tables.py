@@ -25,6 +25,7 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table with its fixed schema. Raises `MissingInputError` if it is absent or still being written."""
     path, file_format = locate_table(spark, folder, name)
     require_dataset(spark, path, f"the table {name}")
     return spark.read.load(path, file_format, TABLES[name], mode="FAILFAST")

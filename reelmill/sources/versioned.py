@@ -58,6 +58,7 @@ class VersionedTable:
         return self
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the current version, or of an earlier one."""
         return self.read_folders(self.folders if version is None else self._load(version)["folders"])
 
     def read_since(self, version: int) -> DataFrame:

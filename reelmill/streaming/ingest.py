@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelmill.parallel import together
 from reelmill.plans.graph_load import is_link, rejects_of
 from reelmill.schemas import ACTED_IN, TIMESTAMP, record
+from reelmill.sources import files
 from reelmill.sources.export import parse_lines
 from reelmill.sources.graph_store import GraphStore
 from reelmill.sources.lake import Lake
@@ -29,6 +30,7 @@ class GraphMerge(StreamJob):
         super().__init__(graph.spark, graph.path)
         self.graph = graph
         self.deliveries = UpsertTable(graph.spark, f"{graph.path}/deliveries", DELIVERED_EDGE, _delivery_span)
+        self._opening = files.remembered(graph.spark, f"{graph.path}/_opening", lambda: {"edges": graph.edges.version})
 
     def start(self, rows: DataFrame, interval: str | None = None) -> StreamingQuery:
         return self._start(rows, interval)
@@ -48,11 +50,12 @@ class GraphMerge(StreamJob):
         links.discard()
         self.graph.fold()
 
-    def read(self, since: int = 1) -> DataFrame:
+    def read(self) -> DataFrame:
         """Every distinct edge with its delivery times, which are null if it was never delivered.
 
-        An edge `is_new` if version `since` of the edge table, by default its first, lacked it.
+        An edge `is_new` if the graph lacked it before the stream's first start.
         """
+        since = self._opening["edges"]
         sightings = (
             self.deliveries.table.read()
             .unionByName(self.graph.edges.read_since(since), allowMissingColumns=True)

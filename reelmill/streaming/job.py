@@ -53,5 +53,6 @@ class UpsertTable:
         return self._merge(self.table.read())
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in one micro-batch, unless it was taken in before."""
         self.table.append(self._merge(rows.select(*self.table.schema.names)), batch_id)
         self.table.fold(self._max_folders, self._merge)

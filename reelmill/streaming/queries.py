@@ -44,9 +44,8 @@ def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_graph_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge deliveries into the graph as they arrive, and return every edge with when it was delivered."""
     job = GraphMerge(trial_graph(spark, data_dir))
-    before = job.graph.edges.version
     job.start(stream_table(spark, data_dir, "cast_rows")).awaitTermination()
-    return job.read(since=before)
+    return job.read()
 
 
 def stream_listing_credit_match(spark: SparkSession, data_dir: str) -> DataFrame:
