@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import fits_broadcast, is_small, is_tiny, tasks_for, will_be_broadcast
+from reelmill.operators.sizing import fits_broadcast, is_small, is_tiny, shuffle_width, tasks_for, will_be_broadcast
 from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
-from reelmill.sources.scratch import Step, observed
+from reelmill.sources.scratch import Step, materialize, observed
 
-# Bounds the broadcast list of hot keys. A key beyond it holds less than this fraction of the rows.
-MAX_HOT_KEYS = 100_000
+# Hot keys are cut no finer than into so many shards per task, since smaller ones even out by themselves.
+SHARDS_PER_TASK = 16
 # The search for hot keys looks at just enough rows to meet a key of the critical size this often.
 SIGHTINGS_PER_HOT_KEY = 50
 
@@ -93,7 +93,10 @@ def _known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataF
     """The keys of `known` that matter. A small batch's keys are broadcast, so a large table is only scanned."""
     known = known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
     if fits_broadcast(rows) and not fits_broadcast(known):
-        return known.join(F.broadcast(rows.select(*keys).distinct()), _is_known(keys), "left_semi")
+        # Small files may explode into many keys, so these are written down and measured.
+        wanted = materialize(rows.select(*keys).distinct())
+        if will_be_broadcast(wanted):
+            return known.join(wanted, _is_known(keys), "left_semi")
     return known
 
 
@@ -115,22 +118,20 @@ def _plan_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> tuple[Ste
 
 
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hashes of the keys that need several shards, written down so that both join sides agree."""
+    """The hashes of the keys that need several shards, written down so that both join sides agree.
+
+    A shard grows with the number of rows, so there are fewer such keys than SHARDS_PER_TASK for each task.
+    """
     rows_per_key = ROWS_PER_KEY.of(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS_PER_HOT_KEY / rows_per_key)
-    found = Step(
-        rows.select(F.xxhash64(*keys).alias("_key_hash"))
-        .sample(fraction, seed=0)
-        .groupBy("_key_hash")
-        .agg(F.ceil(F.count("*") / (fraction * rows_per_key)).alias("_shards"))
-        .where(F.col("_shards") > 1)
-        .orderBy(F.desc("_shards"))
-        .limit(MAX_HOT_KEYS)
-    )
-    if found.count:
-        return found.rows
-    found.discard()
-    return None
+    sightings = rows.select(F.xxhash64(*keys).alias("_key_hash")).sample(fraction, seed=0).groupBy("_key_hash").count()
+    found = Step(sightings.where(F.col("count") > fraction * rows_per_key), total=F.sum("count"))
+    if not found.count:
+        found.discard()
+        return None
+    even_share = found.measures["total"] / (SHARDS_PER_TASK * shuffle_width(rows.sparkSession))
+    shards = F.ceil(F.col("count") / max(fraction * rows_per_key, even_share)).alias("_shards")
+    return found.rows.select("_key_hash", shards).where("_shards > 1")
 
 
 def _one_shard(rows: DataFrame, shards: str) -> Column:
