@@ -94,6 +94,12 @@ class NewFolder:
     def path(self) -> str:
         return f"{self._parent}/{self._name}"
 
+    def change_suffixes(self, old: str, new: str) -> None:
+        """Rename the files that a writer left here with a suffix of its own choice."""
+        for name in names_in(self._spark, self.path):
+            if name.endswith(old):
+                _rename(self._spark, f"{self.path}/{name}", f"{self.path}/{name.removesuffix(old)}{new}")
+
     def publish_as(self, name: str) -> None:
         """Give the finished folder its final name in one step."""
         _rename(self._spark, self.path, f"{self._parent}/{name}")
