@@ -43,8 +43,13 @@ def epoch_micros(time: Column) -> Column:
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), time) * 1_000_000).cast("long")
 
 
+def in_utc(instant: Column) -> Column:
+    """A timestamp with a zone as the time that clocks show in UTC, whatever the session's zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
+
+
 def utc_now() -> Column:
-    return F.timestamp_add("MICROSECOND", F.unix_micros(F.current_timestamp()), _epoch())
+    return in_utc(F.current_timestamp())
 
 
 def hour_start(time: Column) -> Column:

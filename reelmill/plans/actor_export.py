@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.functions.dates import in_utc
 from reelmill.operators.credits import cast_names
 from reelmill.operators.dedup import first_per_key, nulls_last
 from reelmill.schemas import ACTOR_ROW
-from reelmill.sources.csv_files import read_csv, write_csv
+from reelmill.sources.csv_files import read_csv, stream_csv, write_csv
 from reelmill.sources.warehouse import Warehouse
 
 _MOVIE_COLUMNS = ("id", "title", "media_type", "original_language")
@@ -28,6 +29,15 @@ def read_actor_csv(spark: SparkSession, *paths: str) -> DataFrame:
     return read_csv(spark, paths, ACTOR_ROW.names)
 
 
+def stream_actor_csv(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The rows of the actor CSV files that appear below `folder`. Each file is a delivery, with its own time."""
+    return stream_csv(spark, folder, ACTOR_ROW.names, files_per_batch).select(
+        F.xxhash64("_metadata.file_path").alias("delivery_id"),
+        in_utc(F.col("_metadata.file_modification_time")).alias("exported_at"),
+        "*",
+    )
+
+
 def read_own_actor_csv(spark: SparkSession, path: str) -> DataFrame:
     """The rows that `export_actor_csv` wrote, with their ids as integers again."""
     return read_actor_csv(spark, path).withColumn("id", F.col("id").cast("bigint"))

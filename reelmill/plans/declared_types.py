@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.dates import parse_instant
 from reelmill.operators.columns import conform
 from reelmill.schemas import DATE_COLUMNS, DECLARED_MOVIE, JSON_KEYS
+from reelmill.sources.generations import replace_parquet
 from reelmill.sources.lake import type_snapshot_dates
 
 
@@ -26,7 +27,7 @@ def with_declared_types(snapshot: DataFrame) -> DataFrame:
 
 
 def write_declared(converted: DataFrame, path: str) -> None:
-    conform(converted, DECLARED_MOVIE).write.parquet(path, mode="overwrite", compression="snappy")
+    replace_parquet(conform(converted, DECLARED_MOVIE), path)
 
 
 def fits_double(integer: Column) -> Column:

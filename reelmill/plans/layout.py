@@ -5,24 +5,19 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmill.operators.sizing import input_bytes
 from reelmill.schemas import DATE, MOVIE, record
+from reelmill.sources.generations import newest_generation, replace_parquet
 from reelmill.sources.readiness import require_dataset
 
 LAID_OUT_MOVIE = record(MOVIE, created_day=DATE, period=DATE)
 
-# Below this size, a folder per day would hold little but tiny files, so a folder holds a month.
-DAILY_FOLDERS_FROM_BYTES = 32 * 1024**3
 
-
-def write_layout(movies: DataFrame, path: str, daily_folders: bool | None = None) -> None:
-    """Overwrite `path` with one folder per period, sorted by day and media type within.
+def write_layout(movies: DataFrame, path: str, daily_folders: bool = False) -> None:
+    """Replace the output at `path` by one folder per month, or per day, sorted by day and media type within.
 
     A lookup opens one folder and skips the rest by Parquet's row group statistics. The sort ends in a hash, so
     that a day on which most of the catalogue arrived is still written by many tasks.
     """
-    if daily_folders is None:
-        daily_folders = input_bytes(movies) >= DAILY_FOLDERS_FROM_BYTES
     day = F.col("created_at").cast("date")
     keyed = movies.select(
         *MOVIE.names,
@@ -32,11 +27,11 @@ def write_layout(movies: DataFrame, path: str, daily_folders: bool | None = None
     )
     order = ("period", "created_day", "media_type")
     clustered = keyed.repartitionByRange(*order, "_spread").drop("_spread").sortWithinPartitions(*order)
-    writer = clustered.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy="period", compression="snappy")
+    replace_parquet(clustered, path, partition_by="period")
 
 
 def read_layout(spark: SparkSession, path: str) -> DataFrame:
+    path = newest_generation(spark, path)
     require_dataset(spark, path, "the laid-out warehouse")
     return spark.read.schema(LAID_OUT_MOVIE).parquet(path)
 

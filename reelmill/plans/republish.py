@@ -4,6 +4,7 @@ from reelmill.parallel import together
 from reelmill.plans.date_typing import bad_date_texts, type_leftover_dates
 from reelmill.sources.catalogue import Catalogue
 from reelmill.sources.export import LOADED, write_export
+from reelmill.sources.generations import replace_parquet
 
 
 class RowCountError(RuntimeError):
@@ -23,7 +24,7 @@ def republish(catalogue: Catalogue) -> int:
         catalogue.spark,
         documents.count,
         lambda: write_export(documents, catalogue.export_path),
-        lambda: bad_date_texts(documents).write.parquet(f"{catalogue.root}/bad_dates", mode="overwrite"),
+        lambda: replace_parquet(bad_date_texts(documents), f"{catalogue.root}/bad_dates"),
     )
     require_count("export", exported, stored)
     require_count("lake", catalogue.lake.load_own_export(catalogue.export_path)[LOADED], stored)

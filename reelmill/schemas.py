@@ -62,6 +62,14 @@ CREDIT_RESPONSE = record(
 CAST_MEMBER = record(known_for_department=TEXT, original_name=TEXT)
 CREW_MEMBER = record(job=TEXT, original_name=TEXT)
 
+# The landed tables without the nested fields that a harvest does not need. Spark cannot prune those by itself if null
+# elements are to stay apart from elements with null fields.
+PAGE_OF_IDS = record(FEED_PAGE, results=ArrayType(record(id=LONG)))
+TRIMMED_RESPONSE = record(CREDIT_RESPONSE, cast_list=ArrayType(CAST_MEMBER), crew_list=ArrayType(CREW_MEMBER))
+
+# The service's raw answer to one attempt at a page. Without a status, `fault` says why none came.
+PAGE_ANSWER = record(answer_id=LONG, feed_id=LONG, run_date=DATE, page=INT, http_status=INT, fault=TEXT, body=TEXT)
+
 # The 18 movie columns of lake and warehouse.
 MOVIE = record(
     MOVIE_FIELDS,
@@ -73,9 +81,9 @@ MOVIE = record(
 DATE_COLUMNS = ("created_at", "release_date")
 UNTYPED_MOVIE = record(MOVIE, created_at=TEXT, release_date=TEXT)
 
-# The document store holds a date as text until it is typed.
+# The document store holds a date as text until it is typed. `entry` is the listing entry as JSON, if it was kept whole.
 DOCUMENT = record(
-    StructType([StructField("doc_id", LONG), *MOVIE]), created_at_text=TEXT, release_date_text=TEXT
+    StructType([StructField("doc_id", LONG), *MOVIE]), created_at_text=TEXT, release_date_text=TEXT, entry=TEXT
 )
 
 # The key of each movie column in JSON documents. CAST is an SQL keyword, so the tables avoid that name.
@@ -106,4 +114,5 @@ TABLES = {
     "movie_nodes": MOVIE_NODE,
     "actor_nodes": ACTOR_NODE,
     "acted_in": ACTED_IN,
+    "service_pages": PAGE_ANSWER,
 }

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelmill.schemas import TEXT, record
+from reelmill.sources.generations import newest_generation, next_generation
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
 
@@ -25,22 +27,34 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> int:
-    """Overwrite the folder at `path` and return the row count.
+    """Replace the output at `path` and return the row count.
 
     `single_file` serves importers that take one file. It sends all rows through one task, so it suits only
     small exports.
     """
     watched, observation = observed(rows.repartition(1) if single_file else rows)
     writer = watched.write.options(**_DIALECT, maxRecordsPerFile=0 if single_file else ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    with next_generation(rows.sparkSession, path) as folder:
+        writer.csv(folder.path, lineSep="\n")
     return observation.get["rows"]
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """Read `fields` by name, as text. Each path is a file, or a folder of files that share one header."""
-    # Spark reads every field equal to its null marker as null, by default empty text too. A marker that
-    # occurs in no file leaves only the fields without any content as null.
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=uuid.uuid4().hex)
+    reader, paths = spark.read.options(**_reader_options()), [newest_generation(spark, path) for path in paths]
     for path in paths:
         require_dataset(spark, path, "the CSV delivery")
     return functools.reduce(DataFrame.union, (reader.csv(path).select(*fields) for path in paths))
+
+
+def stream_csv(spark: SparkSession, folder: str, fields: Sequence[str], files_per_batch: int | None) -> DataFrame:
+    """The .csv files below `folder` as they appear. Their header must name `fields` in this order."""
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    reader = spark.readStream.options(**_reader_options(), **limit, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    return reader.csv(folder, record(**dict.fromkeys(fields, TEXT)))
+
+
+def _reader_options() -> dict:
+    # Spark reads every field equal to its null marker as null, by default empty text too. A marker that
+    # occurs in no file leaves only the fields without any content as null.
+    return _DIALECT | {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}

@@ -1,28 +1,50 @@
 """The JSON-lines export of the document store: one movie per line, with dates in {"$date": ...} wrappers."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, VariantType
 
 from reelmill.functions.json_values import outline_of, typed, unwrap_date, wrap_date
 from reelmill.operators.sizing import spread
-from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, MOVIE, record
+from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, MOVIE, TEXT, record
+from reelmill.sources.generations import newest_generation, next_generation
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
 
 LOADED, REJECTED = "loaded", "rejected"
 
+# The movie columns that the catalogue sets, whatever a listing entry holds under their keys.
+OWN_COLUMNS = ("cast_list", "crew_list", *DATE_COLUMNS)
+
 
 def write_export(documents: DataFrame, path: str) -> int:
-    """Replace the export at `path` and return its line count. A date still untyped is written as its text."""
+    """Replace the export at `path` and return its line count. A date still untyped is written as its text.
+
+    A document that was kept whole shows its entry's keys and values as they were received, beside the OWN_COLUMNS.
+    """
 
     def value(name: str) -> Column:
         if name in DATE_COLUMNS:
             return F.coalesce(wrap_date(F.col(name)), F.col(f"{name}_text").cast("variant"))
         return F.col(name)
 
-    watched, observation = observed(documents.select(*(value(name).alias(key) for name, key in JSON_KEYS.items())))
-    watched.write.json(path, mode="overwrite", encoding="UTF-8", ignoreNullFields=False)
+    def as_json(names: Iterable[str]) -> Column:
+        fields = F.struct(*(value(name).alias(JSON_KEYS[name]) for name in names))
+        return F.to_json(fields, {"ignoreNullFields": "false"})
+
+    def members(text: Column) -> Column:
+        return F.parse_json(text).cast("map<string,variant>")
+
+    own_keys = [JSON_KEYS[name] for name in OWN_COLUMNS]
+    received = F.map_filter(members(F.col("entry")), lambda key, _: ~key.isin(own_keys))
+    whole = F.to_json(F.map_concat(received, members(as_json(OWN_COLUMNS))))
+    line = F.when(F.isnull("entry"), as_json(JSON_KEYS)).otherwise(whole)
+    watched, observation = observed(documents.select(line.alias("line")))
+    with next_generation(documents.sparkSession, path) as folder:
+        watched.write.text(folder.path)
+        folder.change_suffixes(".txt", ".json")
     return observation.get["rows"]
 
 
@@ -31,14 +53,18 @@ def read_own_export(spark: SparkSession, path: str) -> DataFrame:
 
     Not having to check every value makes this several times faster than `parse_lines`.
     """
+    path = newest_generation(spark, path)
     require_dataset(spark, path, "the JSON-lines export")
-    schema = record(JSON_MOVIE, **dict.fromkeys(DATE_COLUMNS, VariantType()))
-    movies = spark.read.json(path, schema, mode="FAILFAST").toDF(*MOVIE.names)
+    schema = record(JSON_MOVIE, **dict.fromkeys(DATE_COLUMNS, VariantType()), misfit=TEXT)
+    lines = spark.read.json(path, schema, columnNameOfCorruptRecord="misfit")
+    # A whole entry may hold a wrongly typed value, which becomes null. Its line is still JSON, or parsing it fails.
+    movies = lines.where(F.isnull("misfit") | F.parse_json("misfit").isNotNull()).drop("misfit").toDF(*MOVIE.names)
     return movies.withColumns({name: unwrap_date(F.col(name)) for name in DATE_COLUMNS})
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The lines of anyone's JSON-lines file or folder at `path`, as (source_file, body)."""
+    path = newest_generation(spark, path)
     require_dataset(spark, path, "the JSON-lines export")
     return _as_lines(spark.read.text(path, lineSep="\n"))
 

@@ -41,6 +41,17 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(target).getLength()
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getModificationTime()
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when a file below `paths` is added, removed or written again. No content is read."""
+    listed = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return listed.selectExpr("hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))").first()[0]
+
+
 def read_json(spark: SparkSession, path: str) -> dict:
     system, target = _resolve(spark, path)
     stream = system.open(target)

@@ -7,6 +7,7 @@ from pyspark.sql.types import ArrayType
 from reelmill.functions.dates import parse_instant
 from reelmill.schemas import CAST_MEMBER, DATE_COLUMNS, LONG, MOVIE, TEXT, record
 from reelmill.sources.export import LOADED, REJECTED, parse_lines, read_own_export
+from reelmill.sources.generations import newest_generation, replace_parquet
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
 
@@ -36,8 +37,9 @@ class Lake:
 
     def lines(self) -> DataFrame:
         """Every line, loaded or rejected, with its `status`."""
-        require_dataset(self.spark, self.path, "the lake")
-        return self.spark.read.schema(LAKE_LINE).parquet(self.path)
+        path = newest_generation(self.spark, self.path)
+        require_dataset(self.spark, path, "the lake")
+        return self.spark.read.schema(LAKE_LINE).parquet(path)
 
     def movies(self) -> DataFrame:
         return self.lines().where(F.col("status") == LOADED).select(*MOVIE.names)
@@ -49,8 +51,7 @@ class Lake:
     def _overwrite(self, parsed: DataFrame) -> dict:
         counts = {status: F.count_if(F.col("status") == status) for status in (LOADED, REJECTED)}
         watched, observation = observed(parsed, **counts)
-        writer = watched.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path, mode="overwrite", partitionBy="status", compression="snappy")
+        replace_parquet(watched, self.path, partition_by="status")
         return observation.get
 
 

@@ -5,6 +5,7 @@ file or a folder of files. `schemas.TABLES` fixes the names and columns.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmill.operators.columns import no_rows
 from reelmill.schemas import TABLES
@@ -24,25 +25,27 @@ def locate_table(spark: SparkSession, folder: str, name: str) -> tuple[str, str]
     return table_path(folder, name), "parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table with its fixed schema. Raises `MissingInputError` if it is absent or still being written."""
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """The table with its fixed schema, or a narrower one. Raises `MissingInputError` if it is absent or incomplete."""
     path, file_format = locate_table(spark, folder, name)
     require_dataset(spark, path, f"the table {name}")
-    return spark.read.load(path, file_format, TABLES[name], mode="FAILFAST")
+    return spark.read.load(path, file_format, schema or TABLES[name], mode="FAILFAST")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 
 
-def read_table_or_empty(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def read_table_or_empty(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
     try:
-        return read_table(spark, folder, name)
+        return read_table(spark, folder, name, schema)
     except MissingInputError:
-        return no_rows(spark, TABLES[name])
+        return no_rows(spark, schema or TABLES[name])
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None, schema: StructType | None = None
+) -> DataFrame:
     """The table's files as they appear, at most `files_per_batch` of them in one micro-batch."""
     path, file_format = locate_table(spark, folder, name)
     if files.is_file(spark, path):
@@ -50,4 +53,4 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
         parent, _, file_name = path.rpartition("/")
         path = f"{parent}/{{{file_name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.load(path, file_format, TABLES[name], mode="FAILFAST", **limit)
+    return spark.readStream.load(path, file_format, schema or TABLES[name], mode="FAILFAST", **limit)

@@ -89,6 +89,18 @@ class Warehouse:
         files.create_json(self.spark, marker, {"snapshot": snapshot})
         return count
 
+    def edition(self) -> list[str]:
+        """The current snapshot and what lies in it. It changes with every publication and every appended batch."""
+        if not self.exists():
+            return []
+        snapshot = self._current_snapshot()
+        return [snapshot.rpartition("/")[2], *files.names_in(self.spark, snapshot)]
+
+    def unused_folders(self) -> list[str]:
+        """The snapshots older than the one that the table shows."""
+        current = next(iter(self.edition()), "")
+        return [f"{self._folder}/{name}" for name in self._snapshots() if name < current]
+
     def _require_table(self) -> None:
         if not self.exists():
             raise MissingInputError(f"the warehouse table {self.name} does not exist")

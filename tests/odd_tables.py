@@ -31,6 +31,18 @@ STRANGE_LINES = [
     '{"id": 9223372036854775808, "title": "\\u00e9\\ud83c\\udfac", "cast": "[]", "created_at": {"$date": 1.5}}',
 ]
 
+# Made-up answers of the service, most of them damaged or strange on purpose.
+RAW_PAGES = [
+    '{"results": [null, 3, {"id": "501"}, {"id": 1e3}, {"id": 9223372036854775808}, {"id": 502, "a": 1, "a": null}]}',
+    '{"results": [{"id": 503, "Title": "\\u00e9\\n", "a.b": {"c": [9007199254740993, 0.1]}, "cast": 1, "": true}]}',
+    '{"results": [{"id": 502, "later": 1}, {"id": 504, "vote_count": "n/a", "title": 7}], "success": "false"}',
+    '{"success": false, "results": [{"id": 505}]}',
+    '{"results": [{"id": 506}]} trailing',
+    '{"results": {"id": 507}}',
+    "<html>",
+    None,
+]
+
 
 def odd_tables() -> dict[str, list[dict]]:
     draw = _Draw(1)
@@ -49,6 +61,10 @@ def odd_tables() -> dict[str, list[dict]]:
         "movie_nodes": [{"title": title} for title in draw.choices([*TITLES, "Alone"], k=30) if title is not None],
         "actor_nodes": [{"name": name} for name in draw.choices([*NAMES, "Alone"], k=40) if name is not None],
         "acted_in": [{"actor": actor, "title": title} for actor, title in edges if None not in (actor, title)],
+        "service_pages": [
+            {"answer_id": number, "run_date": datetime.date(2024, 3, 15), "page": 1, "http_status": 200, "body": body}
+            for number, body in enumerate(RAW_PAGES)
+        ],
     }
 
 

@@ -13,6 +13,7 @@ from reelmill.plans.declared_types import with_declared_types, write_declared
 from reelmill.plans.metrics_refresh import refresh_metrics
 from reelmill.quality.warehouse_audits import FAULTY_MOVIE, validate_movies
 from reelmill.schemas import FEED_PAGE, MOVIE
+from reelmill.sources.generations import newest_generation
 from reelmill.sources.tables import read_table
 from reelmill.sources.versioned import VersionedTable
 from reelmill.sources.warehouse import Warehouse
@@ -97,6 +98,6 @@ def test_refreshing_inserts_typed_rows_and_can_be_repeated(spark, tmp_path, data
 
 def test_declared_columns_are_alphabetical_with_doubles(spark, odd_dir, tmp_path):
     write_declared(with_declared_types(read_table(spark, odd_dir, "lake_movies")), str(tmp_path))
-    types = dict(spark.read.parquet(str(tmp_path)).dtypes)
+    types = dict(spark.read.parquet(newest_generation(spark, str(tmp_path))).dtypes)
     assert list(types) == sorted(types) and len(types) == 18 and {"cast", "crew"} < types.keys()
     assert (types["id"], types["vote_count"], types["genre_ids"]) == ("double", "double", "array<double>")

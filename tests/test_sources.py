@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelmill.schemas import ACTED_IN, JSON_KEYS, LONG, MOVIE, TEXT, record
+from reelmill.schemas import ACTED_IN, DOCUMENT, JSON_KEYS, LONG, MOVIE, TEXT, record
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.export import parse_lines, read_export, read_own_export, write_export
 from reelmill.sources.lake import Lake, read_all_generations
@@ -41,7 +41,7 @@ def test_every_text_survives_the_csv(spark, tmp_path, single_file):
     assert write_csv(edge_frame(spark, rows), str(tmp_path), single_file) == len(rows)
     assert_same_rows(read_csv(spark, [str(tmp_path)], ACTED_IN.names), rows)
 
-    parts = list(tmp_path.glob("*.csv"))
+    parts = list(tmp_path.rglob("*.csv"))
     assert (len(parts) == 1) == single_file
     read = []
     for part in parts:
@@ -68,7 +68,7 @@ def test_both_export_readers_return_what_was_stored(spark, odd_dir, tmp_path):
     expected = rows_of(documents.select(as_text))
     assert_same_rows(read_own_export(spark, str(tmp_path)).select(as_text), expected)
     assert_same_rows(parse_lines(read_export(spark, str(tmp_path))).select(as_text), expected)
-    lines = [line for part in tmp_path.glob("*.json") for line in part.read_bytes().splitlines()]
+    lines = [line for part in tmp_path.rglob("*.json") for line in part.read_bytes().splitlines()]
     assert {tuple(json.loads(line)) for line in lines} == {tuple(JSON_KEYS.values())}
 
 
@@ -85,6 +85,17 @@ def test_the_lake_quarantines_foreign_damage_and_refuses_its_own(spark, tmp_path
     assert part.row_group(0).column(0).compression == "SNAPPY"
     with pytest.raises(JOB_FAILED):
         lake.load_own_export(str(export))
+    assert values_of(lake.movies(), "id") == [1]
+
+
+def test_a_failed_export_or_csv_leaves_the_previous_one_readable(spark, tmp_path):
+    documents = frame(spark, DOCUMENT, [{"id": 1}])
+    for write, rows, path in ((write_export, documents, "export"), (write_csv, documents.select("id"), "csv")):
+        write(rows, f"{tmp_path}/{path}")
+        with pytest.raises(JOB_FAILED):
+            write(failing(rows), f"{tmp_path}/{path}")
+    assert values_of(read_own_export(spark, f"{tmp_path}/export"), "id") == [1]
+    assert values_of(read_csv(spark, [f"{tmp_path}/csv"], ["id"]), "id") == ["1"]
 
 
 def test_old_lake_files_keep_their_departments(spark, tmp_path):
