@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.sizing import fits_broadcast, is_small, is_tiny, shuffle_width, tasks_for, will_be_broadcast
-from reelmill.settings import ROWS_PER_KEY, TILE_ROWS
-from reelmill.sources.scratch import Step, materialize, observed
+from reelmill.settings import BROADCAST_KEYS, ROWS_PER_KEY, TILE_ROWS
+from reelmill.sources.scratch import Step, observed
 
 # Hot keys are cut no finer than into so many shards per task, since smaller ones even out by themselves.
 SHARDS_PER_TASK = 16
@@ -69,6 +69,22 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.hint("merge"), [*keys, *tile]).drop(*tile)
 
 
+def pairs_within(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Every two of a key's distinct values of `column`, once, as `lesser` and `greater`. The input is read repeatedly.
+
+    As in `tiled_join`, a large key's pairs are cut into tiles, of which only one triangle of the grid is needed.
+    """
+    keys, tile = list(keys), ["_line", "_column"]
+    grids, tasks = _plan_tiles(rows, rows, keys)
+    placed = lookup(rows, grids.rows, keys, "left").fillna({"_lines": 1})
+    own, last = F.pmod(F.xxhash64(column), F.col("_lines")), F.col("_lines") - 1
+    left = placed.select(*keys, column, own, F.explode(F.sequence(own, last))).toDF(*keys, "_one", *tile)
+    right = placed.select(*keys, column, F.explode(F.sequence(F.lit(0), own)), own).toDF(*keys, "_two", *tile)
+    left, right = (side.repartition(tasks, *keys, *tile) for side in (left, right))
+    met = left.join(right.hint("merge"), [*keys, *tile]).where("_line < _column OR _one < _two")
+    return met.selectExpr(*keys, "least(_one, _two) AS lesser", "greatest(_one, _two) AS greater")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop the rows whose key is not among `wanted`, if that takes no shuffle. Otherwise keep them all.
 
@@ -90,14 +106,14 @@ def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def _known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of `known` that matter. A small batch's keys are broadcast, so a large table is only scanned."""
-    known = known.selectExpr(*(f"{key} AS _known_{key}" for key in keys))
-    if fits_broadcast(rows) and not fits_broadcast(known):
-        # Small files may explode into many keys, so these are written down and measured.
-        wanted = materialize(rows.select(*keys).distinct())
-        if will_be_broadcast(wanted):
-            return known.join(wanted, _is_known(keys), "left_semi")
-    return known
+    """The keys of `known` that matter. A batch's hashes are counted and broadcast, so a large table is only scanned."""
+    known = known.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(f"_known_{key}") for key in keys))
+    if is_small(known) or fits_broadcast(known):
+        return known
+    wanted = Step(rows.select(F.xxhash64(*keys).alias("_key_hash")).distinct())
+    if wanted.count > BROADCAST_KEYS.of(rows.sparkSession):
+        return known
+    return known.join(F.broadcast(wanted.rows), F.xxhash64(*known.columns) == F.col("_key_hash"), "left_semi")
 
 
 def _is_known(keys: Sequence[str]) -> Column:

@@ -22,5 +22,8 @@ SMALL_INPUT_BYTES = Setting("spark.reelmill.smallInputBytes", 4 * 1024 * 1024)
 # A join key or graph node with more rows than this is split over several tasks.
 ROWS_PER_KEY = Setting("spark.reelmill.rowsPerKey", 50_000)
 
+# A batch with up to so many distinct keys is matched against a stored table by broadcasting their 8-byte hashes.
+BROADCAST_KEYS = Setting("spark.reelmill.broadcastKeys", 16_000_000)
+
 # A many-to-many join is cut into tiles of about this many rows on each side, and a long sequence into such blocks.
 TILE_ROWS = Setting("spark.reelmill.tileRows", 1_000)
