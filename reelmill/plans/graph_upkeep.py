@@ -25,10 +25,11 @@ def merge_spellings(graph: GraphStore) -> DataFrame:
     """Join Actor nodes that differ only in case, spacing or Unicode form under the spelling with the most titles.
 
     Returns each retired `actor` with its `preferred` spelling. The edges move before the old nodes go, so a stop
-    in between leaves no edge without its node.
+    in between leaves no edge without its node, and a rerun finds the old nodes as spellings without titles.
     """
     edges = graph.edges.read()
-    retired = Step(name_variants(edges).where("actor != preferred").select("actor", "preferred"))
+    spellings = edges.unionByName(graph.actors.read().toDF("actor"), allowMissingColumns=True)
+    retired = Step(name_variants(spellings).where("actor != preferred").select("actor", "preferred"))
     if retired.count:
         add_missing(graph.actors, retired.rows.select(F.col("preferred").alias("name")))
         moved = lookup(edges, retired.rows, ["actor"], "left")

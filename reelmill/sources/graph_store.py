@@ -35,19 +35,34 @@ class GraphStore:
         Each step adds only what is missing, so a stopped merge is simply run again, and no new edge is ever
         visible before its nodes.
         """
-        movies, actors = together(
-            self.spark,
-            lambda: add_missing(self.movies, links),
-            lambda: add_missing(self.actors, links.withColumnRenamed("actor", "name")),
-        )
+        movies, actors = self._add_nodes(links)
         edges = add_missing(self.edges, links)
         return {"movies": movies, "actors": actors, "edges": edges}
 
+    def replace(self, links: DataFrame) -> None:
+        """Make the distinct `links` the whole graph. New nodes come before the edges, and stale ones go after them."""
+        had_nodes = bool(self.movies.folders or self.actors.folders)
+        self._add_nodes(links)
+        self.edges.replace(links)
+        if had_nodes:
+            together(
+                self.spark,
+                lambda: self.movies.replace(movie_nodes_of(links)),
+                lambda: self.actors.replace(actor_nodes_of(links)),
+            )
+
     def fold(self) -> None:
         """Keep frequent merges from piling up small folders."""
         for table in (self.movies, self.actors, self.edges, self.quarantine):
             table.fold()
 
+    def _add_nodes(self, links: DataFrame) -> list[int]:
+        return together(
+            self.spark,
+            lambda: add_missing(self.movies, links),
+            lambda: add_missing(self.actors, links.withColumnRenamed("actor", "name")),
+        )
+
 
 def all_nodes(movies: DataFrame, actors: DataFrame) -> DataFrame:
     """The rows of both node tables as (kind, name)."""

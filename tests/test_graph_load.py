@@ -13,6 +13,7 @@ from reelmill.plans.graph_upkeep import merge_spellings
 from reelmill.plans.graph_variants import CrewGraph, IdGraph
 from reelmill.schemas import CREDIT_RESPONSE, MOVIE
 from reelmill.sources.csv_files import read_csv
+from reelmill.sources.generations import newest_generation
 from reelmill.sources.graph_store import GraphStore
 from tests.builders import cast, edge_frame, frame, response, write_table
 from tests.compare import assert_same_rows, rows_of, values_of
@@ -27,6 +28,10 @@ def graph(spark, tmp_path) -> GraphStore:
     return GraphStore(spark, str(tmp_path / "graph")).start_from(str(tmp_path))
 
 
+def stop(*_):
+    raise KeyboardInterrupt
+
+
 def content(graph: GraphStore) -> tuple:
     return values_of(graph.actors.read(), "name"), values_of(graph.movies.read(), "title"), rows_of(graph.edges.read())
 
@@ -41,9 +46,6 @@ def test_loading_a_csv_again_changes_nothing(graph, tmp_path):
 
 
 def test_a_load_that_stopped_between_nodes_and_edges_is_run_again(spark, graph, monkeypatch):
-    def stop(*_):
-        raise KeyboardInterrupt
-
     rows = edge_frame(spark, [("Cy", "Flop")])
     monkeypatch.setattr(graph.edges, "commit", stop)
     with pytest.raises(KeyboardInterrupt):
@@ -56,7 +58,8 @@ def test_a_load_that_stopped_between_nodes_and_edges_is_run_again(spark, graph,
 def test_the_edge_pass_creates_no_node(spark, graph, tmp_path):
     load_edges_only(graph, edge_frame(spark, [("Bo", "Hit")] * 2 + [("Cy", "Hit")]), str(tmp_path / "unmatched"))
     assert content(graph) == (["Ann", "Bo"], ["Hit"], [("Ann", "Hit"), ("Bo", "Hit")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "unmatched")), [("Cy", "Hit", "no_actor", 1)])
+    unmatched = spark.read.parquet(newest_generation(spark, str(tmp_path / "unmatched")))
+    assert_same_rows(unmatched, [("Cy", "Hit", "no_actor", 1)])
 
 
 def test_syncing_leaves_exactly_the_wanted_graph(spark, graph):
@@ -78,6 +81,38 @@ def test_spellings_are_joined_under_the_busiest(spark, graph):
     assert content(graph) == ([" ann", "Bo"], ["Flop", "Hit"], [(" ann", "Flop"), (" ann", "Hit")])
 
 
+def test_spellings_without_edges_are_joined_too_also_after_a_stop(spark, graph, monkeypatch):
+    graph.merge(edge_frame(spark, [("ann", "Flop")]))
+    graph.actors.append(spark.sql("SELECT 'bo' AS name"))
+    monkeypatch.setattr(graph.actors, "commit", stop)
+    with pytest.raises(KeyboardInterrupt):
+        merge_spellings(graph)
+    reopened = GraphStore(spark, graph.path)
+    merge_spellings(reopened)
+    assert content(reopened) == (["Ann", "Bo"], ["Flop", "Hit"], [("Ann", "Flop"), ("Ann", "Hit")])
+
+
+def test_a_sync_never_shows_an_edge_without_its_nodes(spark, graph, monkeypatch):
+    monkeypatch.setattr(graph.actors, "replace", stop)
+    with pytest.raises(KeyboardInterrupt):
+        sync_graph(graph, frame(spark, MOVIE, [{"title": "Flop", "cast_list": cast("Cy")}]))
+    assert_same_rows(graph.edges.read(), [("Cy", "Flop")])
+    require_endpoints(GraphStore(spark, graph.path))
+
+
+def test_a_delivery_is_read_once(spark, graph):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    rows = edge_frame(spark, [("Cy", "Flop"), (None, "Lost")])
+    load_rows(graph, rows.mapInArrow(count_rows, rows.schema))
+    assert rows_read.value == 2
+
+
 def test_import_files_hold_every_node_and_edge(spark, graph, tmp_path):
     title = 'a "b",\nc'
     write_import_files(graph.movies.read(), graph.actors.read(), edge_frame(spark, [("Bo", title)]), str(tmp_path))
