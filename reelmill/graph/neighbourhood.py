@@ -1,4 +1,4 @@
-"""The part of the graph around one actor, small enough to be drawn."""
+"""The part of the graph around one actor. For drawing, choose a quiet actor or few hops."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -31,7 +31,7 @@ def costar_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costar_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest twenty new partners for each of the ten busiest actors."""
-    return suggestions(Costars.of(_graph(spark, data_dir)))
+    return suggestions(_graph(spark, data_dir))
 
 
 def similar_titles_by_cast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def actor_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def actor_neighbourhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut out the busiest actor's titles with their whole casts, for drawing."""
+    """Cut out the busiest actor's titles with their whole casts."""
     return neighbourhood(read_table(spark, data_dir, "acted_in"))
 
 
