@@ -20,9 +20,6 @@ log = logging.getLogger(__name__)
 
 # Sampling goes on until this many standard errors fit within the allowed error.
 STANDARD_ERRORS = 3
-# The least number of sources, and the edge visits up to which further sources cost next to nothing.
-MIN_SOURCES = 160
-FREE_EDGE_VISITS = 1_000_000
 SOURCES_PER_BATCH = 16
 
 _SEARCHED = ["node", "batch"]
@@ -35,10 +32,11 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     every actor within `max_error` and 95% of them within `usual_error`. With all nodes as sources it is exact.
     """
     shuffled = graph.nodes.orderBy(F.xxhash64("kind", "name"), "node")
-    wanted = min(graph.node_count, max(MIN_SOURCES, FREE_EDGE_VISITS // max(graph.edge_count, 1)))
+    # Enough that an actor who matters only to a share `max_error` of the sources does not go unnoticed.
+    wanted = min(graph.node_count, math.ceil(STANDARD_ERRORS**2 * (1 - max_error) / max_error))
     used, shares = 0, []
     estimates = graph.actors.select(F.col("name").alias("actor"), F.lit(0.0).alias("betweenness"))
-    with Messenger(graph, weight=wanted // 4) as messenger:
+    with Messenger(graph, weight=wanted // 4, combine_first=True) as messenger:
         while used < wanted:
             shares += _path_shares(messenger, shuffled.limit(wanted).offset(used))
             used = wanted

@@ -23,13 +23,17 @@ class Messenger:
     combines messages before the shuffle. A cached partition that is lost is rebuilt from the written edges.
     """
 
-    def __init__(self, graph: CastGraph, weight: int = 1):
-        """`weight` is the work per edge and step, in units of one small row."""
+    def __init__(self, graph: CastGraph, weight: int = 1, combine_first: bool = False):
+        """`weight` is the work per edge and step, in units of one small row.
+
+        `combine_first` suits wide messages: they are then combined before the shuffle even without hubs.
+        """
         self.spark = loop_session(graph.spark, tasks_for(graph.spark, graph.edge_count * weight))
         self._edges = graph.edge_table.rows_in(self.spark)
         shard_edges = ROWS_PER_KEY.of(graph.spark)
         self._shards = f"ceil(degree / {shard_edges})"
         self._has_hubs = graph.max_degree > shard_edges
+        self._combine_first = combine_first or self._has_hubs
         self._keys = ["node", "_shard"] if self._has_hubs else ["node"]
         self._cached: dict[tuple, DataFrame] = {}
 
@@ -56,8 +60,8 @@ class Messenger:
             senders = senders.repartition(*self._keys)
         joined = self._arcs(directions).join(senders, self._keys)
         delivered = joined.selectExpr("_to AS node", "_to_degree AS degree", *values)
-        # Without hubs, one shuffle by receiver serves all that the caller groups by node, and the next step.
-        return delivered if self._has_hubs else delivered.repartition("node")
+        # Otherwise one shuffle by receiver serves all that the caller groups by node, and the next step.
+        return delivered if self._combine_first else delivered.repartition("node")
 
     def _arcs(self, directions: tuple) -> DataFrame:
         if directions not in self._cached:
