@@ -2,53 +2,50 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from reelmill.schemas import INT, LONG, record
-from reelmill.sources import files
+from reelmill.schemas import LONG, record
 from reelmill.sources.versioned import VersionedTable
 
-IDS_PER_BUCKET = 256
-FINGERPRINT_BITS = 22
+# A fingerprint has so many bits more than it takes to number all ids that the summary holds when it is added.
+SPARE_BITS = 13
 
-_BUCKET = record(bucket=LONG, fingerprints=ArrayType(INT))
-# Sorted integers then take only the bits of their differences: about two bytes per id.
+# Sorted integers then take only the bits of their differences: two to three bytes per id.
 _DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 
 class IdSummary:
-    """Short hashes of ids, kept at `path` as one row per hash bucket.
+    """Short hashes of ids, kept at `path` as a sorted table, which never has to fit one machine.
 
-    An id that was added always passes the screen. Another id passes about once in 16,000 times, and the rate
-    rises in step with later additions: it reaches 2% when the store has grown 300-fold. Unlike a single Bloom
-    filter, the summary is an ordinary table, so it never has to fit one machine.
+    An id that was added always passes the screen. Fingerprints get a bit longer whenever the summary has doubled, and
+    each such generation lets another id pass at most once in 8,192 times. So even on the way from one id to a
+    trillion, fewer than 0.5% of the others pass.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.table = VersionedTable(spark, path, _BUCKET, _DELTA_ENCODING)
-        self._shape_file = f"{path}/_shape"
+        self.table = VersionedTable(spark, path, record(fingerprint=LONG), _DELTA_ENCODING)
 
     def add(self, movies: DataFrame) -> None:
-        """Take in the ids of `movies`. The first call sizes the summary; later ones need only the later ids."""
+        """Take in the ids of `movies`. Those added before are not needed again."""
         ids = movies.select("id").dropna()
-        if not files.exists(self.spark, self._shape_file):
-            expected = ids.agg(F.approx_count_distinct("id")).first()[0]
-            files.create_json(self.spark, self._shape_file, {"buckets": expected // IDS_PER_BUCKET + 1})
-        held = self.table.read().select("bucket", F.explode("fingerprints").alias("fingerprint"))
-        merged = held.union(ids.select(self._bucket(), _fingerprint())).groupBy("bucket")
-        self.table.replace(merged.agg(F.sort_array(F.collect_set("fingerprint")).alias("fingerprints")))
+        total = self.table.read().count() + ids.agg(F.approx_count_distinct("id")).first()[0]
+        self.table.append(_in_order(ids.select(_fingerprint(F.lit(total.bit_length() + SPARE_BITS)))))
+        self.table.fold(max_folders=4, merge=_in_order)
 
     def screen(self, movies: DataFrame) -> DataFrame:
         """Each distinct id of `movies` with `maybe_stored`. Where that is false, the id is certainly new."""
-        ids = movies.select("id").dropna().distinct().withColumn("bucket", self._bucket())
-        found = F.coalesce(F.array_contains("fingerprints", _fingerprint()), F.lit(False))
-        return ids.join(self.table.read(), "bucket", "left").select("id", found.alias("maybe_stored"))
+        held, ids = self.table.read(), movies.select("id").dropna().distinct()
+        generations = [bits for (bits,) in held.select(F.length(F.bin("fingerprint")) - 1).distinct().collect()]
+        probes = ids.withColumn("bits", F.explode(F.lit(generations).cast("array<int>")))
+        passed = probes.select("id", _fingerprint(F.col("bits"))).join(held, "fingerprint").selectExpr("id", "true")
+        answers = ids.withColumn("maybe_stored", F.lit(False)).union(passed)
+        return answers.groupBy("id").agg(F.bool_or("maybe_stored").alias("maybe_stored"))
 
-    def _bucket(self) -> Column:
-        buckets = files.read_json(self.spark, self._shape_file)["buckets"]
-        return F.shiftrightunsigned(F.xxhash64("id"), FINGERPRINT_BITS) % buckets
 
+def _fingerprint(bits: Column) -> Column:
+    """So many `bits` of the id's hash, after a leading one that tells the generations apart."""
+    lead = F.call_function("shiftleft", F.lit(1).cast("long"), bits)
+    return (lead + F.xxhash64("id").bitwiseAND(lead - 1)).alias("fingerprint")
 
-def _fingerprint() -> Column:
-    return F.xxhash64("id").bitwiseAND(2**FINGERPRINT_BITS - 1).cast("int")
+
+def _in_order(fingerprints: DataFrame) -> DataFrame:
+    return fingerprints.distinct().orderBy("fingerprint")
