@@ -13,6 +13,7 @@ from reelmill.functions.nested import has_items
 
 # Words are hashed, so the model's size is fixed by this and the number of genres, whatever the catalogue's.
 WORD_SLOTS = 2**16
+MAX_GENRES = 256
 
 
 def described_movies(movies: DataFrame, cutoff: datetime.date | None = None) -> DataFrame:
@@ -35,7 +36,9 @@ def described_movies(movies: DataFrame, cutoff: datetime.date | None = None) ->
 
 def genres_by_frequency(training: DataFrame) -> list[int]:
     """The few genres of the catalogue's vocabulary that the training movies have, commonest first."""
-    counts = training.select(F.explode("genres").alias("genre")).groupBy("genre").count().collect()
+    counts = training.select(F.explode("genres").alias("genre")).groupBy("genre").count().take(MAX_GENRES + 1)
+    if len(counts) > MAX_GENRES:
+        raise ValueError(f"the movies have more than {MAX_GENRES} genre ids, which suggests damaged data")
     return [row["genre"] for row in sorted(counts, key=lambda row: (-row["count"], row["genre"]))]
 
 

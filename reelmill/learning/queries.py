@@ -17,6 +17,7 @@ from reelmill.learning.genres import (
 )
 from reelmill.learning.identities import person_nodes, resolve_casts
 from reelmill.learning.new_costars import likely_costars, with_outcomes
+from reelmill.learning.plots import similar_plots
 from reelmill.learning.ratings import RatingModel, movie_traits, rated_movies
 from reelmill.operators.columns import no_rows
 from reelmill.operators.joins import lookup
@@ -77,6 +78,11 @@ def predict_new_costars(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.rows
 
 
+def recommend_movies_by_plot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write, for every movie, the five with the most similar overviews."""
+    return written(similar_plots(read_table(spark, data_dir, "warehouse_movies")), "similar-plots")
+
+
 def graph_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and write a vector for every actor and title."""
     return written(node_embeddings(CastGraph.of(read_table(spark, data_dir, "acted_in"))), "embeddings")

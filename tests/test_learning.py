@@ -3,8 +3,10 @@
 import datetime
 import math
 import random
+import re
 import statistics
-from collections import defaultdict
+import unicodedata
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -101,6 +103,29 @@ def test_new_costars_are_strangers_even_around_hubs(spark, odd_dir, at_scale):
     assert checked_costar_predictions(spark, odd_dir)
 
 
+@pytest.mark.parametrize("tables", ["larger_dir", "odd_dir"])
+def test_similar_plots_come_close_to_the_best_possible(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    least = "SELECT id, min(overview) FROM warehouse_movies WHERE id IS NOT NULL AND overview <> '' GROUP BY id"
+    ids, plots = zip(*sql_rows(least, data_dir))
+    counts = [Counter(re.findall(r"[^\W_]+", unicodedata.normalize("NFC", plot).lower())) for plot in plots]
+    spread = Counter(word for words in counts for word in words)
+    vectors = np.array([[words[word] for word in spread] for words in counts]) * np.log(
+        len(ids) / np.array(list(spread.values()))
+    )
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-300)
+    cosines = vectors @ vectors.T * (1 - np.eye(len(ids)))
+
+    lists = defaultdict(list)
+    for movie, place, other, similarity in rows_of(queries.recommend_movies_by_plot(spark, data_dir)):
+        assert 0 < similarity == pytest.approx(cosines[ids.index(movie), ids.index(other)])
+        assert place == len(lists[movie]) + 1 and all(similarity <= earlier for earlier in lists[movie])
+        lists[movie].append(similarity)
+    best = np.sort(cosines)[:, -5:]
+    assert sum(map(sum, lists.values())) >= 0.95 * best.sum()
+    assert np.mean([len(lists[movie]) for movie in ids] == (best > 0).sum(axis=1)) >= 0.99
+
+
 def test_linked_nodes_lie_close(spark, larger_dir):
     edges = sorted(sql_rows("SELECT DISTINCT actor, title FROM acted_in", larger_dir))
     neighbours = brute_force.neighbours_of(edges)
