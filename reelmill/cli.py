@@ -16,14 +16,21 @@ COMMANDS = (
     commands.fetch,
     commands.daily,
     commands.increment,
+    commands.harvest,
+    commands.harvest_whole,
+    commands.catch_up,
     commands.type_dates,
     commands.republish,
     commands.load_export,
+    commands.load_lake,
     commands.export_actors,
     commands.load_graph,
     commands.sync_graph,
     commands.repair_graph,
     commands.export_graph,
+    commands.neighbourhood,
+    commands.withdraw,
+    commands.list_unused,
     commands.compact_store,
     commands.backfill_credits,
     commands.refresh_metrics,
@@ -51,12 +58,17 @@ _OPTIONS = {
     "output": {"required": True, "help": "the folder to write"},
     "save_to": {"help": "a new folder for the result"},
     "database": {"default": "warehouse", "help": "the database of the warehouse table (default: %(default)s)"},
+    "table": {"default": "movies", "help": "the name of the warehouse table (default: %(default)s)"},
     "run_date": {"required": True, **_DAY},
     "run_dates": {"nargs": "+", "help": "default: all that have landed", **_DAY},
     "languages": {"nargs": "+", "default": ["en-US"], "help": "one feed each, numbered from 1 in this order"},
     "deliveries": {"nargs": "+", "help": "headered CSV files or folders"},
     "interval": {"help": "such as '1 minute'; without it the job stops when all files are processed"},
     "files_per_batch": {"type": int},
+    "connections": {"type": int, "default": 8, "help": "how many calls may run at once (default: %(default)s)"},
+    "actor": {"help": "default: the one with the most titles"},
+    "hops": {"type": int, "default": 2, "help": "how many edges far to go (default: %(default)s)"},
+    "keep_repeats": {"action": "store_true", "help": "insert a movie as often as its first day lists it"},
     "strict": {"action": "store_true", "help": "fail on a bad date text before anything is written"},
     "single_file": {"action": "store_true", "help": "write one file; suits small catalogues only"},
     "merge_spellings": {"action": "store_true", "help": "also join actors that differ only in spelling"},

@@ -9,25 +9,37 @@ from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelmill.functions.nested import has_items
+from reelmill.graph.neighbourhood import neighbourhood as edges_around
 from reelmill.learning.genres import described_movies, genres_by_frequency, propose_genres, train_genre_model
 from reelmill.learning.ratings import RatingModel, movie_traits, rated_movies
-from reelmill.plans import graph_load, graph_upkeep, metrics_refresh, store_upkeep
-from reelmill.plans.actor_export import export_actor_csv
+from reelmill.plans import graph_load, graph_upkeep, lake_import, metrics_refresh, store_upkeep, withdrawal
+from reelmill.plans.actor_export import export_actor_csv, stream_actor_csv
 from reelmill.plans.bulk_import import write_import_files
+from reelmill.plans.catch_up import LEDGER
+from reelmill.plans.catch_up import catch_up as catch_up_with_ledger
 from reelmill.plans.daily import DailyJob
 from reelmill.plans.date_typing import type_dates_of_runs
-from reelmill.plans.fetch import Fetcher
+from reelmill.plans.fetch import Fetcher, read_landed
+from reelmill.plans.harvest import Landed
+from reelmill.plans.harvest import harvest as harvest_landed
 from reelmill.plans.incremental import run_increment
 from reelmill.plans.republish import republish as republish_store
+from reelmill.plans.whole_entries import harvest_whole_entries
 from reelmill.registry import QUERIES
+from reelmill.schemas import TRIMMED_RESPONSE
+from reelmill.sources import files
 from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.csv_files import write_csv
 from reelmill.sources.export import read_export, stream_export
 from reelmill.sources.lake import Lake
-from reelmill.sources.service import Service
-from reelmill.sources.tables import read_table, stream_table
+from reelmill.sources.service import Service, ServiceError
+from reelmill.sources.tables import locate_table, read_table, stream_table
 from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.warehouse import Warehouse
 from reelmill.streaming.harvest import LatestCredits, NewMovies
 from reelmill.streaming.ingest import GraphMerge, start_export_ingest
 from reelmill.streaming.matching import CreditMatches
@@ -41,15 +53,26 @@ Dates = Sequence[datetime.date]
 
 
 def fetch(
-    spark: SparkSession, root: str, landing: str, url: str, run_date: datetime.date, languages: Sequence[str]
-) -> None:
+    spark: SparkSession,
+    root: str,
+    landing: str,
+    url: str,
+    run_date: datetime.date,
+    languages: Sequence[str],
+    connections: int,
+) -> dict:
     """Land one day's trending pages, a feed per language, and those of their credits that the store lacks."""
     if TOKEN_VARIABLE not in os.environ:
         raise RuntimeError(f"set {TOKEN_VARIABLE} to the service's bearer token")
     feeds = [(feed_id, run_date, language) for feed_id, language in enumerate(languages, 1)]
     runs = spark.createDataFrame(feeds, "feed_id bigint, run_date date, language string")
-    credited = Catalogue(spark, root).store.read().where(has_items("cast_list") & has_items("crew_list"))
-    Fetcher(Service(url, os.environ[TOKEN_VARIABLE]), landing).fetch(runs, stored=credited)
+    store = Catalogue(spark, root).store
+    credited = store.read().where(has_items("cast_list") & has_items("crew_list")).select("id")
+    fetcher = Fetcher(Service(url, os.environ[TOKEN_VARIABLE]), landing, connections)
+    report = fetcher.fetch(runs, stored=credited.union(store.withdrawn.read()))
+    if report["unanswered"]:
+        raise ServiceError(f"{report['unanswered']} requests got no answer; the others have landed, so fetch again")
+    return report
 
 
 def daily(spark: SparkSession, root: str, landing: str, run_dates: Dates | None, database: str) -> dict:
@@ -62,6 +85,25 @@ def increment(spark: SparkSession, root: str, landing: str, run_dates: Dates | N
     return run_increment(DailyJob(spark, landing, root, database), run_dates)
 
 
+def harvest(spark: SparkSession, root: str, landing: str, run_dates: Dates | None, keep_repeats: bool) -> dict:
+    """Add the unseen movies of landed pages to the store, with their credits."""
+    return harvest_landed(Catalogue(spark, root).store, Landed.read(spark, landing, run_dates), keep_repeats)
+
+
+def harvest_whole(spark: SparkSession, root: str, landing: str, run_dates: Dates | None) -> dict:
+    """Add the unseen movies of fetched pages with every key that the service sent, and then their credits."""
+    store = Catalogue(spark, root).store
+    answers = read_landed(spark, landing, "feed_pages").withColumnRenamed("fetch_id", "answer_id")
+    report = harvest_whole_entries(store, answers.where(F.col("run_date").isin(run_dates)) if run_dates else answers)
+    return report | backfill_credits(spark, root, landing)
+
+
+def catch_up(spark: SparkSession, root: str, landing: str) -> None:
+    """Harvest all landed dates in order, and keep a ledger of what each read and added."""
+    ledger = VersionedTable(spark, f"{root}/ledger", LEDGER)
+    catch_up_with_ledger(Catalogue(spark, root).store, ledger, Landed.read(spark, landing))
+
+
 def type_dates(spark: SparkSession, root: str, run_date: datetime.date, strict: bool) -> dict:
     """Turn the date texts of one run's documents into timestamps."""
     return type_dates_of_runs(Catalogue(spark, root).store, [run_date], strict)
@@ -80,6 +122,11 @@ def load_export(spark: SparkSession, root: str, source: str, database: str) -> d
     return report
 
 
+def load_lake(spark: SparkSession, root: str, source: str, database: str, table: str) -> dict:
+    """Append a folder of Parquet movies, in today's or the first declared shape, to a warehouse table, once."""
+    return lake_import.load_lake(Warehouse(spark, Catalogue(spark, root).warehouse.location, database, table), source)
+
+
 def export_actors(spark: SparkSession, root: str, single_file: bool, database: str) -> dict:
     """Write the actor CSV from the warehouse table."""
     catalogue = _published(spark, root, database)
@@ -113,6 +160,22 @@ def export_graph(spark: SparkSession, root: str, output: str) -> None:
     write_import_files(graph.movies.read(), graph.actors.read(), graph.edges.read(), output)
 
 
+def neighbourhood(spark: SparkSession, root: str, actor: str | None, hops: int, output: str) -> dict:
+    """Write the edges around one actor as a CSV."""
+    return {"rows": write_csv(edges_around(Catalogue(spark, root).graph.edges.read(), actor, hops), output)}
+
+
+def withdraw(spark: SparkSession, root: str, source: str, database: str) -> dict:
+    """Delete the movies whose `id` a Parquet table lists from store, warehouse and graph, for good."""
+    deleted = withdrawal.withdraw(_published(spark, root, database), spark.read.parquet(source))
+    return dict(deleted.groupBy("table_name").sum("removed").collect())
+
+
+def list_unused(spark: SparkSession, root: str, database: str) -> list[str]:
+    """List the folders that only old versions, snapshots and generations use. Nothing is deleted."""
+    return _published(spark, root, database).unused_folders()
+
+
 def compact_store(spark: SparkSession, root: str) -> dict:
     """Keep the first document of each id and set the others aside."""
     removed = VersionedTable(spark, f"{root}/removed", store_upkeep.REMOVED_DOCUMENT)
@@ -121,14 +184,15 @@ def compact_store(spark: SparkSession, root: str) -> dict:
 
 def backfill_credits(spark: SparkSession, root: str, landing: str) -> dict:
     """Fill the store's missing casts and crews from credits that landed later."""
-    responses = read_table(spark, landing, "credit_responses")
+    responses = read_table(spark, landing, "credit_responses", TRIMMED_RESPONSE)
     return {"changed": store_upkeep.backfill_credits(Catalogue(spark, root).store, responses).count()}
 
 
 def refresh_metrics(spark: SparkSession, root: str, landing: str, database: str) -> dict:
     """Merge the newest listed popularity and votes into the warehouse."""
-    warehouse = _published(spark, root, database).warehouse
-    actions = metrics_refresh.refresh_metrics(warehouse.read(), read_table(spark, landing, "feed_pages"), warehouse)
+    catalogue, pages = _published(spark, root, database), read_table(spark, landing, "feed_pages")
+    warehouse, withdrawn = catalogue.warehouse, catalogue.store.withdrawn.read()
+    actions = metrics_refresh.refresh_metrics(warehouse.read(), pages, warehouse, withdrawn)
     return dict(actions.groupBy("action").count().collect())
 
 
@@ -161,12 +225,18 @@ def stream(
     """Run a streaming job over the files that appear in a folder; resumes after a stop."""
     catalogue, home = Catalogue(spark, root), f"{root}/streams/{job}"
 
-    def landed(name: str) -> DataFrame:
-        return stream_table(spark, source, name, files_per_batch)
+    def landed(name: str, schema: StructType | None = None) -> DataFrame:
+        return stream_table(spark, source, name, files_per_batch, schema)
+
+    def deliveries() -> DataFrame:
+        is_table = files.exists(spark, locate_table(spark, source, "cast_rows")[0])
+        return landed("cast_rows") if is_table else stream_actor_csv(spark, source, files_per_batch)
 
     starts = {
-        "new-movies": lambda: NewMovies(spark, home, catalogue.store.read()).start(landed("feed_pages"), interval),
-        "latest-credits": lambda: LatestCredits(spark, home).start(landed("credit_responses"), interval),
+        "new-movies": lambda: NewMovies(spark, home, catalogue.store.known_ids()).start(landed("feed_pages"), interval),
+        "latest-credits": lambda: LatestCredits(spark, home).start(
+            landed("credit_responses", TRIMMED_RESPONSE), interval
+        ),
         "credit-matches": lambda: CreditMatches(spark, home).start(
             landed("feed_pages"), landed("credit_responses"), interval
         ),
@@ -175,7 +245,7 @@ def stream(
         "export": lambda: start_export_ingest(
             stream_export(spark, source, files_per_batch), Lake(spark, home), interval
         ),
-        "graph": lambda: GraphMerge(catalogue.graph).start(landed("cast_rows"), interval),
+        "graph": lambda: GraphMerge(catalogue.graph).start(deliveries(), interval),
     }
     starts[job]().awaitTermination()
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from reelmill.functions.nested import empty_to_null, keep_fields
 from reelmill.operators.dedup import last_per_key
-from reelmill.operators.joins import lookup, prefilter
+from reelmill.operators.joins import lookup
 from reelmill.schemas import CAST_MEMBER, CREW_MEMBER
+from reelmill.sources.scratch import Step
 
 CREDIT_LISTS = {"cast_list": CAST_MEMBER, "crew_list": CREW_MEMBER}
 
@@ -41,10 +42,16 @@ def newest_credits(responses: DataFrame) -> DataFrame:
 def attach_credits(movies: DataFrame, responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """Add each movie's newest trimmed credits; null lists where none has landed.
 
+    The newest responses are picked by their scalar columns. Only their lists are then fetched, and the scan skips
+    all files older than the oldest of them.
+
     `ids` may name a table with the same `id` values as `movies` that is cheaper to read.
     """
     ids = (movies if ids is None else ids).select("id")
-    credits = newest_credits(prefilter(responses, ids.toDF("movie_id")))
+    newest = answered(responses).groupBy("movie_id").agg(F.max("fetch_id").alias("fetch_id"))
+    picked = Step(newest.join(ids.toDF("movie_id").distinct(), "movie_id", "left_semi"), oldest=F.min("fetch_id"))
+    recent = trim_credits(responses.where(F.col("fetch_id") >= F.lit(picked.measures["oldest"])))
+    credits = newest_credits(recent.join(picked.rows, ["movie_id", "fetch_id"], "left_semi"))
     return lookup(movies, credits, ["id"], "left", skew_from=ids)
 
 

@@ -4,27 +4,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.listings import used_pages, with_entry_ids
-from reelmill.plans.date_typing import creation_day
-from reelmill.plans.harvest import harvest
+from reelmill.plans.harvest import Landed, harvest
 from reelmill.schemas import DATE, LONG, record
 from reelmill.sources import files
+from reelmill.sources.document_store import DocumentStore, creation_day
 from reelmill.sources.versioned import VersionedTable
 
 _READ_COUNTS = ("runs", "pages_used", "entries", "distinct_ids")
 LEDGER = record(run_date=DATE, **dict.fromkeys((*_READ_COUNTS, "inserted", "store_rows"), LONG))
 
 
-def catch_up(
-    store: VersionedTable, ledger: VersionedTable, pages: DataFrame, responses: DataFrame | None = None
-) -> None:
-    """Harvest all run dates of `pages` in one pass and bring the ledger up to date.
+def catch_up(store: DocumentStore, ledger: VersionedTable, landed: Landed) -> None:
+    """Harvest all `landed` run dates in one pass and bring the ledger up to date.
 
     What a date added is counted in the store, among the documents that came after the ledger was opened. So a
     rerun, or a stop between harvest and ledger, ends with the same ledger.
     """
     opening = files.remembered(ledger.spark, f"{ledger.path}/_opening_balance", lambda: _balance_of(store))
-    harvest(store, pages, responses)
+    harvest(store, landed)
 
+    pages = landed.page_ids
     dates_now = pages.select("run_date").distinct()
     read_before = ledger.read().select("run_date", *_READ_COUNTS).join(dates_now, "run_date", "left_anti")
     added = (

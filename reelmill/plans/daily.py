@@ -6,18 +6,18 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from reelmill.parallel import together
 from reelmill.plans.actor_export import export_actor_csv
 from reelmill.plans.date_typing import type_dates_of_runs
-from reelmill.plans.harvest import harvest
+from reelmill.plans.harvest import Landed, harvest
 from reelmill.plans.republish import require_count
 from reelmill.sources import files
 from reelmill.sources.catalogue import Catalogue
 from reelmill.sources.export import LOADED, write_export
-from reelmill.sources.readiness import dataset_ready, require_dataset
-from reelmill.sources.tables import locate_table, read_table, read_tables
+from reelmill.sources.generations import newest_generation
+from reelmill.sources.readiness import require_dataset
+from reelmill.sources.tables import locate_table, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,32 +38,28 @@ class DailyJob(Catalogue):
 
     def run(self, run_dates: Sequence[datetime.date] | None = None, actor_csv: bool = True) -> dict[str, dict]:
         """Process `run_dates`, by default all that have landed. Returns the reports of the stages that ran."""
-        landed_bytes = [self._landed_bytes(name) for name in _LANDED_TABLES]
+        landed = self._landed_files()
         run_dates = sorted(set(self.landed_dates() if run_dates is None else run_dates))
         reports: dict[str, dict] = {}
 
-        def once(stage: str, given: str, work: Callable[[], dict], output_intact: bool = True) -> None:
-            record = f"{self.root}/_finished/{stage}-{given}"
-            recorded = files.exists(self.spark, record)
-            if recorded and output_intact:
+        def once(stage: str, given: object, work: Callable[[], dict], output: Callable[[], object] = tuple) -> object:
+            """Do the `work` unless the `output` is still the one that was made from what is `given`."""
+            if files.exists(self.spark, self._record(stage, given, made := output())):
                 log.info("%s: already finished", stage)
-                return
+                return made
             reports[stage] = work()
             log.info("%s: %s", stage, reports[stage])
-            if not recorded:
-                files.create_json(self.spark, record, reports[stage])
-
-        landed = hashlib.sha256(f"{run_dates}{landed_bytes}".encode()).hexdigest()[:16]
-        once("harvest", landed, lambda: self.harvest(run_dates))
-        once("type_dates", landed, lambda: self.type_dates(run_dates))
+            files.create_json(self.spark, self._record(stage, given, made := output()), reports[stage])
+            return made
 
+        once("harvest", (run_dates, landed), lambda: self.harvest(run_dates))
+        once("type_dates", (run_dates, landed), lambda: self.type_dates(run_dates))
         self.warehouse.restore()
-        stored = f"store-{self.store.version}"
-        once("export", stored, self.export, dataset_ready(self.spark, self.export_path))
-        once("lake", stored, self.fill_lake, dataset_ready(self.spark, self.lake.path))
-        once("warehouse", stored, self.publish, self.warehouse.exists())
+        export = once("export", self.store.version, self.export, lambda: self._edition_of(self.export_path))
+        lake = once("lake", export, self.fill_lake, lambda: self._edition_of(self.lake.path))
+        table = once("warehouse", lake, self.publish, self.warehouse.edition)
         if actor_csv:
-            once("actor_csv", stored, self.export_actors, dataset_ready(self.spark, self.csv_path))
+            once("actor_csv", table, self.export_actors, lambda: self._edition_of(self.csv_path))
         return reports
 
     def landed_dates(self) -> list[datetime.date]:
@@ -72,8 +68,7 @@ class DailyJob(Catalogue):
 
     def harvest(self, run_dates: Sequence[datetime.date]) -> dict:
         """Append the unseen movies of those dates' pages to the store, with their credits."""
-        pages, responses = read_tables(self.spark, self.landing, *_LANDED_TABLES)
-        return harvest(self.store, pages.where(F.col("run_date").isin(list(run_dates))), responses)
+        return harvest(self.store, Landed.read(self.spark, self.landing, run_dates))
 
     def type_dates(self, run_dates: Sequence[datetime.date]) -> dict:
         """Turn the date texts of those dates' documents into timestamps."""
@@ -101,7 +96,18 @@ class DailyJob(Catalogue):
         """Replace the actor CSV from the warehouse table."""
         return {"rows": export_actor_csv(self.warehouse, self.csv_path, single_file)}
 
-    def _landed_bytes(self, name: str) -> int:
-        path, _ = locate_table(self.spark, self.landing, name)
-        require_dataset(self.spark, path, f"the landed {name}")
-        return files.total_bytes(self.spark, path)
+    def _landed_files(self) -> str:
+        paths = [locate_table(self.spark, self.landing, name)[0] for name in _LANDED_TABLES]
+        for name, path in zip(_LANDED_TABLES, paths):
+            require_dataset(self.spark, path, f"the landed {name}")
+        return files.fingerprint(self.spark, *paths)
+
+    def _edition_of(self, output: str) -> tuple | None:
+        """Tells the output's newest generation from any other, also from an earlier one of the same number."""
+        marker = f"{newest_generation(self.spark, output)}/_SUCCESS"
+        if files.exists(self.spark, marker):
+            return marker.removeprefix(output), files.modified_at(self.spark, marker)
+        return None
+
+    def _record(self, stage: str, given: object, made: object) -> str:
+        return f"{self.root}/_finished/{stage}-{hashlib.sha256(repr((given, made)).encode()).hexdigest()[:16]}"

@@ -25,13 +25,8 @@ def is_bad_text(text: Column) -> Column:
     return text.isNotNull() & parse_day(text).isNull()
 
 
-def creation_day() -> Column:
-    """The day on which a document was created, typed or not."""
-    return F.coalesce("created_at", parse_day(F.col("created_at_text"))).cast("date")
-
-
 def type_dates_of_runs(store: VersionedTable, run_dates: Sequence[datetime.date], strict: bool = False) -> dict:
-    """Type the documents of the given runs, rewriting only the store's folders that hold some.
+    """Type the documents of the given runs, rewriting only those days of the store.
 
     A bad release text stays as it is, beside a null date. With `strict` it fails the job before any write.
     Returns how many documents were due and how many had a bad text.

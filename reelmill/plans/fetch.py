@@ -1,7 +1,9 @@
 """Fetching pages and credits from the service into the landing folder.
 
-Spark deals the requests out to a fixed number of tasks, which is how hard the service gets called. Answers are
-written down raw before anything else reads them, so no later step or lost executor repeats a finished call.
+Spark deals the requests out to a fixed number of tasks, which is how hard the service gets called. Every answer lands
+with its raw `body`. A request that stays unanswered lands too, as a failure with its `fault`, and costs no other
+answer. Fetching the same runs again asks only for what is still unanswered. A task that is lost before it ends does
+repeat its own calls.
 """
 
 import datetime
@@ -10,7 +12,7 @@ import json
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, StructType
@@ -19,11 +21,11 @@ from reelmill.functions.dates import utc_now
 from reelmill.operators.columns import conform
 from reelmill.operators.dedup import first_per_key
 from reelmill.operators.joins import lookup, unseen
-from reelmill.operators.listings import PAGE_LIMIT, listings, within_page_limit
+from reelmill.operators.listings import PAGE_LIMIT, RUN, listings, page_failed, within_page_limit
 from reelmill.operators.ranking import number_rows
 from reelmill.schemas import BOOLEAN, DATE, INT, LISTED_MOVIE, LONG, TABLES, TEXT, TIMESTAMP, record
 from reelmill.sources.scratch import materialize
-from reelmill.sources.service import CREDITS_PATH, PAGE_PATH, Service
+from reelmill.sources.service import CREDITS_PATH, PAGE_PATH, Service, ServiceError
 from reelmill.sources.tables import read_table_or_empty, table_path
 
 # The service's answers. A credit's fields come in the order of the landed ones, which rename some of them.
@@ -46,42 +48,61 @@ class Fetcher:
     def __init__(self, service: Service, landing: str, connections: int = 8):
         self.service, self.landing, self.connections = service, landing, connections
 
-    def fetch(self, runs: DataFrame, stored: DataFrame | None = None) -> None:
-        """Land the pages of `runs` (feed_id, run_date, language), then the credits of movies not yet `stored`."""
-        self.land_credits(credit_requests(self.land_pages(runs), runs, stored))
+    def fetch(self, runs: DataFrame, stored: DataFrame | None = None) -> dict:
+        """Land the pages of `runs` (feed_id, run_date, language), then the credits of movies not yet `stored`.
+
+        Returns how many of each were asked for, and how many of those requests stayed `unanswered`.
+        """
+        new_pages = self.land_pages(runs)
+        pages = self._pages_of(runs)
+        began = pages.agg(F.min("fetched_at")).scalar()
+        responses = read_landed(runs.sparkSession, self.landing, "credit_responses")
+        answered = responses.where(F.isnull("fault") & (F.col("fetched_at") >= began)).selectExpr("movie_id AS id")
+        settled = answered if stored is None else answered.union(stored.select("id"))
+        new_credits = self.land_credits(credit_requests(pages, runs, settled))
+        faults = sum(landed.where(F.isnotnull("fault")).count() for landed in (new_pages, new_credits))
+        return {"pages": new_pages.count(), "credits": new_credits.count(), "unanswered": faults}
 
     def land_pages(self, runs: DataFrame) -> DataFrame:
-        """Page through each run up to its first failure or the page limit. Returns the landed pages."""
+        """Page on from each run's last answered page to its first failure or the page limit. Returns the new pages."""
         service = self.service
 
         def page_through(run: dict) -> Iterator[dict]:
-            for page in range(1, PAGE_LIMIT + 1):
-                request = run | {"page": page, "fetched_at": _now()}
-                answer = service.get(PAGE_PATH, request)
-                yield request | {"body": json.dumps(answer)}
-                if answer.get("success") is False:
+            for page in range((run["answered"] or 0) + 1, PAGE_LIMIT + 1):
+                yield (answer := _answer(service, PAGE_PATH, run | {"page": page}))
+                if "fault" in answer or json.loads(answer["body"]).get("success") is False:
                     return
 
-        answers = self._ask(runs, page_through, record(feed_id=LONG, run_date=DATE, page=INT))
-        parsed = answers.withColumn("body", F.from_json("body", PAGE_BODY))
-        return self._land(parsed.select("*", "body.*"), "feed_pages")
+        reached = F.max(F.when(page_failed(), PAGE_LIMIT).otherwise(F.col("page"))).alias("answered")
+        progress = self._pages_of(runs).where(F.isnull("fault")).groupBy(*RUN).agg(reached)
+        keys = record(feed_id=LONG, run_date=DATE, page=INT)
+        answers = self._ask(runs.join(progress, list(RUN), "left"), page_through, keys)
+        parsed = answers.withColumn("parsed", F.from_json("body", PAGE_BODY)).select("*", "parsed.*")
+        success = F.when(F.isnull("fault"), F.col("success")).otherwise(False)
+        return self._land(parsed.withColumn("success", success), "feed_pages")
 
     def land_credits(self, requests: DataFrame) -> DataFrame:
         """Ask for the credits of each (feed_id, movie_id, language). Returns the landed responses."""
         service = self.service
 
         def ask_once(request: dict) -> Iterator[dict]:
-            yield request | {"fetched_at": _now(), "body": json.dumps(service.get(CREDITS_PATH, request))}
+            yield _answer(service, CREDITS_PATH, request)
 
         answers = self._ask(requests, ask_once, record(feed_id=LONG, movie_id=LONG))
         landed = TABLES["credit_responses"]
-        lists = {f"{key}_list": F.col(f"body.{key}").cast(landed[f"{key}_list"].dataType) for key in ("cast", "crew")}
-        parsed = answers.withColumn("body", F.from_json("body", CREDITS_BODY))
-        return self._land(parsed.withColumns({"id": F.col("body.id"), **lists}), "credit_responses")
+        lists = {f"{key}_list": F.col("parsed")[key].cast(landed[f"{key}_list"].dataType) for key in ("cast", "crew")}
+        parsed = answers.withColumn("parsed", F.from_json("body", CREDITS_BODY))
+        return self._land(parsed.withColumns({"id": F.col("parsed.id"), **lists}), "credit_responses")
+
+    def _pages_of(self, runs: DataFrame) -> DataFrame:
+        pages = read_landed(runs.sparkSession, self.landing, "feed_pages")
+        # A file holds the days of one fetch, so the bounds let the scan skip the others.
+        first, last = runs.agg(F.min("run_date"), F.max("run_date")).first()
+        return pages.where(F.col("run_date").between(F.lit(first), F.lit(last))).join(runs, list(RUN), "left_semi")
 
     def _ask(self, requests: DataFrame, call: Call, keys: StructType) -> DataFrame:
         """The raw answers to `requests`, with their `keys`, numbered from 0 in the order of asking."""
-        schema = record(keys, fetched_at=TIMESTAMP, body=TEXT)
+        schema = record(keys, fetched_at=TIMESTAMP, body=TEXT, fault=TEXT)
         arrow_schema = to_arrow_schema(schema)
 
         def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,11 +114,16 @@ class Fetcher:
         return number_rows(answers, ["fetched_at", *keys.names], "number")
 
     def _land(self, answers: DataFrame, table: str) -> DataFrame:
-        spark = answers.sparkSession
-        last_id = read_table_or_empty(spark, self.landing, table).agg(F.max("fetch_id")).first()[0] or 0
+        earlier = read_landed(answers.sparkSession, self.landing, table)
+        last_id = earlier.agg(F.max("fetch_id")).first()[0] or 0
         stamped = answers.withColumns({"fetch_id": F.col("number") + (last_id + 1), "landed_at": utc_now()})
-        conform(stamped, TABLES[table]).write.parquet(table_path(self.landing, table), mode="append")
-        return read_table_or_empty(spark, self.landing, table).where(F.col("fetch_id") > last_id)
+        conform(stamped, earlier.schema).write.parquet(table_path(self.landing, table), mode="append")
+        return read_landed(answers.sparkSession, self.landing, table).where(F.col("fetch_id") > last_id)
+
+
+def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
+    """A landed table, which may be missing, with each request's raw `body` or its `fault`."""
+    return read_table_or_empty(spark, landing, table, record(TABLES[table], body=TEXT, fault=TEXT))
 
 
 def credit_requests(pages: DataFrame, runs: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -108,5 +134,9 @@ def credit_requests(pages: DataFrame, runs: DataFrame, stored: DataFrame | None
     return lookup(wanted, languages, ["feed_id"]).withColumnRenamed("id", "movie_id")
 
 
-def _now() -> datetime.datetime:
-    return datetime.datetime.now(datetime.UTC).replace(tzinfo=None)
+def _answer(service: Service, path: str, request: dict) -> dict:
+    asked = request | {"fetched_at": datetime.datetime.now(datetime.UTC).replace(tzinfo=None)}
+    try:
+        return asked | {"body": service.get(path, request)}
+    except ServiceError as error:
+        return asked | {"fault": str(error)}

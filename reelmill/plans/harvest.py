@@ -1,8 +1,11 @@
 """The harvest: add the movies that landed pages list, and the store does not hold, with their credits."""
 
+import datetime
 import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmill.operators.columns import with_missing_as_null
@@ -10,61 +13,74 @@ from reelmill.operators.credits import attach_credits
 from reelmill.operators.dedup import first_per_key
 from reelmill.operators.joins import lookup, unseen
 from reelmill.operators.listings import HARVEST_ORDER, entries, entries_at, used_pages, with_entry_ids
-from reelmill.operators.ranking import assign_rising_ids
-from reelmill.schemas import DOCUMENT
-from reelmill.sources.scratch import Step
-from reelmill.sources.versioned import VersionedTable
+from reelmill.operators.ranking import number_rows
+from reelmill.schemas import DOCUMENT, PAGE_OF_IDS, TRIMMED_RESPONSE
+from reelmill.sources.document_store import DocumentStore
+from reelmill.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def harvest(
-    store: VersionedTable, pages: DataFrame, responses: DataFrame | None = None, keep_repeats: bool = False
-) -> dict:
-    """Add the unseen movies of `pages` to the store. Finding none is a success that changes nothing."""
-    chosen = Step(choose_entries(store, pages, keep_repeats))
-    report = append_entries(store, pages, chosen.rows, responses)
-    chosen.discard()
-    return report
+@dataclass(frozen=True)
+class Landed:
+    """What a harvest reads. `page_ids` are the `pages` again, read with nothing of their entries but the ids."""
+
+    pages: DataFrame
+    page_ids: DataFrame
+    responses: DataFrame | None = None
+
+    @classmethod
+    def read(
+        cls, spark: SparkSession, folder: str, run_dates: Sequence[datetime.date] | None = None, credits: bool = True
+    ) -> "Landed":
+        """The folder's pages of `run_dates`, by default all, and its trimmed responses if `credits` are wanted."""
+        wanted = F.lit(True) if run_dates is None else F.col("run_date").isin(list(run_dates))
+        return cls(
+            read_table(spark, folder, "feed_pages").where(wanted),
+            read_table(spark, folder, "feed_pages", PAGE_OF_IDS).where(wanted),
+            read_table(spark, folder, "credit_responses", TRIMMED_RESPONSE) if credits else None,
+        )
+
+
+def harvest(store: DocumentStore, landed: Landed, keep_repeats: bool = False) -> dict:
+    """Add the unseen movies of the landed pages to the store. Finding none is a success that changes nothing."""
+    return append_entries(store, landed, with_doc_ids(store, choose_entries(store, landed.page_ids, keep_repeats)))
 
 
-def choose_entries(store: VersionedTable, pages: DataFrame, keep_repeats: bool = False) -> DataFrame:
-    """Where the entries to insert stand, and the `doc_id` that each gets: the first of each id the store lacks.
+def choose_entries(store: DocumentStore, pages: DataFrame, keep_repeats: bool = False) -> DataFrame:
+    """Where the entries to insert stand: the first of each id that is neither stored nor withdrawn.
 
     With `keep_repeats`, ids are checked only against the store as it was when each run date began. Every entry
     of an id's first date is then inserted. Either way, many dates at once give what date after date would.
     """
-    stored = store.read()
+    stored = store.known_ids()
     listed = entries(used_pages(with_entry_ids(pages))).select("id", "fetch_id", *HARVEST_ORDER)
     if keep_repeats:
         first_dates = unseen(listed.groupBy("id").agg(F.min("run_date").alias("run_date")), stored, ["id"])
         # Inside a struct a null id equals a null id.
         key = F.struct("id", "run_date").alias("_key")
         all_keys = pages.select("run_date", F.explode("results.id").alias("id")).select(key)
-        chosen = lookup(listed.select("*", key), first_dates.select(key), ["_key"], "left_semi", all_keys).drop("_key")
-    else:
-        chosen = unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"])
-    return assign_rising_ids(chosen, HARVEST_ORDER, "doc_id", after=last_doc_id(store))
+        return lookup(listed.select("*", key), first_dates.select(key), ["_key"], "left_semi", all_keys).drop("_key")
+    return unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"])
 
 
-def append_entries(
-    store: VersionedTable, pages: DataFrame, chosen: DataFrame, responses: DataFrame | None = None
-) -> dict:
-    """Append the `chosen` entries as documents stamped with their run date. Their dates stay text until typed.
+def with_doc_ids(store: DocumentStore, chosen: DataFrame, order: Sequence[str] = HARVEST_ORDER) -> DataFrame:
+    """Write the `chosen` entries down, numbered without gaps from the store's last `doc_id` on."""
+    return number_rows(chosen, order, "doc_id").withColumn("doc_id", F.col("doc_id") + (store.last_doc_id() + 1))
 
-    Without `responses` the credits stay null, for `backfill_credits` to fill in.
-    """
-    movies = entries_at(pages, chosen.select("doc_id", "fetch_id", "slot", "run_date"))
-    if responses is not None:
-        movies = attach_credits(movies, responses, ids=chosen)
-    stamped = movies.withColumn("created_at_text", F.col("run_date").cast("string"))
-    report = store.append(
-        with_missing_as_null(stamped.withColumnRenamed("release_date", "release_date_text"), DOCUMENT),
-        without_credits=F.count_if(F.isnull("cast_list") & F.isnull("crew_list")),
-    )
+
+def append_entries(store: DocumentStore, landed: Landed, chosen: DataFrame) -> dict:
+    """Append the `chosen` entries. Without responses the credits stay null, for `backfill_credits` to fill in."""
+    movies = entries_at(landed.pages, chosen.select("doc_id", "fetch_id", "slot", "run_date"))
+    if landed.responses is not None:
+        movies = attach_credits(movies, landed.responses, ids=chosen)
+    without_credits = F.count_if(F.isnull("cast_list") & F.isnull("crew_list"))
+    report = store.append(as_documents(movies), without_credits=without_credits)
     log.info("added %(rows)d movies, %(without_credits)d of them without credits", report)
     return report
 
 
-def last_doc_id(store: VersionedTable) -> int:
-    return store.read().agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]
+def as_documents(movies: DataFrame) -> DataFrame:
+    """Listed movies as documents stamped with their `run_date`. Their dates stay text until typed."""
+    stamped = movies.withColumn("created_at_text", F.col("run_date").cast("string"))
+    return with_missing_as_null(stamped.withColumnRenamed("release_date", "release_date_text"), DOCUMENT)

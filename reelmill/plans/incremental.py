@@ -29,7 +29,7 @@ def run_increment(job: DailyJob, run_dates: Sequence[datetime.date] | None = Non
     if not run_dates:
         return {}
     report = {"harvest": job.harvest(run_dates), "type_dates": job.type_dates(run_dates)}
-    documents = _created_on(job.store.read(), run_dates)
+    documents = job.store.read_slices([day.isoformat() for day in run_dates])
     job.warehouse.restore()
     report["warehouse"], report["graph"] = together(
         job.spark,
@@ -50,9 +50,3 @@ def append_missing(warehouse: Warehouse, movies: DataFrame) -> int:
         appended = warehouse.append(batch, f"increment-{uuid.uuid4().hex}")
     missing.discard()
     return appended
-
-
-def _created_on(documents: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
-    day = F.col("created_at").cast("date")
-    # The range reaches the Parquet scan, which then skips the files of all other runs.
-    return documents.where(day.between(min(days), max(days)) & day.isin(list(days)))

@@ -14,15 +14,19 @@ from reelmill.sources.warehouse import Warehouse
 METRICS = ("popularity", "vote_average", "vote_count")
 
 
-def refresh_metrics(movies: DataFrame, pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+def refresh_metrics(
+    movies: DataFrame, pages: DataFrame, warehouse: Warehouse, withdrawn: DataFrame | None = None
+) -> DataFrame:
     """Publish `movies`, usually the warehouse's own rows, merged with each id's newest listing.
 
-    Known ids take the listing's non-null figures; unknown ones are inserted without credits. Returns every listed
-    id with its `action`, updated or inserted.
+    Known ids take the listing's non-null figures; unknown ones are inserted without credits; `withdrawn` ones are
+    passed over. Returns every other listed id with its `action`, updated or inserted.
     """
     listed = listings(pages, METRICS).select("id", "fetch_id", "slot", "run_date", *METRICS)
+    newest = newest_listings(listed, ["id"])
+    wanted = newest if withdrawn is None else newest.join(withdrawn, "id", "left_anti")
     known = movies.select("id", F.lit("updated").alias("action")).distinct()
-    sources = materialize(newest_listings(listed, ["id"]).join(known, "id", "left").fillna({"action": "inserted"}))
+    sources = materialize(wanted.join(known, "id", "left").fillna({"action": "inserted"}))
 
     figures = sources.where(F.col("action") == "updated").select("id", F.struct(*METRICS).alias("_new"))
     updated = lookup(movies, figures, ["id"], "left").withColumns(

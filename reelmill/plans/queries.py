@@ -7,8 +7,9 @@ import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, VariantType
 
-from reelmill.functions.json_values import DATE_WRAPPER, member, outline_of, typed
+from reelmill.functions.json_values import DATE_WRAPPER, json_type, member, outline_of, typed
 from reelmill.operators.credits import flat_credits
 from reelmill.operators.joins import lookup
 from reelmill.operators.listings import listings
@@ -21,7 +22,7 @@ from reelmill.plans.declared_types import with_declared_types, write_declared
 from reelmill.plans.graph_load import load_edges_only, load_rows, rebuild_graph, sync_graph
 from reelmill.plans.graph_upkeep import merge_spellings, repair_graph
 from reelmill.plans.graph_variants import CrewGraph, IdGraph
-from reelmill.plans.harvest import append_entries, choose_entries, harvest
+from reelmill.plans.harvest import Landed, append_entries, choose_entries, harvest, with_doc_ids
 from reelmill.plans.id_screen import IdSummary
 from reelmill.plans.incremental import run_increment
 from reelmill.plans.layout import read_layout, summarize_layout, write_layout
@@ -29,12 +30,14 @@ from reelmill.plans.metrics_refresh import METRICS, refresh_metrics
 from reelmill.plans.recovery_drill import run_with_stops
 from reelmill.plans.republish import republish
 from reelmill.plans.store_upkeep import REMOVED_DOCUMENT, backfill_credits, compact_store
-from reelmill.schemas import DATE_COLUMNS, JSON_MOVIE, LONG, TEXT, record
+from reelmill.plans.whole_entries import harvest_whole_entries
+from reelmill.plans.withdrawal import withdraw
+from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, LONG, TEXT, TRIMMED_RESPONSE, record
 from reelmill.sources.catalogue import Catalogue
-from reelmill.sources.export import read_export, with_documents, write_export
+from reelmill.sources.export import OWN_COLUMNS, read_export, with_documents, write_export
 from reelmill.sources.graph_store import ACTED_IN_TYPE, ACTOR_LABEL, MOVIE_LABEL, GraphStore, all_nodes, edge_ends
 from reelmill.sources.lake import Lake, type_snapshot_dates
-from reelmill.sources.scratch import materialize, scratch_path
+from reelmill.sources.scratch import scratch_path
 from reelmill.sources.tables import read_table, read_tables, table_path
 from reelmill.sources.trial import trial_database, trial_graph, trial_store, trial_table, trial_warehouse, written
 from reelmill.sources.versioned import VersionedTable
@@ -81,7 +84,7 @@ def harvest_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the unseen listed movies to the store and return them with a digest of their credits."""
     store = trial_store(spark, data_dir)
     before = store.version
-    harvest(store, *read_tables(spark, data_dir, "feed_pages", "credit_responses"))
+    harvest(store, Landed.read(spark, data_dir))
     return store.read_since(before).select(
         "id",
         "title",
@@ -96,10 +99,10 @@ def harvest_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harvest_keep_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest with ids checked only against the store, and return where each inserted entry was listed."""
-    store, pages = trial_store(spark, data_dir), read_table(spark, data_dir, "feed_pages")
+    store, landed = trial_store(spark, data_dir), Landed.read(spark, data_dir, credits=False)
     before = store.version
-    chosen = materialize(choose_entries(store, pages, keep_repeats=True))
-    append_entries(store, pages, chosen)
+    chosen = with_doc_ids(store, choose_entries(store, landed.page_ids, keep_repeats=True))
+    append_entries(store, landed, chosen)
     inserted = store.read_since(before).join(chosen.drop("id"), "doc_id")
     return inserted.select("feed_id", "run_date", "page", "slot", "id", "title")
 
@@ -107,13 +110,13 @@ def harvest_keep_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def harvest_backfill_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch up on all landed run dates and return the ledger of what each read and added."""
     ledger = trial_table(spark, "ledger", LEDGER)
-    catch_up(trial_store(spark, data_dir), ledger, read_table(spark, data_dir, "feed_pages"))
+    catch_up(trial_store(spark, data_dir), ledger, Landed.read(spark, data_dir, credits=False))
     return ledger.read()
 
 
 def credits_flat_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each movie's newest cast and crew as one flat table."""
-    return written(flat_credits(read_table(spark, data_dir, "credit_responses")), "credits")
+    return written(flat_credits(read_table(spark, data_dir, "credit_responses", TRIMMED_RESPONSE)), "credits")
 
 
 def type_run_dates(spark: SparkSession, data_dir: str, run_date: datetime.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -221,7 +224,37 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_missing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the store's missing casts and crews from later responses and return the changed documents."""
-    return backfill_credits(trial_store(spark, data_dir), read_table(spark, data_dir, "credit_responses"))
+    responses = read_table(spark, data_dir, "credit_responses", TRIMMED_RESPONSE)
+    return backfill_credits(trial_store(spark, data_dir), responses)
+
+
+def keep_unknown_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the unseen entries of raw answers whole, and return each of their keys as the export shows it."""
+    store, path = trial_store(spark, data_dir), scratch_path(spark, "export")
+    before = store.version
+    harvest_whole_entries(store, read_table(spark, data_dir, "service_pages").where(F.isnotnull("http_status")))
+    write_export(store.read(), path)
+    documents = with_documents(read_export(spark, path), MapType(TEXT, VariantType()))
+    keyed = documents.select(typed(F.col("document")["id"], LONG).alias("id"), "document")
+    added = keyed.join(store.read_since(before).select("id"), "id", "left_semi")
+    fields = added.select("id", F.explode("document").alias("field", "value"))
+    return fields.where(~F.col("field").isin([JSON_KEYS[name] for name in OWN_COLUMNS])).select(
+        "id",
+        "field",
+        json_type(F.col("value")).alias("json_type"),
+        typed(F.col("value"), TEXT).alias("text_value"),
+        F.coalesce(F.to_json("value"), F.lit("null")).alias("value_json"),
+    )
+
+
+def withdraw_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdraw the adult movies from store, warehouse and graph, and return what each table lost."""
+    catalogue = Catalogue(spark, scratch_path(spark, "withdrawal"), trial_database())
+    catalogue.store.start_from(table_path(data_dir, "stored_movies"))
+    catalogue.warehouse.create_if_missing(table_path(data_dir, "warehouse_movies"))
+    catalogue.graph.start_from(data_dir)
+    movies = catalogue.store.read().unionByName(catalogue.warehouse.read(), allowMissingColumns=True)
+    return withdraw(catalogue, movies.where("adult"))
 
 
 def stored_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -288,7 +321,8 @@ def graph_merge_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = trial_graph(spark, data_dir)
     retired = merge_spellings(graph)
     joined = retired.groupBy(F.col("preferred").alias("actor")).agg((F.count("*") + 1).alias("spellings"))
-    return joined.join(graph.edges.read().groupBy("actor").agg(F.count("*").alias("titles")), "actor")
+    titles = graph.edges.read().groupBy("actor").agg(F.count("*").alias("titles"))
+    return joined.join(titles, "actor", "left").fillna(0)
 
 
 def crew_graph_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,15 @@ import contextlib
 from pyspark.sql import SparkSession
 
 from reelmill.plans.daily import DailyJob
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.document_store import DocumentStore
 
 
 class _Stopped(Exception):
     """Ends the job without any cleaning up, as a killed process would."""
 
 
-class _StoreThatStopsBeforeCommit(VersionedTable):
-    def commit(self, folders: list[str], batch_id: int | None = None) -> None:
+class _StoreThatStopsBeforeCommit(DocumentStore):
+    def commit(self, folders: list[str], batch_id: int | None = None, notes: dict | None = None) -> None:
         raise _Stopped
 
 
@@ -29,7 +29,7 @@ def run_with_stops(spark: SparkSession, landing: str, root: str, database: str)
     export and the warehouse load. Each restart is a new job that knows only what lies below `root`.
     """
     first = DailyJob(spark, landing, root, database)
-    first.store = _StoreThatStopsBeforeCommit(spark, first.store.path, first.store.schema)
+    first.store = _StoreThatStopsBeforeCommit(spark, first.store.path)
     with contextlib.suppress(_Stopped):
         first.run(actor_csv=False)
 

@@ -250,7 +250,7 @@ SELECT first(actor ORDER BY own_titles DESC, actor) AS actor, count(DISTINCT act
        count(DISTINCT title) AS titles
 FROM (
     SELECT *, {normal_form_of("actor")} AS form, count(DISTINCT title) OVER (PARTITION BY actor) AS own_titles
-    FROM acted_in
+    FROM (SELECT actor, title FROM acted_in UNION ALL SELECT name, NULL FROM actor_nodes)
 )
 WHERE form <> '' GROUP BY form HAVING spellings > 1
 """
@@ -292,3 +292,27 @@ FROM acted_in
 JOIN nodes AS one ON one.kind = 'Actor' AND one.name = actor
 JOIN nodes AS two ON two.kind = 'Movie' AND two.name = title
 """
+
+WITHDRAW_MOVIES = """
+WITH movies AS (
+    SELECT 'stored_movies' AS table_name, id, adult, title, cast_list FROM stored_movies
+    UNION ALL SELECT 'warehouse_movies', id, adult, title, cast_list FROM warehouse_movies
+), marked AS (
+    SELECT *, id IS NOT NULL AND bool_or(adult IS TRUE) OVER (PARTITION BY id) AS withdrawn FROM movies
+), unsupported AS (
+    SELECT credit.original_name AS actor, title
+    FROM (SELECT title, withdrawn, unnest(cast_list) AS credit FROM marked) GROUP BY ALL HAVING bool_and(withdrawn)
+), edges AS (
+    SELECT actor, title, unsupported.actor IS NOT NULL AS lost FROM acted_in LEFT JOIN unsupported USING (actor, title)
+)
+SELECT table_name, id, NULL::VARCHAR AS actor, NULL::VARCHAR AS title, count(*) AS removed
+FROM marked WHERE withdrawn GROUP BY table_name, id
+UNION ALL
+SELECT 'acted_in', NULL, actor, title, count(*) FROM edges WHERE lost GROUP BY actor, title
+UNION ALL
+SELECT 'movie_nodes', NULL, NULL, title, count(*) FROM movie_nodes
+WHERE title IN (SELECT title FROM edges GROUP BY title HAVING bool_and(lost)) GROUP BY title
+UNION ALL
+SELECT 'actor_nodes', NULL, name, NULL, count(*) FROM actor_nodes
+WHERE name IN (SELECT actor FROM edges GROUP BY actor HAVING bool_and(lost)) GROUP BY name
+"""

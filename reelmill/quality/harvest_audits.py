@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.nested import has_items
 from reelmill.operators.credits import is_error
 from reelmill.operators.listings import PAGE, PAGE_LIMIT, RUN, listings, page_failed
-from reelmill.plans.date_typing import creation_day
+from reelmill.sources.document_store import creation_day
 
 
 def page_cutoffs(pages: DataFrame) -> DataFrame:

@@ -4,11 +4,11 @@ import functools
 
 from pyspark.sql import SparkSession
 
-from reelmill.schemas import DOCUMENT
+from reelmill.sources.document_store import DocumentStore
+from reelmill.sources.generations import generations
 from reelmill.sources.graph_store import GraphStore
 from reelmill.sources.lake import Lake
 from reelmill.sources.readiness import MissingInputError
-from reelmill.sources.versioned import VersionedTable
 from reelmill.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ class Catalogue:
 
     def __init__(self, spark: SparkSession, root: str, database: str = "warehouse"):
         self.spark, self.root = spark, root
-        self.store = VersionedTable(spark, f"{root}/store", DOCUMENT)
+        self.store = DocumentStore(spark, f"{root}/store")
         self.export_path = f"{root}/export"
         self.lake = Lake(spark, f"{root}/lake")
         self.warehouse = Warehouse(spark, f"{root}/warehouse", database)
@@ -27,6 +27,16 @@ class Catalogue:
     def graph(self) -> GraphStore:
         return GraphStore(self.spark, f"{self.root}/graph")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that only earlier versions, snapshots and generations use, for a retention policy to remove."""
+        tables = (self.store, self.graph.movies, self.graph.actors, self.graph.edges, self.graph.quarantine)
+        outputs = (self.export_path, self.lake.path, self.csv_path)
+        return [
+            *(folder for table in tables for folder in table.unused_folders()),
+            *(folder for path in outputs for folder in generations(self.spark, path)[:-1]),
+            *self.warehouse.unused_folders(),
+        ]
+
     def require_store(self) -> None:
         if not self.store.exists:
             raise MissingInputError(f"the document store is missing: {self.store.path}")

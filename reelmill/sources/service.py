@@ -20,6 +20,10 @@ class ServiceError(ConnectionError):
     """The service gave no usable answer in spite of all retries."""
 
 
+class TokenRefusedError(RuntimeError):
+    """The service does not accept the token, so no request can succeed."""
+
+
 @dataclass(frozen=True)
 class Service:
     """The service at `base_url`, called with a bearer token. A request is a row's values by column name."""
@@ -28,15 +32,15 @@ class Service:
     token: str = field(repr=False)
     timeout_seconds: float = 30
 
-    def get(self, path: str, request: dict) -> dict:
-        """The JSON object that the service answers, whether it reports success or failure.
+    def get(self, path: str, request: dict) -> str:
+        """The text of the JSON object that the service answers, whether it reports success or failure.
 
-        A broken connection, an overloaded service, or a body that is cut short or not JSON is tried again.
+        A broken connection, an overloaded service, or a body that is cut short or no JSON object is tried again.
         """
         waits = iter(RETRY_WAITS)
         while True:
             try:
-                return json.loads(self.send(path, request))
+                return _json_object(self.send(path, request))
             except (OSError, http.client.HTTPException, ValueError) as error:
                 seconds = next(waits, None)
                 if seconds is None:
@@ -52,6 +56,8 @@ class Service:
             with urllib.request.urlopen(call, timeout=self.timeout_seconds) as response:
                 return response.read()
         except urllib.error.HTTPError as refusal:
+            if refusal.code in (http.HTTPStatus.UNAUTHORIZED, http.HTTPStatus.FORBIDDEN):
+                raise TokenRefusedError(f"{self.base_url} refused the token with status {refusal.code}") from None
             if refusal.code == http.HTTPStatus.TOO_MANY_REQUESTS or refusal.code >= 500:
                 raise
             return refusal.read()
@@ -63,3 +69,10 @@ class Service:
 
     def wait(self, seconds: float) -> None:
         time.sleep(seconds)
+
+
+def _json_object(body: bytes) -> str:
+    text = body.decode()
+    if not isinstance(json.loads(text), dict):
+        raise ValueError("the answer is no JSON object")
+    return text

@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from reelmill.schemas import DOCUMENT
+from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.graph_store import GraphStore
 from reelmill.sources.scratch import scratch_path
 from reelmill.sources.tables import table_path
@@ -24,9 +24,9 @@ def written(rows: DataFrame, label: str) -> DataFrame:
     return table.read()
 
 
-def trial_store(spark: SparkSession, data_dir: str) -> VersionedTable:
+def trial_store(spark: SparkSession, data_dir: str) -> DocumentStore:
     """A copy of the document store in `data_dir`."""
-    return trial_table(spark, "store", DOCUMENT).start_from(table_path(data_dir, "stored_movies"))
+    return DocumentStore(spark, scratch_path(spark, "store")).start_from(table_path(data_dir, "stored_movies"))
 
 
 def trial_graph(spark: SparkSession, data_dir: str) -> GraphStore:

@@ -19,6 +19,11 @@ from reelmill.sources.scratch import observed
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def is_starting_data(folder: str) -> bool:
+    """Whether an entry of a version is the URI of the data that the table began as a copy of."""
+    return not folder.startswith("rows-")
+
+
 class VersionedTable:
     """A handle on the table at `path`. It sees the version it was opened at, and its own writes.
 
@@ -59,7 +64,7 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
-        return self.read_folders(self.folders if version is None else self._load(version)["folders"])
+        return self._rows(self._state if version is None else self._load(version))
 
     def read_since(self, version: int) -> DataFrame:
         """The rows written after `version`, those that an update or a fold wrote again included."""
@@ -72,7 +77,7 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*map(self.location_of, folders))
 
     def location_of(self, folder: str) -> str:
-        return folder if "/" in folder else f"{self.path}/{folder}"
+        return folder if is_starting_data(folder) else f"{self.path}/{folder}"
 
     def append(self, rows: DataFrame, batch_id: int | None = None, **measures: Column) -> dict:
         """Add `rows`. Like every write, returns their count (as "rows") and the values of `measures`."""
@@ -90,27 +95,32 @@ class VersionedTable:
         # One row per folder. A name that is not one of the table's own belongs to the starting data.
         names = {row["_folder"] for row in found.collect()}
         in_starting_data = bool(names - set(self.folders))
-        touched = [folder for folder in self.folders if folder in names or ("/" in folder and in_starting_data)]
+        touched = [name for name in self.folders if name in names or (is_starting_data(name) and in_starting_data)]
         if touched:
             self.replace_folders(touched, change(self.read_folders(touched)))
 
     def replace_folders(
-        self, replaced: Collection[str], rows: DataFrame, batch_id: int | None = None, **measures: Column
+        self,
+        replaced: Collection[str],
+        rows: DataFrame,
+        batch_id: int | None = None,
+        notes: dict | None = None,
+        **measures: Column,
     ) -> dict:
         """Put `rows` in the place of some folders. A micro-batch that is offered again is skipped."""
         if self.has_batch(batch_id):
             return {"rows": 0, **dict.fromkeys(measures)}
         folder = files.NewFolder(self.spark, self.path, "rows")
         watched, observation = observed(rows, **measures)
-        conform(watched, self.schema).write.options(**self._options).parquet(folder.path)
+        written = self._write(conform(watched, self.schema), folder)
         report = observation.get
         folders = [name for name in self.folders if name not in replaced]
         if report["rows"]:
-            folders.append(folder.name)
+            folders += written
         else:
             folder.discard()
         if folders != self.folders or batch_id is not None or not self.exists:
-            self.commit(folders, batch_id)
+            self.commit(folders, batch_id, notes)
         return report
 
     def fold(self, max_folders: int = 32, merge: Transform | None = None) -> None:
@@ -126,16 +136,29 @@ class VersionedTable:
         rows = self.read_folders(folded)
         self.replace_folders(folded, merge(rows) if merge else rows.hint("rebalance"))
 
-    def commit(self, folders: list[str], batch_id: int | None = None) -> None:
-        """Make `folders` the table's content."""
-        state = {"folders": folders, "batch_id": self._state["batch_id"] if batch_id is None else batch_id}
+    def commit(self, folders: list[str], batch_id: int | None = None, notes: dict | None = None) -> None:
+        """Make `folders` the table's content. `notes` are kept with this version and the later ones."""
+        last_batch = self._state["batch_id"] if batch_id is None else batch_id
+        state = self._state | (notes or {}) | {"folders": folders, "batch_id": last_batch}
         files.create_json(self.spark, self._version_file(self.version + 1), state)
         self.version, self._state = self.version + 1, state
 
     def unused_folders(self) -> list[str]:
         """Paths that only old versions or stopped writes used, for the operator's retention policy."""
         written = [name for name in files.names_in(self.spark, self.path) if name.startswith("rows-")]
-        return [self.location_of(name) for name in written if name not in self.folders]
+        unused, current = [], set(self.folders)
+        for name in (name for name in written if name not in current):
+            inner = [f"{name}/{part}" for part in files.names_in(self.spark, self.location_of(name)) if "=" in part]
+            unused += [name] if current.isdisjoint(inner) else [part for part in inner if part not in current]
+        return list(map(self.location_of, unused))
+
+    def _rows(self, state: dict) -> DataFrame:
+        return self.read_folders(state["folders"])
+
+    def _write(self, rows: DataFrame, folder: files.NewFolder) -> list[str]:
+        """Write `rows` and return the entries by which a version names them."""
+        rows.write.options(**self._options).parquet(folder.path)
+        return [folder.name]
 
     def _load(self, version: int) -> dict:
         if version == 0:

@@ -8,6 +8,7 @@ from reelmill.cli import main
 from reelmill.plans.actor_export import read_own_actor_csv
 from reelmill.plans.daily import DailyJob
 from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.generations import newest_generation
 from reelmill.sources.readiness import MissingInputError
 from tests.builders import DAY_1, DAY_2, midnight, page, response, write_table
 from tests.compare import assert_same_rows, values_of
@@ -52,6 +53,33 @@ def test_a_stopped_day_resumes_where_it_stopped(spark, landing, tmp_path, databa
     assert_same_rows(actors, [(1, "Ann"), (1, "Bo"), (3, "Ann")])
 
 
+def test_a_day_notices_a_changed_landing_and_a_replaced_warehouse(spark, command, tmp_path, database):
+    landing, foreign = tmp_path / "landing", tmp_path / "foreign.json"
+    write_table(landing, "credit_responses", [response(1, 1, "Ann")])
+    daily = ("daily", "--landing", str(landing), "--database", database)
+    for movie in (1, 2):
+        (landing / "feed_pages.json").write_text(json.dumps(page(1, 1, [movie]), default=str))
+        assert command(*daily)["harvest"]["rows"] == 1
+
+    foreign.write_text('{"id": 99}')
+    command("load-export", "--source", str(foreign), "--database", database)
+    assert list(command(*daily)) == ["lake", "warehouse", "actor_csv"]
+    assert values_of(spark.table(f"{database}.movies"), "id") == [1, 2]
+
+    catalogue = Catalogue(spark, str(tmp_path / "root"), database)
+    current = (catalogue.store.read(), catalogue.lake.movies(), catalogue.warehouse.read())
+    unused = [folder.partition("/root/")[2] for folder in command("list-unused", "--database", database)]
+    assert {folder.split("/")[0] for folder in unused} == {"store", "export", "lake", "warehouse", "actors"}
+    assert not any(folder in path for folder in unused for rows in current for path in rows.inputFiles())
+
+
+def test_the_harvest_commands(spark, command, landing, tmp_path):
+    write_table(landing, "feed_pages", [page(3, 2, [2])])
+    assert command("harvest", "--landing", landing, "--run-dates", "2024-03-01", "--keep-repeats")["rows"] == 3
+    command("catch-up", "--landing", landing)
+    assert values_of(Catalogue(spark, str(tmp_path / "root")).store.read(), "id") == [1, 2, 2, 3]
+
+
 @pytest.mark.parametrize("stage", ["run", "export", "fill_lake", "publish", "export_actors"])
 def test_each_stage_checks_its_input(spark, tmp_path, database, stage):
     job = DailyJob(spark, str(tmp_path / "nothing"), str(tmp_path / "root"), database)
@@ -77,8 +105,14 @@ def test_the_commands_keep_one_catalogue_up_to_date(spark, command, landing, tmp
     assert command("sync-graph", "--database", database) == {"add": 1}
     command("repair-graph", "--merge-spellings")
     command("export-graph", "--output", str(tmp_path / "import"))
-    assert spark.read.csv(str(tmp_path / "import/edges"), header=True).count() == 4
+    assert spark.read.csv(newest_generation(spark, str(tmp_path / "import/edges")), header=True).count() == 4
     assert values_of(Catalogue(spark, str(tmp_path / "root")).graph.actors.read(), "name") == ["Ann", "Bo", "Cy"]
+    assert command("neighbourhood", "--actor", "Bo", "--output", str(tmp_path / "around")) == {"rows": 2}
+
+    spark.range(2, 3).write.parquet(str(tmp_path / "ids"))
+    deleted = command("withdraw", "--source", str(tmp_path / "ids"), "--database", database)
+    assert deleted == dict.fromkeys(["stored_movies", "warehouse_movies", "movie_nodes", "actor_nodes", "acted_in"], 1)
+    assert command("refresh-metrics", *inputs) == {"updated": 2}
 
 
 def test_a_foreign_export_is_published_and_learned_from(spark, command, tmp_path, database):

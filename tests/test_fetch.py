@@ -7,9 +7,10 @@ import urllib.request
 
 import pytest
 
-from reelmill.plans.fetch import Fetcher
+from reelmill import commands
+from reelmill.plans.fetch import Fetcher, read_landed
 from reelmill.schemas import DATE, LONG, TEXT, record
-from reelmill.sources.service import PAGE_PATH, Service, ServiceError
+from reelmill.sources.service import PAGE_PATH, Service, ServiceError, TokenRefusedError
 from reelmill.sources.tables import read_tables
 from tests.builders import DAY_1, frame
 from tests.compare import assert_same_rows, values_of
@@ -33,6 +34,18 @@ class TwoFeeds(Service):
         return json.dumps(answer).encode()
 
 
+class PartlyDown(TwoFeeds):
+    """The third page and the credits of movie 0 never answer."""
+
+    def send(self, path: str, request: dict) -> bytes:
+        if request.get("page") == 3 or request.get("movie_id") == 0:
+            raise TimeoutError
+        return super().send(path, request)
+
+    def wait(self, seconds: float) -> None:
+        pass
+
+
 @pytest.fixture
 def answer_with(monkeypatch):
     """Have the network give these outcomes in turn. Returns the calls made and the seconds waited."""
@@ -57,9 +70,9 @@ def refusal(code: int) -> urllib.error.HTTPError:
 
 
 def test_passing_trouble_is_retried_and_a_refusal_is_an_answer(answer_with):
-    calls, waits = answer_with(ConnectionResetError(), b'{"resul', refusal(429), refusal(503), refusal(404))
-    assert Service(ADDRESS, TOKEN).get(PAGE_PATH, REQUEST) == {"success": False}
-    assert waits == [10, 15, 20, 25]
+    calls, waits = answer_with(ConnectionResetError(), b'{"resul', b"[]", refusal(429), refusal(503), refusal(404))
+    assert Service(ADDRESS, TOKEN).get(PAGE_PATH, REQUEST) == '{"success": false}'
+    assert waits == [10, 15, 20, 25, 30]
     assert calls[0].full_url == f"{ADDRESS}/trending/movie/week?language=en-US&page=2"
     assert calls[0].get_header("Authorization") == f"Bearer {TOKEN}"
 
@@ -84,3 +97,20 @@ def test_fetching_lands_pages_to_their_end_and_credits_of_unstored_movies(spark,
     assert values_of(pages, "fetch_id") == list(range(1, 29))
     credits = responses.select("fetch_id", "movie_id", "cast_list.person_id", "cast_list.role_name")
     assert_same_rows(credits, [(1, 1, [5], ["Cook"]), (2, 1, [5], ["Cook"])])
+
+
+@pytest.mark.parametrize("status", [401, 403])
+def test_a_refused_token_fails_at_once(answer_with, status):
+    _, waits = answer_with(refusal(status))
+    with pytest.raises(TokenRefusedError, match=str(status)):
+        Service(ADDRESS, TOKEN).get(PAGE_PATH, REQUEST)
+    assert not waits
+
+
+def test_dead_addresses_cost_no_other_answer_and_are_all_that_is_asked_again(spark, tmp_path):
+    landing, runs = str(tmp_path), frame(spark, RUN, [{"feed_id": 1, "run_date": DAY_1, "language": "en-US"}])
+    reports = [Fetcher(service(ADDRESS, TOKEN), landing, 2).fetch(runs) for service in (PartlyDown, TwoFeeds, TwoFeeds)]
+    assert [tuple(report.values()) for report in reports] == [(3, 2, 2), (1, 1, 0), (0, 0, 0)]
+    landed = read_landed(spark, landing, "credit_responses").selectExpr("movie_id", "id", "contains(body, 'unknown')")
+    assert_same_rows(landed, [(0, None, None), (0, 0, True), (1, 1, True)])
+    assert commands.harvest_whole(spark, f"{tmp_path}/root", landing, [DAY_1]) == {"rows": 2, "changed": 2}

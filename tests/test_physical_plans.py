@@ -6,8 +6,10 @@ import re
 import pytest
 
 from reelmill.analytics.queries import top_rated_by_language, trending_streaks
+from reelmill.operators.credits import attach_credits
+from reelmill.operators.joins import unseen_keys
 from reelmill.plans.actor_export import actor_rows
-from reelmill.plans.harvest import choose_entries
+from reelmill.plans.harvest import Landed, choose_entries
 from reelmill.plans.layout import movies_created_on, write_layout
 from reelmill.quality.queries import export_schema_profile, stage_reconciliation
 from reelmill.sources.tables import read_table
@@ -39,12 +41,26 @@ def test_chart_reports_read_only_the_ids_of_the_entries(spark, sample_dir, plan_
     assert "results:array<struct<id:bigint>>" in scanned(plan_of(trending_streaks(spark, sample_dir)))
 
 
-def test_the_harvest_reads_only_the_ids_of_the_store(spark, sample_dir, plan_of):
-    plan = plan_of(choose_entries(trial_store(spark, sample_dir), read_table(spark, sample_dir, "feed_pages")))
-    assert "ReadSchema: struct<id:bigint>" in plan
+def test_the_harvest_reads_only_the_ids_of_store_and_entries(spark, sample_dir, plan_of):
+    plan = plan_of(choose_entries(trial_store(spark, sample_dir), Landed.read(spark, sample_dir).page_ids))
+    assert "ReadSchema: struct<id:bigint>" in plan and "results:array<struct<id:bigint>>" in scanned(plan)
     assert "LessThan(page,25)" in plan and "SinglePartition" not in plan
 
 
+def test_only_the_kept_fields_of_wanted_credits_are_read_and_aggregated(spark, sample_dir, plan_of, at_scale):
+    responses = Landed.read(spark, sample_dir).responses
+    plan = plan_of(attach_credits(responses.selectExpr("max(id) AS id"), responses))
+    assert "cast_list:array<struct<known_for_department:string,original_name:string>>" in scanned(plan)
+    assert "person_id" not in scanned(plan) and "GreaterThanOrEqual(fetch_id" in plan
+    assert plan.index("Join type: LeftSemi") < plan.index("partial_max_by")
+
+
+def test_stored_edges_are_matched_with_a_batch_before_any_shuffle(spark, sample_dir, plan_of, at_scale):
+    batch = read_table(spark, sample_dir, "cast_rows").select("actor", "title")
+    plan = plan_of(unseen_keys(batch, read_table(spark, sample_dir, "acted_in")))
+    assert "BroadcastHashJoin LeftSemi" in plan and plan.count("hashpartitioning") == 1
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(top_rated_by_language(spark, sample_dir)))
 

@@ -1,15 +1,20 @@
 """The jobs that change the document store."""
 
+from itertools import pairwise
+
 import pytest
 
 from reelmill.plans.catch_up import LEDGER, catch_up
 from reelmill.plans.date_typing import BadDateError, type_dates_of_runs
-from reelmill.plans.harvest import harvest
+from reelmill.plans.harvest import Landed, harvest
 from reelmill.plans.id_screen import IdSummary
 from reelmill.plans.queries import stored_id_screen
 from reelmill.plans.store_upkeep import REMOVED_DOCUMENT, backfill_credits, compact_store
 from reelmill.quality.queries import store_readiness_by_day
 from reelmill.schemas import CREDIT_RESPONSE, DOCUMENT, FEED_PAGE
+from reelmill.sources import files
+from reelmill.sources.document_store import DocumentStore
+from reelmill.sources.trial import trial_store
 from reelmill.sources.versioned import VersionedTable
 from reelmill.sql_fragments import LISTINGS
 from tests.builders import DAY_1, DAY_2, cast, frame, midnight, page, response, write_table
@@ -18,8 +23,8 @@ from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
 
 @pytest.fixture
 def store_of(spark, tmp_path):
-    def make(*documents: dict, name: str = "store") -> VersionedTable:
-        store = VersionedTable(spark, str(tmp_path / name), DOCUMENT)
+    def make(*documents: dict, name: str = "store") -> DocumentStore:
+        store = DocumentStore(spark, str(tmp_path / name))
         store.append(frame(spark, DOCUMENT, [{"doc_id": number} | row for number, row in enumerate(documents, 1)]))
         return store
 
@@ -32,21 +37,52 @@ def test_harvest_adds_unseen_movies_up_to_the_first_failure(spark, store_of):
     pages = frame(spark, FEED_PAGE, [page(1, 1, [1, 2, None]), *retried, page(4, 3, None), page(5, 4, [4])])
     responses = frame(spark, CREDIT_RESPONSE, [response(11, 2, "Bo"), response(10, 2, "Ann")])
 
-    assert harvest(store, pages, responses) == {"rows": 2, "without_credits": 1}
+    assert harvest(store, Landed(pages, pages, responses)) == {"rows": 2, "without_credits": 1}
     added = store.read_since(1).select("doc_id", "id", "created_at_text", "cast_list", "crew_list")
     assert_same_rows(added, [(3, 2, "2024-03-01", cast("Bo"), None), (4, 3, "2024-03-01", None, None)])
 
     version = store.version
-    assert harvest(store, pages, responses)["rows"] == 0
+    assert harvest(store, Landed(pages, pages, responses))["rows"] == 0
     assert store.version == version
 
 
+def test_doc_ids_do_not_depend_on_the_partitions(spark, spark_at_scale, sample_dir):
+    numbered = []
+    for session in (spark, spark_at_scale):
+        harvest(store := trial_store(session, sample_dir), Landed.read(session, sample_dir, credits=False))
+        numbered.append(rows_of(store.read().select("doc_id", "id")))
+    assert numbered[0] == numbered[1]
+
+
+def test_changing_one_day_leaves_the_files_of_the_others_also_after_compaction(spark, store_of, tmp_path):
+    def files_of(day) -> list[str]:
+        return store.read_slices([day.isoformat()]).inputFiles()
+
+    days = ((1, DAY_1), (2, DAY_2), (2, DAY_2))
+    store = store_of(*({"id": movie, "created_at_text": day.isoformat()} for movie, day in days))
+    assert compact_store(store, VersionedTable(spark, str(tmp_path / "removed"), REMOVED_DOCUMENT)) == 1
+    first, second = files_of(DAY_1), files_of(DAY_2)
+    type_dates_of_runs(store, [DAY_1])
+    backfill_credits(store, frame(spark, CREDIT_RESPONSE, [response(1, 1, "Ann")]))
+    assert files_of(DAY_1) != first and files_of(DAY_2) == second
+    assert values_of(spark.read.parquet(*files_of(DAY_1)), "id") == [1]
+    assert not any(folder in path for folder in store.unused_folders() for path in store.read().inputFiles())
+
+
+def test_typing_a_day_of_the_starting_data_writes_only_that_day(spark, tmp_path):
+    write_table(tmp_path, "stored_movies", [{"id": day.day, "created_at_text": str(day)} for day in (DAY_1, DAY_2)])
+    store = trial_store(spark, str(tmp_path))
+    type_dates_of_runs(store, [DAY_1])
+    assert values_of(store.read_since(1), "id") == [1]
+    assert_same_rows(store.read().select("id", "created_at"), [(1, midnight(DAY_1)), (2, None)])
+
+
 def test_catching_up_at_once_equals_going_date_by_date(spark, store_of, tmp_path):
     days = [[page(1, 1, [1, 2, 2])], [page(2, 1, [2, 3], DAY_2), page(3, 2, [], DAY_2)]]
     for name, batches in {"at_once": [days[0] + days[1]], "by_date": [*days, days[0]]}.items():
         store, ledger = store_of({"id": 1}, name=name), VersionedTable(spark, f"{tmp_path}/{name}_ledger", LEDGER)
-        for pages in batches:
-            catch_up(store, ledger, frame(spark, FEED_PAGE, pages))
+        for pages in (frame(spark, FEED_PAGE, batch) for batch in batches):
+            catch_up(store, ledger, Landed(pages, pages))
         assert_same_rows(ledger.read(), [(DAY_1, 1, 1, 3, 2, 1, 2), (DAY_2, 1, 2, 2, 2, 1, 3)])
 
 
@@ -97,6 +133,17 @@ def test_the_id_summary_is_small_misses_nothing_and_takes_later_ids(spark, tmp_p
     assert len(passed) < 40_000 * 1.002
 
 
+def test_the_id_summary_keeps_its_bounds_from_no_ids_to_a_million(spark, tmp_path):
+    summary = IdSummary(spark, str(tmp_path))
+    for first, end in pairwise([0, 0, 1, 200, 5_000, 300_000, 301_000, 1_000_000]):
+        summary.add(spark.range(first, end))
+        held = [files.total_bytes(spark, summary.table.location_of(folder)) for folder in summary.table.folders]
+        assert sum(held) <= 4 * end + 4_096
+    passed = summary.screen(spark.range(1_100_000)).where("maybe_stored").selectExpr("id < 1000000 AS stored")
+    counts = dict(passed.groupBy("stored").count().collect())
+    assert counts[True] == 1_000_000 and counts.get(False, 0) < 100_000 * 0.002
+
+
 def test_the_screen_tells_stored_ids_from_new_ones_among_odd_rows(spark, odd_dir):
     truth = f"WITH {LISTINGS} SELECT DISTINCT id, EXISTS (FROM stored_movies WHERE id = listings.id) FROM listings"
     assert rows_of(stored_id_screen(spark, odd_dir)) == sorted(sql_rows(truth, odd_dir))
