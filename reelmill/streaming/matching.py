@@ -12,7 +12,7 @@ from reelmill.operators.joins import lookup
 from reelmill.operators.listings import listings
 from reelmill.schemas import INT, LONG, record
 from reelmill.sources.scratch import Step
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.sliced import SlicedTable
 from reelmill.streaming.job import StreamJob, UpsertTable
 
 # A listing has a page_fetch_id; a response has a credit_fetch_id and a cast_size.
@@ -21,6 +21,7 @@ MATCH = record(page_fetch_id=LONG, id=LONG, credit_fetch_id=LONG, cast_size=INT)
 
 WAIT_MICROS = 10 * 60 * 1_000_000
 
+_HOUR_MICROS = 3_600 * 1_000_000
 _MOVIE_IN_FEED = ["feed_id", "id"]
 
 
@@ -28,12 +29,12 @@ class CreditMatches(StreamJob):
     """For each listing, the first credits request for that feed and movie within the next ten minutes, if any.
 
     Spark's outer join of two streams needs a watermark, which would drop late rows and withhold the newest
-    listings. So both streams are logged, and each batch is matched with the logged events near it in time.
+    listings. So both streams are logged by the hour, and a batch reads only the hours within a wait of its events.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.events = VersionedTable(spark, f"{path}/events", EVENT)
+        self.events = SlicedTable(spark, f"{path}/events", EVENT, F.expr(f"micros div {_HOUR_MICROS}"))
         self.matches = UpsertTable(spark, f"{path}/matches", MATCH, _least_match)
 
     def start(self, pages: DataFrame, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -49,11 +50,12 @@ class CreditMatches(StreamJob):
         return self._start(listed.unionByName(credited, allowMissingColumns=True), interval)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        new = Step(batch.distinct(), first=F.min("micros"), last=F.max("micros"))
+        new = Step(batch.distinct())
         if new.count:
-            near = F.col("micros").between(new.measures["first"] - WAIT_MICROS, new.measures["last"] + WAIT_MICROS)
+            reach = F.explode(F.array(F.col("micros") - WAIT_MICROS, F.col("micros") + WAIT_MICROS)).alias("micros")
+            near = self.events.read_slices(self.events.slices_of(new.rows.select(reach)))
             touched = new.rows.select(*_MOVIE_IN_FEED).distinct()
-            earlier = lookup(self.events.read().where(near), touched, _MOVIE_IN_FEED, "left_semi")
+            earlier = lookup(near, touched, _MOVIE_IN_FEED, "left_semi")
             # An older listing may miss some of its responses here, but the table keeps its best match so far.
             self.matches.upsert(match_events(earlier.unionByName(new.rows)), batch_id)
             self.events.append(new.rows, batch_id)

@@ -6,12 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmill.functions.dates import epoch_micros, hour_start
 from reelmill.functions.nested import size_or_zero
+from reelmill.operators.dedup import last_per_key
 from reelmill.operators.listings import listings, page_failed, within_page_limit
 from reelmill.operators.ranking import top_k
-from reelmill.schemas import DATE, INT, LONG, TIMESTAMP, record
+from reelmill.schemas import BOOLEAN, DATE, INT, LONG, TIMESTAMP, record
+from reelmill.sources.sliced import SlicedTable
 from reelmill.sources.versioned import VersionedTable
 from reelmill.streaming.job import StreamJob, UpsertTable
 
+REQUEST = record(fetch_id=LONG, hour_start=TIMESTAMP, failed=BOOLEAN, late=BOOLEAN, entries=INT)
 HOURLY_HEALTH = record(hour_start=TIMESTAMP, requests=LONG, failures=LONG, late=LONG, entries=LONG)
 SIGHTING = record(run_date=DATE, id=LONG, feed_id=LONG, page=INT)
 TOP_MOVIE = record(run_date=DATE, place=INT, id=LONG, feeds=LONG, best_page=INT)
@@ -22,12 +25,14 @@ LATE_AFTER_MICROS = 3_600 * 1_000_000
 class FetchHealth(StreamJob):
     """Requests, failures, late landings and entries per clock hour.
 
-    A copy of a response may land at any later time, so the state store remembers every request's id. The hourly
-    table has one row per hour and is replaced whole.
+    A copy of a response may land at any later time, but it always falls in the same hour. So the requests are kept in
+    a table laid out by the hour, and a batch recounts only the hours that it touches. Spark keeps no state.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
+        hour = F.unix_date(F.col("hour_start").cast("date")) * 24 + F.hour("hour_start")
+        self.requests = SlicedTable(spark, f"{path}/requests", REQUEST, hour)
         self.hours = VersionedTable(spark, f"{path}/hours", HOURLY_HEALTH)
 
     def start(self, pages: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -38,18 +43,21 @@ class FetchHealth(StreamJob):
             page_failed().alias("failed"),
             (delay > LATE_AFTER_MICROS).alias("late"),
             size_or_zero("results.id").alias("entries"),
-        ).dropDuplicates(["fetch_id"])
-        hours = requests.groupBy("hour_start").agg(
+        )
+        return self._start(requests, interval)
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.requests.append(batch, batch_id)
+        touched = self.requests.read_slices(self.requests.slices_of(batch)).distinct()
+        recounted = touched.groupBy("hour_start").agg(
             F.count("*").alias("requests"),
             F.count_if("failed").alias("failures"),
             F.count_if("late").alias("late"),
             F.sum("entries").alias("entries"),
         )
-        return self._start(hours, interval, output_mode="complete")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Written even when offered again: Spark saves a batch's state only as its rows are consumed.
-        self.hours.replace(batch)
+        # An hour's requests only grow, so its row with the most is its newest.
+        self.hours.replace(last_per_key(self.hours.read().union(recounted), ["hour_start"], ["requests"]), batch_id)
+        self.requests.fold()
 
     def read(self) -> DataFrame:
         return self.hours.read()

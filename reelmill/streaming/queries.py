@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelmill.schemas import TRIMMED_RESPONSE
 from reelmill.sources.lake import Lake
 from reelmill.sources.scratch import scratch_path
 from reelmill.sources.tables import read_table, stream_table
@@ -23,7 +24,7 @@ def stream_new_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_credits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each movie's newest credits from the stream of responses."""
     job = LatestCredits(spark, scratch_path(spark, "latest-credits"))
-    job.start(stream_table(spark, data_dir, "credit_responses")).awaitTermination()
+    job.start(stream_table(spark, data_dir, "credit_responses", schema=TRIMMED_RESPONSE)).awaitTermination()
     return job.read().select(
         "movie_id",
         "fetch_id",

@@ -7,7 +7,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from reelmill import commands
-from reelmill.schemas import LONG, record
+from reelmill.schemas import ACTOR_ROW, LONG, record
+from reelmill.sources.csv_files import write_csv
 from reelmill.sources.graph_store import GraphStore
 from reelmill.sources.lake import Lake
 from reelmill.sources.tables import read_table, stream_table
@@ -17,7 +18,7 @@ from reelmill.streaming.ingest import GraphMerge
 from reelmill.streaming.job import StreamJob, UpsertTable
 from reelmill.streaming.matching import CreditMatches
 from reelmill.streaming.monitoring import DailyTopMovies, FetchHealth
-from tests.builders import write_table
+from tests.builders import DAY_1, DAY_2, DAY_3, frame, page, write_table
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows, values_of
 from tests.odd_tables import odd_tables
 
@@ -99,6 +100,33 @@ def test_each_export_line_is_ingested_once_across_restarts(spark, tmp_path):
     assert values_of(lake.quarantine(), "source_file") == ["1.json", "2.json"]
 
 
+def test_the_graph_stream_takes_each_actor_csv_once_across_restarts(spark, tmp_path):
+    for rows in ([("Ann", 'a "b",\nc'), (None, "Lost")], [("Ann", ""), ("Bo", "")]):
+        delivery = frame(spark, ACTOR_ROW, [{"actor": actor, "title": title} for actor, title in rows])
+        write_csv(delivery, f"{tmp_path}/in")
+        commands.stream(spark, "graph", str(tmp_path), f"{tmp_path}/in", interval=None, files_per_batch=None)
+    job = GraphMerge(GraphStore(spark, f"{tmp_path}/graph"))
+    edges = job.read().where("first_delivered = last_delivered").select("actor", "title")
+    assert_same_rows(edges, [("Ann", 'a "b",\nc'), ("Ann", ""), ("Bo", "")])
+    assert values_of(job.graph.quarantine.read(), "title") == ["Lost"]
+
+
+@pytest.mark.parametrize("kind, log", [(FetchHealth, "requests"), (CreditMatches, "events")])
+def test_a_batch_reads_only_the_hours_that_it_touches(spark, tmp_path, kind, log):
+    def run(*pages: dict) -> StreamJob:
+        write_table(tmp_path, "feed_pages", list(pages))
+        streams = [stream_table(spark, str(tmp_path), name) for name in ("feed_pages", "credit_responses")]
+        job = kind(spark, f"{tmp_path}/job")
+        job.start(*streams[: 1 if kind is FetchHealth else 2]).awaitTermination()
+        return job
+
+    write_table(tmp_path, "credit_responses", [])
+    table = getattr(run(*(page(day.day, 1, [1], day) for day in (DAY_1, DAY_2, DAY_3))), log)
+    for part in Path(table.location_of(table.folders[1])).glob("*.parquet"):
+        part.write_text("The middle day's hour is spoilt on purpose, so reading it would fail.")
+    assert run(page(4, 2, [1], DAY_1), page(5, 2, [1], DAY_3)).read().count() == (3 if kind is FetchHealth else 5)
+
+
 def test_an_upsert_table_folds_its_folders_without_losing_rows(spark, tmp_path):
     def greatest(rows):
         return rows.groupBy("id").agg(F.max("value").alias("value"))
