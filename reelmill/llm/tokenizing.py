@@ -1,5 +1,6 @@
 """Turning texts into token ids with a tokenizer file of the `tokenizers` library."""
 
+from collections.abc import Callable
 from functools import cached_property
 from pathlib import Path
 
@@ -10,40 +11,41 @@ from tokenizers import Tokenizer
 
 from reelmill.llm.batches import as_lists, boundaries
 
-# A worker remembers the ids of so many words, up to this length. The frequent words are among the first it meets.
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 40
-_WORDS_PER_CALL = 4096
+# A worker keeps so much of words and their ids. The frequent words are among the first that it meets.
+_REMEMBERED_BYTES = 48 * 1024 * 1024
 
-_PROBE = "It's  a Test,\n\tof 12 wörds: ΟΔΟΣ \u0301e 日本 語 ... end."
+_IDS = pa.list_(pa.int32())
+# A plain word has only the letters of Latin-1, and after them perhaps some of these marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = "!#$%&*,.:;?"
+_PROBE = "It's  a Test,\n\tof 12 Wörds: ΟΔΟΣ ́e 日本 語 ... THE End?!"
 
 
 class Encoder:
     """Encodes whole texts, without the tokenizer's own special tokens, and ends each with `end_id`.
 
-    Say `by_word` for a tokenizer that splits at white space and drops it. A text's ids are then those of its words,
-    and each distinct word is encoded only once, which is several times faster.
+    Say `by_word` for an uncased tokenizer that drops white space and splits punctuation from words. A text's ids are
+    then those of its words, and each distinct word is encoded only once, which is several times faster.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int, by_word: bool = False):
-        self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self.end_id = end_id
-        self.by_word = by_word
-        self._remembered: dict[str, bytes] = {}
-        if by_word and self._packed([_PROBE]) != [b"".join(self._packed(_PROBE.split()))]:
-            raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
+        self.__setstate__((Path(tokenizer_file).read_text(encoding="utf-8"), end_id, by_word))
+        probes = pa.array([_PROBE, *(token.content for token in self._tokenizer.get_added_tokens_decoder().values())])
+        if by_word and self._encode_by_word(probes) != self._encode_whole(probes):
+            raise ValueError(f"{tokenizer_file} gives other ids when it is applied word by word")
 
-    def __getstate__(self) -> dict:
-        return {"definition": self.definition, "end_id": self.end_id, "by_word": self.by_word, "_remembered": {}}
+    def __getstate__(self) -> tuple[str, int, bool]:
+        return self.definition, self.end_id, self.by_word
+
+    def __setstate__(self, state: tuple[str, int, bool]) -> None:
+        self.definition, self.end_id, self.by_word = state
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of the non-null `texts`."""
-        if self.by_word:
-            ids, ends = self._encode_by_word(texts)
-        else:
-            lists = _unpacked(self._packed(texts.to_pylist()))
-            ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()[1:]
-        return as_lists(np.insert(ids, ends, self.end_id), np.diff(ends, prepend=0) + 1)
+        ids = self._encode_by_word(texts) if self.by_word else self._encode_whole(texts)
+        lengths = ids.value_lengths().to_numpy()
+        return as_lists(np.insert(ids.flatten().to_numpy(), boundaries(lengths)[1:], self.end_id), lengths + 1)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -52,31 +54,48 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, np.int32).tobytes() for encoding in encodings]
-
-    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and where each text's end."""
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.flatten().dictionary_encode()
-        by_word = _unpacked(self._recall(coded.dictionary.to_numpy(zero_copy_only=False))).take(coded.indices)
-        word_ends = boundaries(words.value_lengths().to_numpy())[1:]
-        return by_word.values.to_numpy(), by_word.offsets.to_numpy()[word_ends]
-
-    def _recall(self, words: np.ndarray) -> list[bytes]:
-        packed = list(map(self._remembered.get, words))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[first : first + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            for at, word, ids in zip(places, new_words, self._packed(new_words)):
-                packed[at] = ids
-                if len(self._remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
-                    self._remembered[word] = ids
-        return packed
-
-
-def _unpacked(packed: list[bytes]) -> pa.ListArray:
-    lengths = np.fromiter(map(len, packed), np.int64, len(packed)) // np.dtype(np.int32).itemsize
-    return as_lists(np.frombuffer(b"".join(packed), np.int32), lengths)
+    @cached_property
+    def _model_letters(self) -> dict[int, str]:
+        """How the tokenizer spells each letter for its model, which may be by its bytes."""
+        splitter = self._tokenizer.pre_tokenizer
+        return {ord(letter): splitter.pre_tokenize_str(letter)[0][0] for letter in _LETTERS} if splitter else {}
+
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array((self._tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts), _IDS)
+
+    def _encode_by_word(self, texts: pa.Array) -> pa.ListArray:
+        return _from_pieces(texts, lambda words: _from_pieces(_simplified(words), self._recall))
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct `words`, of which only the unknown ones go through the tokenizer."""
+        found_at = pc.index_in(self._known_words, value_set=words)
+        known = found_at.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        new_words = words.take(unknown)
+        new_ids = pa.array(list(map(self._encode_word, new_words.to_numpy(zero_copy_only=False))), _IDS)
+        ids = pa.concat_arrays([self._known_ids.filter(found_at.is_valid()), new_ids])
+        if self._known_words.nbytes + self._known_ids.nbytes < _REMEMBERED_BYTES:
+            self._known_words = pa.concat_arrays([self._known_words, new_words])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return ids.take(np.argsort(np.concatenate([known, unknown])))
+
+    def _encode_word(self, word: str) -> list[int]:
+        """A word of plain small letters needs neither normalizing nor splitting, which cost more than the model."""
+        if word.islower() and not word.strip(_LETTERS):
+            return [token.id for token in self._tokenizer.model.tokenize(word.translate(self._model_letters))]
+        return self._tokenizer.encode(word, add_special_tokens=False).ids
+
+
+def _simplified(words: pa.Array) -> pa.Array:
+    """Lower-case each plain word and set its punctuation apart, so that all its forms are encoded as one."""
+    is_plain = pc.match_substring_regex(words, f"^[{_LETTERS}]+[{_MARKS}]*$")
+    stems, tails = pc.ascii_rtrim(words, _MARKS), pc.utf8_ltrim(words, _LETTERS)
+    return pc.if_else(is_plain, pc.binary_join_element_wise(pc.utf8_lower(stems), tails, " "), words)
+
+
+def _from_pieces(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Each text's ids, put together from those of its pieces between white space."""
+    pieces = pc.ascii_split_whitespace(texts.cast(pa.string()))
+    coded = pieces.flatten().dictionary_encode()
+    by_piece = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(by_piece.offsets.take(pieces.offsets), by_piece.values)

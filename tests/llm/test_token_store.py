@@ -40,7 +40,8 @@ def test_the_query_agrees_with_the_tokenizer(spark, sample_dir, encode):
     assert sorted(map(tuple, queries.stored_tokens(spark, sample_dir).collect())) == expected
 
 
-PIECES = st.sampled_from([" ", "\n", "\x0b", "\x1c", " ", "'s", "Σ", "́", "<|endoftext|>"]) | st.text(max_size=4)
+PIECES = st.sampled_from([" ", "\n", "\x0b", "\x1c", " ", "'s", "Σ", "́", "<|endoftext|>", "<|EndOfText|>"])
+PIECES |= st.text(max_size=4) | st.text(st.characters(max_codepoint=255), max_size=4) | st.text("aÉß.,!'", max_size=4)
 
 
 @settings(deadline=None, database=None, max_examples=300)
