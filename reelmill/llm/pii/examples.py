@@ -4,13 +4,12 @@ Every value here is drawn at random and belongs to nobody. A model fitted on the
 habits of a particular corpus, so labelled documents of one's own are better.
 """
 
-import random
 import string
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LABELLED = "text string, spans array<struct<kind:string,start:int,end:int>>"
+from reelmill.llm.rows import computed_once
 
 # In a shape, each of these signs stands for one random character of its alphabet.
 _ALPHABETS = {
@@ -23,7 +22,12 @@ _ALPHABETS = {
     "*": string.ascii_letters + string.digits,
 }
 
+# The shapes of the meaningless words before and after a scene.
+_OPENINGS = ["", "~~~~ ", "~~ ~~~~~~ ~~~ ", "~~~~~~~~ ~~~, ~~~~~ ~~ ~~~~~~. "]
+_ENDINGS = ["", ".", " ~~~~~", ", ~~ ~~~~~~~", " ~~~ ~~~~~~ ~~."]
+
 # Each scene has the kind of its value (None if harmless), the value's shapes, and the wordings around it.
+_SCENE_LIST = "array<struct<kind:string,shapes:array<string>,wordings:array<string>>>"
 _SCENES = (
     ("email", ("~~~~.~~~~~@~~~~~.com", "~~~##@~~~~.~~~~~~.org"), ("{}", "write to {}", "mail: {}")),
     (
@@ -99,20 +103,29 @@ _SCENES = (
 
 def starter_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) -> DataFrame:
     """So many sentences, each with one value that is personal data or only looks like it, as `text` and `spans`."""
-    chance = random.Random(seed)
-    examples = [_example(chance, *_SCENES[number % len(_SCENES)]) for number in range(count)]
-    return spark.createDataFrame(pa.Table.from_pylist(examples), LABELLED)
+    alphabets = F.create_map(*(F.lit(part) for sign, letters in _ALPHABETS.items() for part in (sign, list(letters))))
 
+    def pick(options: Column, *purpose: Column) -> Column:
+        return F.get(options, F.pmod(F.xxhash64(F.lit(seed), "id", *purpose), F.size(options)).cast("int"))
 
-def _example(chance: random.Random, kind: str | None, shapes: tuple[str, ...], wordings: tuple[str, ...]) -> dict:
-    def draw(shape: str) -> str:
-        return "".join(chance.choice(_ALPHABETS.get(sign, sign)) for sign in shape)
+    def draw(shapes: Column, purpose: str) -> Column:
+        def character(sign: Column, at: Column) -> Column:
+            return F.coalesce(pick(F.try_element_at(alphabets, sign), F.lit(purpose), at), sign)
 
-    def filler() -> list[str]:
-        return [draw("~" * chance.randint(2, 8)) for _ in range(chance.randint(0, 5))]
+        return F.array_join(F.transform(F.split(pick(shapes, F.lit(purpose)), ""), character), "").alias(purpose)
 
-    lead, tail = draw(chance.choice(wordings)).split("{}")
-    before, value = " ".join([*filler(), lead]), draw(chance.choice(shapes))
-    after = " ".join([tail + chance.choice(("", "", ".", ",")), *filler()])
-    spans = [{"kind": kind, "start": len(before), "end": len(before) + len(value)}] if kind else []
-    return {"text": before + value + after, "spans": spans}
+    scenes = [F.struct(F.lit(kind), F.lit(list(shapes)), F.lit(list(wordings))) for kind, shapes, wordings in _SCENES]
+    in_turn = F.get(F.array(*scenes).cast(_SCENE_LIST), (F.col("id") % len(scenes)).cast("int"))
+    drawn = computed_once(
+        spark.range(count).withColumn("scene", in_turn),
+        "scene.kind",
+        draw(F.col("scene.shapes"), "value"),
+        draw(F.col("scene.wordings"), "wording"),
+        draw(F.lit(_OPENINGS), "opening"),
+        draw(F.lit(_ENDINGS), "ending"),
+    )
+    before = F.concat("opening", F.substring_index("wording", "{}", 1))
+    text = F.concat(before, "value", F.substring_index("wording", "{}", -1), "ending")
+    start = F.length(before)
+    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
+    return drawn.select(text.alias("text"), F.array_compact(F.array(F.when(F.isnotnull("kind"), span))).alias("spans"))
