@@ -32,7 +32,12 @@ _UNSAFE_IN_HEADER = re.compile(r"[\s\x00-\x1f\x7f<>]")
 
 
 def write_archives(
-    pages: DataFrame, path: str, captured_at: datetime.datetime, least_revisit_bytes: int = 0, level: int = 1
+    pages: DataFrame,
+    path: str,
+    captured_at: datetime.datetime,
+    least_revisit_bytes: int = 0,
+    level: int = 1,
+    pages_per_file: int = 10_000,
 ) -> None:
     """Write `pages` (page_id, url, html) to the new folder `path` as .warc.gz files, with a gzip member per record.
 
@@ -53,7 +58,7 @@ def write_archives(
     draft = files.NewFolder(spark, parent, "_draft")
     # Spark's text writer passes bytes on unchanged, and its committer keeps the files of retried tasks out.
     members = captures.mapInArrow(serialize, "value binary").select(F.col("value").cast("string"))
-    members.write.text(draft.path, compression="none", lineSep="\0")
+    members.write.option("maxRecordsPerFile", pages_per_file).text(draft.path, compression="none", lineSep="\0")
     draft.change_suffixes(".txt", ".warc.gz")
     draft.publish_as(name)
 
