@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelmill.graph.communities import component_roots
 from reelmill.llm.rows import fingerprint, row_key, with_whole_rows
 from reelmill.llm.similarity.forest import Forest
-from reelmill.llm.similarity.tiles import plan_tiles
+from reelmill.llm.similarity.tiles import Homes
 from reelmill.llm.similarity.verification import LINK, LINK_SUMMARY, list_links, summarize_links
 from reelmill.llm.words import whole_text
 from reelmill.operators.joins import lookup
@@ -39,18 +39,29 @@ class SimilarityJoin:
 
     def classes(self) -> DataFrame:
         """Per document: doc_id, class_id, class_size, and n_links, the other documents at or above the threshold."""
-        by_text = self._classified.selectExpr("digest", "founder.doc_id AS class_id", "class_size", "n_links")
+        classified = self._classify(self._summaries(self._all_tiles))
+        by_text = classified.selectExpr("digest", "founder.doc_id AS class_id", "class_size", "n_links")
         return lookup(self._members, by_text, ["digest"]).drop("digest")
 
     def first_of_each_class(self) -> DataFrame:
-        """The unchanged row of each class's first document, once."""
-        founders = self._classified.where("is_founder").select("founder.row_key")
+        """The unchanged row of each class's first document, once.
+
+        This needs no link between texts already known to be connected. So a crowd of near copies is first joined up
+        by linear work, and then compared only with the texts outside it.
+        """
+        probes = Step(self._homes.plan_probes())
+        if probes.count:
+            early = self._summaries(probes)
+            found = early.union(self._summaries(Step(self._homes.settled(_components(early)).plan_tiles())))
+        else:
+            found = self._summaries(self._all_tiles)
+        founders = self._classify(found).where("is_founder").select("founder.row_key")
         return with_whole_rows(founders, self.docs).select("row.*")
 
     def links(self) -> DataFrame:
         """Each link between two different texts, by their first documents: doc_id, other_id and similarity."""
         names = self._texts.select("text_id", "first")
-        found = materialize(self._verify(list_links, LINK))
+        found = self._verify(self._all_tiles, list_links, LINK)
         named = lookup(lookup(found, names, ["text_id"]), names.toDF("other", "second"), ["other"], skew_from=found)
         ends = "least(first, second).doc_id AS doc_id", "greatest(first, second).doc_id AS other_id"
         return named.selectExpr(*ends, "similarity")
@@ -78,17 +89,16 @@ class SimilarityJoin:
         return materialize(distinct.withColumn("text_id", F.monotonically_increasing_id()))
 
     @cached_property
-    def _tickets(self) -> Step:
-        texts = self._texts.select("text_id", "digest", "copies", "shingles")
-        return Step(plan_tiles(self.forest.visits(self._texts), texts))
+    def _homes(self) -> Homes:
+        return Homes.of(self.forest.visits(self._texts), self._texts.select("text_id", "digest", "copies", "shingles"))
 
     @cached_property
-    def _classified(self) -> DataFrame:
+    def _all_tiles(self) -> Step:
+        return Step(self._homes.plan_tiles())
+
+    def _classify(self, found: DataFrame) -> DataFrame:
         """Per distinct text: digest, n_links, its class's size and founder, and whether that is its own document."""
-        found = materialize(self._verify(summarize_links, LINK_SUMMARY))
-        roots = component_roots(found.where("text_id != other").selectExpr("text_id AS node", "other"))
-        totals = found.groupBy("text_id").agg(F.sum("linked").alias("linked"))
-        linked = totals.join(roots.toDF("text_id", "root"), "text_id")
+        linked = found.groupBy("text_id").agg(F.sum("linked").alias("linked")).join(_components(found), "text_id")
         texts = materialize(self._texts.select("text_id", "digest", "first", "copies").join(linked, "text_id", "left"))
 
         grouped = texts.where("root IS NOT NULL")
@@ -98,15 +108,23 @@ class SimilarityJoin:
         n_links, is_founder = "copies - 1 + coalesce(linked, 0) AS n_links", "founder = first AS is_founder"
         return materialize(every.selectExpr("digest", n_links, "class_size", "founder", is_founder))
 
-    def _verify(self, report: Callable[[pa.Table, Forest], pa.Table], schema: str) -> DataFrame:
-        spark, forest, tickets = self.docs.sparkSession, self.forest, self._tickets
+    def _summaries(self, plan: Step) -> DataFrame:
+        return self._verify(plan, summarize_links, LINK_SUMMARY)
+
+    def _verify(self, plan: Step, report: Callable[[pa.Table, Forest], pa.Table], schema: str) -> DataFrame:
+        spark, forest = self.docs.sparkSession, self.forest
         texts = self.docs.select(_digest(), whole_text().alias("text"))
-        if tickets.count <= BROADCAST_CANDIDATES.of(spark):
-            wanted = tickets.rows.select(F.xxhash64("digest").alias("wanted"))
+        if plan.count <= BROADCAST_CANDIDATES.of(spark):
+            wanted = plan.rows.select(F.xxhash64("digest").alias("wanted"))
             texts = texts.join(F.broadcast(wanted), F.xxhash64("digest") == F.col("wanted"), "left_semi")
-        shipped = tickets.rows.join(texts.dropDuplicates(["digest"]), "digest").drop("digest")
+        shipped = plan.rows.join(texts.dropDuplicates(["digest"]), "digest").drop("digest")
         tiles = shipped.repartition(shuffle_width(spark), "low", "high").groupBy("low", "high")
-        return tiles.applyInArrow(lambda tile: report(tile, forest), schema)
+        return materialize(tiles.applyInArrow(lambda tile: report(tile, forest), schema))
+
+
+def _components(found: DataFrame) -> DataFrame:
+    edges = found.where("text_id != other").selectExpr("text_id AS node", "other")
+    return component_roots(edges).toDF("text_id", "root")
 
 
 def _digest() -> Column:

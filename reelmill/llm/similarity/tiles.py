@@ -21,30 +21,70 @@ _SHINGLES_PER_TEXT = 1024
 _HOMING_STEPS = 2
 
 
-def plan_tiles(visits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each of `texts` (text_id, shingles, ...) that shares a node with another, once for each tile that needs it.
+class Homes:
+    """The homes of those `texts` (text_id, shingles, ...) that have candidates, given as (text_id, node, home).
 
-    Adds `block`, the text's own, and the tile's blocks `low` and `high`.
+    A plan has a text's row once for each tile that needs it, with its own `block` and the tile's, `low` and `high`.
     """
-    homed = visits.withColumn("home", F.col("text_id"))
-    for _ in range(_HOMING_STEPS):
-        shared = homed.groupBy("node").agg(F.min("home").alias("home"), F.count("*").alias("texts")).where("texts > 1")
-        heard = lookup(homed.drop("home"), materialize(shared.drop("texts")), ["node"])
-        homed = materialize(heard.withColumn("home", F.min("home").over(Window.partitionBy("text_id"))))
-
-    residents = materialize(texts.join(homed.select("text_id", "home").distinct(), "text_id"))
-    blocks = F.ceil(F.sum(F.ceil(F.col("shingles") / _SHINGLES_PER_TEXT)) / BLOCK_TEXTS.of(texts.sparkSession))
-    homes = materialize(residents.groupBy("home").agg(blocks.alias("blocks")))
-    housed = lookup(residents, homes, ["home"]).withColumn("block", _block(F.pmod(F.xxhash64("text_id"), "blocks")))
-
-    present = materialize(homed.select("node", "home").distinct())
-    calls = materialize(lookup(homed.drop("home"), present, ["node"]).select("text_id", "home").distinct())
-    numbered = lookup(calls, homes, ["home"]).withColumn("number", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tickets = numbered.select("text_id", _block(F.col("number")).alias("other")).join(housed, "text_id")
-    return tickets.select(
-        *texts.columns, "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    )
-
-
-def _block(number: Column) -> Column:
-    return F.xxhash64("home", number.cast("long"))
+
+    def __init__(self, homed: DataFrame, texts: DataFrame):
+        self._homed, self._texts = homed, texts
+        self._block_texts = BLOCK_TEXTS.of(texts.sparkSession)
+        residents = materialize(texts.join(homed.select("text_id", "home").distinct(), "text_id"))
+        blocks = F.ceil(F.sum(_load()) / self._block_texts)
+        self._sizes = materialize(residents.groupBy("home").agg(blocks.alias("blocks")))
+        own_number = F.pmod(F.xxhash64("text_id"), "blocks")
+        self._residents = lookup(residents, self._sizes, ["home"]).withColumn("own_number", own_number)
+
+    @classmethod
+    def of(cls, visits: DataFrame, texts: DataFrame) -> "Homes":
+        """Find homes for the texts that share a node among `visits` (text_id, node)."""
+        homed = visits.withColumn("home", F.col("text_id"))
+        for _ in range(_HOMING_STEPS):
+            nodes = homed.groupBy("node").agg(F.min("home").alias("home"), F.count("*").alias("texts"))
+            heard = lookup(homed.drop("home"), materialize(nodes.where("texts > 1").drop("texts")), ["node"])
+            homed = materialize(heard.withColumn("home", F.min("home").over(Window.partitionBy("text_id"))))
+        return cls(homed, texts)
+
+    def plan_tiles(self) -> DataFrame:
+        """A plan in which all candidates meet, except those that share a settled home."""
+        present = materialize(self._homed.selectExpr("node", "home AS called").distinct())
+        is_open = (F.col("home") >= 0) | (F.col("home") != F.col("called"))
+        met = lookup(self._homed, present, ["node"]).where(is_open)
+        calls = lookup(materialize(met.selectExpr("text_id", "called AS home").distinct()), self._sizes, ["home"])
+        numbered = calls.withColumn("number", F.explode(_all_numbers()))
+        others = numbered.select("text_id", _block("number").alias("other"))
+        return self._as_plan(others.join(self._residents, "text_id"))
+
+    def plan_probes(self) -> DataFrame:
+        """A plan of linear size, in which each block of a crowded home meets only the home's first block."""
+        numbers = F.when(F.col("own_number") == 0, _all_numbers()).otherwise(F.lit([0]))
+        crowded = self._residents.where("blocks > 2").withColumn("number", F.explode(numbers))
+        return self._as_plan(crowded.withColumn("other", _block("number")))
+
+    def settled(self, components: DataFrame) -> "Homes":
+        """Give each of the known `components` (text_id, root) that outgrows a block a settled home of its own.
+
+        Links within it are no longer sought. Settled homes are told from the others by their negative numbers.
+        """
+        loads = components.join(self._texts, "text_id").groupBy("root").agg(F.sum(_load()).alias("load"))
+        large = materialize(loads.where(F.col("load") > self._block_texts))
+        moved = self._homed.join(lookup(components, large, ["root"], "left_semi"), "text_id", "left")
+        return Homes(materialize(moved.selectExpr("text_id", "node", "coalesce(-1 - root, home) AS home")), self._texts)
+
+    def _as_plan(self, with_other: DataFrame) -> DataFrame:
+        own = _block("own_number")
+        tile = F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")
+        return with_other.select(*self._texts.columns, own.alias("block"), *tile)
+
+
+def _load() -> Column:
+    return F.ceil(F.col("shingles") / _SHINGLES_PER_TEXT)
+
+
+def _all_numbers() -> Column:
+    return F.sequence(F.lit(0), F.col("blocks") - 1)
+
+
+def _block(number: str) -> Column:
+    return F.xxhash64("home", F.col(number).cast("long"))

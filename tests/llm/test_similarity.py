@@ -77,6 +77,19 @@ def test_crowds_chains_and_awkward_rows_on_the_routes_for_huge_tables(spark, at_
     assert listed == Counter(pair for pair in pairs if pair[0] != pair[1])
 
 
+def test_a_crowd_of_near_copies_is_reduced_to_one_by_linear_work(spark, configure, monkeypatch):
+    def counted(join, plan):
+        shipped.append(plan.count)
+        return summaries(join, plan)
+
+    shipped, summaries = [], SimilarityJoin._summaries
+    monkeypatch.setattr(SimilarityJoin, "_summaries", counted)
+    configure(BLOCK_TEXTS.key, 16)
+    crowd = [doc(number, f"{prose(40, 100)} {number}") for number in range(2_000)]
+    assert tally(SimilarityJoin(documents(spark, crowd)).first_of_each_class(), "doc_id") == {(0,): 1}
+    assert sum(shipped) < 3 * len(crowd)
+
+
 def test_the_forest_reaches_its_recall_at_the_threshold_and_leaves_strangers_apart(spark):
     texts = [(2 * number + cut, prose(number, 54 - 10 * cut)) for number in range(1_500) for cut in (0, 1)]
     forest = Forest(recall=0.95, trees=8)
