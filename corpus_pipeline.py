@@ -14,7 +14,7 @@ from reelmill.llm.production import read_corpus_table
 from reelmill.llm.quality import keep_good
 from reelmill.llm.sharding import assign_shards
 from reelmill.llm.similarity.join import SimilarityJoin
-from reelmill.sources.scratch import materialize
+from reelmill.sources.scratch import Step
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +53,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir)
+    docs, previous = read_corpus_table(spark, sf_dir), None
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        result = Step(stage(spark, docs, sf_dir))
+        if previous:
+            previous.discard()
+        docs, previous = result.rows, result
     return docs
