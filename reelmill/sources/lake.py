@@ -29,11 +29,11 @@ class Lake:
 
     def load_lines(self, lines: DataFrame) -> dict:
         """Replace the lake with the content of export `lines`; returns how many were loaded and rejected."""
-        return self._overwrite(parse_lines(lines))
+        return self._replace(parse_lines(lines))
 
     def load_own_export(self, export_path: str) -> dict:
         """Replace the lake with an export that this library wrote, in which no line may be broken."""
-        return self._overwrite(read_own_export(self.spark, export_path).withColumn("status", F.lit(LOADED)))
+        return self._replace(read_own_export(self.spark, export_path).withColumn("status", F.lit(LOADED)))
 
     def lines(self) -> DataFrame:
         """Every line, loaded or rejected, with its `status`."""
@@ -48,7 +48,7 @@ class Lake:
         """The rejected lines with their text and where they came from."""
         return self.lines().where(F.col("status") == REJECTED).select("line_id", "source_file", "rejected_text")
 
-    def _overwrite(self, parsed: DataFrame) -> dict:
+    def _replace(self, parsed: DataFrame) -> dict:
         counts = {status: F.count_if(F.col("status") == status) for status in (LOADED, REJECTED)}
         watched, observation = observed(parsed, **counts)
         replace_parquet(watched, self.path, partition_by="status")

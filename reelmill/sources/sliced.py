@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelmill.sources import files
+from reelmill.sources.readiness import rows_ready
 from reelmill.sources.versioned import Transform, VersionedTable, is_starting_data
 
 
@@ -27,10 +28,10 @@ class SlicedTable(VersionedTable):
         return [name for (name,) in rows.select(self._slice).distinct().collect()]
 
     def read_slices(self, slices: Collection[str]) -> DataFrame:
-        laid_out = self.read_folders(self._folders_of(slices))
-        if not (starting := list(filter(is_starting_data, self.folders))):
-            return laid_out
-        return laid_out.union(self._rows(self._state | {"folders": starting}).where(self._slice.isin(list(slices))))
+        """The rows of `slices`. Whole rows of the starting data are read only if it still holds some of them."""
+        laid_out, wanted = self.read_folders(self._folders_of(slices)), self._slice.isin(list(slices))
+        starting = self._rows(self._state | {"folders": list(filter(is_starting_data, self.folders))})
+        return laid_out.union(starting.where(wanted)) if rows_ready(starting, wanted) else laid_out
 
     def replace_slices(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> dict:
         """Put `rows` in the place of those slices' rows."""

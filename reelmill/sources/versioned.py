@@ -119,7 +119,7 @@ class VersionedTable:
             folders += written
         else:
             folder.discard()
-        if folders != self.folders or batch_id is not None or not self.exists:
+        if folders != self.folders or notes or batch_id is not None or not self.exists:
             self.commit(folders, batch_id, notes)
         return report
 

@@ -69,13 +69,17 @@ def test_changing_one_day_leaves_the_files_of_the_others_also_after_compaction(s
     assert not any(folder in path for folder in store.unused_folders() for path in store.read().inputFiles())
 
 
-def test_typing_a_day_of_the_starting_data_writes_only_that_day(spark, tmp_path):
+def test_changing_or_emptying_a_day_of_the_starting_data_writes_only_that_day(spark, tmp_path):
     write_table(tmp_path, "stored_movies", [{"id": day.day, "created_at_text": str(day)} for day in (DAY_1, DAY_2)])
     store = trial_store(spark, str(tmp_path))
     type_dates_of_runs(store, [DAY_1])
     assert values_of(store.read_since(1), "id") == [1]
+    assert store.read_slices([str(DAY_1)]).inputFiles() == store.read_since(1).inputFiles()
     assert_same_rows(store.read().select("id", "created_at"), [(1, midnight(DAY_1)), (2, None)])
 
+    store.update(lambda rows: rows.where("id = 2"), lambda rows: rows.where("id != 2"))
+    assert values_of(DocumentStore(spark, store.path).read(), "id") == [1]
+
 
 def test_catching_up_at_once_equals_going_date_by_date(spark, store_of, tmp_path):
     days = [[page(1, 1, [1, 2, 2])], [page(2, 1, [2, 3], DAY_2), page(3, 2, [], DAY_2)]]
