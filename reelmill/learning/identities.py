@@ -92,8 +92,7 @@ def _by_colleagues(mentions: DataFrame, credits: DataFrame, shared_names: DataFr
 
     def with_colleagues(rows: DataFrame, owner: str) -> DataFrame:
         ambiguous = lookup(rows.where(F.isnotnull(owner)), shared_names, ["form"], "left_semi")
-        # A cast is the list of a single input row, which bounds what each ambiguous name is joined with.
-        beside = ambiguous.join(rows.select("cast", F.col("form").alias("colleague")), "cast")
+        beside = tiled_join(ambiguous, rows.select("cast", F.col("form").alias("colleague")), ["cast"])
         return materialize(beside.where("colleague != form").select(owner, "form", "colleague").distinct())
 
     mentioned, credited = together(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
+from reelmill.operators.sizing import shuffle_width
 from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL, all_nodes, edge_ends
 from reelmill.sources.scratch import materialize
 
@@ -48,7 +49,9 @@ def hot_keys(rows: DataFrame, share: float = 0.001) -> DataFrame:
     A first scan keeps a Misra-Gries summary of 2/`share` counters per column, which cannot miss such a key. A
     second counts just those candidates. Neither shuffles the long tail of names.
     """
-    found = rows.stat.freqItems(["actor", "title"], share / 2).toDF("actor", "title")
+    # One task merges the summaries, so there are no more of them than the cluster is wide, whatever the input's size.
+    scanned = rows.coalesce(shuffle_width(rows.sparkSession))
+    found = scanned.stat.freqItems(["actor", "title"], share / 2).toDF("actor", "title")
     candidates = edge_ends(found).select("kind", F.explode("name").alias("name"), F.lit(True).alias("candidate"))
     counted = (
         edge_ends(rows)
