@@ -1,9 +1,12 @@
 """Fetching, against stand-ins for the service. The address and the token are made up, and nothing is sent."""
 
+import contextlib
 import io
 import json
 import urllib.error
 import urllib.request
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 import pytest
 
@@ -13,11 +16,13 @@ from reelmill.schemas import DATE, LONG, TEXT, record
 from reelmill.sources.service import PAGE_PATH, Service, ServiceError, TokenRefusedError
 from reelmill.sources.tables import read_tables
 from tests.builders import DAY_1, frame
-from tests.compare import assert_same_rows, values_of
+from tests.compare import assert_same_rows, sql_rows, values_of
 
 ADDRESS, TOKEN = "https://movies.invalid/3", "made-up-token"
 REQUEST = {"language": "en-US", "page": 2}
 RUN = record(feed_id=LONG, run_date=DATE, language=TEXT)
+PAGE_ADDRESS = ["feed_id", "run_date", "page"]
+NOT_FOUND = 404, '{"success": false}'
 
 
 class TwoFeeds(Service):
@@ -46,6 +51,31 @@ class PartlyDown(TwoFeeds):
         pass
 
 
+@dataclass(frozen=True)
+class Replay(Service):
+    """Gives each address's recorded (status, body) attempts in turn, and after them a refusal."""
+
+    attempts: dict = field(default_factory=dict)
+
+    def send(self, path: str, request: dict) -> bytes:
+        address = tuple(request[key] for key in (PAGE_ADDRESS if path == PAGE_PATH else ["movie_id"]))
+        status, body = (self.attempts.get(address) or [NOT_FOUND]).pop(0)
+        if status in (None, 429, 502):
+            raise ConnectionError
+        return (body or "").encode()
+
+    def wait(self, seconds: float) -> None:
+        pass
+
+
+def first_usable(attempts: list[tuple]) -> str | None:
+    for status, body in [*attempts, NOT_FOUND][:11]:
+        with contextlib.suppress(ValueError):
+            if status not in (None, 429, 502) and isinstance(json.loads(body or ""), dict):
+                return body
+    return None
+
+
 @pytest.fixture
 def answer_with(monkeypatch):
     """Have the network give these outcomes in turn. Returns the calls made and the seconds waited."""
@@ -114,3 +144,20 @@ def test_dead_addresses_cost_no_other_answer_and_are_all_that_is_asked_again(spa
     landed = read_landed(spark, landing, "credit_responses").selectExpr("movie_id", "id", "contains(body, 'unknown')")
     assert_same_rows(landed, [(0, None, None), (0, 0, True), (1, 1, True)])
     assert commands.harvest_whole(spark, f"{tmp_path}/root", landing, [DAY_1]) == {"rows": 2, "changed": 2}
+
+
+def test_every_request_to_the_recorded_service_lands_its_first_usable_answer(spark, larger_dir, tmp_path):
+    attempts = defaultdict(list)
+    for table, keys in (("service_pages", ", ".join(PAGE_ADDRESS)), ("service_credits", "movie_id")):
+        in_order = f"SELECT {keys}, http_status, body FROM '{larger_dir}/{table}.parquet' ORDER BY answer_id"
+        for row in sql_rows(in_order, larger_dir):
+            attempts[row[:-2]].append(row[-2:])
+    [recorded] = read_tables(spark, larger_dir, "service_pages")
+    runs = recorded.selectExpr("feed_id", "run_date", "'en-US' AS language").distinct()
+    report = Fetcher(Replay(ADDRESS, TOKEN, attempts=dict(attempts)), str(tmp_path), 3).fetch(runs)
+
+    pages = read_landed(spark, str(tmp_path), "feed_pages").select(*PAGE_ADDRESS, "body").collect()
+    credits = read_landed(spark, str(tmp_path), "credit_responses").select("movie_id", "body").collect()
+    assert all(row.body == first_usable(attempts[row[:-1]]) for row in pages + credits)
+    unanswered = sum(row.body is None for row in pages + credits)
+    assert report == {"pages": len(pages), "credits": len(credits), "unanswered": unanswered} and unanswered
