@@ -37,11 +37,18 @@ class Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The commonest words of each language. An entry's class tells its language and roughly its rank there."""
+    """The commonest words of each language. An entry's class tells its language and roughly its share there."""
 
     words: list[str]
     classes: np.ndarray
 
+    def as_table(self) -> pa.Table:
+        return pa.table({"word": pa.array(self.words, pa.string()), "class": self.classes.astype(np.int32)})
+
+    @classmethod
+    def from_table(cls, table: pa.Table) -> "Lexicon":
+        return cls(table["word"].to_pylist(), table["class"].to_numpy().astype(np.uint32))
+
 
 @dataclass(frozen=True)
 class Features:

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from reelmill.llm.batches import as_lists, boundaries, places_within
 from reelmill.llm.language.chains import Chains
@@ -51,6 +52,19 @@ class LanguageModel:
                 values += rate * gradient / np.sqrt(square)
         return model
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder, as Parquet."""
+        parameters = pa.table([self.languages, list(self.weights), list(self.transitions)], ["lang", "weights", "next"])
+        spark.createDataFrame(parameters).write.parquet(f"{path}/parameters")
+        spark.createDataFrame(self.lexicon.as_table()).write.parquet(f"{path}/lexicon")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        parameters = spark.read.parquet(f"{path}/parameters").toArrow().sort_by("lang")
+        weights, transitions = (np.stack(parameters[name].to_numpy()) for name in ("weights", "next"))
+        lexicon = Lexicon.from_table(spark.read.parquet(f"{path}/lexicon").toArrow())
+        return cls(parameters["lang"].to_pylist(), lexicon, weights, transitions)
+
     def gradients(self, words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The gradients of the log-likelihood of the words' `labels`: what was seen, less what is expected."""
         features = Features.of(words.vocabulary, self.lexicon)

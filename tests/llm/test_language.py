@@ -3,11 +3,13 @@ from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from reelmill.llm import queries
 from reelmill.llm.language.chains import Chains
 from reelmill.llm.language.identify import fit_language_model, identify_languages
+from reelmill.llm.language.model import LanguageModel
 from tests.llm.corpus import awkward_documents, doc, documents, stored_rows, tally
 
 
@@ -42,8 +44,9 @@ def test_the_query_is_accurate_on_held_out_documents(spark, larger_dir):
 
 
 def test_words_of_code_switched_texts_are_labelled(spark, larger_dir, model):
-    runs = [(row["lang"], [word for word in row["text"].split() if word.isalpha()][40:52]) for row in stored_rows(larger_dir)]
-    runs = [(lang, words) for lang, words in runs[300:] if len(words) == 12]
+    unseen = stored_rows(larger_dir)[300:]
+    runs = [(row["lang"], [word for word in row["text"].split() if word.isalpha()][40:52]) for row in unseen]
+    runs = [(lang, words) for lang, words in runs if len(words) == 12]
     text = " ".join(word for _, words in runs for word in words)
     segments = identify_languages(documents(spark, [doc(1, text)]), model).first().segments
     labels = [segment.lang for segment in segments for _ in range(segment.start, segment.end)]
@@ -51,6 +54,12 @@ def test_words_of_code_switched_texts_are_labelled(spark, larger_dir, model):
     assert (model.transitions.argmax(axis=1) == range(4)).all()
 
 
+def test_a_saved_model_predicts_the_same(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    texts = pa.array(["the und", "la"])
+    assert LanguageModel.load(spark, str(tmp_path)).predict(texts) == model.predict(texts)
+
+
 def test_awkward_rows(spark, model):
     rows = awkward_documents() + [doc(1, "12 + 3.4 — ½ ́"), doc(2, "語")]
     result = identify_languages(documents(spark, rows), model).where("score BETWEEN 0 AND 1")
