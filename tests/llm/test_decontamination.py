@@ -18,9 +18,10 @@ ITEMS = [
     (7, " ... "),
     (None, "nameless item"),
 ]
+QUOTING = doc(1, f"Before, {', '.join(PASSAGE).title()}! After.")
 ROWS = awkward_documents() + [
-    doc(1, f"Before, {', '.join(PASSAGE).title()}! After."),
-    doc(1, f"Before, {', '.join(PASSAGE).title()}! After."),
+    QUOTING,
+    QUOTING,
     doc(1, "the same id, but clean"),
     doc(2, " ".join(PASSAGE[:9])),
     doc(3, " ".join(PASSAGE[:10] + ["gap"] + PASSAGE[14:])),
@@ -70,7 +71,7 @@ def test_only_contaminated_rows_are_dropped(spark):
 
 
 def test_cutting_leaves_the_rest_of_the_text_as_it_was(spark):
-    rows = [ROWS[-10], doc(2, "three three short words short words"), doc(3, None), doc(4, " Clean! ")]
+    rows = [QUOTING, doc(2, "three three short words short words"), doc(3, None), doc(4, " Clean! ")]
     cut = cut_overlaps(documents(spark, rows), benchmark(spark))
     expected = {1: "Before, […] After.", 2: "three […] short words", 3: None, 4: " Clean! "}
     assert dict(cut.select("doc_id", "text").collect()) == expected

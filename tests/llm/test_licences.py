@@ -11,7 +11,9 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 def base_places(text: str | None) -> list[tuple[int, str]]:
     words = folded(text)
     phrases = [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
 
 
 def test_the_query_finds_what_a_plain_search_finds(spark, larger_dir):
@@ -37,7 +39,10 @@ def test_base_phrases_in_awkward_rows(spark, at_scale):
         doc(3, "cc by " * 20_000),
     ]
     scanned = scan_licences(documents(spark, rows)).collect()
-    found = Counter((row.doc_id, row.n_words, *((m.start, m.label) for m in row.matches if m.is_base)) for row in scanned)
+    found = Counter(
+        (row.doc_id, row.n_words, *((match.start, match.label) for match in row.matches if match.is_base))
+        for row in scanned
+    )
     assert found == Counter((row["doc_id"], len(folded(row["text"])), *base_places(row["text"])) for row in rows)
 
 

@@ -65,7 +65,8 @@ def test_skewed_and_awkward_rows_are_mixed_alike_in_any_partitioning(spark, at_s
 
 def test_named_weights_and_another_seed(spark):
     docs = documents(spark, [doc(number, "ten words " * 5, "abc"[number % 3]) for number in range(300)])
-    first, second = (tally(mix(docs, Recipe(by_name({"a": 4, "b": 1}), 0.5, seed=seed)), "source", "doc_id") for seed in (0, 1))
+    recipes = (Recipe(by_name({"a": 4, "b": 1}), volume=0.5, seed=seed) for seed in (0, 1))
+    first, second = (tally(mix(docs, recipe), "source", "doc_id") for recipe in recipes)
     assert Counter(source for source, _ in first.elements()) == {"a": 120, "b": 30}
     assert first != second
 

@@ -72,10 +72,13 @@ def test_base_spans_match_the_plain_patterns_on_awkward_and_random_texts(spark,
 
 def test_unseen_examples_are_found_with_calibrated_probabilities(spark, model):
     examples = starter_examples(spark, 2_000, seed=1).collect()
-    found = find_personal_data(documents(spark, [doc(at, row.text) for at, row in enumerate(examples)]), model).collect()
+    docs = documents(spark, [doc(at, row.text) for at, row in enumerate(examples)])
+    found = find_personal_data(docs, model).collect()
     true = {(at, *span) for at, row in enumerate(examples) for span in row.spans}
     assert len(true & {(row.doc_id, *span[:3]) for row in found for span in row.spans}) > 0.93 * len(true)
-    added = [(span.probability, (row.doc_id, *span[:3]) in true) for row in found for span in row.spans if not span.is_base]
+    added = [
+        (span.probability, (row.doc_id, *span[:3]) in true) for row in found for span in row.spans if not span.is_base
+    ]
     expected, right = (sum(column) / len(added) for column in zip(*added))
     assert right > 0.95 and abs(expected - right) < 0.04
 

@@ -7,7 +7,8 @@ from tests.llm.corpus import awkward_documents, doc, documents, prose, tally
 
 def write_tables(spark, folder, rows: list[dict]) -> str:
     documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, prose(50, 20))], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 

@@ -44,7 +44,8 @@ def test_measures_match_plain_counting_on_awkward_rows(spark, at_scale):
 
 
 def test_a_bad_host_loses_its_good_documents_but_a_small_one_is_spared(spark):
-    hosts = {f"fine{number}": (20, number % 4) for number in range(12)} | {"bad": (40, 36), "small": (3, 2), None: (9, 8)}
+    hosts = {f"fine{number}": (20, number % 4) for number in range(12)}
+    hosts |= {"bad": (40, 36), "small": (3, 2), None: (9, 8)}
     rows = [
         doc(number, "short" if number < failures else prose(number, 30), host)
         for host, (count, failures) in hosts.items()

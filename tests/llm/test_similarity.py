@@ -94,8 +94,8 @@ def test_the_forest_reaches_its_recall_at_the_threshold_and_leaves_strangers_apa
     texts = [(2 * number + cut, prose(number, 54 - 10 * cut)) for number in range(1_500) for cut in (0, 1)]
     forest = Forest(recall=0.95, trees=8)
     visits = forest.visits(forest.sign(spark.createDataFrame(texts, "text_id long, text string")))
-    met = visits.join(visits.toDF("other", "node"), "node").where("text_id < other").select("text_id", "other").distinct()
-    pairs = met.collect()
+    met = visits.join(visits.toDF("other", "node"), "node").where("text_id < other")
+    pairs = met.select("text_id", "other").distinct().collect()
     assert all(left // 2 == right // 2 for left, right in pairs)
     assert 0.94 * 1_500 < len(pairs) < 1_500
 

@@ -17,8 +17,9 @@ PAGE = "page_id long, url string, html string"
 
 def record(kind: str, name: str, *links: str) -> bytes:
     """A record as another crawler might write it, with other capitals and a folded header line."""
-    header = "".join(f"warc-concurrent-to:\r\n <urn:{link}>\r\n" for link in links)
-    return f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n{header}Content-Length: 2\r\n\r\nhi\r\n\r\n".encode()
+    header = f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:{name}>\r\n"
+    header += "".join(f"warc-concurrent-to:\r\n <urn:{link}>\r\n" for link in links)
+    return f"{header}Content-Length: 2\r\n\r\nhi\r\n\r\n".encode()
 
 
 def test_the_query_matches_its_sql(spark, sample_dir):
@@ -53,7 +54,8 @@ def test_small_payloads_can_be_kept_from_revisiting(spark, tmp_path):
 
 
 def test_links_are_followed_in_both_directions_and_across_files(spark, tmp_path):
-    first = [record("warcinfo", "info"), record("response", "a", "a1"), record("response", "b"), record("resource", "c")]
+    first = [record("warcinfo", "info"), record("response", "a", "a1"), record("response", "b")]
+    first += [record("resource", "c")]
     second = [record("request", "a1"), record("metadata", "a2", "a1"), record("request", "b1", "b", "gone")]
     second += [record("request", "b1", "b", "gone"), record("request", "lost", "gone"), record("revisit", "d", "d1")]
     second += [record("request", "d1", "d"), *(record("metadata", f"c{number}", "c") for number in range(30))]
