@@ -118,7 +118,8 @@ class SimilarityJoin:
             wanted = plan.rows.select(F.xxhash64("digest").alias("wanted"))
             texts = texts.join(F.broadcast(wanted), F.xxhash64("digest") == F.col("wanted"), "left_semi")
         shipped = plan.rows.join(texts.dropDuplicates(["digest"]), "digest").drop("digest")
-        tiles = shipped.repartition(shuffle_width(spark), "low", "high").groupBy("low", "high")
+        # Tiles differ widely in size, and ranges give each task an equal number of rows where hashes would not.
+        tiles = shipped.repartitionByRange(shuffle_width(spark), "low", "high").groupBy("low", "high")
         return materialize(tiles.applyInArrow(lambda tile: report(tile, forest), schema))
 
 
