@@ -46,7 +46,8 @@ def component_roots(pairs: DataFrame) -> DataFrame:
 
     Each node joins the neighbour, or itself, with the least hash, and the groups so formed are the nodes of the
     next, smaller graph. That takes a logarithmic number of passes however long the paths are (Bögeholz et al.,
-    "In-database connected component analysis", 2020).
+    "In-database connected component analysis", 2020). Every other pass takes the least node instead, which closes at
+    once the stars around a least member that callers mostly give.
     """
     remaining = Step(pairs.distinct())
     if not remaining.count:
@@ -69,7 +70,8 @@ def component_roots(pairs: DataFrame) -> DataFrame:
 
 
 def _join_least_neighbour(pairs: DataFrame, seed: int) -> DataFrame:
-    own, other = (f"struct(xxhash64({end}, {seed}) AS rank, {end} AS root)" for end in ("node", "other"))
+    rank = f"xxhash64({{}}, {seed})" if seed % 2 else "0"
+    own, other = (f"struct({rank.format(end)} AS rank, {end} AS root)" for end in ("node", "other"))
     return materialize(both_ways(pairs).groupBy("node").agg(F.expr(f"least({own}, min({other})).root AS root")))
 
 
