@@ -2,8 +2,10 @@
 
 Sources are searched in batches. A row stands for one node and batch, and holds an array with a number per source.
 Batches of titles start one step after batches of actors, so that each ring of the search holds one kind of node.
+No path runs through an actor with one title, so these are never visited, and only counted as their title's `leaves`.
 """
 
+import dataclasses
 import logging
 import math
 
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.vectors import each_place, sum_of_places
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.messages import Messenger
+from reelmill.operators.joins import lookup
 from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL
 from reelmill.sources.scratch import Step, read_steps
 
@@ -36,7 +39,7 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     wanted = min(graph.node_count, math.ceil(STANDARD_ERRORS**2 * (1 - max_error) / max_error))
     used, shares = 0, []
     estimates = graph.actors.select(F.col("name").alias("actor"), F.lit(0.0).alias("betweenness"))
-    with Messenger(graph, weight=wanted // 4, combine_first=True) as messenger:
+    with Messenger(_with_leaves(graph), weight=wanted // 4, combine_first=True) as messenger:
         while used < wanted:
             shares += _path_shares(messenger, shuffled.limit(wanted).offset(used))
             used = wanted
@@ -57,6 +60,11 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     return estimates.select("actor", F.least("betweenness", F.lit(1.0)).alias("betweenness"))
 
 
+def _with_leaves(graph: CastGraph) -> CastGraph:
+    leaves = graph.edges.groupBy("title").agg(F.count_if(F.col("actor_degree") == 1).alias("leaves"))
+    return dataclasses.replace(graph, edge_table=Step(lookup(graph.edges, leaves, ["title"])))
+
+
 def _moments(graph: CastGraph, shares: DataFrame, sources: int) -> DataFrame:
     """Per actor, the mean and variance over the sources of the share of their paths that pass the actor.
 
@@ -74,7 +82,8 @@ def _moments(graph: CastGraph, shares: DataFrame, sources: int) -> DataFrame:
 def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
     """The rings of actors, with the weight of the targets that each of an actor's `paths` leads `onward` to."""
     rings = _count_paths(messenger, sources)
-    weight = _per_source("if(paths[{i}] > 0, pow(paths[{i}] * distance, -1) + coalesce(onward[{i}], 0), 0)")
+    targets = "(pow(distance, -1) + leaves / (distance + 1))"
+    weight = _per_source("if(paths[{i}] > 0, " + targets + " / paths[{i}] + coalesce(onward[{i}], 0), 0)")
     weighed = rings[-1].rows.selectExpr("*", "cast(null AS array<double>) AS onward")
     shares: list[Step] = []
     for number in reversed(range(len(rings) - 1)):
@@ -92,11 +101,12 @@ def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
 
 def _count_paths(messenger: Messenger, sources: DataFrame) -> list[Step]:
     """Ring by ring, the nodes at each `distance` from the sources, with their numbers of shortest `paths`."""
+    # All messages to one node and batch agree in these.
+    alike = "max(degree) AS degree", "max(leaves) AS leaves", "max(distance) + 1 AS distance"
     rings = [Step(_batches(sources, ACTOR_LABEL))]
     while len(rings) == 1 or rings[-1].count:
-        received = _send_to_ring(messenger, len(rings), rings[-1].rows).groupBy(*_SEARCHED, "degree", "distance")
-        reached = received.agg(F.expr(_per_source("sum(paths[{i}])") + " AS paths"))
-        reached = reached.withColumn("distance", F.expr("distance + 1"))
+        received = _send_to_ring(messenger, len(rings), rings[-1].rows.drop("leaves")).groupBy(*_SEARCHED)
+        reached = received.agg(*map(F.expr, (*alike, _per_source("sum(paths[{i}])") + " AS paths")))
         if len(rings) == 1:
             rings.append(Step(reached.unionByName(_batches(sources, MOVIE_LABEL))))
         else:
@@ -109,7 +119,7 @@ def _first_visits(reached: DataFrame, earlier: DataFrame) -> DataFrame:
     """Edges join actors with titles, so a node is new to a source unless that had it two rings `earlier`."""
     fresh = _per_source("if(earlier[{i}] > 0, 0, paths[{i}])")
     compared = reached.join(earlier.selectExpr(*_SEARCHED, "paths AS earlier"), _SEARCHED, "left")
-    return compared.selectExpr(*_SEARCHED, "degree", "distance", f"{fresh} AS paths").where("array_max(paths) > 0")
+    return compared.withColumn("paths", F.expr(fresh)).drop("earlier").where("array_max(paths) > 0")
 
 
 def _batches(sources: DataFrame, kind: str) -> DataFrame:
@@ -117,11 +127,13 @@ def _batches(sources: DataFrame, kind: str) -> DataFrame:
     numbered = sources.where(F.col("kind") == kind).selectExpr("*", "row_number() OVER (ORDER BY node) - 1 AS number")
     batch = f"2 * (number div {SOURCES_PER_BATCH}) + {int(kind == MOVIE_LABEL)} AS batch"
     paths = _per_source(f"double(number % {SOURCES_PER_BATCH} = {{i}})")
-    return numbered.selectExpr("node", batch, "degree", "0 AS distance", f"{paths} AS paths")
+    return numbered.selectExpr("node", batch, "degree", "0L AS leaves", "0 AS distance", f"{paths} AS paths")
 
 
 def _send_to_ring(messenger: Messenger, number: int, senders: DataFrame) -> DataFrame:
-    return messenger.to_titles(senders) if number % 2 else messenger.to_actors(senders)
+    if number % 2:
+        return messenger.to_titles(senders)
+    return messenger.to_actors(senders).where("degree > 1").withColumn("leaves", F.expr("0L"))
 
 
 def _per_source(template: str) -> str:

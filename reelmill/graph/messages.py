@@ -21,6 +21,7 @@ class Messenger:
     The edges are partitioned, sorted and cached once, so a step shuffles only the messages. If the graph has
     hubs, their edges are split into shards that each get a copy of the hub's row, and the caller's aggregation
     combines messages before the shuffle. A cached partition that is lost is rebuilt from the written edges.
+    Any further columns of the edges are delivered with each message.
     """
 
     def __init__(self, graph: CastGraph, weight: int = 1, combine_first: bool = False):
@@ -30,6 +31,7 @@ class Messenger:
         """
         self.spark = loop_session(graph.spark, tasks_for(graph.spark, graph.edge_count * weight))
         self._edges = graph.edge_table.rows_in(self.spark)
+        self._labels = [name for name in self._edges.columns if name not in _FROM_ACTORS]
         shard_edges = ROWS_PER_KEY.of(graph.spark)
         self._shards = f"ceil(degree / {shard_edges})"
         self._has_hubs = graph.max_degree > shard_edges
@@ -59,7 +61,7 @@ class Messenger:
             senders = senders.selectExpr("*", f"explode(sequence(0, {self._shards} - 1)) AS _shard")
             senders = senders.repartition(*self._keys)
         joined = self._arcs(directions).join(senders, self._keys)
-        delivered = joined.selectExpr("_to AS node", "_to_degree AS degree", *values)
+        delivered = joined.selectExpr("_to AS node", "_to_degree AS degree", *values, *self._labels)
         # Otherwise one shuffle by receiver serves all that the caller groups by node, and the next step.
         return delivered if self._combine_first else delivered.repartition("node")
 
@@ -67,9 +69,9 @@ class Messenger:
         if directions not in self._cached:
             ends = F.stack(F.lit(len(directions)), *(name for direction in directions for name in direction))
             self._cached[directions] = (
-                self._edges.select(ends.alias("node", "degree", "_to", "_to_degree"))
+                self._edges.select(ends.alias("node", "degree", "_to", "_to_degree"), *self._labels)
                 .withColumn("_shard", F.expr(f"pmod(xxhash64(_to), {self._shards})"))
-                .select(*self._keys, "_to", "_to_degree")
+                .select(*self._keys, "_to", "_to_degree", *self._labels)
                 .repartition(*self._keys)
                 .sortWithinPartitions(*self._keys)
                 .persist()
