@@ -35,7 +35,8 @@ def reconcile_stages(store: DataFrame, lines: DataFrame, lake: DataFrame, wareho
     exported_id = F.when(document.isNotNull(), F.array(typed(document["id"], LONG)))
     exported = with_documents(lines, outline_of(record(id=LONG))).select(F.explode(exported_id).alias("id"))
     stages = {"store": store, "export": exported, "lake": lake, "warehouse": warehouse}
-    tagged = (rows.select("id", F.lit(stage).alias("stage")) for stage, rows in stages.items())
+    export_first = sorted(stages, key=lambda stage: stage != "export")
+    tagged = (stages[stage].select("id", F.lit(stage).alias("stage")) for stage in export_first)
     first_gap = (
         F.when(F.col("export_rows") != F.col("store_rows"), "export")
         .when(F.col("lake_rows") != F.col("export_rows"), "lake")

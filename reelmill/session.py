@@ -1,16 +1,18 @@
-"""Spark sessions: the command line's, and the one in which loops run. Library functions accept any session."""
+"""Spark sessions. Library functions accept any, and work that needs other settings runs in a sibling of it."""
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+# With this, a key given twice in a JSON object counts by its last value. Without it, the object is unreadable.
+LAST_JSON_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line behind every column expression takes a dozen calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Streaming state outgrows the heap, so it is kept on the executors' disks.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    **LAST_JSON_KEY_WINS,
 }
 
 _LOOP_SETTINGS = {
@@ -32,10 +34,28 @@ def build_session(app_name: str = "reelmill") -> SparkSession:
 
 
 def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """A sibling of `spark`, on the same executors, tuned to run one plan many times. `spark` stays as it is."""
+    """A sibling of `spark` that is tuned to run one plan many times."""
+    return _sibling(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)})
+
+
+def under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
+    """The same rows in a session that has `settings`. A join or union runs in the session of its left side."""
+    spark = rows.sparkSession
+    if all(spark.conf.get(key) == value for key, value in settings.items()):
+        return rows
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return _sibling(spark, settings).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _sibling(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like `spark`, on the same executors, but with `settings`. `spark` stays as it is."""
     session = spark.newSession()
     inherited = session.conf.getAll
-    for key, value in (spark.conf.getAll | _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}).items():
+    for key, value in (spark.conf.getAll | settings).items():
         if inherited.get(key) != value and (key not in inherited or session.conf.isModifiable(key)):
             session.conf.set(key, value)
     return session

@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, VariantType
 from reelmill.functions.json_values import outline_of, typed, unwrap_date, wrap_date
 from reelmill.operators.sizing import spread
 from reelmill.schemas import DATE_COLUMNS, JSON_KEYS, JSON_MOVIE, MOVIE, TEXT, record
+from reelmill.session import LAST_JSON_KEY_WINS, under_settings
 from reelmill.sources.generations import newest_generation, next_generation
 from reelmill.sources.readiness import require_dataset
 from reelmill.sources.scratch import observed
@@ -82,16 +83,17 @@ def _as_lines(text: DataFrame) -> DataFrame:
 def with_documents(lines: DataFrame, outline: DataType) -> DataFrame:
     """Add `document`: the body taken apart as `outline` if it is one complete JSON object, else null.
 
-    A key given twice counts by its last value. Spark offers that only as a session setting, which is set here.
+    A key given twice counts by its last value. Spark offers that only as a session setting, so the result may belong
+    to a sibling session, and should be the left side of any join or union.
     """
-    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    lines = under_settings(spread(lines), LAST_JSON_KEY_WINS)
     # The parser ignores whatever follows a complete value. So the body is parsed as the first item of a list
     # whose second item is the body's hash, which is found there only if nothing stands in between.
     seal = F.xxhash64("body")
     sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]")))
     whole_object = F.col("body").rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
     document = F.when(whole_object, F.try_variant_get("_sealed", "$[0]", outline.simpleString()))
-    return spread(lines).withColumn("_sealed", sealed).withColumn("document", document).drop("_sealed")
+    return lines.withColumn("_sealed", sealed).withColumn("document", document).drop("_sealed")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from reelmill.schemas import ACTED_IN, DOCUMENT, JSON_KEYS, LONG, MOVIE, TEXT, record
+from reelmill.schemas import ACTED_IN, DOCUMENT, EXPORT_LINE, JSON_KEYS, LONG, MOVIE, TEXT, record
 from reelmill.sources.csv_files import read_csv, write_csv
 from reelmill.sources.export import parse_lines, read_export, read_own_export, write_export
 from reelmill.sources.lake import Lake, read_all_generations
@@ -88,6 +88,13 @@ def test_the_lake_quarantines_foreign_damage_and_refuses_its_own(spark, tmp_path
     assert values_of(lake.movies(), "id") == [1]
 
 
+def test_a_repeated_key_counts_by_its_last_value_and_the_session_stays_as_it_was(spark, tmp_path):
+    before, lake = spark.conf.getAll, Lake(spark, str(tmp_path))
+    lake.load_lines(frame(spark, EXPORT_LINE, [{"line_id": 1, "body": '{"id": 1, "id": 2}'}]))
+    assert values_of(lake.movies(), "id") == [2]
+    assert spark.conf.getAll == before
+
+
 def test_a_failed_export_or_csv_leaves_the_previous_one_readable(spark, tmp_path):
     documents = frame(spark, DOCUMENT, [{"id": 1}])
     for write, rows, path in ((write_export, documents, "export"), (write_csv, documents.select("id"), "csv")):
