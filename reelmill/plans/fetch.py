@@ -24,6 +24,7 @@ from reelmill.operators.joins import lookup, unseen
 from reelmill.operators.listings import PAGE_LIMIT, RUN, listings, page_failed, within_page_limit
 from reelmill.operators.ranking import number_rows
 from reelmill.schemas import BOOLEAN, DATE, INT, LISTED_MOVIE, LONG, TABLES, TEXT, TIMESTAMP, record
+from reelmill.sources import files
 from reelmill.sources.scratch import materialize
 from reelmill.sources.service import CREDITS_PATH, PAGE_PATH, Service, ServiceError
 from reelmill.sources.tables import read_table_or_empty, table_path
@@ -96,7 +97,7 @@ class Fetcher:
 
     def _pages_of(self, runs: DataFrame) -> DataFrame:
         pages = read_landed(runs.sparkSession, self.landing, "feed_pages")
-        # A file holds the days of one fetch, so the bounds let the scan skip the others.
+        # The bounds let the scan skip all other days.
         first, last = runs.agg(F.min("run_date"), F.max("run_date")).first()
         return pages.where(F.col("run_date").between(F.lit(first), F.lit(last))).join(runs, list(RUN), "left_semi")
 
@@ -114,11 +115,15 @@ class Fetcher:
         return number_rows(answers, ["fetched_at", *keys.names], "number")
 
     def _land(self, answers: DataFrame, table: str) -> DataFrame:
-        earlier = read_landed(answers.sparkSession, self.landing, table)
+        spark, path = answers.sparkSession, table_path(self.landing, table)
+        earlier = read_landed(spark, self.landing, table)
         last_id = earlier.agg(F.max("fetch_id")).first()[0] or 0
         stamped = answers.withColumns({"fetch_id": F.col("number") + (last_id + 1), "landed_at": utc_now()})
-        conform(stamped, earlier.schema).write.parquet(table_path(self.landing, table), mode="append")
-        return read_landed(answers.sparkSession, self.landing, table).where(F.col("fetch_id") > last_id)
+        # Pages get a folder per day, unless the table was begun flat: Spark would then overlook the earlier files.
+        is_flat = any(name.endswith(".parquet") for name in files.names_in(spark, path))
+        by_day = "run_date" if "run_date" in earlier.columns and not is_flat else None
+        conform(stamped, earlier.schema).write.parquet(path, mode="append", partitionBy=by_day)
+        return read_landed(spark, self.landing, table).where(F.col("fetch_id") > last_id)
 
 
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:

@@ -143,6 +143,8 @@ def test_dead_addresses_cost_no_other_answer_and_are_all_that_is_asked_again(spa
     assert [tuple(report.values()) for report in reports] == [(3, 2, 2), (1, 1, 0), (0, 0, 0)]
     landed = read_landed(spark, landing, "credit_responses").selectExpr("movie_id", "id", "contains(body, 'unknown')")
     assert_same_rows(landed, [(0, None, None), (0, 0, True), (1, 1, True)])
+    assert (tmp_path / "feed_pages.parquet" / "run_date=2024-03-01").exists()
+    assert commands.harvest(spark, f"{tmp_path}/typed", landing, [DAY_1], keep_repeats=False)["rows"] == 2
     assert commands.harvest_whole(spark, f"{tmp_path}/root", landing, [DAY_1]) == {"rows": 2, "changed": 2}
 
 
