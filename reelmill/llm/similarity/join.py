@@ -29,6 +29,8 @@ from reelmill.sources.scratch import Step, materialize
 # Up to so many candidates are picked from the corpus by a broadcast of their hashes. With more, the corpus is shuffled.
 BROADCAST_CANDIDATES = Setting("spark.reelmill.broadcastCandidates", 4_000_000)
 
+_ROUNDING_MARGIN = 1e-9
+
 
 class SimilarityJoin:
     """The links among `docs` (doc_id, text), in several forms that share the search for candidates."""
@@ -38,9 +40,20 @@ class SimilarityJoin:
         self.forest = forest
 
     def classes(self) -> DataFrame:
-        """Per document: doc_id, class_id, class_size, and n_links, the other documents at or above the threshold."""
-        classified = self._classify(self._summaries(self._all_tiles))
-        by_text = classified.selectExpr("digest", "founder.doc_id AS class_id", "class_size", "n_links")
+        """Per document: doc_id, class_id, class_size, and n_links, the other documents at or above the threshold.
+
+        Jaccard distance obeys the triangle inequality, so the texts within half the allowed distance of one text are
+        all linked. The links within such a clique are counted without comparing its pairs.
+        """
+        pivots = Step(self._homes.plan_pivots())
+        if pivots.count:
+            cliques = self._cliques(pivots)
+            totals = cliques.rows.groupBy("root").agg(F.sum("copies").alias("total"))
+            within = lookup(cliques.rows, totals, ["root"]).selectExpr("text_id", "root", "total - copies")
+            found = self._summaries_outside(cliques).union(within)
+        else:
+            found = self._summaries(self._all_tiles)
+        by_text = self._classify(found).selectExpr("digest", "founder.doc_id AS class_id", "class_size", "n_links")
         return lookup(self._members, by_text, ["digest"]).drop("digest")
 
     def first_of_each_class(self) -> DataFrame:
@@ -52,7 +65,7 @@ class SimilarityJoin:
         probes = Step(self._homes.plan_probes())
         if probes.count:
             early = self._summaries(probes)
-            found = early.union(self._summaries(Step(self._homes.settled(_components(early)).plan_tiles())))
+            found = early.union(self._summaries_outside(Step(self._homes.large(_components(early)))))
         else:
             found = self._summaries(self._all_tiles)
         founders = self._classify(found).where("is_founder").select("founder.row_key")
@@ -108,6 +121,17 @@ class SimilarityJoin:
         n_links, is_founder = "copies - 1 + coalesce(linked, 0) AS n_links", "founder = first AS is_founder"
         return materialize(every.selectExpr("digest", n_links, "class_size", "founder", is_founder))
 
+    def _cliques(self, pivots: Step) -> Step:
+        """The large groups of texts that are close enough to one pivot, their `root`, to be linked to each other."""
+        halfway = (1 + self.forest.threshold) / 2 + _ROUNDING_MARGIN
+        close = self._verify(pivots, list_links, LINK).where(F.col("similarity") > halfway)
+        members = close.selectExpr("explode(array(text_id, other))", "least(text_id, other)").distinct()
+        return Step(self._homes.large(members.toDF("text_id", "root")))
+
+    def _summaries_outside(self, groups: Step) -> DataFrame:
+        """The summaries of all links but those within one of `groups`."""
+        return self._summaries(Step(self._homes.settled(groups.rows).plan_tiles()) if groups.count else self._all_tiles)
+
     def _summaries(self, plan: Step) -> DataFrame:
         return self._verify(plan, summarize_links, LINK_SUMMARY)
 
@@ -117,7 +141,7 @@ class SimilarityJoin:
         if plan.count <= BROADCAST_CANDIDATES.of(spark):
             wanted = plan.rows.select(F.xxhash64("digest").alias("wanted"))
             texts = texts.join(F.broadcast(wanted), F.xxhash64("digest") == F.col("wanted"), "left_semi")
-        shipped = plan.rows.join(texts.dropDuplicates(["digest"]), "digest").drop("digest")
+        shipped = lookup(plan.rows, texts.dropDuplicates(["digest"]), ["digest"]).drop("digest")
         # Tiles differ widely in size, and ranges give each task an equal number of rows where hashes would not.
         tiles = shipped.repartitionByRange(shuffle_width(spark), "low", "high").groupBy("low", "high")
         return materialize(tiles.applyInArrow(lambda tile: report(tile, forest), schema))

@@ -31,8 +31,8 @@ class Homes:
         self._homed, self._texts = homed, texts
         self._block_texts = BLOCK_TEXTS.of(texts.sparkSession)
         residents = materialize(texts.join(homed.select("text_id", "home").distinct(), "text_id"))
-        blocks = F.ceil(F.sum(_load()) / self._block_texts)
-        self._sizes = materialize(residents.groupBy("home").agg(blocks.alias("blocks")))
+        blocks = F.ceil(F.sum(_load()) / self._block_texts).alias("blocks")
+        self._sizes = materialize(residents.groupBy("home").agg(blocks, F.min("text_id").alias("pivot")))
         own_number = F.pmod(F.xxhash64("text_id"), "blocks")
         self._residents = lookup(residents, self._sizes, ["home"]).withColumn("own_number", own_number)
 
@@ -58,20 +58,30 @@ class Homes:
 
     def plan_probes(self) -> DataFrame:
         """A plan of linear size, in which each block of a crowded home meets only the home's first block."""
-        numbers = F.when(F.col("own_number") == 0, _all_numbers()).otherwise(F.lit([0]))
-        crowded = self._residents.where("blocks > 2").withColumn("number", F.explode(numbers))
-        return self._as_plan(crowded.withColumn("other", _block("number")))
-
-    def settled(self, components: DataFrame) -> "Homes":
-        """Give each of the known `components` (text_id, root) that outgrows a block a settled home of its own.
-
-        Links within it are no longer sought. Settled homes are told from the others by their negative numbers.
-        """
-        loads = components.join(self._texts, "text_id").groupBy("root").agg(F.sum(_load()).alias("load"))
-        large = materialize(loads.where(F.col("load") > self._block_texts))
-        moved = self._homed.join(lookup(components, large, ["root"], "left_semi"), "text_id", "left")
+        return self._plan_around(0, self._residents)
+
+    def plan_pivots(self) -> DataFrame:
+        """A plan of linear size, in which each text of a crowded home meets only the one with the least text_id."""
+        apart = F.when(F.col("text_id") == F.col("pivot"), -1).otherwise(F.col("own_number"))
+        return self._plan_around(-1, self._residents.withColumn("own_number", apart))
+
+    def large(self, groups: DataFrame) -> DataFrame:
+        """The members of those `groups` (text_id, root) that outgrow a block, with the columns of their texts."""
+        members = groups.join(self._texts, "text_id")
+        loads = members.groupBy("root").agg(F.sum(_load()).alias("load"))
+        heavy = materialize(loads.where(F.col("load") > self._block_texts))
+        return lookup(members, heavy, ["root"], "left_semi", skew_from=groups)
+
+    def settled(self, groups: DataFrame) -> "Homes":
+        """Give each of `groups` a settled home, within which no links are sought. Its number is negative."""
+        moved = self._homed.join(groups, "text_id", "left")
         return Homes(materialize(moved.selectExpr("text_id", "node", "coalesce(-1 - root, home) AS home")), self._texts)
 
+    def _plan_around(self, hub: int, residents: DataFrame) -> DataFrame:
+        numbers = F.when(F.col("own_number") == hub, _all_numbers()).otherwise(F.lit([hub]))
+        crowded = residents.where("blocks > 2").withColumn("number", F.explode(numbers))
+        return self._as_plan(crowded.withColumn("other", _block("number")))
+
     def _as_plan(self, with_other: DataFrame) -> DataFrame:
         own = _block("own_number")
         tile = F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")

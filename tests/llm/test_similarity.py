@@ -77,17 +77,20 @@ def test_crowds_chains_and_awkward_rows_on_the_routes_for_huge_tables(spark, at_
     assert listed == Counter(pair for pair in pairs if pair[0] != pair[1])
 
 
-def test_a_crowd_of_near_copies_is_reduced_to_one_by_linear_work(spark, configure, monkeypatch):
-    def counted(join, plan):
+def test_a_crowd_of_near_copies_is_counted_and_reduced_to_one_by_linear_work(spark, configure, monkeypatch):
+    def counted(join, plan, *report):
         shipped.append(plan.count)
-        return summaries(join, plan)
+        return verify(join, plan, *report)
 
-    shipped, summaries = [], SimilarityJoin._summaries
-    monkeypatch.setattr(SimilarityJoin, "_summaries", counted)
+    shipped, verify = [], SimilarityJoin._verify
+    monkeypatch.setattr(SimilarityJoin, "_verify", counted)
     configure(BLOCK_TEXTS.key, 16)
     crowd = [doc(number, f"{prose(40, 100)} {number}") for number in range(2_000)]
-    assert tally(SimilarityJoin(documents(spark, crowd)).first_of_each_class(), "doc_id") == {(0,): 1}
-    assert sum(shipped) < 3 * len(crowd)
+    crowd += [crowd[7], doc(2_000, prose(40, 118))]
+    join = SimilarityJoin(documents(spark, crowd + [doc(2_001, prose(40, 135))]))
+    assert tally(join.classes(), "class_id", "n_links") == {(0, 2_001): 2_001, (0, 2_002): 1, (0, 1): 1}
+    assert tally(join.first_of_each_class(), "doc_id") == {(0,): 1}
+    assert sum(shipped) < 8 * len(crowd)
 
 
 def test_the_forest_reaches_its_recall_at_the_threshold_and_leaves_strangers_apart(spark):
