@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from reelmill.functions.dates import DAY_SHAPE, parse_day
 from reelmill.operators.columns import update_where
 from reelmill.schemas import DATE_COLUMNS
-from reelmill.sources.versioned import VersionedTable
+from reelmill.sources.document_store import DocumentStore
 
 
 class BadDateError(ValueError):
@@ -25,24 +25,25 @@ def is_bad_text(text: Column) -> Column:
     return text.isNotNull() & parse_day(text).isNull()
 
 
-def type_dates_of_runs(store: VersionedTable, run_dates: Sequence[datetime.date], strict: bool = False) -> dict:
+def type_dates_of_runs(store: DocumentStore, run_dates: Sequence[datetime.date], strict: bool = False) -> dict:
     """Type the documents of the given runs, rewriting only those days of the store.
 
     A bad release text stays as it is, beside a null date. With `strict` it fails the job before any write.
     Returns how many documents were due and how many had a bad text.
     """
     due = is_due(run_dates)
+    days = store.slices_of(store.read().where(due))
+    documents = store.read_slices(days)
     bad = F.count_if(is_bad_text(F.col("release_date_text")))
-    report = store.read().where(due).agg(F.count("*").alias("due"), bad.alias("bad_release")).first().asDict()
+    report = documents.where(due).agg(F.count("*").alias("due"), bad.alias("bad_release")).first().asDict()
     if strict and report["bad_release"]:
         raise BadDateError("{bad_release} of {due} due documents have a bad release date".format(**report))
     if report["due"]:
-        typed = _typed("created_at") | _typed("release_date")
-        store.update(lambda documents: documents.where(due), lambda documents: update_where(documents, due, typed))
+        store.replace_slices(days, update_where(documents, due, _typed("created_at") | _typed("release_date")))
     return report
 
 
-def type_leftover_dates(store: VersionedTable) -> None:
+def type_leftover_dates(store: DocumentStore) -> None:
     """Type every readable date text that stopped runs left behind, whichever run it belongs to."""
     created, released = (F.isnull(name) & parse_day(F.col(f"{name}_text")).isNotNull() for name in DATE_COLUMNS)
 
