@@ -20,72 +20,78 @@ _SHINGLES_PER_TEXT = 1024
 # How often the least text id is passed on through the nodes. It affects only how many tiles there are.
 _HOMING_STEPS = 2
 
+# The wing of the texts that belong to no settled group.
+_OPEN_WING = -1
+
 
 class Homes:
-    """The homes of those `texts` (text_id, shingles, ...) that have candidates, given as (text_id, node, home).
+    """The `residents` (text_id, shingles, ..., home, wing), and the homes that each `calls` at (text_id, home).
 
-    A plan has a text's row once for each tile that needs it, with its own `block` and the tile's, `low` and `high`.
+    A group within which no more links are sought is *settled* in a wing of its home, with blocks of its own. A plan has
+    a text's row once for each tile that needs it, with its own `block` and the tile's, `low` and `high`.
     """
 
-    def __init__(self, homed: DataFrame, texts: DataFrame):
-        self._homed, self._texts = homed, texts
-        self._block_texts = BLOCK_TEXTS.of(texts.sparkSession)
-        residents = materialize(texts.join(homed.select("text_id", "home").distinct(), "text_id"))
+    def __init__(self, residents: DataFrame, calls: DataFrame):
+        self._residents, self._calls = materialize(residents), calls
+        self._block_texts = BLOCK_TEXTS.of(residents.sparkSession)
         blocks = F.ceil(F.sum(_load()) / self._block_texts).alias("blocks")
-        self._sizes = materialize(residents.groupBy("home").agg(blocks, F.min("text_id").alias("pivot")))
+        self._wings = materialize(self._residents.groupBy("home", "wing").agg(blocks, F.min("text_id").alias("pivot")))
         own_number = F.pmod(F.xxhash64("text_id"), "blocks")
-        self._residents = lookup(residents, self._sizes, ["home"]).withColumn("own_number", own_number)
+        self._placed = lookup(self._residents, self._wings, ["home", "wing"]).withColumn("own_number", own_number)
 
     @classmethod
     def of(cls, visits: DataFrame, texts: DataFrame) -> "Homes":
-        """Find homes for the texts that share a node among `visits` (text_id, node)."""
+        """Find homes for those `texts` that share a node among `visits` (text_id, node)."""
         homed = visits.withColumn("home", F.col("text_id"))
         for _ in range(_HOMING_STEPS):
             nodes = homed.groupBy("node").agg(F.min("home").alias("home"), F.count("*").alias("texts"))
             heard = lookup(homed.drop("home"), materialize(nodes.where("texts > 1").drop("texts")), ["node"])
             homed = materialize(heard.withColumn("home", F.min("home").over(Window.partitionBy("text_id"))))
-        return cls(homed, texts)
+        present = materialize(homed.select("node", "home").distinct())
+        calls = materialize(lookup(homed.drop("home"), present, ["node"]).select("text_id", "home").distinct())
+        residents = texts.join(homed.select("text_id", "home").distinct(), "text_id")
+        return cls(residents.withColumn("wing", F.lit(_OPEN_WING).cast("long")), calls)
 
     def plan_tiles(self) -> DataFrame:
-        """A plan in which all candidates meet, except those that share a settled home."""
-        present = materialize(self._homed.selectExpr("node", "home AS called").distinct())
-        is_open = (F.col("home") >= 0) | (F.col("home") != F.col("called"))
-        met = lookup(self._homed, present, ["node"]).where(is_open)
-        calls = lookup(materialize(met.selectExpr("text_id", "called AS home").distinct()), self._sizes, ["home"])
-        numbered = calls.withColumn("number", F.explode(_all_numbers()))
-        others = numbered.select("text_id", _block("number").alias("other"))
-        return self._as_plan(others.join(self._residents, "text_id"))
+        """A plan in which all candidates meet, except those of one settled group."""
+        wings = lookup(self._calls, self._wings, ["home"])
+        called = wings.selectExpr("text_id", "home AS other_home", "wing AS other_wing", "blocks")
+        met = self._placed.drop("blocks").join(called, "text_id")
+        wanted = met.where((F.col("wing") == _OPEN_WING) | (F.col("wing") != F.col("other_wing")))
+        return self._as_plan(wanted, _all_numbers())
 
     def plan_probes(self) -> DataFrame:
         """A plan of linear size, in which each block of a crowded home meets only the home's first block."""
-        return self._plan_around(0, self._residents)
+        return self._plan_around(0, self._placed)
 
     def plan_pivots(self) -> DataFrame:
         """A plan of linear size, in which each text of a crowded home meets only the one with the least text_id."""
         apart = F.when(F.col("text_id") == F.col("pivot"), -1).otherwise(F.col("own_number"))
-        return self._plan_around(-1, self._residents.withColumn("own_number", apart))
+        return self._plan_around(-1, self._placed.withColumn("own_number", apart))
 
     def large(self, groups: DataFrame) -> DataFrame:
-        """The members of those `groups` (text_id, root) that outgrow a block, with the columns of their texts."""
-        members = groups.join(self._texts, "text_id")
+        """The members of those `groups` (text_id, root) that outgrow a block, with the columns of the residents."""
+        members = groups.join(self._residents, "text_id")
         loads = members.groupBy("root").agg(F.sum(_load()).alias("load"))
         heavy = materialize(loads.where(F.col("load") > self._block_texts))
         return lookup(members, heavy, ["root"], "left_semi", skew_from=groups)
 
     def settled(self, groups: DataFrame) -> "Homes":
-        """Give each of `groups` a settled home, within which no links are sought. Its number is negative."""
-        moved = self._homed.join(groups, "text_id", "left")
-        return Homes(materialize(moved.selectExpr("text_id", "node", "coalesce(-1 - root, home) AS home")), self._texts)
+        """These homes, with each of `groups` (text_id, root) in a wing of its own."""
+        moved = self._residents.drop("wing").join(groups.selectExpr("text_id", "root AS wing"), "text_id", "left")
+        return Homes(moved.fillna({"wing": _OPEN_WING}), self._calls)
 
-    def _plan_around(self, hub: int, residents: DataFrame) -> DataFrame:
-        numbers = F.when(F.col("own_number") == hub, _all_numbers()).otherwise(F.lit([hub]))
-        crowded = residents.where("blocks > 2").withColumn("number", F.explode(numbers))
-        return self._as_plan(crowded.withColumn("other", _block("number")))
+    def _plan_around(self, hub: int, placed: DataFrame) -> DataFrame:
+        crowded = placed.where("blocks > 2").selectExpr("*", "home AS other_home", "wing AS other_wing")
+        return self._as_plan(crowded, F.when(F.col("own_number") == hub, _all_numbers()).otherwise(F.lit([hub])))
 
-    def _as_plan(self, with_other: DataFrame) -> DataFrame:
-        own = _block("own_number")
-        tile = F.least(own, "other").alias("low"), F.greatest(own, "other").alias("high")
-        return with_other.select(*self._texts.columns, own.alias("block"), *tile)
+    def _as_plan(self, callers: DataFrame, numbers: Column) -> DataFrame:
+        """Send each of `callers` to the tiles with the blocks of those `numbers` in its other_home and other_wing."""
+        own = F.xxhash64("home", "wing", "own_number")
+        other = F.xxhash64("other_home", "other_wing", "number")
+        tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
+        sent = callers.withColumn("number", F.explode(numbers))
+        return sent.select(*self._residents.drop("home", "wing").columns, own.alias("block"), *tile)
 
 
 def _load() -> Column:
@@ -94,7 +100,3 @@ def _load() -> Column:
 
 def _all_numbers() -> Column:
     return F.sequence(F.lit(0), F.col("blocks") - 1)
-
-
-def _block(number: str) -> Column:
-    return F.xxhash64("home", F.col(number).cast("long"))
