@@ -29,7 +29,8 @@ def load_lake(warehouse: Warehouse, path: str) -> dict:
     spark, path = warehouse.spark, newest_generation(warehouse.spark, path)
     require_dataset(spark, path, "the Parquet data to load")
     given = spark.read.parquet(path, recursiveFileLookup=True)
-    movies = in_current_shape(given)
+    # A lake of this library's own also holds its quarantined lines, which are no movies.
+    movies = in_current_shape(given.where(F.isnull("rejected_text")) if "rejected_text" in given.columns else given)
     warehouse.restore()
     if not warehouse.exists():
         warehouse.publish(no_rows(spark, MOVIE))

@@ -13,8 +13,9 @@ from reelmill.plans.queries import keep_unknown_fields
 from reelmill.plans.republish import republish
 from reelmill.plans.whole_entries import harvest_whole_entries
 from reelmill.plans.withdrawal import withdraw
-from reelmill.schemas import DOCUMENT, FEED_PAGE, MOVIE, PAGE_ANSWER, UNTYPED_MOVIE
+from reelmill.schemas import DOCUMENT, EXPORT_LINE, FEED_PAGE, MOVIE, PAGE_ANSWER, UNTYPED_MOVIE
 from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.lake import Lake
 from reelmill.sources.readiness import MissingInputError
 from tests.builders import DAY_1, cast, edge_frame, frame, midnight, page
 from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
@@ -37,6 +38,8 @@ def test_declared_files_load_once_and_doubtful_ids_are_reported(spark, tmp_path,
     assert load("current") == {"rows": 1, "doubtful_ids": 0}
     expected = [(movie, cast("Ann"), midnight(DAY_1)) for movie in (7, 2**53, 2**53 + 1, None, None)]
     assert_same_rows(spark.table(f"{database}.imported").select("id", "cast_list", "created_at"), expected)
+    Lake(spark, f"{tmp_path}/own").load_lines(frame(spark, EXPORT_LINE, [{"body": '{"id": 1}'}, {"body": "[]"}]))
+    assert load("own") == {"rows": 1, "doubtful_ids": 0}
     with pytest.raises(MissingInputError):
         load("missing")
 
