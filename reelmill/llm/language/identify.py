@@ -34,16 +34,17 @@ _COUNTED_BYTES = 8 * 1024 * 1024
 
 
 def fit_language_model(
-    labelled: DataFrame, max_passages: int = 4_000, lexicon_words: int = 1_000, steps: int = 100, seed: int = 0
+    labelled: DataFrame, max_passages: int = 4_000, lexicon_share: float = 1e-4, steps: int = 100, seed: int = 0
 ) -> LanguageModel:
     """Learn from the `text` and `lang` of `labelled`.
 
-    The lexicon holds each language's `lexicon_words` commonest words, counted over all documents. The weights are
-    fitted in `steps` on at most `max_passages` passages of PASSAGE_CHARACTERS, shared evenly among the languages.
+    The lexicon holds the words that make up at least `lexicon_share` of a language, counted over all documents, which
+    also bounds their number. The weights are fitted in `steps` on at most `max_passages` passages of
+    PASSAGE_CHARACTERS, shared evenly among the languages.
     """
     texts = labelled.select("lang", "text").dropna()
     passages = _sample_passages(texts, max_passages, seed)
-    return LanguageModel.learn(passages, _lexicon(spread(texts), lexicon_words), steps, seed)
+    return LanguageModel.learn(passages, _lexicon(spread(texts), lexicon_share), steps, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -62,25 +63,31 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_passages(texts: DataFrame, max_passages: int, seed: int) -> pa.Table:
-    """From each language's distinct texts with the least hashes, a passage that starts at a random place."""
+    """From some of each language's distinct texts, drawn by hash, a passage that starts at a random place."""
     drawn = texts.withColumn("lot", F.xxhash64(F.lit(seed), "text"))
     lots = materialize(drawn.select("lang", "lot").distinct())
-    languages = lots.select("lang").distinct().count()
-    if languages > min(MAX_LANGUAGES, max_passages):
-        raise ValueError(f"{languages} languages are more than the model, or the sample, has room for")
-    chosen = Step(top_k(lots, ["lang"], ["lot"], max_passages // max(languages, 1)).drop("place"))
+    languages = Step(lots.groupBy("lang").count())
+    if languages.count > min(MAX_LANGUAGES, max_passages):
+        raise ValueError(f"{languages.count} languages are more than the model, or the sample, has room for")
+    each = max_passages // max(languages.count, 1)
+    # Thinned out to a few times its share, a language's texts fit one task however many it has.
+    one_in = F.greatest(F.floor(F.col("count") / (2 * each + 20)), F.lit(1))
+    thinned = lots.join(F.broadcast(languages.rows), "lang").where(F.pmod("lot", one_in) == 0)
+    chosen = top_k(thinned, ["lang"], ["lot"], each).select("lang", "lot")
     start = 1 + F.pmod("lot", F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1)))
     passage = F.substring("text", start.cast("int"), PASSAGE_CHARACTERS).alias("text")
-    sample = drawn.join(F.broadcast(chosen.rows), ["lang", "lot"]).select("lang", passage).distinct()
+    sample = drawn.join(F.broadcast(chosen), ["lang", "lot"]).select("lang", passage).distinct()
     return sample.toArrow().sort_by([("lang", "ascending"), ("text", "ascending")])
 
 
-def _lexicon(texts: DataFrame, words_per_language: int) -> Lexicon:
+def _lexicon(texts: DataFrame, least_share: float) -> Lexicon:
     counted = texts.mapInArrow(_count_words, "lang string, word string, count long")
-    totals = counted.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    entries = sorted(top_k(totals, ["lang"], [F.desc("count"), "word"], words_per_language).drop("count").collect())
+    counts = materialize(counted.groupBy("lang", "word").agg(F.sum("count").alias("count")))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
+    common = counts.join(F.broadcast(totals), "lang").where(F.col("count") >= least_share * F.col("total"))
+    entries = sorted(common.selectExpr("lang", "word", "floor(log10(total / count)) AS rarity").collect())
     classes: dict[tuple[str, int], int] = {}
-    numbers = [classes.setdefault((lang, place.bit_length()), len(classes)) for lang, _, place in entries]
+    numbers = [classes.setdefault((lang, rarity), len(classes)) for lang, _, rarity in entries]
     return Lexicon([entry.word for entry in entries], np.array(numbers, np.uint32))
 
 
