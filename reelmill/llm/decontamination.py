@@ -2,7 +2,8 @@
 
 A window is `window_words` consecutive folded words of a benchmark item; a shorter item is one window. The windows'
 hashes are broadcast and every place of every document is looked up in them, so only hits reach a shuffle. There they
-are verified by their words.
+are verified by their words. Only the report, which returns them, gathers the items of a window. So an instruction that
+most items begin with costs the filters no more than any other window.
 
 A null or empty text has no words: as a document it is clean, and as an item it has no window. Rows of the benchmark
 that share an item_id are one item, and an item with a null id contaminates but is not listed. Every document row gets
@@ -31,10 +32,12 @@ WINDOWS_PER_PASS = Setting("spark.reelmill.windowsPerPass", 8_000_000)
 
 def overlap_report(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Per document: doc_id, n_words, n_hit (words within a window), those words' spans, and the sorted item_ids."""
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids")
+    overlaps = _passages(_hits(docs, benchmark_windows(benchmark, window_words)), item_ids)
     counted = docs.select(document_key(), "doc_id", folded_word_count(whole_text()).alias("n_words"))
     no_items = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
     spans = F.coalesce("spans", F.array().cast(SPANS))
-    return counted.join(_overlaps(docs, benchmark, window_words), "document", "left").select(
+    return counted.join(overlaps, "document", "left").select(
         "doc_id",
         "n_words",
         covered(spans).alias("n_hit"),
@@ -45,8 +48,9 @@ def overlap_report(docs: DataFrame, benchmark: DataFrame, window_words: int = WI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """The unchanged rows of the documents in which no window occurs."""
-    overlaps = _overlaps(docs, benchmark, window_words).select("document")
-    return docs.select(document_key(), whole_row(docs)).join(overlaps, "document", "left_anti").select("row.*")
+    hits = _hits(docs, benchmark_windows(benchmark, window_words).select("window"))
+    contaminated = materialize(hits.select("document").distinct())
+    return docs.select(document_key(), whole_row(docs)).join(contaminated, "document", "left_anti").select("row.*")
 
 
 def cut_overlaps(
@@ -56,7 +60,7 @@ def cut_overlaps(
 
     The default filler holds a word, so the two sides of a cut cannot join into a new window.
     """
-    overlaps = _overlaps(docs, benchmark, window_words)
+    overlaps = _passages(_hits(docs, benchmark_windows(benchmark, window_words).select("window")))
     text = F.col("row.text")
     cut = F.when(F.isnull("spans"), text).otherwise(joined_around(word_pieces(text), F.col("spans"), filler))
     marked = docs.select(document_key(), whole_row(docs)).join(overlaps, "document", "left")
@@ -76,20 +80,21 @@ def benchmark_windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame:
-    """Per contaminated `document`: its merged word spans and item_ids."""
-    windows = Step(benchmark_windows(benchmark, window_words))
-    lengths = [length for (length,) in windows.rows.select(F.size("window")).distinct().collect()]
-    places = _places(docs, lengths or [window_words])
-    hashes = windows.rows.select(F.xxhash64("window").alias("hash"))
-    passes = max(1, math.ceil(windows.count / WINDOWS_PER_PASS.of(docs.sparkSession)))
+def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """Each place (document, start) at which one of the distinct `windows` stands, with that window's columns."""
+    known = Step(windows)
+    lengths = [length for (length,) in known.rows.select(F.size("window")).distinct().collect()]
+    places = _places(docs, lengths or [1])
+    hashes = known.rows.select(F.xxhash64("window").alias("hash"))
+    passes = max(1, math.ceil(known.count / WINDOWS_PER_PASS.of(docs.sparkSession)))
     shares = [hashes.where(F.pmod("hash", F.lit(passes)) == number) for number in range(passes)]
-    hits = reduce(DataFrame.union, (_look_up(places, share) for share in shares))
+    return lookup(reduce(DataFrame.union, (_look_up(places, share) for share in shares)), known.rows, ["window"])
 
+
+def _passages(hits: DataFrame, *measures: Column) -> DataFrame:
+    """Per `document` with hits: their merged word spans, and `measures` of them."""
     found = span(F.col("start"), F.col("start") + F.size("window"))
-    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
-    verified = lookup(hits, windows.rows, ["window"])
-    grouped = verified.groupBy("document").agg(F.collect_set(found).alias("spans"), item_ids.alias("item_ids"))
+    grouped = hits.groupBy("document").agg(F.collect_set(found).alias("spans"), *measures)
     return materialize(grouped.withColumn("spans", merged(F.col("spans"))))
 
 

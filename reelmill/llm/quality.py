@@ -73,14 +73,22 @@ def assess(
     `rules` apply beside the base rules. A host is rejected if its shrunk share of passing documents is less than
     `least_yield` times the typical host's. A document is kept if it fails no rule and its host is not rejected.
     """
-    return _judge(docs, F.col("doc_id"), host, rules, least_yield)
+    checked = _check(docs, F.col("doc_id"), host, rules)
+    judged = lookup(checked, host_verdicts(checked, least_yield), ["host"], "left").fillna(False, "host_rejected")
+    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
 def keep_good(
     docs: DataFrame, host: Column | str = "source", rules: Mapping[str, str] = STYLE_RULES, least_yield: float = 0.5
 ) -> DataFrame:
-    """The unchanged rows of the documents that `assess` keeps."""
-    return _judge(docs, whole_row(docs), host, rules, least_yield).where("kept").select("row.*")
+    """The unchanged rows of the documents that `assess` keeps.
+
+    Only the rejected hosts are joined back, so no text is shuffled while those fit a broadcast.
+    """
+    checked = _check(docs, whole_row(docs), host, rules)
+    rejected = materialize(host_verdicts(checked, least_yield).where("host_rejected").select("host"))
+    passing = checked.where(F.size("failed_rules") == 0).select("row", "host")
+    return lookup(passing, rejected, ["host"], "left_anti").select("row.*")
 
 
 def host_verdicts(checked: DataFrame, least_yield: float) -> DataFrame:
@@ -96,18 +104,15 @@ def host_verdicts(checked: DataFrame, least_yield: float) -> DataFrame:
     return hosts.select("host", rate.alias("host_failure_rate"), rejected.alias("host_rejected"))
 
 
-def _judge(
-    docs: DataFrame, carried: Column, host: Column | str, rules: Mapping[str, str], least_yield: float
-) -> DataFrame:
+def _check(docs: DataFrame, carried: Column, host: Column | str, rules: Mapping[str, str]) -> DataFrame:
+    """Per document: the `carried` column, host, its measures, base_failed and failed_rules."""
     host = F.col(host) if isinstance(host, str) else host
     names = [F.when(F.expr(condition), name) for name, condition in {**BASE_RULES, **rules}.items()]
-    checked = materialize(
+    return materialize(
         _measure(spread(docs.select(carried, host.cast("string").alias("host"), whole_text().alias("text"))))
         .withColumn("base_failed", F.expr(" OR ".join(BASE_RULES.values())))
         .withColumn("failed_rules", F.array_compact(F.array(*names)))
     )
-    judged = lookup(checked, host_verdicts(checked, least_yield), ["host"], "left").fillna(False, "host_rejected")
-    return judged.withColumn("kept", (F.size("failed_rules") == 0) & ~F.col("host_rejected"))
 
 
 def _measure(texts: DataFrame) -> DataFrame:

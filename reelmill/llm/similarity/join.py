@@ -26,7 +26,7 @@ from reelmill.operators.sizing import shuffle_width, spread
 from reelmill.settings import Setting
 from reelmill.sources.scratch import Step, materialize
 
-# Up to so many candidates are picked from the corpus by a broadcast of their hashes. With more, the corpus is shuffled.
+# Up to so many candidates are picked from the corpus by a broadcast of their hashes. With more, it is shuffled once.
 BROADCAST_CANDIDATES = Setting("spark.reelmill.broadcastCandidates", 4_000_000)
 
 _ROUNDING_MARGIN = 1e-9
@@ -109,6 +109,12 @@ class SimilarityJoin:
     def _all_tiles(self) -> Step:
         return Step(self._homes.plan_tiles())
 
+    @cached_property
+    def _candidate_texts(self) -> DataFrame:
+        """The texts that have any candidate, set aside so that all passes of verification share one shuffle."""
+        distinct = _by_digest(self.docs).dropDuplicates(["digest"])
+        return materialize(distinct.join(self._homes.residents.select("digest"), "digest", "left_semi"))
+
     def _classify(self, found: DataFrame) -> DataFrame:
         """Per distinct text: digest, n_links, its class's size and founder, and whether that is its own document."""
         linked = found.groupBy("text_id").agg(F.sum("linked").alias("linked")).join(_components(found), "text_id")
@@ -135,13 +141,17 @@ class SimilarityJoin:
     def _summaries(self, plan: Step) -> DataFrame:
         return self._verify(plan, summarize_links, LINK_SUMMARY)
 
+    def _texts_for(self, plan: Step) -> DataFrame:
+        """One row (digest, text) for each text in the `plan`, and perhaps for others."""
+        if plan.count > BROADCAST_CANDIDATES.of(self.docs.sparkSession):
+            return self._candidate_texts
+        wanted = F.broadcast(plan.rows.select(F.xxhash64("digest").alias("wanted")))
+        picked = _by_digest(self.docs).join(wanted, F.xxhash64("digest") == F.col("wanted"), "left_semi")
+        return picked.dropDuplicates(["digest"])
+
     def _verify(self, plan: Step, report: Callable[[pa.Table, Forest], pa.Table], schema: str) -> DataFrame:
         spark, forest = self.docs.sparkSession, self.forest
-        texts = self.docs.select(_digest(), whole_text().alias("text"))
-        if plan.count <= BROADCAST_CANDIDATES.of(spark):
-            wanted = plan.rows.select(F.xxhash64("digest").alias("wanted"))
-            texts = texts.join(F.broadcast(wanted), F.xxhash64("digest") == F.col("wanted"), "left_semi")
-        shipped = lookup(plan.rows, texts.dropDuplicates(["digest"]), ["digest"]).drop("digest")
+        shipped = lookup(plan.rows, self._texts_for(plan), ["digest"]).drop("digest")
         # Tiles differ widely in size, and ranges give each task an equal number of rows where hashes would not.
         tiles = shipped.repartitionByRange(shuffle_width(spark), "low", "high").groupBy("low", "high")
         return materialize(tiles.applyInArrow(lambda tile: report(tile, forest), schema))
@@ -152,5 +162,9 @@ def _components(found: DataFrame) -> DataFrame:
     return component_roots(edges).toDF("text_id", "root")
 
 
+def _by_digest(docs: DataFrame) -> DataFrame:
+    return docs.select(_digest(), whole_text().alias("text"))
+
+
 def _digest() -> Column:
     return fingerprint(whole_text()).alias("digest")

@@ -32,12 +32,12 @@ class Homes:
     """
 
     def __init__(self, residents: DataFrame, calls: DataFrame):
-        self._residents, self._calls = materialize(residents), calls
+        self.residents, self._calls = materialize(residents), calls
         self._block_texts = BLOCK_TEXTS.of(residents.sparkSession)
         blocks = F.ceil(F.sum(_load()) / self._block_texts).alias("blocks")
-        self._wings = materialize(self._residents.groupBy("home", "wing").agg(blocks, F.min("text_id").alias("pivot")))
+        self._wings = materialize(self.residents.groupBy("home", "wing").agg(blocks, F.min("text_id").alias("pivot")))
         own_number = F.pmod(F.xxhash64("text_id"), "blocks")
-        self._placed = lookup(self._residents, self._wings, ["home", "wing"]).withColumn("own_number", own_number)
+        self._placed = lookup(self.residents, self._wings, ["home", "wing"]).withColumn("own_number", own_number)
 
     @classmethod
     def of(cls, visits: DataFrame, texts: DataFrame) -> "Homes":
@@ -71,14 +71,14 @@ class Homes:
 
     def large(self, groups: DataFrame) -> DataFrame:
         """The members of those `groups` (text_id, root) that outgrow a block, with the columns of the residents."""
-        members = groups.join(self._residents, "text_id")
+        members = groups.join(self.residents, "text_id")
         loads = members.groupBy("root").agg(F.sum(_load()).alias("load"))
         heavy = materialize(loads.where(F.col("load") > self._block_texts))
         return lookup(members, heavy, ["root"], "left_semi", skew_from=groups)
 
     def settled(self, groups: DataFrame) -> "Homes":
         """These homes, with each of `groups` (text_id, root) in a wing of its own."""
-        moved = self._residents.drop("wing").join(groups.selectExpr("text_id", "root AS wing"), "text_id", "left")
+        moved = self.residents.drop("wing").join(groups.selectExpr("text_id", "root AS wing"), "text_id", "left")
         return Homes(moved.fillna({"wing": _OPEN_WING}), self._calls)
 
     def _plan_around(self, hub: int, placed: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ class Homes:
         other = F.xxhash64("other_home", "other_wing", "number")
         tile = F.least(own, other).alias("low"), F.greatest(own, other).alias("high")
         sent = callers.withColumn("number", F.explode(numbers))
-        return sent.select(*self._residents.drop("home", "wing").columns, own.alias("block"), *tile)
+        return sent.select(*self.residents.drop("home", "wing").columns, own.alias("block"), *tile)
 
 
 def _load() -> Column:

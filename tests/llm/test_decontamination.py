@@ -77,6 +77,15 @@ def test_cutting_leaves_the_rest_of_the_text_as_it_was(spark):
     assert dict(cut.select("doc_id", "text").collect()) == expected
 
 
+def test_a_window_that_all_items_share(spark, at_scale):
+    instruction = prose(21, 10)
+    items = benchmark(spark, [(number, f"{instruction} {number}") for number in range(500)])
+    docs = documents(spark, [doc(number, f"{instruction} then") for number in range(30)] + [doc(30, "clean")])
+    assert tally(drop_contaminated(docs, items), "doc_id") == {(30,): 1}
+    report = overlap_report(docs, items).selectExpr("n_hit", "size(item_ids) AS items")
+    assert tally(report, "n_hit", "items") == {(10, 500): 30, (0, 0): 1}
+
+
 def test_empty_tables(spark):
     assert overlap_report(documents(spark, []), benchmark(spark)).isEmpty()
     assert drop_contaminated(documents(spark, ROWS[-3:]), benchmark(spark, [])).count() == 3
