@@ -4,10 +4,12 @@ Adaptive execution splits a skewed join only when both sides come straight from
 nearly always an aggregate, so the hot keys are found and split explicitly.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from reelmill.operators.sizing import fits_broadcast, is_small, is_tiny, shuffle_width, tasks_for, will_be_broadcast
 from reelmill.settings import BROADCAST_KEYS, ROWS_PER_KEY, TILE_ROWS
@@ -153,9 +155,15 @@ def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
 def _one_shard(rows: DataFrame, shards: str) -> Column:
     # Unlike a random salt, this sends a row to the same shard when a lost task is run again. The partition
     # number spreads rows that are exact copies.
-    spread = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), F.col(shards))
+    spread = F.pmod(F.xxhash64(*map(_hashable, rows.schema), F.spark_partition_id()), F.col(shards))
     return F.when(F.col(shards) > 1, spread).otherwise(0)
 
 
+def _hashable(field: StructField) -> Column:
+    """Spark hashes neither maps nor variants, however deep they lie, so such a column counts by its text."""
+    column = F.col(field.name)
+    return column.cast("string") if re.search(r"\b(map<|variant\b)", field.dataType.simpleString()) else column
+
+
 def _every_shard(shards: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.greatest(F.col(shards), F.lit(1)) - 1))

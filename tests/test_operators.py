@@ -43,6 +43,12 @@ def test_lookup_spreads_a_hot_key(spark, skewed, at_scale):
     assert largest_partition_share(lookup(skewed, counts, ["key"])) < 0.6
 
 
+def test_lookup_spreads_rows_that_differ_only_in_maps_and_variants(skewed, at_scale):
+    nested = skewed.selectExpr("key", "struct(map('a', value)) AS tags", "parse_json(string(value)) AS raw")
+    joined = lookup(nested, skewed.groupBy("key").count(), ["key"])
+    assert joined.count() == 170 and largest_partition_share(joined) < 0.6
+
+
 def test_tiled_join_makes_each_match_once_and_spreads_them(skewed, at_scale):
     right = skewed.where(F.col("value") % 5 == 0).toDF("key", "other")
     tiled = tiled_join(skewed, right, ["key"])
