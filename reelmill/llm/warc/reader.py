@@ -28,43 +28,51 @@ RECORD = pa.schema(
     }
 )
 
+DAMAGED = "damaged"
+
 _BATCH_BYTES = 4 * 1024 * 1024
 _ROW_BYTES = 1024
 _END_OF_HTTP_HEAD = re.compile(rb"\r?\n\r?\n|\Z")
 _WITH_CONTENT = ("response", "resource")
 
 
-def read_records(spark: SparkSession, path: str, with_content: bool = True) -> DataFrame:
+def read_records(spark: SparkSession, path: str, with_content: bool = True, salvage: bool = False) -> DataFrame:
     """The records of all .warc and .warc.gz files below `path`, with the columns of RECORD.
 
     The payload is what follows the HTTP head, if the record has one. For responses and resources, payload_digest is
-    the base32 SHA-1 of the bytes that were read, and their payloads are null unless `with_content`. A damaged archive
-    fails the job, by name. A task holds one archive at a time, which must be under 2 GB as stored.
+    the base32 SHA-1 of the bytes that were read, and their payloads are null unless `with_content`. A task holds one
+    archive at a time, which must be under 2 GB as stored.
+
+    A damaged archive fails the job, by name. With `salvage` it gives the records before the damage instead, and one
+    row of the type DAMAGED, whose record_id is the archive's path and whose payload says what is wrong.
     """
 
     def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, content in zip(batch["path"], batch["content"]):
-                try:
-                    yield from _parse_archive(content.as_py(), with_content)
-                except (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                    raise DamagedArchiveError(f"{name}: {error}") from error
+                yield from _parse_archive(name.as_py(), content.as_py(), with_content, salvage)
 
     archives = spark.read.load(path, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     return archives.select("path", "content").mapInArrow(parse, from_arrow_schema(RECORD))
 
 
-def _parse_archive(content: bytes, with_content: bool) -> Iterator[pa.RecordBatch]:
+def _parse_archive(name: str, content: bytes, with_content: bool, salvage: bool) -> Iterator[pa.RecordBatch]:
     stream = io.BytesIO(content)
     if content.startswith(b"\x1f\x8b"):
-        stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+        # Reading ahead is faster, but would lose the last records before a damaged place.
+        stream = gzip.GzipFile(fileobj=stream) if salvage else io.BufferedReader(gzip.GzipFile(fileobj=stream))
     rows, held = [], 0
-    for fields, block in parse_records(stream):
-        rows.append(_row(fields, block, with_content))
-        held += _ROW_BYTES + len(block)
-        if held >= _BATCH_BYTES:
-            yield pa.record_batch(list(zip(*rows)), RECORD)
-            rows, held = [], 0
+    try:
+        for fields, block in parse_records(stream):
+            rows.append(_row(fields, block, with_content))
+            held += _ROW_BYTES + len(block)
+            if held >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*rows)), RECORD)
+                rows, held = [], 0
+    except (DamagedArchiveError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+        if not salvage:
+            raise DamagedArchiveError(f"{name}: {error}") from error
+        rows.append(_row({"warc-record-id": [name], "warc-type": [DAMAGED]}, str(error).encode(), with_content))
     if rows:
         yield pa.record_batch(list(zip(*rows)), RECORD)
 

@@ -8,6 +8,9 @@ from typing import BinaryIO
 _RECORD_END = b"\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 
+# No value in a Spark row can be longer.
+_LARGEST_BLOCK_BYTES = 2**31 - 1
+
 
 class DamagedArchiveError(ValueError):
     """An archive is cut short or does not hold WARC records."""
@@ -35,8 +38,10 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, list[str]], byte
             raise DamagedArchiveError(f"a record starts with {line[:20]!r}")
         fields = _parse_header(stream)
         length = fields.get("content-length", [""])[0]
-        if not length.isdecimal() or len(block := stream.read(int(length))) < int(length):
-            raise DamagedArchiveError("a record has no length, or is shorter than that")
+        if not length.isdecimal() or float(length) > _LARGEST_BLOCK_BYTES:
+            raise DamagedArchiveError(f"a record has the length {length[:20]!r}")
+        if len(block := stream.read(int(length))) < int(length):
+            raise DamagedArchiveError("a record is shorter than its length")
         yield fields, block
 
 

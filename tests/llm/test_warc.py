@@ -7,7 +7,7 @@ from pyspark.errors import PythonException
 
 from reelmill.llm import queries, sql
 from reelmill.llm.warc.captures import assemble_captures, resolve_revisits
-from reelmill.llm.warc.reader import read_records
+from reelmill.llm.warc.reader import DAMAGED, read_records
 from reelmill.llm.warc.writer import write_archives
 from tests.llm.corpus import assert_matches_corpus_sql, tally
 
@@ -77,6 +77,21 @@ def test_a_damaged_archive_is_named(spark, tmp_path):
         read_records(spark, str(tmp_path)).count()
 
 
+def test_salvage_keeps_the_records_before_the_damage_and_lists_the_archives(spark, tmp_path):
+    # All but the first archive are corrupted on purpose.
+    archives = {
+        "whole.warc": record("response", "a"),
+        "cut.warc.gz": gzip.compress(record("response", "b")) + gzip.compress(record("response", "x"))[:30],
+        "endless.warc": record("response", "c") + record("response", "y").replace(b": 2", b": " + b"9" * 30),
+    }
+    for name, content in archives.items():
+        (tmp_path / name).write_bytes(content)
+    records = read_records(spark, str(tmp_path), salvage=True)
+    damaged = records.where(records.record_type == DAMAGED).selectExpr("substring_index(record_id, '/', -1) AS name")
+    assert tally(damaged, "name") == {("cut.warc.gz",): 1, ("endless.warc",): 1}
+    assert tally(assemble_captures(records), "capture_id") == Counter((f"<urn:{name}>",) for name in "abc")
+
+
 def test_no_pages(spark, tmp_path):
     spark.createDataFrame([], PAGE).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archived_pages(spark, str(tmp_path)).isEmpty()
