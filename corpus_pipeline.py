@@ -3,8 +3,13 @@
 Each stage takes all that the stage before it kept. All but the last return the columns of the documents unchanged,
 further ones included; the last adds shard and slot. An empty table passes through as an empty table. The operators'
 modules say what becomes of nulls, ties and repeated rows.
+
+As a script, it builds the shards of a corpus folder and can resume a build that was stopped.
 """
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmill.llm import production
@@ -12,9 +17,12 @@ from reelmill.llm.decontamination import drop_contaminated
 from reelmill.llm.mixing import mix
 from reelmill.llm.production import read_corpus_table
 from reelmill.llm.quality import keep_good
-from reelmill.llm.sharding import assign_shards
+from reelmill.llm.sharding import assign_shards, write_shards
 from reelmill.llm.similarity.join import SimilarityJoin
-from reelmill.sources.scratch import Step
+from reelmill.session import build_session
+from reelmill.sources import files
+from reelmill.sources.scratch import Step, discard_scratch
+from reelmill.sources.tables import table_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +68,44 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.discard()
         docs, previous = result.rows, result
     return docs
+
+
+def build(spark: SparkSession, corpus: str, output: str) -> dict[str, int]:
+    """Like `run`, but keep each stage's rows in `output`/NAME and write the shards to `output`/shards.
+
+    A folder gets its name only once it is complete, so a build that is started again skips the finished stages. It
+    refuses an `output` that was begun from other input files. Returns the number of rows given and after each stage.
+    """
+    given = {name: files.fingerprint(spark, table_path(corpus, name)) for name in ("documents", "benchmark")}
+    if files.remembered(spark, f"{output}/_input", lambda: given) != given:
+        raise ValueError(f"{output} was begun from other input files; name a new folder")
+
+    docs = read_corpus_table(spark, corpus)
+    counts = {"documents": docs.count()}
+    for name, stage in STAGES:
+        if not files.exists(spark, f"{output}/{name}"):
+            draft = files.NewFolder(spark, output, "draft")
+            stage(spark, docs, corpus).write.parquet(draft.path)
+            draft.publish_as(name)
+        docs = spark.read.parquet(f"{output}/{name}")
+        counts[name] = docs.count()
+    if not files.exists(spark, f"{output}/shards"):
+        draft = files.NewFolder(spark, output, "draft")
+        write_shards(docs, draft.path)
+        draft.publish_as("shards")
+    return counts
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Build training shards from raw documents.")
+    parser.add_argument("corpus", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped build to resume it")
+    arguments = parser.parse_args()
+    try:
+        print(json.dumps(build(build_session("corpus_pipeline"), arguments.corpus, arguments.output)))
+    finally:
+        discard_scratch()
+
+
+if __name__ == "__main__":
+    main()

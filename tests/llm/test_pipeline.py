@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from reelmill.sources.scratch import materialize
 from tests.llm.corpus import awkward_documents, doc, documents, prose, tally
@@ -36,5 +38,35 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert sharded == mixed and len(tally(results[-1], "shard", "slot")) == mixed.total()
 
 
+def test_a_stopped_build_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [doc(number, prose(number, 30)) for number in range(5)] + [doc(5, "too short")]
+    corpus, output = write_tables(spark, tmp_path, rows), str(tmp_path / "output")
+    first, *_, last = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, (last[0], stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.build(spark, corpus, output)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(first[0], stop), last])
+    for _ in range(2):
+        assert corpus_pipeline.build(spark, corpus, output) == {"documents": 6, "quality_rules": 5, "sharding": 5}
+    assert tally(spark.read.parquet(f"{output}/shards"), "doc_id") == Counter((number,) for number in range(5))
+
+    documents(spark, rows).write.parquet(f"{corpus}/documents.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.build(spark, corpus, output)
+
+
+def test_maps_and_variants_pass_all_stages_on_the_routes_for_huge_tables(spark, tmp_path, at_scale):
+    further = "map('page', doc_id) AS tags", "array(parse_json(string(doc_id))) AS raw"
+    folder = write_tables(spark, tmp_path, [doc(number, prose(number, 30)) for number in range(40)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet").selectExpr("*", *further)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, folder))
+    assert docs.where("tags.page = doc_id AND bigint(raw[0]) = doc_id").count() == docs.count() == 60
+
+
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, [])).isEmpty()
