@@ -32,14 +32,14 @@ def type_dates_of_runs(store: DocumentStore, run_dates: Sequence[datetime.date],
     Returns how many documents were due and how many had a bad text.
     """
     due = is_due(run_dates)
-    days = store.slices_of(store.read().where(due))
-    documents = store.read_slices(days)
-    bad = F.count_if(is_bad_text(F.col("release_date_text")))
-    report = documents.where(due).agg(F.count("*").alias("due"), bad.alias("bad_release")).first().asDict()
+    measures = {"due": F.count("*"), "bad_release": F.count_if(is_bad_text(F.col("release_date_text")))}
+    days = store.measure_slices(store.read().where(due), **measures)
+    report = {name: sum(day[name] for day in days.values()) for name in measures}
     if strict and report["bad_release"]:
         raise BadDateError("{bad_release} of {due} due documents have a bad release date".format(**report))
-    if report["due"]:
-        store.replace_slices(days, update_where(documents, due, _typed("created_at") | _typed("release_date")))
+    if days:
+        typed = _typed("created_at") | _typed("release_date")
+        store.replace_slices(days, update_where(store.read_slices(days), due, typed))
     return report
 
 

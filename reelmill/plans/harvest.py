@@ -14,6 +14,7 @@ from reelmill.operators.dedup import first_per_key
 from reelmill.operators.joins import lookup, unseen
 from reelmill.operators.listings import HARVEST_ORDER, entries, entries_at, used_pages, with_entry_ids
 from reelmill.operators.ranking import number_rows
+from reelmill.parallel import together
 from reelmill.schemas import DOCUMENT, PAGE_OF_IDS, TRIMMED_RESPONSE
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.tables import read_table
@@ -66,7 +67,8 @@ def choose_entries(store: DocumentStore, pages: DataFrame, keep_repeats: bool =
 
 def with_doc_ids(store: DocumentStore, chosen: DataFrame, order: Sequence[str] = HARVEST_ORDER) -> DataFrame:
     """Write the `chosen` entries down, numbered without gaps from the store's last `doc_id` on."""
-    return number_rows(chosen, order, "doc_id").withColumn("doc_id", F.col("doc_id") + (store.last_doc_id() + 1))
+    numbered, last = together(store.spark, lambda: number_rows(chosen, order, "doc_id"), store.last_doc_id)
+    return numbered.withColumn("doc_id", F.col("doc_id") + (last + 1))
 
 
 def append_entries(store: DocumentStore, landed: Landed, chosen: DataFrame) -> dict:

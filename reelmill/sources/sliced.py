@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,11 @@ class SlicedTable(VersionedTable):
         """The slices that `rows` fall in. The calendar bounds their number."""
         return [name for (name,) in rows.select(self._slice).distinct().collect()]
 
+    def measure_slices(self, rows: DataFrame, **measures: Column) -> dict[str, Row]:
+        """Like `slices_of`, with the aggregate `measures` of each slice's rows."""
+        named = F.struct(*(measure.alias(name) for name, measure in measures.items()))
+        return dict(rows.groupBy(self._slice).agg(named).collect())
+
     def read_slices(self, slices: Collection[str]) -> DataFrame:
         """The rows of `slices`. Whole rows of the starting data are read only if it still holds some of them."""
         laid_out, wanted = self.read_folders(self._folders_of(slices)), self._slice.isin(list(slices))
