@@ -9,7 +9,7 @@ from reelmill.analytics.queries import top_rated_by_language, trending_streaks
 from reelmill.operators.credits import attach_credits
 from reelmill.operators.joins import unseen_keys
 from reelmill.plans.actor_export import actor_rows
-from reelmill.plans.harvest import Landed, choose_entries
+from reelmill.plans.harvest import Landed, choose_entries, harvest
 from reelmill.plans.layout import movies_created_on, write_layout
 from reelmill.quality.queries import export_schema_profile, stage_reconciliation
 from reelmill.sources.tables import read_table
@@ -55,6 +55,17 @@ def test_only_the_kept_fields_of_wanted_credits_are_read_and_aggregated(spark, s
     assert plan.index("Join type: LeftSemi") < plan.index("partial_max_by")
 
 
+def test_reading_one_day_of_the_store_scans_no_other_document(spark, sample_dir):
+    store = trial_store(spark, sample_dir)
+    harvest(store, Landed.read(spark, sample_dir, credits=False))
+    (last_day,) = store.read_since(1).selectExpr("max(created_at_text)").first()
+    documents = store.read_slices([last_day])
+    returned = len(documents.collect())
+    scans = documents._jdf.queryExecution().executedPlan().collectLeaves()
+    read = sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+    assert 0 < read == returned == store.read().where(f"created_at_text = '{last_day}'").count()
+
+
 def test_stored_edges_are_matched_with_a_batch_before_any_shuffle(spark, sample_dir, plan_of, at_scale):
     batch = read_table(spark, sample_dir, "cast_rows").select("actor", "title")
     plan = plan_of(unseen_keys(batch, read_table(spark, sample_dir, "acted_in")))
