@@ -1,58 +1,50 @@
 """Recommending movies by the TF-IDF cosine of their overviews, which needs no votes and no cast.
 
-Comparing all movies that share a word would be quadratic. Instead each word lists its *champions*, the movies in which
-it weighs most. A movie scores the champions of its heaviest words, and the best of those get their true cosine. So the
-work per movie is fixed, however common its words are.
+The result is exact. Movies with equal word vectors are searched as one, so a much copied overview costs no pairs.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.functions.text import normal_form
+from reelmill.learning.nearest import nearest_vectors
 from reelmill.operators.joins import lookup
 from reelmill.operators.ranking import top_k
-from reelmill.operators.sizing import shuffle_width
 from reelmill.sources.scratch import Step, materialize
 
 
-def similar_plots(
-    movies: DataFrame, places: int = 5, words: int = 24, champions: int = 48, finalists: int = 40
-) -> DataFrame:
-    """For each id with an overview, up to `places` other ids: id, place, similar_id and their true similarity."""
-    weights = materialize(word_weights(movies))
-    heaviest = [F.desc("weight"), F.xxhash64("id", "word")]
-    best = top_k(weights, ["word"], heaviest, champions)
-    lists = materialize(best.groupBy("word").agg(F.collect_list(F.struct("id", "weight")).alias("champions")))
-
-    probes = lookup(top_k(weights, ["id"], heaviest, words), lists, ["word"], skew_from=weights)
-    met = probes.repartition(shuffle_width(movies.sparkSession), "id").selectExpr("*", "explode(champions) AS other")
-    scored = (
-        met.where("id != other.id")
-        .groupBy("id", F.col("other.id").alias("similar_id"))
-        .agg(F.round(F.sum(F.col("weight") * F.col("other.weight")), 9).alias("score"))
-    )
-    pairs = materialize(top_k(scored, ["id"], [F.desc("score"), "similar_id"], finalists).select("id", "similar_id"))
-    ranked = top_k(_with_cosines(pairs, weights), ["id"], [F.desc("similarity"), "similar_id"], places)
+def similar_plots(movies: DataFrame, places: int = 5) -> DataFrame:
+    """For each id with an overview, the `places` most similar other ids: id, place, similar_id and similarity.
+
+    Only positive similarities count, and of equal ones the lesser id comes first.
+    """
+    content = ["words", "weights"]
+    vectors = materialize(word_vectors(movies))
+    distinct = materialize(vectors.groupBy(*content).agg(F.min("id").alias("vector")))
+    owners = materialize(lookup(vectors, distinct, content).select("id", "vector"))
+
+    # The owners of a vector share its list. It has a place to spare, since each of them leaves itself out.
+    length, best_first = places + 1, [F.desc("similarity"), "similar_id"]
+    first_owners = top_k(owners, ["vector"], ["id"], length).selectExpr("vector AS other", "id AS similar_id")
+    near = lookup(materialize(nearest_vectors(distinct, length)), first_owners, ["other"])
+    lists = top_k(near, ["vector"], best_first, length).select("vector", "similar_id", "similarity")
+    ranked = top_k(lookup(owners, lists, ["vector"]).where("id != similar_id"), ["id"], best_first, places)
     return ranked.select("id", "place", "similar_id", "similarity")
 
 
-def word_weights(movies: DataFrame) -> DataFrame:
-    """The (id, word, weight) of each movie's least overview, scaled to length 1. Words of one movie are left out."""
+def word_vectors(movies: DataFrame) -> DataFrame:
+    """The (id, words, weights) of each movie's least overview, rarest word first and scaled to length 1.
+
+    Words of one movie count for the length, and are then left out.
+    """
     plots = Step(movies.where("id IS NOT NULL AND overview != ''").groupBy("id").agg(F.min("overview").alias("plot")))
     word = F.explode(F.regexp_extract_all(normal_form(F.col("plot")), F.lit(r"[\p{L}\p{Nd}]+"), 0)).alias("word")
     counts = materialize(plots.rows.select("id", word).groupBy("id", "word").count())
     spread = counts.groupBy("word").agg(F.count("*").alias("movies")).where(F.col("movies") < plots.count)
     weight = F.col("count") * F.log(plots.count / F.col("movies"))
-    length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy("id")))
-    weighed = lookup(counts, spread, ["word"]).withColumn("weight", weight / length)
-    return weighed.where("movies > 1").select("id", F.xxhash64("word").alias("word"), "weight")
-
-
-def _with_cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct("word", "weight")))
-    vectors = materialize(weights.groupBy("id").agg(F.map_from_entries(entries).alias("own")))
-    both = lookup(pairs, vectors.toDF("similar_id", "other"), ["similar_id"])
-    both = both.repartition(shuffle_width(pairs.sparkSession), "id").join(vectors, "id")
-    shared = F.array_intersect(F.map_keys("own"), F.map_keys("other"))
-    cosine = F.aggregate(shared, F.lit(0.0), lambda total, word: total + F.col("own")[word] * F.col("other")[word])
-    return both.select("id", "similar_id", F.least(cosine, F.lit(1.0)).alias("similarity"))
+    entry = F.struct("movies", F.xxhash64("word").alias("word"), weight.alias("weight"))
+    weighed = lookup(counts, spread, ["word"]).groupBy("id").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    length = F.sqrt(F.aggregate("entries.weight", F.lit(0.0), lambda total, each: total + each * each))
+    shared = F.filter("entries", lambda each: each["movies"] > 1)
+    weights = F.zip_with(shared["weight"], F.array_repeat(length, F.size(shared)), lambda each, whole: each / whole)
+    return weighed.select("id", shared["word"].alias("words"), weights.alias("weights")).where("size(words) > 0")
