@@ -1,31 +1,40 @@
 """Which actors bridge distant circles: betweenness, from Brandes' two passes over a sample of sources.
 
-Sources are searched in batches. A row stands for one node and batch, and holds an array with a number per source.
-Batches of titles start one step after batches of actors, so that each ring of the search holds one kind of node.
-No path runs through an actor with one title, so these are never visited, and only counted as their title's `leaves`.
+Edges join actors with titles, so each neighbour of a node is either one step nearer to a source or one step further.
+A node therefore passes its number of paths on along exactly the edges that brought none, and later sends its weight
+back along those that did. An edge carries one number per source and pass, and no node has to remember a visit.
+
+Titles start one step after actors, so that each ring of the search holds one kind of node. No path runs through an
+actor with one title, so these are never visited, and only counted as their title's leaves.
 """
 
-import dataclasses
 import logging
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmill.functions.vectors import each_place, sum_of_places
+from reelmill.graph.blocks import ACTORS, KEPT, TITLES, Block, BlockGraph, Inbox, Outbox
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.messages import Messenger
-from reelmill.operators.joins import lookup
-from reelmill.sources.graph_store import ACTOR_LABEL, MOVIE_LABEL
+from reelmill.graph.packing import ALL_BITS, narrowed, pack, pack_floats, unpack, unpack_floats
+from reelmill.sources.graph_store import MOVIE_LABEL
 from reelmill.sources.scratch import Step, read_steps
 
 log = logging.getLogger(__name__)
 
 # Sampling goes on until this many standard errors fit within the allowed error.
 STANDARD_ERRORS = 3
-SOURCES_PER_BATCH = 16
+# A task holds two numbers per node of its block for so many sources at a time.
+SOURCES_PER_BATCH = 192
+# The backward pass is written down after so many rings, which bounds its plan.
+RINGS_PER_PLAN = 32
+# A sample's weights travel with so many bits, about nine digits. The rest would be lost in its standard error.
+SAMPLE_PRECISION = 28
 
-_SEARCHED = ["node", "batch"]
+_SIDES = (ACTORS, TITLES)
 
 
 def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float = 0.01) -> DataFrame:
@@ -39,9 +48,10 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     wanted = min(graph.node_count, math.ceil(STANDARD_ERRORS**2 * (1 - max_error) / max_error))
     used, shares = 0, []
     estimates = graph.actors.select(F.col("name").alias("actor"), F.lit(0.0).alias("betweenness"))
-    with Messenger(_with_leaves(graph), weight=wanted // 4, combine_first=True) as messenger:
+    with BlockGraph(graph, weight=16) as blocks:
         while used < wanted:
-            shares += _path_shares(messenger, shuffled.limit(wanted).offset(used))
+            precision = SAMPLE_PRECISION if wanted < graph.node_count else ALL_BITS
+            shares.append(_path_shares(blocks, _batches(shuffled.limit(wanted).offset(used)), precision))
             used = wanted
             moments = Step(
                 _moments(graph, read_steps(graph.spark, shares), used),
@@ -60,81 +70,129 @@ def betweenness(graph: CastGraph, max_error: float = 0.05, usual_error: float =
     return estimates.select("actor", F.least("betweenness", F.lit(1.0)).alias("betweenness"))
 
 
-def _with_leaves(graph: CastGraph) -> CastGraph:
-    leaves = graph.edges.groupBy("title").agg(F.count_if(F.col("actor_degree") == 1).alias("leaves"))
-    return dataclasses.replace(graph, edge_table=Step(lookup(graph.edges, leaves, ["title"])))
+def _batches(sources: DataFrame) -> list[np.ndarray]:
+    """Per batch, a line for each source with its node and the ring in which it starts."""
+    # The number of sources follows from the allowed errors, not from the graph, so this list is bounded.
+    starts = np.array([(source.node, source.kind == MOVIE_LABEL) for source in sources.collect()], np.int64)
+    return np.array_split(starts, math.ceil(len(starts) / SOURCES_PER_BATCH))
 
 
 def _moments(graph: CastGraph, shares: DataFrame, sources: int) -> DataFrame:
-    """Per actor, the mean and variance over the sources of the share of their paths that pass the actor.
-
-    A path counts for a node in proportion to how far along it the node lies, which keeps the sources' neighbours
-    from being overrated (Geisberger et al., "Better approximation of betweenness centrality", 2008).
-    """
-    scale = 2 * F.col("distance") / (graph.node_count - 1)
-    through = F.expr(sum_of_places("paths[{i}] * onward[{i}]", SOURCES_PER_BATCH))
-    squares = F.expr(sum_of_places("pow(paths[{i}] * onward[{i}], 2)", SOURCES_PER_BATCH))
-    mean, mean_square = F.sum(scale * through) / sources, F.sum(scale**2 * squares) / sources
+    """Per actor, the mean and variance over the sources of the share of their paths that pass the actor."""
+    scale = 2 / (graph.node_count - 1)
+    mean, mean_square = scale * F.sum("through") / sources, scale**2 * F.sum("squares") / sources
     moments = shares.groupBy("node").agg(mean.alias("betweenness"), (mean_square - mean**2).alias("variance"))
     return graph.by_actor_name(moments).fillna(0.0)
 
 
-def _path_shares(messenger: Messenger, sources: DataFrame) -> list[Step]:
-    """The rings of actors, with the weight of the targets that each of an actor's `paths` leads `onward` to."""
-    rings = _count_paths(messenger, sources)
-    targets = "(pow(distance, -1) + leaves / (distance + 1))"
-    weight = _per_source("if(paths[{i}] > 0, " + targets + " / paths[{i}] + coalesce(onward[{i}], 0), 0)")
-    weighed = rings[-1].rows.selectExpr("*", "cast(null AS array<double>) AS onward")
-    shares: list[Step] = []
-    for number in reversed(range(len(rings) - 1)):
-        senders = weighed.selectExpr(*_SEARCHED, "degree", f"{weight} AS onward")
-        received = _send_to_ring(messenger, number, senders).groupBy(*_SEARCHED)
-        onward = received.agg(F.expr(_per_source("sum(onward[{i}])") + " AS onward"))
-        weighed = onward.join(rings[number].rows, _SEARCHED, "right")
-        if number % 2 == 0:
-            shares.append(Step(weighed))
-            weighed = shares[-1].rows
-    for ring in rings:
-        ring.discard()
+def _path_shares(blocks: BlockGraph, batches: list[np.ndarray], precision: int) -> Step:
+    """Per actor, the sum over the sources of the weight of their paths `through` the actor, and of its `squares`."""
+    rings = _count_paths(blocks, batches)
+    weights, saved = blocks.no_parcels(), []
+    for number in range(len(rings), 0, -1):
+        weigh = partial(_send_weights, batches, number, precision)
+        weights = blocks.step(_SIDES[number % 2], _beside(weights, rings[number - 1].rows), weigh, len(batches))
+        if number % RINGS_PER_PLAN == 0:
+            saved.append(Step(weights))
+            weights = saved[-1].rows
+    sums = {"through": "double", "squares": "double"}
+    shares = Step(blocks.per_node(ACTORS, weights, lambda block, inbox, _: _sums(block, inbox), sums, len(batches)))
+    for step in rings + saved:
+        step.discard()
     return shares
 
 
-def _count_paths(messenger: Messenger, sources: DataFrame) -> list[Step]:
-    """Ring by ring, the nodes at each `distance` from the sources, with their numbers of shortest `paths`."""
-    # All messages to one node and batch agree in these.
-    alike = "max(degree) AS degree", "max(leaves) AS leaves", "max(distance) + 1 AS distance"
-    rings = [Step(_batches(sources, ACTOR_LABEL))]
-    while len(rings) == 1 or rings[-1].count:
-        received = _send_to_ring(messenger, len(rings), rings[-1].rows.drop("leaves")).groupBy(*_SEARCHED)
-        reached = received.agg(*map(F.expr, (*alike, _per_source("sum(paths[{i}])") + " AS paths")))
-        if len(rings) == 1:
-            rings.append(Step(reached.unionByName(_batches(sources, MOVIE_LABEL))))
-        else:
-            rings.append(Step(_first_visits(reached, rings[-2].rows)))
+def _count_paths(blocks: BlockGraph, batches: list[np.ndarray]) -> list[Step]:
+    """The parcels with numbers of shortest paths that arrive in each ring, from ring 1 on."""
+    rings: list[Step] = []
+    while len(rings) < 2 or rings[-1].count:
+        number, arriving = len(rings), rings[-1].rows if rings else blocks.no_parcels()
+        count = partial(_send_paths, batches, number)
+        rings.append(Step(blocks.step(_SIDES[number % 2], arriving, count, len(batches))))
     rings.pop().discard()
     return rings
 
 
-def _first_visits(reached: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Edges join actors with titles, so a node is new to a source unless that had it two rings `earlier`."""
-    fresh = _per_source("if(earlier[{i}] > 0, 0, paths[{i}])")
-    compared = reached.join(earlier.selectExpr(*_SEARCHED, "paths AS earlier"), _SEARCHED, "left")
-    return compared.withColumn("paths", F.expr(fresh)).drop("earlier").where("array_max(paths) > 0")
+def _beside(weights: DataFrame, paths: DataFrame) -> DataFrame:
+    """Both sorts of parcels. The origins of `paths` are mirrored to below KEPT, so that one inbox holds them all."""
+    return weights.union(paths.withColumn("origin", KEPT - 1 - F.col("origin")))
 
 
-def _batches(sources: DataFrame, kind: str) -> DataFrame:
-    # The number of sources follows from the allowed errors, not from the graph, so this window is bounded.
-    numbered = sources.where(F.col("kind") == kind).selectExpr("*", "row_number() OVER (ORDER BY node) - 1 AS number")
-    batch = f"2 * (number div {SOURCES_PER_BATCH}) + {int(kind == MOVIE_LABEL)} AS batch"
-    paths = _per_source(f"double(number % {SOURCES_PER_BATCH} = {{i}})")
-    return numbered.selectExpr("node", batch, "degree", "0L AS leaves", "0 AS distance", f"{paths} AS paths")
+class _Ring:
+    """One block's part of a ring: the numbers of shortest `paths`, with a line per node and a column per source.
 
+    A parcel of paths has a line of bits per edge, which tell the sources that it has a number for, and the numbers.
+    """
 
-def _send_to_ring(messenger: Messenger, number: int, senders: DataFrame) -> DataFrame:
-    if number % 2:
-        return messenger.to_titles(senders)
-    return messenger.to_actors(senders).where("degree > 1").withColumn("leaves", F.expr("0L"))
-
+    def __init__(self, block: Block, arriving: Inbox, sources: np.ndarray, number: int):
+        self.block, self.of_titles = block, _SIDES[number % 2] == TITLES
+        self.paths = np.zeros((len(block.nodes), len(sources)))
+        starting = np.flatnonzero((sources[:, 1] == number) & np.isin(sources[:, 0], block.nodes))
+        self.paths[np.searchsorted(block.nodes, sources[starting, 0]), starting] = 1
+        self.inward = {}
+        for origin, data in arriving.items():
+            bits, counts = unpack(data)
+            self.inward[origin] = bits.reshape(-1, math.ceil(len(sources) / 8))
+            np.add.at(self.paths.reshape(-1), self.cells(origin, self.inward[origin]), counts.astype(float))
+
+    def outward(self) -> Iterator[tuple[int, np.ndarray]]:
+        """Per block that paths lead on to, the bits of the edges and sources by which they do."""
+        present = np.packbits(self.paths > 0, axis=1)
+        for other, edges in self.block.routes():
+            bits = present[self.block.ends[edges]]
+            if other in self.inward:
+                bits &= ~self.inward[other]
+            if self.of_titles:
+                bits[self.block.to_leaf[edges]] = 0
+            if bits.any():
+                yield other, bits
+
+    def cells(self, other: int, bits: np.ndarray) -> np.ndarray:
+        """The flat places in `paths` that the set `bits` of the edges to the block `other` stand for."""
+        width, lines = self.paths.shape[1], np.flatnonzero(bits.any(axis=1))
+        places = np.flatnonzero(np.unpackbits(bits[lines], axis=1, count=width).view(bool))
+        shifts = (self.block.ends[self.block.edges_to(other)][lines] - np.arange(len(lines))) * width
+        return places + shifts[places // width]
+
+
+def _send_paths(batches: list[np.ndarray], number: int, block: Block, inbox: Inbox, batch: int) -> Outbox:
+    if inbox or number < len(_SIDES):
+        ring = _Ring(block, inbox, batches[batch], number)
+        for other, bits in ring.outward():
+            yield other, pack(bits, narrowed(ring.paths.take(ring.cells(other, bits))))
+
+
+def _send_weights(
+    batches: list[np.ndarray], number: int, precision: int, block: Block, inbox: Inbox, batch: int
+) -> Outbox:
+    """Send back the weight of the targets that one path to a node leads to, and add up what runs through actors.
 
-def _per_source(template: str) -> str:
-    return each_place(template, SOURCES_PER_BATCH)
+    A path counts for a node in proportion to how far along it the node lies, which keeps the sources' neighbours
+    from being overrated (Geisberger et al., "Better approximation of betweenness centrality", 2008).
+    """
+    arriving = {KEPT - 1 - origin: data for origin, data in inbox.items() if origin < KEPT}
+    kept = inbox.get(KEPT)
+    if arriving:
+        ring = _Ring(block, arriving, batches[batch], number)
+        weights = np.zeros(ring.paths.size)
+        for other, bits in ring.outward():
+            np.add.at(weights, ring.cells(other, bits), unpack_floats(inbox[other]))
+        cells = np.flatnonzero(ring.paths > 0)
+        nodes, sources = np.divmod(cells, ring.paths.shape[1])
+        paths, distance = ring.paths.take(cells), (number - batches[batch][:, 1])[sources]
+        targets = 1 / np.maximum(distance, 1)
+        if ring.of_titles:
+            targets += np.bincount(block.ends, block.to_leaf)[nodes] / (distance + 1)
+        else:
+            through = distance * paths * weights[cells]
+            added = [np.bincount(nodes, through**power, len(block.nodes)) for power in (1, 2)]
+            kept = pack(*np.add(_sums(block, inbox), added))
+        weights[cells] += targets / paths
+        for other, bits in ring.inward.items():
+            yield other, pack_floats(weights[ring.cells(other, bits)], precision)
+    if kept:
+        yield KEPT, kept
+
+
+def _sums(block: Block, inbox: Inbox) -> list[np.ndarray]:
+    return unpack(inbox[KEPT]) if KEPT in inbox else [np.zeros(len(block.nodes))] * 2
