@@ -1,15 +1,16 @@
 """How central each node is: PageRank, core number and reach."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmill.graph.blocks import ACTORS, KEPT, TITLES, Block, BlockGraph, Inbox, Outbox
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.messages import Messenger, per_node, repeat
+from reelmill.graph.packing import pack, unpack
+from reelmill.graph.sketches import Sketches
 from reelmill.sources.scratch import Step, materialize
 
-# HyperLogLog with 2^11 registers has a standard error of 2.3%.
-REACH_LG_REGISTERS = 11
-
 
 def pagerank(graph: CastGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's score after so many iterations over the undirected edges. The scores average 1."""
@@ -70,20 +71,33 @@ def reach(graph: CastGraph, steps: int = 3) -> DataFrame:
     Each node holds a HyperLogLog sketch of the actors it reaches, and a step merges the neighbours' sketches
     (Boldi et al., "HyperANF", 2011). The work per step grows with the edges, not with the pairs of actors.
     """
-    merged = "hll_union_agg(sketch) AS sketch"
-    estimates = graph.actors.select("node", F.col("name").alias("actor"))
-    at_least: Column = F.lit(1)
-    with Messenger(graph, weight=20) as messenger:
-        titles = graph.edges.groupBy(F.col("title").alias("node"), F.col("title_degree").alias("degree")).agg(
-            F.hll_sketch_agg("actor", REACH_LG_REGISTERS).alias("sketch")
-        )
-        for step in range(1, steps + 1):
-            name = f"reach_{step}"
-            actors = per_node(messenger.to_actors(titles), merged)
-            actors = actors.withColumn(name, F.hll_sketch_estimate("sketch"))
-            actors = materialize(actors if step < steps else actors.drop("sketch"))
-            estimates = estimates.join(actors.select("node", name), "node").withColumn(name, F.greatest(name, at_least))
-            at_least = F.col(name)
-            if step < steps:
-                titles = per_node(messenger.to_titles(actors.drop(name)), merged)
-    return estimates.drop("node")
+    columns = {f"reach_{step}": "long" for step in range(1, steps + 1)}
+    with BlockGraph(graph, weight=100) as blocks:
+        parcels = blocks.no_parcels()
+        for _ in range(steps):
+            parcels = blocks.step(TITLES, blocks.step(ACTORS, parcels, _send_reached), _send_cast)
+        estimates = materialize(blocks.per_node(ACTORS, parcels, _final_estimates, columns))
+    return graph.by_actor_name(estimates)
+
+
+def _reached(actors: Block, inbox: Inbox) -> tuple[Sketches, list[np.ndarray]]:
+    """The actors' sketches, and their estimates after each step so far. These never fall."""
+    if KEPT not in inbox:
+        return Sketches.of_nodes(actors), []
+    sketches, earlier = Sketches.merged(actors, inbox), unpack(inbox[KEPT])
+    return sketches, [*earlier, np.maximum.reduce([*earlier, sketches.estimates()])]
+
+
+def _send_reached(actors: Block, inbox: Inbox, _: int) -> Outbox:
+    sketches, estimates = _reached(actors, inbox)
+    yield from sketches.parcels(actors)
+    yield KEPT, pack(*estimates)
+
+
+def _send_cast(titles: Block, inbox: Inbox, _: int) -> Outbox:
+    yield from Sketches.merged(titles, inbox).parcels(titles)
+    yield KEPT, inbox[KEPT]
+
+
+def _final_estimates(actors: Block, inbox: Inbox, _: int) -> list[np.ndarray]:
+    return _reached(actors, inbox)[1]

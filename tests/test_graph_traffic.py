@@ -7,6 +7,7 @@ import pytest
 
 from reelmill.graph.betweenness import RINGS_PER_PLAN, betweenness
 from reelmill.graph.cast_graph import CastGraph
+from reelmill.graph.centrality import reach
 from reelmill.graph.packing import narrowed, pack, pack_floats, unpack, unpack_floats
 from tests import brute_force
 from tests.builders import edge_frame
@@ -45,3 +46,18 @@ def test_betweenness_is_exact_over_many_rings_and_batches(spark):
     truth = brute_force.betweenness(brute_force.neighbours_of(edges))
     found = dict(rows_of(betweenness(CastGraph.of(edge_frame(spark, edges)), max_error=0.001)))
     assert found == pytest.approx({name: share for (kind, name), share in truth.items() if kind == "Actor"}, rel=1e-9)
+
+
+def test_reach_moves_less_than_a_sketch_per_edge(spark):
+    graph = CastGraph.of(edge_frame(spark, random_casts(6000, 3000, 6)))
+    with traffic(spark) as moved:
+        assert len(rows_of(reach(graph))) == graph.actor_count
+    assert 0 < moved.bytes < 2048 * graph.edge_count
+
+
+def test_reach_counts_a_huge_cast_and_small_circles_beside_it(spark):
+    crowd = spark.range(200_000).selectExpr("printf('Actor %04d', id) AS actor", "'Crowd' AS title")
+    found = reach(CastGraph.of(crowd.union(edge_frame(spark, tail(4)))))
+    huge = pytest.approx(200_000, rel=0.1)
+    expected = [(3, huge, huge), (3, 5, huge), (3, 4, 5), (2, 3, 4)]
+    assert [tuple(steps) for _, *steps in sorted(rows_of(found.where("actor LIKE 'Link%'")))] == expected
