@@ -9,6 +9,7 @@ from reelmill.graph.betweenness import RINGS_PER_PLAN, betweenness
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.centrality import reach
 from reelmill.graph.packing import narrowed, pack, pack_floats, unpack, unpack_floats
+from reelmill.learning.new_costars import likely_costars, with_outcomes
 from tests import brute_force
 from tests.builders import edge_frame
 from tests.compare import rows_of
@@ -61,3 +62,16 @@ def test_reach_counts_a_huge_cast_and_small_circles_beside_it(spark):
     huge = pytest.approx(200_000, rel=0.1)
     expected = [(3, huge, huge), (3, 5, huge), (3, 4, 5), (2, 3, 4)]
     assert [tuple(steps) for _, *steps in sorted(rows_of(found.where("actor LIKE 'Link%'")))] == expected
+
+
+def test_new_costars_are_found_and_checked_without_listing_the_known_ones(spark):
+    edges, later = random_casts(3000, 60, 150), random_casts(2500, 300, 10)
+    graph = CastGraph.of(edge_frame(spark, edges))
+    with traffic(spark) as moved:
+        predictions = rows_of(with_outcomes(likely_costars(graph), edge_frame(spark, later)))
+    assert 0 < moved.rows < 60 * graph.edge_count
+    known, met = brute_force.costars_of(edges), brute_force.costars_of(later)
+    assert len(predictions) == 5 * len(known)
+    for actor, _, candidate, _, came_true in predictions:
+        assert candidate != actor and candidate not in known[actor]
+        assert came_true == (candidate in met.get(actor, ()))
