@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from reelmill.graph.blocks import ACTORS, KEPT, TITLES, Block, BlockGraph, Inbox, Outbox
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.messages import Messenger, per_node, repeat
-from reelmill.graph.packing import pack, unpack
+from reelmill.graph.packing import narrowed, pack, unpack
 from reelmill.graph.sketches import Sketches
 from reelmill.sources.scratch import Step, materialize
 
+# Core values are written down and compared after so many iterations.
+CORE_ITERATIONS_PER_PLAN = 4
+
 
 def pagerank(graph: CastGraph, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each node's score after so many iterations over the undirected edges. The scores average 1."""
@@ -28,41 +31,49 @@ def core_numbers(graph: CastGraph) -> DataFrame:
     """Each node's degree and core number.
 
     Starting from the degrees, every node takes the h-index of its neighbours' values. The values only fall, and
-    come to rest at the core numbers (Lü et al., "The H-index of a network node", 2016). Once no value falls below
-    k any more, the k-core is final. Nodes at k or less then stop sending, and only the dense part works on.
+    come to rest at the core numbers (Lü et al., "The H-index of a network node", 2016). So they are final once
+    their total stays the same.
     """
-    actors = graph.actors.select("node", "degree", F.col("degree").alias("core"))
-    settled, saved = 1, None
-    with Messenger(graph) as messenger:
-        while settled is not None:
-            lowest_fall = F.min(F.when(F.col("fell"), F.col("core")))
-            outdated, saved = saved, Step(_lower_cores(messenger, actors, settled), lowest_fall=lowest_fall)
-            actors, settled = saved.rows.drop("fell"), saved.measures["lowest_fall"]
+    total = F.sum(F.when(F.col("origin") == KEPT, F.col("data").cast("string").cast("long")))
+    with BlockGraph(graph, weight=2) as blocks:
+        parcels, saved, falling = blocks.no_parcels(), None, True
+        while falling:
+            for side in (TITLES, ACTORS) * CORE_ITERATIONS_PER_PLAN:
+                parcels = blocks.step(side, parcels, _send_cores)
+            outdated, saved = saved, Step(parcels, total=total)
+            parcels = saved.rows
             if outdated:
+                falling = saved.measures["total"] < outdated.measures["total"]
                 outdated.discard()
-        titles = materialize(_h_index(messenger.to_titles(actors)))
-    cores = actors.union(titles).select("node", F.col("core").cast("int"))
+        titles = blocks.per_node(TITLES, parcels, _cores, {"core": "long"})
+        actors = blocks.per_node(ACTORS, blocks.step(TITLES, parcels, _send_cores), _cores, {"core": "long"})
+        cores = materialize(actors.union(titles).select("node", F.col("core").cast("int")))
+        saved.discard()
     return graph.nodes.join(cores, "node").select("kind", "name", "degree", "core")
 
 
-def _lower_cores(messenger: Messenger, actors: DataFrame, settled: int, iterations: int = 4) -> DataFrame:
-    """The actors' values after some iterations among the nodes above `settled`, and whether they `fell`."""
-    unsettled = F.col("core") > settled
-    live = actors
-    for _ in range(iterations):
-        titles = _h_index(messenger.to_titles(live.where(unsettled)))
-        live = _h_index(messenger.to_actors(titles.where(unsettled)))
-    core = F.least("core", F.greatest("lowered", F.lit(settled)))
-    compared = live.selectExpr("node", "core AS lowered").join(actors, "node", "right")
-    return compared.select("node", "degree", core.alias("core"), (core < F.col("core")).alias("fell"))
-
-
-def _h_index(received: DataFrame) -> DataFrame:
-    """Per node, the greatest h such that it received at least h values of h or more."""
-    # No value exceeds its sender's degree, so a node gets fewer distinct values than the root of twice the edges.
-    at_least = "sum(count) OVER (PARTITION BY node ORDER BY core DESC) AS at_least"
-    tally = received.groupBy("node", "degree", "core").count().selectExpr("*", at_least)
-    return per_node(tally, "max(least(core, at_least)) AS core")
+def _send_cores(block: Block, inbox: Inbox, batch: int) -> Outbox:
+    """Each node's value for its neighbours, and the block's total as text, for Spark to add up."""
+    [cores] = _cores(block, inbox, batch)
+    sent = narrowed(cores)[block.ends]
+    yield from ((other, pack(sent[edges])) for other, edges in block.routes())
+    yield KEPT, str(cores.sum()).encode()
+
+
+def _cores(block: Block, inbox: Inbox, _: int) -> list[np.ndarray]:
+    received = [unpack(data)[0] for origin, data in inbox.items() if origin != KEPT]
+    return [_h_index(block, np.concatenate(received)) if received else block.degrees]
+
+
+def _h_index(block: Block, values: np.ndarray) -> np.ndarray:
+    """Per node, the greatest h such that at least h of its edges have `values` of h or more."""
+    # A node has a tally for each h from 1 to its degree, and as many values. So both run over the same places.
+    lasts = np.cumsum(block.degrees)
+    firsts = lasts - block.degrees
+    tally = np.bincount(np.minimum(firsts[block.ends] + values, lasts[block.ends]) - 1, minlength=len(values))
+    at_least = np.repeat(lasts, block.degrees) - np.cumsum(tally) + tally
+    h = np.arange(1, len(values) + 1) - np.repeat(firsts, block.degrees)
+    return np.add.reduceat(at_least >= h, firsts, dtype=np.int64)
 
 
 def reach(graph: CastGraph, steps: int = 3) -> DataFrame:

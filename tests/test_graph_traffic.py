@@ -7,7 +7,7 @@ import pytest
 
 from reelmill.graph.betweenness import RINGS_PER_PLAN, betweenness
 from reelmill.graph.cast_graph import CastGraph
-from reelmill.graph.centrality import reach
+from reelmill.graph.centrality import core_numbers, reach
 from reelmill.graph.packing import narrowed, pack, pack_floats, unpack, unpack_floats
 from reelmill.learning.new_costars import likely_costars, with_outcomes
 from tests import brute_force
@@ -75,3 +75,12 @@ def test_new_costars_are_found_and_checked_without_listing_the_known_ones(spark)
     for actor, _, candidate, _, came_true in predictions:
         assert candidate != actor and candidate not in known[actor]
         assert came_true == (candidate in met.get(actor, ()))
+
+
+def test_cores_that_settle_slowly_cost_no_rows_per_edge_and_iteration(spark):
+    edges = random_casts(1000, 500, 8) + tail(20)
+    graph = CastGraph.of(edge_frame(spark, edges))
+    with traffic(spark) as moved:
+        found = {(kind, name): core for kind, name, _, core in rows_of(core_numbers(graph))}
+    assert found == brute_force.core_numbers(brute_force.neighbours_of(edges))
+    assert 0 < moved.rows < 5 * graph.edge_count
