@@ -5,16 +5,18 @@ of two vectors is the product of their tails at the rarest word they share, so i
 there. At any commoner word their tails give less, so the greatest product found for a pair is the true one.
 
 Each vector first meets all others at its rare words. Its k-th best result is then a *floor*, and it goes on to every
-word at which it can still reach that floor. This mostly spares it the common words. The work at a word is the product
-of the vectors that search there and those that have it. It is cut into tiles, which return only each vector's best.
+word at which it can still reach that floor. There it meets only the vectors whose reach suffices for its own floor.
+This mostly spares it the common words. The work at a rare word is the product of the vectors that search there and
+those that have it. It is cut into tiles, which return only each vector's best.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmill.operators.joins import lookup
@@ -26,8 +28,10 @@ from reelmill.sources.scratch import materialize
 # Floors are lowered by this share, so that floating-point error in a reach rules nothing out.
 _SLACK = 1e-9
 
-# The next four affect only time and memory. The first pass takes the tails with this share of their vector's length.
-_FIRST_PASS_REACH = 0.5
+# The next five affect only time and memory. The first pass takes the tails with this share of their vector's length.
+_FIRST_PASS_REACH = 0.8
+# A tile's seekers are taken in bands. Their numbers of candidates within reach differ by this factor at most.
+_BAND_FACTOR = 1.5
 # A tail with more words than this counts as several rows of a tile.
 _WORDS_PER_ROW = 16
 # A word in more than this share of a tile's candidates is multiplied as part of a dense matrix.
@@ -44,11 +48,11 @@ def nearest_vectors(vectors: DataFrame, k: int) -> DataFrame:
     squares = "aggregate(slice(weights, at + 1, size(weights)), 0D, (total, weight) -> total + weight * weight)"
     vectors = materialize(vectors.withColumn("reaches", F.expr(f"transform(weights, (_, at) -> sqrt({squares}))")))
     tails = _tails(vectors.withColumn("floor", F.lit(0.0)))
-    found = materialize(_best(_compare(tails.where("rare"), tails, k), k))
+    found = materialize(_best(_compare(tails, F.col("rare"), k), k))
 
     floors = found.where(F.col("place") == k).select("vector", (F.col("similarity") * (1 - _SLACK)).alias("floor"))
     floored = materialize(vectors.join(floors, "vector", "left").fillna({"floor": 0.0}))
-    further = _compare(_tails(floored).where("NOT rare AND reach >= floor"), tails, k)
+    further = _compare(_tails(floored), F.expr("NOT rare AND reach >= floor"), k)
     return _best(found.drop("place").union(further), k).drop("place")
 
 
@@ -70,52 +74,89 @@ def _best(products: DataFrame, k: int) -> DataFrame:
     return top_k(pairs, ["vector"], [F.desc("similarity"), "other"], k)
 
 
-def _compare(seekers: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The `k` best products in each tile of each of the tails `seekers` with the tails `candidates` at its word."""
+def _compare(tails: DataFrame, seeks: Column, k: int) -> DataFrame:
+    """The `k` best products in each tile of each tail that `seeks` with the other `tails` at its word."""
+    spark = tails.sparkSession
     least_reach = F.min(F.col("floor") / F.col("reach")).alias("least_reach")
-    blocks = F.ceil(F.sum("load") / ROWS_PER_KEY.of(seekers.sparkSession))
-    sought = materialize(seekers.groupBy("word").agg(blocks.alias("lines"), least_reach))
-    in_reach = F.col("reach") >= F.col("least_reach")
-    offered = lookup(candidates, sought, ["word"]).where(in_reach)
-    grids = materialize(offered.groupBy(*sought.columns).agg(blocks.alias("columns")))
-    seekers, candidates = lookup(seekers, grids, ["word"]), lookup(candidates, grids, ["word"]).where(in_reach)
-
-    def dealt(tails: DataFrame, own: str, every: str, seeks: bool) -> DataFrame:
-        place = f"pmod(xxhash64(vector), {own}s) AS {own}", f"explode(sequence(0, {every}s - 1)) AS {every}"
-        return tails.selectExpr("word", *place, "vector", "words", "weights", "floor", f"{seeks} AS seeks")
-
-    both = dealt(seekers, "line", "column", True).unionByName(dealt(candidates, "column", "line", False))
-    keys = ["word", "line", "column"]
-    tiles = both.repartition(shuffle_width(seekers.sparkSession), *keys).groupBy(*keys)
+    blocks = F.ceil(F.sum("load") / ROWS_PER_KEY.of(spark))
+    sought = materialize(tails.where(seeks).groupBy("word").agg(blocks.alias("lines"), least_reach))
+    offered = F.col("reach") >= F.col("least_reach")
+    in_reach = lookup(tails.select("vector", "word", "reach", "load"), sought, ["word"]).where(offered)
+    grids = materialize(in_reach.groupBy(*sought.columns).agg(blocks.alias("columns")))
+
+    # A seeker goes to one line of its word's grid and a candidate to one column. Where they cross, one row is both.
+    line, column = (F.pmod(F.xxhash64("vector"), F.col(count)) for count in ("lines", "columns"))
+    own_line = F.sequence(line * F.col("columns"), (line + 1) * F.col("columns") - 1)
+    own_column = F.sequence(column, F.col("lines") * F.col("columns") - 1, "columns")
+    places = F.when(~seeks, own_column).when(~offered, own_line).otherwise(F.array_union(own_line, own_column))
+    placed = lookup(tails, grids, ["word"]).where(seeks | offered).withColumn("tile", F.explode(places))
+    dealt = placed.select(
+        *("word", "tile", "vector", "words", "weights", "floor", "reach"),
+        (seeks & (F.expr("tile div columns") == line)).alias("seeks"),
+        (offered & (F.col("tile") % F.col("columns") == column)).alias("offered"),
+    )
+    tiles = dealt.repartition(shuffle_width(spark), "word", "tile").groupBy("word", "tile")
     return tiles.applyInArrow(lambda tile: _best_of_tile(tile, k), "vector long, other long, similarity double")
 
 
 def _best_of_tile(tile: pa.Table, k: int) -> pa.Table:
+    """Each band of seekers meets just the candidates that can lift one of them over its floor."""
     tile = tile.sort_by("vector")
-    seekers, candidates = tile.filter(tile["seeks"]), tile.filter(pc.invert(tile["seeks"]))
+    seekers, candidates = tile.filter(tile["seeks"]), tile.filter(tile["offered"])
+    if len(seekers) * len(candidates) <= _STRIP_CELLS:
+        return _best_of_band(seekers, candidates, k)
+    reaches, needed = candidates["reach"].to_numpy(), seekers["floor"].to_numpy() / seekers["reach"].to_numpy()
+    within_reach = len(reaches) - np.searchsorted(np.sort(reaches), needed)
+    savings = len(reaches) / np.maximum(within_reach, _STRIP_CELLS / len(seekers))
+    bands = (np.log(savings) / np.log(_BAND_FACTOR)).astype(int)
+    found = [
+        _best_of_band(seekers.filter(members), candidates.filter(reaches >= needed[members].min()), k)
+        for members in bands == np.unique(bands)[:, None]
+    ]
+    return pa.concat_tables(found)
+
+
+def _best_of_band(seekers: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
     shape = len(seekers), min(k, len(candidates))
     chosen, best = np.zeros(shape, np.int64), np.zeros(shape)
-    for strip, products in _products(seekers, candidates) if best.size else ():
-        rows = np.arange(len(products))
-        for place in range(shape[1]):
-            columns = products.argmax(axis=1)
-            chosen[strip, place], best[strip, place] = columns, products[rows, columns]
-            products[rows, columns] = 0
+    for strip, products in _products(seekers, candidates, math.isqrt(len(candidates) // k) or 1) if best.size else ():
+        chosen[strip], best[strip] = _best_of_strip(products, shape[1])
     rows, places = np.nonzero(best > seekers["floor"].to_numpy()[:, None])
     vector, other = seekers["vector"].take(rows), candidates["vector"].take(chosen[rows, places])
     similarity = np.minimum(best[rows, places], 1)
     return pa.table({"vector": vector.cast("int64"), "other": other.cast("int64"), "similarity": similarity})
 
 
-def _products(seekers: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice, np.ndarray]]:
-    """The matrix of all products, with a row per seeker and a column per candidate, in strips of rows."""
-    columns, words, weights = _entries(candidates)
+def _best_of_strip(products: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each seeker's `k` best candidates and products. They lie in the `k` best groups, so one pass finds them."""
+    seekers, group_size = np.arange(len(products))[:, None], products.shape[1]
+    groups = np.sort(_greatest(products.max(axis=1), k)[0])
+    places, best = _greatest(products[seekers, :, groups].reshape(len(products), -1), k)
+    return groups[seekers, places // group_size] * group_size + places % group_size, best
+
+
+def _greatest(values: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Take each row's `k` greatest out of `values`, and return their columns and them. Ties go to the first."""
+    rows, values = np.arange(len(values)), _without_noise(values)
+    columns, taken = np.empty((k, len(rows)), np.int64), np.empty((k, len(rows)))
+    for place in range(k):
+        columns[place] = values.argmax(axis=1)
+        taken[place] = values[rows, columns[place]]
+        values[rows, columns[place]] = -1
+    return columns.T, taken.T
+
+
+def _products(seekers: pa.Table, candidates: pa.Table, group_size: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """All products in strips of seekers, by seeker, place in a group of consecutive candidates, and group."""
+    numbers, words, weights = _entries(candidates)
+    groups = math.ceil(len(candidates) / group_size)
+    columns, width = numbers % group_size * groups + numbers // group_size, groups * group_size
     by_word = np.argsort(words)
     columns, weights = columns[by_word], weights[by_word]
     vocabulary, starts, counts = np.unique(words[by_word], return_index=True, return_counts=True)
     is_dense = counts > _DENSE_SHARE * len(candidates)
     slots, in_dense = np.cumsum(is_dense) - 1, np.repeat(is_dense, counts)
-    right = np.zeros((is_dense.sum(), len(candidates)))
+    right = np.zeros((is_dense.sum(), width))
     right[np.repeat(slots, counts)[in_dense], columns[in_dense]] = weights[in_dense]
 
     own_rows, own_words, own_weights = _entries(seekers)
@@ -133,11 +174,10 @@ def _products(seekers: pa.Table, candidates: pa.Table) -> Iterator[tuple[slice,
         products = left @ right
 
         matches = counts[codes[sparse]]
-        own = np.repeat(sparse, matches)
-        met = np.arange(len(own)) + np.repeat(starts[codes[sparse]] - (np.cumsum(matches) - matches), matches)
-        cells = (own_rows[own] - top) * len(candidates) + columns[met]
-        np.add.at(products.reshape(-1), cells, own_weights[own] * weights[met])
-        yield slice(top, bottom), _without_noise(products)
+        met = np.arange(matches.sum()) + np.repeat(starts[codes[sparse]] - (np.cumsum(matches) - matches), matches)
+        cells = np.repeat((own_rows[sparse] - top) * width, matches) + columns.take(met)
+        np.add.at(products.reshape(-1), cells, np.repeat(own_weights[sparse], matches) * weights.take(met))
+        yield slice(top, bottom), products.reshape(-1, group_size, groups)
 
 
 def _entries(tails: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

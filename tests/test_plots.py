@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from reelmill.learning import nearest
 from reelmill.learning.plots import similar_plots
 from reelmill.schemas import MOVIE
 from tests.builders import frame
@@ -59,3 +61,21 @@ def test_recommendations_equal_those_of_comparing_all_pairs(spark, plots):
 
 def test_recommendations_stay_exact_when_words_are_cut_into_tiles(spark, at_scale):
     assert_best_possible(spark, small_vocabulary(movies=80) + copies(), places=3)
+
+
+def test_one_low_floor_does_not_make_every_seeker_of_a_tile_meet_every_candidate(monkeypatch):
+    count, products, multiplied = 2000, nearest._products, []
+    reaches, floors = np.linspace(0.3, 0.7, count).round(3), np.append(0.0, np.full(count - 1, 0.4001))
+    tails = {"vector": np.arange(count), "words": [[7]] * count, "weights": list(reaches[:, None]), "reach": reaches}
+    tile = pa.table(tails | {"floor": floors, "seeks": [True] * count, "offered": [True] * count})
+
+    def counted(seekers, candidates, *others):
+        multiplied.append(len(seekers) * len(candidates))
+        return products(seekers, candidates, *others)
+
+    monkeypatch.setattr(nearest, "_products", counted)
+    found = nearest._best_of_tile(tile, 5).to_pydict()
+    best = np.argsort(-reaches, kind="stable")[:5]
+    expected = [(one, two) for one in range(count) for two in best if reaches[one] * reaches[two] > floors[one]]
+    assert sorted(zip(found["vector"], found["other"])) == sorted(expected)
+    assert sum(multiplied) < count**2 / 5
