@@ -1,5 +1,7 @@
 """How central each node is: PageRank, core number and reach."""
 
+from dataclasses import replace
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,7 +87,10 @@ def reach(graph: CastGraph, steps: int = 3) -> DataFrame:
     columns = {f"reach_{step}": "long" for step in range(1, steps + 1)}
     with BlockGraph(graph, weight=100) as blocks:
         parcels = blocks.no_parcels()
-        for _ in range(steps):
+        for step in range(steps):
+            if step == 1:
+                # The first step is cheap. Taking it again lets the floors that it found run ahead of the sketches.
+                parcels = blocks.step(TITLES, blocks.step(ACTORS, parcels, _start_again), _send_cast)
             parcels = blocks.step(TITLES, blocks.step(ACTORS, parcels, _send_reached), _send_cast)
         estimates = materialize(blocks.per_node(ACTORS, parcels, _final_estimates, columns))
     return graph.by_actor_name(estimates)
@@ -105,6 +110,11 @@ def _send_reached(actors: Block, inbox: Inbox, _: int) -> Outbox:
     yield KEPT, pack(*estimates)
 
 
+def _start_again(actors: Block, inbox: Inbox, _: int) -> Outbox:
+    yield from replace(Sketches.of_nodes(actors), floors=Sketches.merged(actors, inbox).floors).parcels(actors)
+    yield KEPT, inbox[KEPT]
+
+
 def _send_cast(titles: Block, inbox: Inbox, _: int) -> Outbox:
     yield from Sketches.merged(titles, inbox).parcels(titles)
     yield KEPT, inbox[KEPT]

@@ -3,6 +3,9 @@
 Spark's own sketches take a byte per register once they are merged, and the shuffle's compression saves little of that.
 Here a register travels in half a byte, beside those of like sketches. A member's *coupon* is its register, some more
 bits of its hash, and its rank. A small sketch lists its coupons, which counts its members all but exactly.
+
+With its sketch a node announces a *floor*, a rank that every register of its next sketch is sure to have. Its
+neighbours then leave out all ranks up to that floor. Near a hub that is most of them, and no register changes by it.
 """
 
 import math
@@ -29,16 +32,22 @@ _STRIP = 32
 
 @dataclass(frozen=True)
 class Sketches:
-    """Per node, the number of its `listed` members among `coupons`, or 0 if it has a line of `registers` instead."""
+    """Per node, the number of its `listed` members among `coupons`, or 0 if it has a line of `registers` instead.
+
+    `floors` has each node's own floor, and `far_floors` that of the far end of each edge.
+    """
 
     listed: np.ndarray
     coupons: np.ndarray
     registers: np.ndarray
+    floors: np.ndarray
+    far_floors: np.ndarray
 
     @classmethod
     def of_nodes(cls, block: Block) -> "Sketches":
         """Each node's sketch of itself alone."""
-        return cls(np.ones(len(block.nodes), np.int64), _coupons(block.nodes), np.zeros((0, REGISTERS), np.uint8))
+        blank = (np.zeros(shape, np.uint8) for shape in ((0, REGISTERS), len(block.nodes), len(block.ends)))
+        return cls(np.ones(len(block.nodes), np.int64), _coupons(block.nodes), *blank)
 
     @classmethod
     def merged(cls, block: Block, inbox: Inbox) -> "Sketches":
@@ -46,8 +55,9 @@ class Sketches:
         members, is_large = [np.zeros(0, np.int64)], np.zeros(len(block.nodes), bool)
         registers = np.zeros((len(block.nodes), REGISTERS), np.uint8)
         lines = list(registers)
+        far_floors, left_out = np.zeros((2, len(block.ends)), np.uint8)
         for other, edges in block.routes():
-            levels, bases, halves, listed, *coupons = unpack(inbox[other])
+            far_floors[edges], left_out[edges], levels, bases, halves, listed, *coupons = unpack(inbox[other])
             ends = block.ends[edges].astype(np.int64)
             members.append(np.repeat(ends << _COUPON_BITS, listed) | _joined(*coupons))
             receivers = ends[_by_level(levels)]
@@ -59,16 +69,22 @@ class Sketches:
         members = members[np.diff(members, prepend=-1) > 0]
         owners, coupons = members >> _COUPON_BITS, _low_bits(members, _COUPON_BITS)
         listed = np.bincount(owners, minlength=len(block.nodes))
-        is_large |= listed > MOST_LISTED
+        least = _greatest(block, left_out)
+        is_large |= (listed > MOST_LISTED) | (least > 0)
         counted = members[is_large[owners]]
         ranks = _low_bits(counted, _RANK_BITS).astype(np.uint8)
         np.maximum.at(registers.reshape(-1), counted >> _REGISTER_SHIFT, ranks)
-        return cls(np.where(is_large, 0, listed), coupons[~is_large[owners]], registers[is_large])
+        registers = np.maximum(registers[is_large], least[is_large, None])
+
+        # A node's next sketch holds this one, and the next ones of its neighbours.
+        floors = _greatest(block, far_floors)
+        floors[is_large] = np.maximum(floors[is_large], registers.min(axis=1))
+        return cls(np.where(is_large, 0, listed), coupons[~is_large[owners]], registers, floors, far_floors)
 
     def parcels(self, block: Block) -> Outbox:
         """Each node's sketch, for all its neighbours. Registers count from their sketch's least, its *base*."""
         is_large = self.listed == 0
-        lines, levels = np.cumsum(is_large) - 1, np.zeros(len(is_large), np.uint8)
+        lines, levels = np.cumsum(is_large) - 1, np.zeros(len(is_large), np.uint16)
         levels[is_large] = 1 + 15 * np.log2(self.registers.sum(axis=1, dtype=np.uint16))
         bases = self.registers.min(axis=1)
         raised = self.registers - bases[:, None]
@@ -85,10 +101,18 @@ class Sketches:
         low, high = np.hsplit(raised, 2)
         halves = high * 16 | low
         for other, edges in block.routes():
-            ends = block.ends[edges]
-            listed, large = counts[ends], lines[ends[_by_level(levels[ends])]]
+            ends, floors = block.ends[edges], self.far_floors[edges]
+            listed, large = counts[ends], is_large[ends]
             members = np.arange(listed.sum()) + np.repeat(firsts[ends] - _starts(listed), listed)
-            yield other, pack(levels[ends], bases[large], halves[large], narrowed(listed), *_split(coupons[members]))
+
+            # A base rises to the receiver's floor. Sketches stay alike only if they rise alike.
+            rises = np.zeros(len(ends), np.uint8)
+            rises[large] = np.clip(floors[large].astype(int) - bases[lines[ends[large]]], 0, 15)
+            sent_levels = rises.astype(np.uint16) << 8 | levels[ends]
+            order = _by_level(sent_levels)
+            sent = lines[ends[order]]
+            content = *_rebased(bases[sent], halves[sent], rises[order]), *_above(floors, listed, coupons[members])
+            yield other, pack(self.floors[ends], floors, sent_levels, *content)
 
     def estimates(self) -> np.ndarray:
         """Each node's number of members (Ertl, "New cardinality estimation algorithms for HyperLogLog", 2017)."""
@@ -109,6 +133,28 @@ def _by_level(levels: np.ndarray) -> np.ndarray:
     return np.argsort(levels, kind="stable")[np.count_nonzero(levels == 0) :]
 
 
+def _greatest(block: Block, values: np.ndarray) -> np.ndarray:
+    """Per node, the greatest of its edges' `values`."""
+    greatest = np.zeros(len(block.nodes), values.dtype)
+    np.maximum.at(greatest, block.ends, values)
+    return greatest
+
+
+def _rebased(bases: np.ndarray, halves: np.ndarray, rises: np.ndarray) -> list[np.ndarray]:
+    """Count `halves`, in place, from bases that are higher by the sorted `rises`. Lower registers rise with them."""
+    first = np.count_nonzero(rises == 0)
+    low, high = rises[first:, None], rises[first:, None] * 16
+    halves[first:] = (np.maximum(halves[first:] & 15, low) | np.maximum(halves[first:] & 240, high)) - (low | high)
+    return [bases + rises, halves]
+
+
+def _above(floors: np.ndarray, listed: np.ndarray, coupons: np.ndarray) -> list[np.ndarray]:
+    """Per edge, how many of its `listed` coupons rank above its floor, and those coupons, split."""
+    edges = np.repeat(np.arange(len(listed)), listed)
+    needed = _low_bits(coupons, _RANK_BITS) > floors[edges]
+    return [narrowed(np.bincount(edges[needed], minlength=len(listed))), *_split(coupons[needed])]
+
+
 def _whole(bases: np.ndarray, halves: np.ndarray) -> np.ndarray:
     halves = halves.reshape(-1, REGISTERS // 2)
     registers = np.hstack([halves & 15, halves // 16])

@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from reelmill.graph.betweenness import RINGS_PER_PLAN, betweenness
+from reelmill.graph.blocks import Block
 from reelmill.graph.cast_graph import CastGraph
 from reelmill.graph.centrality import core_numbers, reach
 from reelmill.graph.packing import narrowed, pack, pack_floats, unpack, unpack_floats
+from reelmill.graph.sketches import Sketches
 from reelmill.learning.new_costars import likely_costars, with_outcomes
 from tests import brute_force
 from tests.builders import edge_frame
@@ -27,6 +29,14 @@ def tail(length: int) -> list[tuple]:
     return [(actor, f"Sequel {step}") for step in range(length) for actor in names[step : step + 2]]
 
 
+def estimate_of(members: np.ndarray) -> int:
+    """The estimate of one sketch to which all `members` are added directly."""
+    places, starts = np.arange(len(members)), np.array([0, len(members)])
+    senders = Block(members, np.ones_like(places), places, places < 0, starts)
+    receiver = Block(members[:1], starts[1:], np.zeros_like(places), places >= 0, starts)
+    return Sketches.merged(receiver, dict(Sketches.of_nodes(senders).parcels(senders))).estimates()[0]
+
+
 @pytest.mark.parametrize("values", [[], [1.0], [1.0] * 9, [1.0, 300.0, 1.0, 1e200], list(range(1, 600)) * 2])
 def test_packed_numbers_come_back(values):
     counts = np.array(values, float)
@@ -64,6 +74,24 @@ def test_reach_counts_a_huge_cast_and_small_circles_beside_it(spark):
     assert [tuple(steps) for _, *steps in sorted(rows_of(found.where("actor LIKE 'Link%'")))] == expected
 
 
+def test_reach_near_a_hub_moves_little_and_loses_no_member(spark):
+    casts = random_casts(20_000, 10_000, 6) + [("Extra 0", f"Title {title}") for title in range(1000)]
+    crowd = spark.range(150_000).selectExpr("concat('Extra ', id) AS actor", "'Crowd' AS title")
+    graph = CastGraph.of(crowd.union(edge_frame(spark, casts)))
+    with traffic(spark) as moved:
+        estimates = reach(graph)
+    found = rows_of(estimates.where("actor LIKE 'Actor 00%'"))
+    nodes = dict(rows_of(graph.actors.where("name LIKE 'Actor 00%'").select("name", "node")))
+    actors, titles = (column.to_numpy() for column in graph.edges.select("actor", "title").toArrow().columns)
+    assert len(found) > 50
+    for actor, *steps in found:
+        members = [nodes[actor]]
+        for estimate in steps:
+            members = np.unique(actors[np.isin(titles, titles[np.isin(actors, members)])])
+            assert estimate == estimate_of(members)
+    assert 0 < moved.bytes < 560 * len(casts)
+
+
 def test_new_costars_are_found_and_checked_without_listing_the_known_ones(spark):
     edges, later = random_casts(3000, 60, 150), random_casts(2500, 300, 10)
     graph = CastGraph.of(edge_frame(spark, edges))
