@@ -9,12 +9,17 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[SimpleNamespace]:
-    """After the block, the `rows` and `bytes` that its tasks shuffled or wrote. The session must be local."""
+    """After the block, the `rows` and `bytes` that its tasks shuffled or wrote, and the rows that they `read`.
+
+    The session must be local.
+    """
     executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head().metricRegistry()
 
     def total(unit: str) -> int:
         return sum(executor.counter(name).getCount() for name in (f"shuffle{unit}Written", f"{unit.lower()}Written"))
 
     moved, rows, size = SimpleNamespace(), total("Records"), total("Bytes")
+    read = executor.counter("recordsRead").getCount()
     yield moved
+    moved.read = executor.counter("recordsRead").getCount() - read
     moved.rows, moved.bytes = total("Records") - rows, total("Bytes") - size
