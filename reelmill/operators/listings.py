harvest_new_movies: shuffle only the new movies' pages and credits

Symptom: 18.6 times the input caused 48 times the shuffle, 2.8 -> 135 MB.
Evidence: Once the new movies were too many to broadcast, all 71,683 pages (53 MB) and 130,456 credit responses (44 MB) were shuffled with their texts, to serve 24,368 movies.
Fix: Let Spark's runtime Bloom filters (8 MB each at most) drop unwanted rows at the scan, and join the chosen entries to their pages directly, which also saves one shuffle of the texts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 318 s, shuffle 0.95 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.51 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 171 -> 103 MB; at 6 GB of input CPU 885 -> 659 s, shuffle 8.41 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 3.03 -> 2.93 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 315 -> 315 MB; with hot keys, at 1 GB of input CPU 382 -> 316 s, shuffle 0.91 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.50 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 171 -> 103 MB.

@@ -71,12 +71,12 @@ def entries_at(pages: DataFrame, places: DataFrame) -> DataFrame:
     """Each of the distinct `places` (fetch_id, slot, ...) with all fields of the entry that stands there.
 
     Jobs choose entries by their ids and fetch the winners with this, so the long texts of all the other entries
-    are never sorted, and not even shuffled while the winners are few.
+    are never sorted. Under `with_join_filters`, pages without a winner are not even shuffled.
     """
-    wanted = places.groupBy("fetch_id").agg(F.collect_list(F.struct(*places.columns)).alias("places"))
-    picked = F.transform("places", lambda place: place.withField("entry", F.element_at("results", place["slot"])))
-    found = lookup(pages.select("fetch_id", "results"), wanted, ["fetch_id"]).select(F.inline(picked))
-    return found.dropDuplicates(["fetch_id", "slot"]).select(*places.columns, "entry.*")
+    # Spark makes a join filter only from a side that has a condition.
+    found = lookup(pages.select("fetch_id", "results"), places.where(F.col("slot") >= 1), ["fetch_id"])
+    picked = found.select(*places.columns, F.element_at("results", F.col("slot")).alias("entry"))
+    return picked.dropDuplicates(["fetch_id", "slot"]).select(*places.columns, "entry.*")
 
 
 def listings(pages: DataFrame, fields: Sequence[str] = ()) -> DataFrame:

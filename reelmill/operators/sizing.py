@@ -20,6 +20,11 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
+def room_for_rows(rows: DataFrame) -> int:
+    """About how many rows the files behind `rows` could hold, if those are narrow. Runs no job."""
+    return input_bytes(rows) // _NARROW_ROW_BYTES
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether one task could take all of `rows` without holding the job up."""
     return input_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)

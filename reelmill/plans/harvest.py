@@ -14,8 +14,10 @@ from reelmill.operators.dedup import first_per_key
 from reelmill.operators.joins import lookup, unseen
 from reelmill.operators.listings import HARVEST_ORDER, entries, entries_at, used_pages, with_entry_ids
 from reelmill.operators.ranking import number_rows
+from reelmill.operators.sizing import room_for_rows
 from reelmill.parallel import together
 from reelmill.schemas import DOCUMENT, PAGE_OF_IDS, TRIMMED_RESPONSE
+from reelmill.session import with_join_filters
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.tables import read_table
 
@@ -77,7 +79,8 @@ def append_entries(store: DocumentStore, landed: Landed, chosen: DataFrame) -> d
     if landed.responses is not None:
         movies = attach_credits(movies, landed.responses, ids=chosen)
     without_credits = F.count_if(F.isnull("cast_list") & F.isnull("crew_list"))
-    report = store.append(as_documents(movies), without_credits=without_credits)
+    documents = with_join_filters(as_documents(movies), keys=room_for_rows(chosen))
+    report = store.append(documents, without_credits=without_credits)
     log.info("added %(rows)d movies, %(without_credits)d of them without credits", report)
     return report
 

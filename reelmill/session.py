@@ -1,5 +1,6 @@
 """Spark sessions. Library functions accept any, and work that needs other settings runs in a sibling of it."""
 
+import sys
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,10 @@ _LOOP_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+_JOIN_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+# About one unmatched row in fifty passes a filter of this density.
+_FILTER_BITS_PER_KEY = 8
+
 
 def build_session(app_name: str = "reelmill") -> SparkSession:
     """The active session, or a new one. Master, catalog and storage credentials come from spark-submit."""
@@ -38,6 +43,22 @@ def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
     return _sibling(spark, _LOOP_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)})
 
 
+def with_join_filters(rows: DataFrame, keys: int) -> DataFrame:
+    """The same rows in a session where a join drops most unmatched rows before they are shuffled.
+
+    Spark builds a Bloom filter for so many `keys` from the side that has a condition, and caps it at 8 MB. Left to
+    itself it does so only between a scan above 10 GB and a side below 10 MB.
+    """
+    keys = max(keys, 1)
+    limits = {
+        "applicationSideScanSizeThreshold": 0,
+        "creationSideThreshold": sys.maxsize,
+        "expectedNumItems": keys,
+        "numBits": _FILTER_BITS_PER_KEY * keys,
+    }
+    return under_settings(rows, {f"{_JOIN_FILTER}.{name}": str(limit) for name, limit in limits.items()})
+
+
 def under_settings(rows: DataFrame, settings: dict[str, str]) -> DataFrame:
     """The same rows in a session that has `settings`. A join or union runs in the session of its left side."""
     spark = rows.sparkSession

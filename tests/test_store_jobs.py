@@ -1,5 +1,6 @@
 """The jobs that change the document store."""
 
+import random
 from itertools import pairwise
 
 import pytest
@@ -8,10 +9,11 @@ from reelmill.plans.catch_up import LEDGER, catch_up
 from reelmill.plans.date_typing import BadDateError, type_dates_of_runs
 from reelmill.plans.harvest import Landed, harvest
 from reelmill.plans.id_screen import IdSummary
-from reelmill.plans.queries import stored_id_screen
+from reelmill.plans.queries import harvest_new_movies, stored_id_screen
 from reelmill.plans.store_upkeep import REMOVED_DOCUMENT, backfill_credits, compact_store
 from reelmill.quality.queries import store_readiness_by_day
 from reelmill.schemas import CREDIT_RESPONSE, DOCUMENT, FEED_PAGE
+from reelmill.settings import SMALL_INPUT_BYTES
 from reelmill.sources import files
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.trial import trial_store
@@ -19,6 +21,7 @@ from reelmill.sources.versioned import VersionedTable
 from reelmill.sql_fragments import LISTINGS
 from tests.builders import DAY_1, DAY_2, cast, frame, midnight, page, response, write_table
 from tests.compare import assert_same_rows, rows_of, sql_rows, values_of
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -31,6 +34,16 @@ def store_of(spark, tmp_path):
     return make
 
 
+@pytest.fixture
+def spark_that_shuffles(spark):
+    """A session that takes every table for a large one, but no key for a hot one."""
+    session = spark.newSession()
+    session.conf.set(SMALL_INPUT_BYTES.key, -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 def test_harvest_adds_unseen_movies_up_to_the_first_failure(spark, store_of):
     store = store_of({"id": 1}, {"id": None})
     retried = [page(2, 2, None), page(3, 2, [3, 2])]
@@ -46,6 +59,35 @@ def test_harvest_adds_unseen_movies_up_to_the_first_failure(spark, store_of):
     assert store.version == version
 
 
+def test_harvest_shuffles_only_the_pages_and_credits_of_new_movies(spark_that_shuffles, tmp_path):
+    # Made-up titles and names, which compress badly.
+    texts = {number: random.Random(number).randbytes(2_000).hex() for number in range(400)}
+    pages = [page(key, 1, []) | {"feed_id": key, "results": [{"id": key, "title": texts[key]}]} for key in texts]
+    write_table(tmp_path, "feed_pages", pages)
+    write_table(tmp_path, "credit_responses", [response(key, key, texts[key]) for key in texts])
+    write_table(tmp_path, "stored_movies", [{"doc_id": key, "id": key} for key in texts if key % 50])
+
+    settings = spark_that_shuffles.conf.getAll
+    with traffic(spark_that_shuffles) as moved:
+        added = harvest_new_movies(spark_that_shuffles, str(tmp_path)).select("id", "title", "cast_names")
+    assert_same_rows(added, [(key, texts[key], texts[key]) for key in range(0, 400, 50)])
+    assert moved.bytes < sum(map(len, texts.values())) / 2
+    assert spark_that_shuffles.conf.getAll == settings
+
+
+def test_a_shuffled_harvest_takes_null_ids_copies_and_empty_pages(spark_that_shuffles, tmp_path):
+    listed = page(1, 1, []) | {"results": [None, {"id": None, "title": "Nameless"}, {"id": 2}, {"id": 2}, {"id": 1}]}
+    write_table(tmp_path, "feed_pages", [listed, listed, page(2, 2, []), page(3, 3, [3])])
+    write_table(tmp_path, "credit_responses", [response(4, 2, "Old"), *[response(5, 2, "Ann", None)] * 2])
+    write_table(tmp_path, "stored_movies", [{"doc_id": 7, "id": 1}])
+    store, landed = trial_store(spark_that_shuffles, str(tmp_path)), Landed.read(spark_that_shuffles, str(tmp_path))
+
+    assert harvest(store, landed) == {"rows": 3, "without_credits": 2}
+    added = [(8, None, "Nameless", None), (9, 2, None, cast("Ann", None)), (10, 3, "Movie 3", None)]
+    assert_same_rows(store.read_since(1).select("doc_id", "id", "title", "cast_list"), added)
+    assert harvest(store, landed) == {"rows": 0, "without_credits": 0}
+
+
 def test_doc_ids_do_not_depend_on_the_partitions(spark, spark_at_scale, sample_dir):
     numbered = []
     for session in (spark, spark_at_scale):
