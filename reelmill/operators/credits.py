@@ -39,20 +39,23 @@ def newest_credits(responses: DataFrame) -> DataFrame:
     return newest.select(F.col("movie_id").alias("id"), *CREDIT_LISTS)
 
 
-def attach_credits(movies: DataFrame, responses: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+def attach_credits(
+    movies: DataFrame, responses: DataFrame, ids: DataFrame | None = None, repeats: bool = True
+) -> DataFrame:
     """Add each movie's newest trimmed credits; null lists where none has landed.
 
     The newest responses are picked by their scalar columns. Only their lists are then fetched, and the scan skips
     all files older than the oldest of them.
 
-    `ids` may name a table with the same `id` values as `movies` that is cheaper to read.
+    `ids` may name a table with the same `id` values as `movies` that is cheaper to read. Without `repeats` no id can
+    be hot, so they are not searched for one.
     """
     ids = (movies if ids is None else ids).select("id")
     newest = answered(responses).groupBy("movie_id").agg(F.max("fetch_id").alias("fetch_id"))
     picked = Step(newest.join(ids.toDF("movie_id").distinct(), "movie_id", "left_semi"), oldest=F.min("fetch_id"))
     recent = trim_credits(responses.where(F.col("fetch_id") >= F.lit(picked.measures["oldest"])))
     credits = newest_credits(recent.join(picked.rows, ["movie_id", "fetch_id"], "left_semi"))
-    return lookup(movies, credits, ["id"], "left", skew_from=ids)
+    return lookup(movies, credits, ["id"], "left", skew_from=ids if repeats else ids.limit(0))
 
 
 def flat_credits(responses: DataFrame) -> DataFrame:

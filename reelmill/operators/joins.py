@@ -95,9 +95,16 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(wanted, wanted.columns, "left_semi") if will_be_broadcast(wanted) else rows
 
 
-def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The `rows`, one per key, whose key is not in `known`. Null equals null."""
-    return rows.join(_known_keys(rows, known, keys).distinct(), _is_known(keys), "left_anti")
+def unseen(rows: DataFrame, known: DataFrame, keys: Sequence[str], narrow: bool = False) -> DataFrame:
+    """The `rows`, one per key, whose key is not in `known`. Null equals null.
+
+    A large `known` takes two passes over the rows. If they are `narrow`, they are written down, not computed twice.
+    """
+    count = None
+    if narrow and _is_worth_thinning(known):
+        batch = Step(rows)
+        rows, count = batch.rows, batch.count
+    return rows.join(_known_keys(rows, known, keys, count).distinct(), _is_known(keys), "left_anti")
 
 
 def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
@@ -107,15 +114,25 @@ def unseen_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
     return both.groupBy(*names).agg(F.expr("bool_and(_new) AS _new")).where("_new").drop("_new")
 
 
-def _known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of `known` that matter. A batch's hashes are counted and broadcast, so a large table is only scanned."""
+def _known_keys(rows: DataFrame, known: DataFrame, keys: Sequence[str], count: int | None = None) -> DataFrame:
+    """The keys of `known` that matter. A batch's hashes are counted and broadcast, so a large table is only scanned.
+
+    Rows that are already written down, one per key, bring their `count` along.
+    """
     known = known.select(*(F.col(key).try_cast(rows.schema[key].dataType).alias(f"_known_{key}") for key in keys))
-    if is_small(known) or fits_broadcast(known):
+    if not _is_worth_thinning(known):
         return known
-    wanted = Step(rows.select(F.xxhash64(*keys).alias("_key_hash")).distinct())
-    if wanted.count > BROADCAST_KEYS.of(rows.sparkSession):
+    hashes = rows.select(F.xxhash64(*keys).alias("_key_hash"))
+    if count is None:
+        wanted = Step(hashes.distinct())
+        hashes, count = wanted.rows, wanted.count
+    if count > BROADCAST_KEYS.of(rows.sparkSession):
         return known
-    return known.join(F.broadcast(wanted.rows), F.xxhash64(*known.columns) == F.col("_key_hash"), "left_semi")
+    return known.join(F.broadcast(hashes), F.xxhash64(*known.columns) == F.col("_key_hash"), "left_semi")
+
+
+def _is_worth_thinning(known: DataFrame) -> bool:
+    return not (is_small(known) or fits_broadcast(known))
 
 
 def _is_known(keys: Sequence[str]) -> Column:

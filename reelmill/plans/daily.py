@@ -56,7 +56,8 @@ class DailyJob(Catalogue):
         once("type_dates", (run_dates, landed), lambda: self.type_dates(run_dates))
         self.warehouse.restore()
         export = once("export", self.store.version, self.export, lambda: self._edition_of(self.export_path))
-        lake = once("lake", export, self.fill_lake, lambda: self._edition_of(self.lake.path))
+        stored = reports.get("export", {}).get("rows")
+        lake = once("lake", export, lambda: self.fill_lake(stored), lambda: self._edition_of(self.lake.path))
         table = once("warehouse", lake, self.publish, self.warehouse.edition)
         if actor_csv:
             once("actor_csv", table, self.export_actors, lambda: self._edition_of(self.csv_path))
@@ -80,12 +81,17 @@ class DailyJob(Catalogue):
         self.require_store()
         return {"rows": write_export(self.store.read(), self.export_path)}
 
-    def fill_lake(self) -> dict:
-        """Replace the lake from the export, and fail unless it holds as many movies as the store."""
-        report, stored = together(
-            self.spark, lambda: self.lake.load_own_export(self.export_path), self.store.read().count
+    def fill_lake(self, stored: int | None = None) -> dict:
+        """Replace the lake from the export, and fail unless it holds as many movies as the store.
+
+        The store is counted, unless the export has just read it and found `stored` documents.
+        """
+        report, expected = together(
+            self.spark,
+            lambda: self.lake.load_own_export(self.export_path),
+            lambda: self.store.read().count() if stored is None else stored,
         )
-        require_count("lake", report[LOADED], stored)
+        require_count("lake", report[LOADED], expected)
         return report
 
     def publish(self) -> dict:

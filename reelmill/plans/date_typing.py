@@ -33,13 +33,14 @@ def type_dates_of_runs(store: DocumentStore, run_dates: Sequence[datetime.date],
     """
     due = is_due(run_dates)
     measures = {"due": F.count("*"), "bad_release": F.count_if(is_bad_text(F.col("release_date_text")))}
-    days = store.measure_slices(store.read().where(due), **measures)
+    days = store.measure_slices(store.read_with_origin().where(due), starting=F.bool_or("in_starting_data"), **measures)
     report = {name: sum(day[name] for day in days.values()) for name in measures}
     if strict and report["bad_release"]:
         raise BadDateError("{bad_release} of {due} due documents have a bad release date".format(**report))
     if days:
         typed = _typed("created_at") | _typed("release_date")
-        store.replace_slices(days, update_where(store.read_slices(days), due, typed))
+        documents = store.read_slices(days, in_starting_data=any(day["starting"] for day in days.values()))
+        store.replace_slices(days, update_where(documents, due, typed))
     return report
 
 

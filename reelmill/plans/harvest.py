@@ -47,7 +47,8 @@ class Landed:
 
 def harvest(store: DocumentStore, landed: Landed, keep_repeats: bool = False) -> dict:
     """Add the unseen movies of the landed pages to the store. Finding none is a success that changes nothing."""
-    return append_entries(store, landed, with_doc_ids(store, choose_entries(store, landed.page_ids, keep_repeats)))
+    chosen = with_doc_ids(store, choose_entries(store, landed.page_ids, keep_repeats))
+    return append_entries(store, landed, chosen, repeats=keep_repeats)
 
 
 def choose_entries(store: DocumentStore, pages: DataFrame, keep_repeats: bool = False) -> DataFrame:
@@ -64,7 +65,7 @@ def choose_entries(store: DocumentStore, pages: DataFrame, keep_repeats: bool =
         key = F.struct("id", "run_date").alias("_key")
         all_keys = pages.select("run_date", F.explode("results.id").alias("id")).select(key)
         return lookup(listed.select("*", key), first_dates.select(key), ["_key"], "left_semi", all_keys).drop("_key")
-    return unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"])
+    return unseen(first_per_key(listed, ["id"], HARVEST_ORDER), stored, ["id"], narrow=True)
 
 
 def with_doc_ids(store: DocumentStore, chosen: DataFrame, order: Sequence[str] = HARVEST_ORDER) -> DataFrame:
@@ -73,11 +74,11 @@ def with_doc_ids(store: DocumentStore, chosen: DataFrame, order: Sequence[str] =
     return numbered.withColumn("doc_id", F.col("doc_id") + (last + 1))
 
 
-def append_entries(store: DocumentStore, landed: Landed, chosen: DataFrame) -> dict:
+def append_entries(store: DocumentStore, landed: Landed, chosen: DataFrame, repeats: bool = True) -> dict:
     """Append the `chosen` entries. Without responses the credits stay null, for `backfill_credits` to fill in."""
     movies = entries_at(landed.pages, chosen.select("doc_id", "fetch_id", "slot", "run_date"))
     if landed.responses is not None:
-        movies = attach_credits(movies, landed.responses, ids=chosen)
+        movies = attach_credits(movies, landed.responses, ids=chosen, repeats=repeats)
     without_credits = F.count_if(F.isnull("cast_list") & F.isnull("crew_list"))
     documents = with_join_filters(as_documents(movies), keys=room_for_rows(chosen))
     report = store.append(documents, without_credits=without_credits)

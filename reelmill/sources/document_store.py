@@ -23,7 +23,8 @@ class DocumentStore(SlicedTable):
 
     def known_ids(self) -> DataFrame:
         """The ids that no harvest may add: those stored and those withdrawn."""
-        return self.read().select("id").union(self.withdrawn.read())
+        stored = self.read().select("id")
+        return stored.union(self.withdrawn.read()) if self.withdrawn.folders else stored
 
     def last_doc_id(self) -> int:
         return self.read().agg(F.coalesce(F.max("doc_id"), F.lit(0))).first()[0]

@@ -32,11 +32,19 @@ class SlicedTable(VersionedTable):
         named = F.struct(*(measure.alias(name) for name, measure in measures.items()))
         return dict(rows.groupBy(self._slice).agg(named).collect())
 
-    def read_slices(self, slices: Collection[str]) -> DataFrame:
-        """The rows of `slices`. Whole rows of the starting data are read only if it still holds some of them."""
+    def read_with_origin(self) -> DataFrame:
+        """The rows, and whether each still lies `in_starting_data`."""
+        laid_out = self.read_folders([folder for folder in self.folders if not is_starting_data(folder)])
+        return laid_out.selectExpr("*", "false AS in_starting_data").union(self._starting().selectExpr("*", "true"))
+
+    def read_slices(self, slices: Collection[str], in_starting_data: bool = False) -> DataFrame:
+        """The rows of `slices`. Whole rows of the starting data are read only if it still holds some of them.
+
+        Finding that out takes a scan, unless the caller has already seen one of them `in_starting_data`.
+        """
         laid_out, wanted = self.read_folders(self._folders_of(slices)), self._slice.isin(list(slices))
-        starting = self._rows(self._state | {"folders": list(filter(is_starting_data, self.folders))})
-        return laid_out.union(starting.where(wanted)) if rows_ready(starting, wanted) else laid_out
+        starting = self._starting()
+        return laid_out.union(starting.where(wanted)) if in_starting_data or rows_ready(starting, wanted) else laid_out
 
     def replace_slices(self, slices: Collection[str], rows: DataFrame, batch_id: int | None = None) -> dict:
         """Put `rows` in the place of those slices' rows."""
@@ -58,6 +66,9 @@ class SlicedTable(VersionedTable):
             rows = self.read_slices(scattered)
             self.replace_slices(scattered, merge(rows) if merge else rows)
 
+    def _starting(self) -> DataFrame:
+        return self._rows(self._state | {"folders": list(filter(is_starting_data, self.folders))})
+
     def _folders_of(self, slices: Collection[str]) -> list[str]:
         wanted = set(slices)
         return [folder for folder in self.folders if not is_starting_data(folder) and _slice_in(folder) in wanted]

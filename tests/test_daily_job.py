@@ -7,11 +7,16 @@ import pytest
 from reelmill.cli import main
 from reelmill.plans.actor_export import read_own_actor_csv
 from reelmill.plans.daily import DailyJob
+from reelmill.plans.queries import daily_catalog_run
+from reelmill.plans.republish import RowCountError
+from reelmill.sources import lake
 from reelmill.sources.catalogue import Catalogue
+from reelmill.sources.export import read_own_export
 from reelmill.sources.generations import newest_generation
 from reelmill.sources.readiness import MissingInputError
 from tests.builders import DAY_1, DAY_2, midnight, page, response, write_table
 from tests.compare import assert_same_rows, values_of
+from tests.traffic import traffic
 
 
 @pytest.fixture
@@ -73,6 +78,25 @@ def test_a_day_notices_a_changed_landing_and_a_replaced_warehouse(spark, command
     assert not any(folder in path for folder in unused for rows in current for path in rows.inputFiles())
 
 
+@pytest.mark.parametrize(("pages", "documents", "passes"), [(2_000, 1, 3), (1, 2_000, 8)])
+def test_a_day_makes_no_needless_pass_over_pages_or_movies(spark_that_shuffles, tmp_path, pages, documents, passes):
+    stored = [{"doc_id": key, "id": -key, "created_at_text": None if key else str(DAY_1)} for key in range(documents)]
+    write_table(tmp_path, "stored_movies", stored)
+    write_table(tmp_path, "feed_pages", [page(key, 1, [0, 1, 1, None]) | {"feed_id": key} for key in range(pages)])
+    write_table(tmp_path, "credit_responses", [response(1, 1, "Ann", None)] * 2)
+    with traffic(spark_that_shuffles) as moved:
+        actors = daily_catalog_run(spark_that_shuffles, str(tmp_path))
+    assert_same_rows(actors.select("id", "actor"), [(1, "Ann"), (1, None)])
+    assert moved.read // max(pages, documents) <= passes
+
+
+def test_a_lake_that_lost_a_movie_stops_the_day_and_its_restart(spark, landing, tmp_path, database, monkeypatch):
+    monkeypatch.setattr(lake, "read_own_export", lambda *given: read_own_export(*given).where("id != 2"))
+    for _ in range(2):
+        with pytest.raises(RowCountError, match="has 2 movies, but the store has 3"):
+            DailyJob(spark, landing, str(tmp_path / "root"), database).run()
+
+
 def test_the_harvest_commands(spark, command, landing, tmp_path):
     write_table(landing, "feed_pages", [page(3, 2, [2])])
     assert command("harvest", "--landing", landing, "--run-dates", "2024-03-01", "--keep-repeats")["rows"] == 3

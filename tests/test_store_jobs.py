@@ -13,7 +13,6 @@ from reelmill.plans.queries import harvest_new_movies, stored_id_screen
 from reelmill.plans.store_upkeep import REMOVED_DOCUMENT, backfill_credits, compact_store
 from reelmill.quality.queries import store_readiness_by_day
 from reelmill.schemas import CREDIT_RESPONSE, DOCUMENT, FEED_PAGE
-from reelmill.settings import SMALL_INPUT_BYTES
 from reelmill.sources import files
 from reelmill.sources.document_store import DocumentStore
 from reelmill.sources.trial import trial_store
@@ -34,16 +33,6 @@ def store_of(spark, tmp_path):
     return make
 
 
-@pytest.fixture
-def spark_that_shuffles(spark):
-    """A session that takes every table for a large one, but no key for a hot one."""
-    session = spark.newSession()
-    session.conf.set(SMALL_INPUT_BYTES.key, -1)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return session
-
-
 def test_harvest_adds_unseen_movies_up_to_the_first_failure(spark, store_of):
     store = store_of({"id": 1}, {"id": None})
     retried = [page(2, 2, None), page(3, 2, [3, 2])]
@@ -123,6 +112,17 @@ def test_changing_or_emptying_a_day_of_the_starting_data_writes_only_that_day(sp
     assert values_of(DocumentStore(spark, store.path).read(), "id") == [1]
 
 
+@pytest.mark.parametrize("creation", [{"created_at": midnight(DAY_1)}, {"created_at_text": str(DAY_1)}])
+def test_typing_a_day_keeps_its_starting_documents_and_those_without_a_day(spark, tmp_path, creation):
+    write_table(tmp_path, "stored_movies", [{"id": 1} | creation, {"id": 1} | creation, {"id": None}])
+    store = trial_store(spark, str(tmp_path))
+    store.append(frame(spark, DOCUMENT, [{"id": 2, "created_at_text": str(DAY_1)}]))
+    type_dates_of_runs(store, [DAY_1])
+    typed = [(movie, midnight(DAY_1)) for movie in (1, 1, 2)]
+    assert_same_rows(store.read().select("id", "created_at"), [*typed, (None, None)])
+    assert type_dates_of_runs(store, [DAY_1])["due"] == 0
+
+
 def test_catching_up_at_once_equals_going_date_by_date(spark, store_of, tmp_path):
     days = [[page(1, 1, [1, 2, 2])], [page(2, 1, [2, 3], DAY_2), page(3, 2, [], DAY_2)]]
     for name, batches in {"at_once": [days[0] + days[1]], "by_date": [*days, days[0]]}.items():
